@@ -1,0 +1,232 @@
+"""The command line: the stages of the ingest on real files and topics, and the named queries on stored tables."""
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trackmill import schemas
+from trackmill.functions.uris import SCHEME_SETTING, URI_FOLDER
+from trackmill.plans.ingest.archives import inspect_archives
+from trackmill.plans.ingest.chain import run_ingest
+from trackmill.plans.ingest.publish import RAW_FOLDER, RAW_TOPIC, publish_archives, publish_files
+from trackmill.plans.lookup.export import export_tracks
+from trackmill.plans.lookup.remote import fetch_tracks
+from trackmill.plans.lookup.unchecked import look_up_every_line, print_answers
+from trackmill.plans.tracks.flat import dedup_flat_csv, export_flat_csv
+from trackmill.plans.tracks.table import TrackTable
+from trackmill.registry import all_queries
+from trackmill.session import build_session
+from trackmill.sources.archives import open_archives
+from trackmill.sources.files import read_json_lines, read_uri_lines, read_whole_files
+from trackmill.sources.service import HttpClient, Pacing
+from trackmill.sources.topics import KafkaTopics, TableTopics, Topics
+from trackmill.streaming.runner import DEFAULT_INTERVAL
+from trackmill.streaming.uri_files import start_uri_files
+from trackmill.workspace import Metrics
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], Metrics | None]
+
+
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not (key and separator and value):
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return key, value
+
+
+def _topics(spark: SparkSession, args: Arguments) -> Topics:
+    if args.kafka:
+        return KafkaTopics(spark, args.kafka, args.partitions, dict(args.kafka_option))
+    return TableTopics(spark, args.topic_table, args.partitions)
+
+
+def _catalog(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(schemas.TRACK).parquet(args.catalog)
+
+
+def _counts(rows: DataFrame, column: str) -> Metrics:
+    """The number of rows for each of the few values of a status column."""
+    return dict(rows.groupBy(column).count().collect())
+
+
+def _inspect_archives(spark: SparkSession, args: Arguments) -> Metrics:
+    """Write the type and printed length of every archived object, and each file's count."""
+    _, files = inspect_archives(open_archives(spark, dict(args.bucket), args.folder), args.output)
+    return files.selectExpr("count(*) AS n_files", "coalesce(sum(n_objects), 0) AS n_objects").first().asDict()
+
+
+def _publish_archives(spark: SparkSession, args: Arguments) -> Metrics:
+    """Publish every archived object to a topic, holding back those that are too large."""
+    archives = open_archives(spark, dict(args.bucket), args.folder)
+    return publish_archives(archives, _topics(spark, args), args.topic, args.output)[1]
+
+
+def _publish_files(spark: SparkSession, args: Arguments) -> Metrics:
+    """Publish every file of a folder, whole, as one message."""
+    files = read_whole_files(spark, args.root, args.folder)
+    return {"n_files": publish_files(files, _topics(spark, args), args.topic, args.folder)}
+
+
+def _stream_uris(spark: SparkSession, args: Arguments) -> None:
+    """Consume topics and append each message's track URI to text files."""
+    records = _topics(spark, args).read_stream(args.topic)
+    start_uri_files(records, args.output, None if args.once else args.interval, args.single_file).awaitTermination()
+
+
+def _lookup(spark: SparkSession, args: Arguments) -> Metrics:
+    """Look each bucket's URIs up in a catalog table and write the tracks as JSON lines."""
+    roots = dict(args.bucket)
+    lines = read_uri_lines(spark, roots, args.folder)
+    return export_tracks(lines, _catalog(spark, args), list(roots), args.output, args.folder)
+
+
+def _lookup_lines(spark: SparkSession, args: Arguments) -> Metrics:
+    """Look up every line of the URI files as it stands."""
+    lines = read_uri_lines(spark, dict(args.bucket), args.folder)
+    answers, n_files = look_up_every_line(lines, _catalog(spark, args), args.folder)
+    if args.output:
+        answers.write.parquet(args.output)
+    if args.print:
+        print_answers(answers)
+    return {"n_files": n_files}
+
+
+def _fetch(spark: SparkSession, args: Arguments) -> Metrics:
+    """Fetch each bucket's tracks from the remote service and write them as JSON lines."""
+    roots = dict(args.bucket)
+    lines = read_uri_lines(spark, roots, args.folder, numbered=False)
+    clients = [HttpClient(args.tracks_url, args.token_url, variable) for variable in args.credentials_variable]
+    return _counts(fetch_tracks(lines, list(roots), clients, Pacing(args.tasks), args.output, args.folder), "outcome")
+
+
+def _export_csv(spark: SparkSession, args: Arguments) -> Metrics:
+    """Flatten track JSON lines and append them to a CSV folder."""
+    return export_flat_csv(read_json_lines(spark, args.input, numbered=False), args.output, args.single_file)
+
+
+def _dedup_csv(spark: SparkSession, args: Arguments) -> Metrics:
+    """Write the distinct rows of a CSV folder to a new one."""
+    return {"n_rows": dedup_flat_csv(spark, args.input, args.output).count()}
+
+
+def _upsert_tracks(spark: SparkSession, args: Arguments) -> Metrics:
+    """Merge track JSON lines into a table with the newest record per track."""
+    return {"n_tracks": TrackTable(spark, args.output).upsert(read_json_lines(spark, args.input))}
+
+
+def _sync_tracks(spark: SparkSession, args: Arguments) -> Metrics:
+    """Make a track table equal to a catalog and log the changes."""
+    return _counts(TrackTable(spark, args.output).sync(_catalog(spark, args)), "change_type")
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> Metrics:
+    """Run all stages from archives to the flat CSV."""
+    roots = dict(args.bucket)
+    return run_ingest(open_archives(spark, roots, args.folder), _catalog(spark, args), list(roots), args.output)
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query on a folder of stored tables."""
+    result = all_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
+def _shared_options() -> dict[str, argparse.ArgumentParser]:
+    groups = {name: argparse.ArgumentParser(add_help=False) for name in "buckets topics catalog input output".split()}
+    groups["buckets"].add_argument(
+        "--bucket", type=_key_and_value, action="append", required=True, metavar="NAME=ROOT", help="repeat in order"
+    )
+    system = groups["topics"].add_mutually_exclusive_group(required=True)
+    system.add_argument("--topic-table", metavar="PATH", help="keep the topics in this Parquet table")
+    system.add_argument("--kafka", metavar="SERVERS", help="use the topics of this Kafka cluster")
+    groups["topics"].add_argument("--kafka-option", type=_key_and_value, action="append", default=[], metavar="K=V")
+    groups["topics"].add_argument("--partitions", type=int, default=1, help="partitions to publish to")
+    groups["catalog"].add_argument("--catalog", required=True, help="Parquet table of tracks")
+    groups["input"].add_argument("--input", required=True, help="folder to read")
+    groups["output"].add_argument("--output", required=True, help="folder to write to")
+    return groups
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser(prog="trackmill", description="Music-track ingest and catalog analytics on Spark.")
+    parser.add_argument("--uri-scheme", help="first part of a track URI (default: music)")
+    commands, shared = parser.add_subparsers(required=True, metavar="COMMAND"), _shared_options()
+
+    def add(name: str, run: Command, *groups: str, folder: str | None = None) -> argparse.ArgumentParser:
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            parents=[shared[group] for group in groups],
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        command.set_defaults(run=run)
+        if folder is not None:
+            command.add_argument(
+                "--folder", default=folder, type=lambda path: path.strip("/"), help=f"below the root (default: {folder})"
+            )
+        return command
+
+    add("inspect-archives", _inspect_archives, "buckets", "output", folder="archives")
+
+    command = add("publish-archives", _publish_archives, "buckets", "topics", "output", folder="archives")
+    command.add_argument("--topic", required=True)
+
+    command = add("publish-files", _publish_files, "topics", folder=RAW_FOLDER)
+    command.add_argument("--root", required=True, help="bucket or store that holds the folder")
+    command.add_argument("--topic", default=RAW_TOPIC)
+
+    command = add("stream-uris", _stream_uris, "topics", "output")
+    command.add_argument("--topic", action="append", default=[], help="repeat for several (default: all)")
+    command.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between batches (default: %(default)s)")
+    command.add_argument("--once", action="store_true", help="work off what is there and end")
+    command.add_argument("--single-file", action="store_true", help="one file per topic and batch")
+
+    add("lookup", _lookup, "buckets", "catalog", "output", folder=URI_FOLDER)
+
+    command = add("lookup-lines", _lookup_lines, "buckets", "catalog", folder=URI_FOLDER)
+    command.add_argument("--output", help="new Parquet table for the answers")
+    command.add_argument("--print", action="store_true", help="print the answers, one per line")
+
+    command = add("fetch", _fetch, "buckets", "output", folder=URI_FOLDER)
+    command.add_argument("--tracks-url", required=True)
+    command.add_argument("--token-url", required=True)
+    command.add_argument(
+        "--credentials-variable", action="append", required=True, help="holds id:secret; repeat for each client"
+    )
+    command.add_argument("--tasks", type=int, default=Pacing.n_tasks, help="tasks that call at the same time")
+
+    command = add("export-csv", _export_csv, "input", "output")
+    command.add_argument("--single-file", action="store_true", help="write one file")
+
+    add("dedup-csv", _dedup_csv, "input", "output")
+    add("upsert-tracks", _upsert_tracks, "input", "output")
+    add("sync-tracks", _sync_tracks, "catalog", "output")
+    add("ingest", _ingest, "buckets", "catalog", "output", folder="archives")
+
+    queries = all_queries()
+    command = add("query", _query)
+    command.epilog = "queries:\n" + "\n".join(f"  {name:<27}{query.__doc__}" for name, query in queries.items())
+    command.add_argument("name", choices=queries, metavar="NAME")
+    command.add_argument("--data-dir", required=True, help="folder of the tables")
+    command.add_argument("--output", help="new Parquet table for the result (default: show its first rows)")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print its report as JSON."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("trackmill").setLevel(logging.INFO)
+    spark = build_session(settings={SCHEME_SETTING: args.uri_scheme} if args.uri_scheme else None)
+    report = args.run(spark, args)
+    if report is not None:
+        print(json.dumps(report))
