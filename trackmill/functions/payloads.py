@@ -27,8 +27,10 @@ def _decode_one(payload: bytes | None) -> tuple[str, str | None, str | None, str
 
 
 def _decode_batch(payloads: pa.Array) -> pa.Array:
-    decoded = [_decode_one(payload) for payload in payloads.to_numpy(zero_copy_only=False)]
-    return pa.array(decoded, pa.struct([(field, pa.string()) for field in DECODED_FIELDS]))
+    """Popular tracks are sent over and over, so each distinct payload of a batch is decoded only once."""
+    distinct = payloads.dictionary_encode(null_encoding="encode")
+    decoded = [_decode_one(payload) for payload in distinct.dictionary.to_numpy(zero_copy_only=False)]
+    return pa.array(decoded, pa.struct([(field, pa.string()) for field in DECODED_FIELDS])).take(distinct.indices)
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
@@ -57,9 +59,9 @@ def encode_message(**fields: Column | str) -> Column:
 def _pickled_text(text: Column | str) -> Column:
     """An opcode, the length in four bytes with the lowest first, and the UTF-8 bytes."""
     utf8 = F.make_valid_utf8(text).cast("binary")
-    length = F.octet_length(utf8)
-    digits = [F.lpad(F.hex(F.shiftright(length, shift) % 256), 2, "0") for shift in (0, 8, 16, 24)]
-    return F.concat(F.lit(pickle.BINUNICODE), F.unhex(F.concat(*digits)), utf8)
+    length = F.octet_length(utf8).cast("bigint")
+    reversed_length = sum(F.shiftleft(F.shiftright(length, shift) % 256, 24 - shift) for shift in (0, 8, 16, 24))
+    return F.concat(F.lit(pickle.BINUNICODE), F.unhex(F.lpad(F.hex(reversed_length), 8, "0")), utf8)
 
 
 def _are_single_objects(contents: pa.Array) -> pa.Array:

@@ -1,13 +1,17 @@
-"""Reading Python's pickle format without running anything that the bytes name. These helpers run inside tasks."""
+"""Reading Python's pickle format without running anything that the bytes name. These helpers run inside tasks.
+
+Refusing classes is not enough: one damaged byte can turn text into a memo index for which the unpickler allocates
+gigabytes. So an object's opcodes are screened before it is loaded, which also finds where it ends.
+"""
 
 import io
 import pickle
 import pickletools
+import re
 from collections.abc import Iterator
-from types import SimpleNamespace
 from typing import Any, BinaryIO, NamedTuple, NoReturn
 
-PROTOCOL_MARK = b"\x80"
+_BLOCK_BYTES = 1 << 20
 
 
 class StoredObject(NamedTuple):
@@ -23,41 +27,65 @@ class _PlainDataUnpickler(pickle.Unpickler):
         raise pickle.UnpicklingError(f"the payload names {module}.{name}")
 
 
+def _harmless_object_pattern() -> re.Pattern[bytes]:
+    """Matches a whole object whose opcodes all have short arguments, many times faster than walking them."""
+
+    def opcodes(argument_size: int) -> bytes:
+        fitting = (op for op in pickletools.opcodes if (op.arg.n if op.arg else 0) == argument_size)
+        return b"[%b]" % re.escape(bytes(ord(op.code) for op in fitting if op.name not in ("STOP", "LONG_BINPUT")))
+
+    def counted_bytes(count_size: int) -> bytes:
+        return b"(?:%b)" % b"|".join(re.escape(n.to_bytes(count_size, "little")) + b".{%d}" % n for n in range(256))
+
+    steps = [
+        opcodes(0) + b"++",
+        opcodes(pickletools.TAKEN_FROM_ARGUMENT1) + counted_bytes(1),
+        *(opcodes(size) + b".{%d}" % size for size in (1, 8, 2, 4)),
+        opcodes(pickletools.TAKEN_FROM_ARGUMENT4U) + counted_bytes(4),
+    ]
+    return re.compile(b"(?:%b)*+%b" % (b"|".join(steps), re.escape(pickle.STOP)), re.DOTALL)
+
+
+_HARMLESS_OBJECT = _harmless_object_pattern()
+
+
+def _screened_object(stream: BinaryIO, start: int) -> bytes:
+    """The bytes of the object at ``start``, found opcode by opcode. Raises if they are incomplete or harmful."""
+    stream.seek(start)
+    for n_seen, (opcode, argument, _) in enumerate(pickletools.genops(stream)):
+        if opcode.name in ("PUT", "LONG_BINPUT") and argument > n_seen:
+            raise pickle.UnpicklingError("memo index out of range")
+    n_bytes = stream.tell() - start
+    stream.seek(start)
+    return stream.read(n_bytes)
+
+
 def load_plain(payload: bytes) -> Any:
     """The first object in the bytes. Raises unless it is complete and consists of plain containers and scalars."""
-    if not payload.startswith(PROTOCOL_MARK):
-        _screen(io.BytesIO(payload))
+    if not _HARMLESS_OBJECT.match(payload):
+        payload = _screened_object(io.BytesIO(payload), 0)
     return _PlainDataUnpickler(io.BytesIO(payload)).load()
 
 
 def read_objects(stream: BinaryIO, start: int, stop: int) -> Iterator[StoredObject]:
     """The objects that begin in ``[start, stop)`` of a stream, one at a time. An unreadable one is the last."""
-    # Given a ``peek`` method, the unpickler would copy the stream's whole buffer for each object.
-    reader = SimpleNamespace(read=stream.read, readinto=stream.readinto, readline=stream.readline)
-    stream.seek(start)
+    block, block_start = b"", start
     while start < stop:
-        try:
-            if stream.read(1) != PROTOCOL_MARK:
-                stream.seek(start)
-                _screen(stream)
+        if start >= block_start + len(block):
             stream.seek(start)
-            value = _PlainDataUnpickler(reader).load()
+            block, block_start = stream.read(_BLOCK_BYTES), start
+        try:
+            harmless = _HARMLESS_OBJECT.match(block, start - block_start)
+            payload = harmless[0] if harmless else _screened_object(stream, start)
+            value = _PlainDataUnpickler(io.BytesIO(payload)).load()
         except OSError:
+            # The storage failed, not the object, so the task has to be tried again.
             raise
         except Exception as error:
             yield StoredObject(error=describe_error(error))
             return
-        end = stream.tell()
-        stream.seek(start)
-        yield StoredObject(value, stream.read(end - start))
-        start = end
-
-
-def _screen(stream: BinaryIO) -> None:
-    """Reject junk before it is loaded: a stray memo index makes the unpickler allocate gigabytes."""
-    for n_seen, (opcode, argument, _) in enumerate(pickletools.genops(stream)):
-        if opcode.name.endswith("PUT") and argument > n_seen:
-            raise pickle.UnpicklingError("memo index out of range")
+        yield StoredObject(value, payload)
+        start += len(payload)
 
 
 def text_under(value: Any, key: str) -> str | None:

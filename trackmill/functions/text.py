@@ -12,14 +12,28 @@ WHITE_SPACE = (
 LINE_END = r"\r\n|[\n\x0b\x0c\r\x1c-\x1e\x85\u2028\u2029]"
 
 
+def _is_visible_ascii(text: Column, byte_position: int) -> Column:
+    return text.cast("binary").substr(byte_position, 1).between(b"!", b"~")
+
+
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
 def strip(text: Column | str) -> Column:
-    """The text without white space at either end; plain ``trim`` would only remove blanks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without white space at either end; plain ``trim`` would only remove blanks.
+
+    Most texts have none, which a look at their outer bytes shows in half the time.
+    """
+    text = _column(text)
+    is_bare = _is_visible_ascii(text, 1) & _is_visible_ascii(text, -1)
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def strip_right(text: Column | str) -> Column:
     """The text without white space at its end."""
-    return F.rtrim(text, F.lit(WHITE_SPACE))
+    text = _column(text)
+    return F.when(_is_visible_ascii(text, -1), text).otherwise(F.rtrim(text, F.lit(WHITE_SPACE)))
 
 
 def split_lines(text: Column | str) -> Column:

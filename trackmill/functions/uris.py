@@ -18,10 +18,11 @@ def has_track_prefix(uri: Column | str) -> Column:
     return F.startswith(uri, F.lit(track_prefix()))
 
 
-def is_track_uri(uri: Column | str) -> Column:
-    """Whether the text is the track prefix followed by an id without a colon. The id may be empty."""
-    prefix = track_prefix()
-    return F.startswith(uri, F.lit(prefix)) & (F.locate(":", uri, len(prefix) + 1) == 0)
+def is_track_uri(uri: str) -> Column:
+    """Whether a text column is the track prefix followed by an id without a colon. The id may be empty."""
+    # Cutting bytes takes no walk over the characters, as cutting text would.
+    track_id = F.substr(F.col(uri).cast("binary"), F.lit(len(track_prefix().encode()) + 1))
+    return has_track_prefix(uri) & ~F.contains(track_id, F.lit(b":"))
 
 
 def part_count(uri: Column | str) -> Column:

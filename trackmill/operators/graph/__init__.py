@@ -1,4 +1,4 @@
-"""Graph algorithms on tables of edges ``(src, dst)`` with text node names.
+"""Graph algorithms on tables of edges ``(src, dst)`` or of cliques, with text node names.
 
 Each one iterates over Spark joins and aggregates and writes its state to the shared folder between passes.
 """

@@ -1,70 +1,67 @@
-"""Weighted PageRank of an undirected graph, to a proven precision."""
+"""Weighted PageRank of a graph of cliques, to a proven precision."""
 
 import math
-from collections.abc import Iterator
-from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.joins import join_skewed
+from trackmill.operators.joins import join_counted, join_skewed
 from trackmill.workspace import materialize, materialize_measured
 
 _MAX_STEPS_PER_JOB = 8
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """``node``, ``degree`` and ``score`` for edges ``(src, dst, weight)`` given in both directions, without loops.
+def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """``node`` and ``score`` from the memberships of cliques with at least two members.
 
-    The scores solve ``x = (1 - damping) + damping * P x`` and average 1. Because the graph is undirected, Chebyshev
-    acceleration applies and needs a third of the steps of plain iteration. If no equation is off by more than
-    ``tolerance * (1 - damping)``, no score is off by more than the share ``tolerance``; that ends the iteration.
+    The scores solve ``x = (1 - damping) + damping * P x`` and average 1. In a step, each clique pools what its
+    members send, and each member takes the pool less its own part, so the work grows with the memberships and not
+    with the links. Because the graph is undirected, Chebyshev acceleration applies and needs a third of the steps of
+    plain iteration. If no equation is off by more than ``tolerance * (1 - damping)``, no score is off by more than
+    the share ``tolerance``; that ends the iteration.
     """
-    edges = materialize(edges)
+    strengths = members.groupBy("node").agg(F.expr("sum(weight * (size - 1)) AS strength"))
     nodes, totals = materialize_measured(
-        edges.groupBy("src").agg(F.sum("weight").alias("strength"), F.count("*").alias("degree")),
+        strengths.withColumn("node_no", F.monotonically_increasing_id()),
+        n_nodes="count(*)",
         mean_strength="coalesce(avg(strength), 1)",
     )
-    # A loop without a share hands each node its own state, so that a step reads the step before only once.
-    flows = materialize(
-        join_skewed(edges, nodes, ["src"])
-        .selectExpr("src", "dst", "weight / strength AS share")
-        .union(nodes.selectExpr("src", "src AS dst", "0D AS share"))
-        .hint("rebalance")
-    )
+    seats = materialize(join_skewed(members, nodes, ["node"]).select("node_no", "strength", "clique", "weight"))
     state = nodes.selectExpr(
-        "src", f"{1 - damping}D + {damping / totals['mean_strength']}D * strength AS score", "0D AS previous"
+        "node_no",
+        f"{1 - damping}D + {damping / totals['mean_strength']}D * strength AS score",
+        "0D AS previous",
+        "1D AS momentum",
     )
 
     allowed = tolerance * (1 - damping)
     shrinkage = damping / (1 + math.sqrt(1 - damping**2))
-    momenta = _chebyshev_momenta(damping)
     n_steps = _MAX_STEPS_PER_JOB
     while True:
-        for momentum in islice(momenta, n_steps):
-            state = _step(flows, state, damping, momentum)
+        for _ in range(n_steps):
+            state = _step(join_counted(seats.repartition("clique"), state, ["node_no"], totals["n_nodes"]), damping)
         state, error = materialize_measured(state, residual="coalesce(max(abs(received - previous)), 0)")
         if error["residual"] <= allowed:
-            return state.join(nodes, "src").selectExpr("src AS node", "degree", "received AS score")
+            return state.join(nodes, "node_no").selectExpr("node", "received AS score")
         n_steps = min(_MAX_STEPS_PER_JOB, math.ceil(math.log(allowed / error["residual"], shrinkage)))
 
 
-def _step(flows: DataFrame, state: DataFrame, damping: float, momentum: float) -> DataFrame:
+def _step(seated: DataFrame, damping: float) -> DataFrame:
+    """The next state. The momentum is a column, not a literal, so that all steps share their generated code."""
     return (
-        join_skewed(flows, state, ["src"])
-        .groupBy("dst")
+        seated.withColumn("pool", F.expr("sum(score / strength) OVER (PARTITION BY clique)"))
+        .groupBy("node_no")
         .agg(
-            F.expr(f"{1 - damping}D + {damping}D * sum(share * score) AS received"),
-            F.expr("max(if(src = dst, score, NULL)) AS own"),
-            F.expr("max(if(src = dst, previous, NULL)) AS older"),
+            F.expr(f"{1 - damping}D + {damping}D * sum(weight * (pool - score / strength)) AS received"),
+            F.expr("max(score) AS own"),
+            F.expr("max(previous) AS older"),
+            F.expr("max(momentum) AS push"),
+        )
+        .selectExpr(
+            "node_no",
+            "older + push * (received - older) AS score",
+            "own AS previous",
+            f"1 / (1 - {damping**2 / 4}D * if(push = 1, 2, push)) AS momentum",
+            "received",
         )
-        .selectExpr("dst AS src", f"older + {momentum}D * (received - older) AS score", "own AS previous", "received")
     )
-
-
-def _chebyshev_momenta(damping: float) -> Iterator[float]:
-    yield 1.0
-    momentum = 2.0
-    while True:
-        momentum = 1 / (1 - damping**2 * momentum / 4)
-        yield momentum

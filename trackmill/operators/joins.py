@@ -2,9 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.operators.ordered import shuffle_width
+
+# Rows of a few numbers each, so a broadcast stays below about 64 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
+_MAX_SALTED_KEYS = 32
+_PROBE_SHARE = 0.05
 _KEY_HASH = "_key_hash"
 
 
@@ -16,6 +23,40 @@ def join_skewed(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: st
     partitioning, which is not so next to an aggregate on the same keys. Joining on the keys' hash as well always
     gives the join a shuffle of its own. It also lets the sort compare numbers instead of URIs that all begin alike.
     """
-    key_hash = F.xxhash64(*keys)
-    hashed_rows, hashed_values = rows.withColumn(_KEY_HASH, key_hash), values.withColumn(_KEY_HASH, key_hash)
+    return _join_by_hash(rows, F.xxhash64(*keys), values, F.xxhash64(*keys), keys, how)
+
+
+def join_salted(
+    rows: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`join_skewed` for rows that are known to have hot keys; ``how`` is ``inner`` or ``left``.
+
+    A first pass without a shuffle finds the keys that would fill half a task. Their rows are dealt over all tasks by
+    the columns ``spread_by``, and their values are repeated to match. Which keys are found changes no result.
+    """
+    width, key_hash = shuffle_width(rows), F.xxhash64(*keys)
+    is_hot = key_hash.isin(_frequent_values(rows, key_hash, min_share=0.5 / width))
+    n_salts = F.when(is_hot, 4 * width).otherwise(1)
+    own_salt, every_salt = F.pmod(F.hash(*spread_by), n_salts), F.sequence(F.lit(0), n_salts - 1)
+    value_hashes = F.explode(F.transform(every_salt, key_hash.bitwiseXOR))
+    return _join_by_hash(rows, key_hash.bitwiseXOR(own_salt), values, value_hashes, keys, how)
+
+
+def join_counted(rows: DataFrame, values: DataFrame, keys: Sequence[str], n_values: int) -> DataFrame:
+    """An inner :func:`join_skewed` to ``n_values`` rows of numbers. If they are few, ``rows`` are not shuffled."""
+    if n_values <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(values), list(keys))
+    return join_skewed(rows, values, keys)
+
+
+def _join_by_hash(
+    rows: DataFrame, row_hash: Column, values: DataFrame, value_hash: Column, keys: Sequence[str], how: str
+) -> DataFrame:
+    hashed_rows, hashed_values = rows.withColumn(_KEY_HASH, row_hash), values.withColumn(_KEY_HASH, value_hash)
     return hashed_rows.join(hashed_values, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
+def _frequent_values(rows: DataFrame, value: Column, min_share: float) -> list[int]:
+    probe = rows.sample(_PROBE_SHARE, seed=0).select(value.alias("value"))
+    n_rows, leaders = probe.selectExpr("count(*)", f"approx_top_k(value, {_MAX_SALTED_KEYS})").first()
+    return [leader for leader, n_own in leaders if n_own >= min_share * n_rows]

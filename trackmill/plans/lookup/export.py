@@ -10,17 +10,16 @@ from trackmill import schemas
 from trackmill.functions.uris import URI_FOLDER
 from trackmill.plans.lookup.buckets import bucket_list, is_listed, output_name, output_names
 from trackmill.plans.lookup.calls import IS_ANSWERED
-from trackmill.plans.uri_files.validation import bucket_uris, rejected_lines, valid_lines
+from trackmill.plans.uri_files.validation import condensed_lines, rejected_lines, valid_lines
 from trackmill.registry import query
 from trackmill.sinks.commit import ROUTE, append_once, replace_output, replace_routes
 from trackmill.sinks.run_log import RunLog
 from trackmill.sources.tables import listed_buckets, read_table
 from trackmill.storage import Storage
-from trackmill.workspace import Metrics, measure, scratch_folder
+from trackmill.workspace import Metrics, measure, scratch_folder, temporary_copy
 
 log = logging.getLogger(__name__)
 
-_KEEP_NULLS = {"ignoreNullFields": "false"}
 _PROGRESS = f"bucket string, uri string, tried_before boolean, track struct<{schemas.TRACK}>"
 
 
@@ -33,31 +32,32 @@ def export_tracks(
     replace those of an earlier run. A bucket without any line is reported as missing, and its earlier output is left
     alone. Returns each bucket's ``status``, ``n_rejected`` and ``n_tracks``.
     """
-    spark = lines.sparkSession
-    names = output_names(buckets)
-    listed = lines.where(is_listed(buckets))
-    present = {row.bucket for row in listed.select("bucket").distinct().collect()}
-    tallies = {name: f"count_if({ROUTE} = '{name}')" for name in names.values()} | {"total": "count(*)"}
-
-    def write_rejects(path: str) -> Metrics:
-        rejects = rejected_lines(listed, folder).withColumn(ROUTE, output_name(buckets))
-        return measure(rejects, lambda rows: rows.drop(ROUTE).write.parquet(path), **tallies)
-
-    def write_tracks(path: str) -> Metrics:
-        tracks = bucket_uris(listed, folder).join(catalog, "uri")
-        routed = tracks.select(*schemas.TRACK_FIELDS, output_name(buckets).alias(ROUTE))
-        return measure(routed, lambda rows: rows.write.partitionBy(ROUTE).options(**_KEEP_NULLS).json(path), **tallies)
-
-    n_rejected = replace_output(spark, output, "rejects", write_rejects)
-    n_tracks = replace_routes(spark, output, [names[bucket] for bucket in present], write_tracks)
+    spark, names = lines.sparkSession, output_names(buckets)
+    with temporary_copy(spark, condensed_lines(lines.where(is_listed(buckets)), folder)) as condensed:
+        n_rejected = dict(condensed.groupBy("bucket").agg(F.expr("sum(if(NOT is_valid, n_lines, 0))")).collect())
+        replace_output(spark, output, "rejects", rejected_lines(condensed, "n_lines").write.parquet)
+        tracks = condensed.where("is_valid").join(catalog, "uri")
+        routes = [names[bucket] for bucket in n_rejected]
+        n_tracks = replace_routes(spark, output, routes, lambda path: _write_json_lines(tracks, buckets, path))
     report = {}
     for bucket, name in names.items():
-        status = "read" if bucket in present else "missing"
-        report[bucket] = {"status": status, "n_rejected": n_rejected[name], "n_tracks": n_tracks[name]}
+        status = "read" if bucket in n_rejected else "missing"
+        report[bucket] = {"status": status, "n_rejected": n_rejected.get(bucket, 0), "n_tracks": n_tracks[name]}
         log.info("bucket %s: %s", bucket, report[bucket])
     return report
 
 
+def _write_json_lines(tracks: DataFrame, buckets: Sequence[str], path: str) -> Metrics:
+    """Write tracks, null fields included, routed to the output of their ``bucket``; return the count per output."""
+    routed = tracks.select(*schemas.TRACK_FIELDS, output_name(buckets).alias(ROUTE))
+    tallies = {name: f"count_if({ROUTE} = '{name}')" for name in output_names(buckets).values()}
+
+    def write(rows: DataFrame) -> None:
+        rows.write.partitionBy(ROUTE).json(path, ignoreNullFields=False)
+
+    return measure(routed, write, total="count(*)", **tallies)
+
+
 def read_exported_tracks(spark: SparkSession, buckets: Sequence[str], output: str) -> DataFrame:
     """The tracks in the buckets' JSON-lines outputs, with ``bucket`` and ``output_name``."""
     written = set(Storage(spark, output).names(output))
@@ -103,8 +103,8 @@ def resume_lookup(
     progress = RunLog(spark, f"{output}/progress", _PROGRESS)
 
     def append_tracks(run: str) -> None:
-        tracks = progress.read(run).where("track IS NOT NULL").select("track.*", output_name(buckets).alias(ROUTE))
-        append_once(spark, output, f"resume-{run}", tracks.write.partitionBy(ROUTE).options(**_KEEP_NULLS).json)
+        tracks = progress.read(run).where("track IS NOT NULL").select("bucket", "track.*")
+        append_once(spark, output, f"resume-{run}", lambda path: _write_json_lines(tracks, buckets, path))
 
     if unfinished := progress.last_run():
         append_tracks(unfinished)

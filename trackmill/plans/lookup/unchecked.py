@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.text import strip_right
 from trackmill.functions.uris import URI_FOLDER, lies_directly_in
-from trackmill.operators.joins import join_skewed
+from trackmill.operators.joins import join_salted
 from trackmill.registry import query
 from trackmill.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def look_up_every_line(lines: DataFrame, catalog: DataFrame, folder: str = URI_F
     log.info("reading %d files", n_files)
     requests = taken.select("bucket", "file_name", "line_no", strip_right("line_text").alias("uri"))
     tracks = catalog.selectExpr("uri", "true AS found", "name", "popularity", "duration_ms", "album.uri AS album_uri")
-    answers = join_skewed(requests, tracks, ["uri"], "left").selectExpr(
+    answers = join_salted(requests, tracks, ["uri"], spread_by=["file_name", "line_no"], how="left").selectExpr(
         *requests.columns, "found IS TRUE AS found", "name", "popularity", "duration_ms", "album_uri"
     )
     return answers, n_files

@@ -6,71 +6,103 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.tracks import IS_HELD_OUT
+from trackmill.operators.graph.cliques import CROWD_SIZE, count_neighbours, linked_pairs, memberships, sparse_edges
 from trackmill.operators.graph.edges import with_end_values
 from trackmill.operators.joins import join_skewed
 from trackmill.operators.ordered import Ordering, with_preceding
 from trackmill.operators.ranking import top_k
-from trackmill.plans.network.ties import artist_links
+from trackmill.plans.network.ties import lineups
 from trackmill.registry import query
 from trackmill.sources.tables import read_table
 from trackmill.workspace import Metrics, materialize
 
 log = logging.getLogger(__name__)
 
-# Equally good partners are ordered by this many hash slots and then by URI; the slots also cut up a hub's list.
-_TIE_SLOTS = 1024
+# Equally good partners are ordered by this hash slot and then by URI; the slots also cut up a hub's list.
+_TIE_SLOT = "pmod(hash(dst), 1024)"
 
 
-def recommend_partners(links: DataFrame, k: int = 10) -> DataFrame:
-    """For each linked artist the ``k`` best partners of partners that it has no link with.
+def _likeliest_walks(ties: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
+    """``src``, ``dst`` and ``score`` of enough two-step walks to hold each artist's ``k`` best strangers.
 
-    A candidate's ``score`` is the chance of the likeliest two-step walk to it, when each step follows a link in
-    proportion to its weight. The result is exact without pairing up a hub's partners: of a partner's list, sorted by
-    weight, an artist with ``d`` links can rule out at most ``d`` entries, so its best ``k`` are among the first
-    ``d + k``.
+    This is exact without pairing up a hub's partners: of a partner's list, sorted by weight, an artist with ``d``
+    close partners can rule out at most ``d`` entries, so its best ``k`` are among the first ``d + k``. An artist
+    from a crowd may also know any other such artist, so for it those entries are read but not counted.
     """
-    artists = links.groupBy(F.expr("src AS node")).agg(F.expr("struct(count(*) AS degree, sum(weight) AS weight) AS sum"))
-    steps = with_end_values(links, artists, "sum").selectExpr(
-        "src", "dst", "weight / src_sum.weight AS chance", f"least(src_sum.degree + {k}, dst_sum.degree) AS depth"
+    artists = (
+        ties.groupBy(F.expr("src AS node"))
+        .agg(F.expr("sum(weight) AS weight"), F.expr("count_if(is_close) AS n_close"))
+        .join(degrees, "node")
+        .selectExpr("node", "struct(weight, n_close, degree > n_close AS in_crowd) AS artist")
     )
-    by_chance = Ordering(["src"], ["dst"], F.expr(f"struct(-chance, pmod(hash(dst), {_TIE_SLOTS}))"))
-    steps = materialize(with_preceding(steps, by_chance, sums={"place": "1"}))
-
-    first = steps.selectExpr("src", "dst AS via", "chance", "explode(sequence(0, depth - 1)) AS place")
-    second = steps.selectExpr("src AS via", "place", "dst", "chance AS onward_chance")
-    walks = join_skewed(first, second, ["via", "place"]).selectExpr("src", "dst", "chance * onward_chance AS score")
-    candidates = (
-        walks.where("src != dst")
-        .union(steps.selectExpr("src", "dst", "NULL"))
+    steps = with_end_values(ties, artists, "artist").selectExpr(
+        "src",
+        "dst",
+        "is_close",
+        "src_artist.in_crowd",
+        "dst_artist.in_crowd AS into_crowd",
+        "weight / src_artist.weight AS chance",
+        f"least(src_artist.n_close + {k}, dst_artist.n_close) AS depth",
+    )
+    by_chance = Ordering(["src"], ["dst"], F.expr(f"struct(-chance, {_TIE_SLOT})"))
+    places = {"place": "int(is_close)", "place_for_crowds": "int(is_close AND NOT into_crowd)"}
+    steps = materialize(with_preceding(steps, by_chance, sums=places))
+
+    first = steps.where("depth > 0").selectExpr(
+        "src", "dst AS via", "chance", "in_crowd", "explode(sequence(0, depth - 1)) AS place"
+    )
+    second = steps.where("is_close").selectExpr(
+        "src AS via", "dst", "chance AS onward", "stack(2, false, place, true, place_for_crowds) AS (in_crowd, place)"
+    )
+    return join_skewed(first, second, ["via", "in_crowd", "place"]).selectExpr("src", "dst", "chance * onward AS score")
+
+
+def recommend_partners(ties: DataFrame, members: DataFrame, degrees: DataFrame, k: int = 10) -> DataFrame:
+    """For each artist the ``k`` best partners of partners with whom it shares no lineup.
+
+    A candidate's ``score`` is the chance of the likeliest two-step walk to it, when each step follows a tie in
+    proportion to its weight. Being one of a crowd says little about who fits with whom, so such a tie can start a
+    walk, but the second step leads to a close partner.
+    """
+    untied = materialize(
+        _likeliest_walks(ties, degrees, k)
+        .where("src != dst")
+        .union(ties.selectExpr("src", "dst", "NULL"))
         .groupBy("src", "dst")
-        .agg(F.expr("max(score) AS score"), F.expr("any(score IS NULL) AS is_linked"))
-        .where("NOT is_linked")
-        .withColumn("tie_break", F.expr(f"struct(pmod(hash(dst), {_TIE_SLOTS}), dst)"))
+        .agg(F.expr("max(score) AS score"), F.expr("any(score IS NULL) AS is_tied"))
+        .where("NOT is_tied")
     )
-    return top_k(candidates, ["src"], "score", "tie_break", k).selectExpr(
+    strangers = untied.join(linked_pairs(untied, members.where(f"size > {CROWD_SIZE}")), ["src", "dst"], "left_anti")
+    strangers = strangers.withColumn("tie_break", F.expr(f"struct({_TIE_SLOT}, dst)"))
+    return top_k(strangers, ["src"], "score", "tie_break", k).selectExpr(
         "src AS artist_uri", "rank_no", "dst AS related_uri", "score"
     )
 
 
-def measure_hits(recommended: DataFrame, known_links: DataFrame, later_links: DataFrame) -> Metrics:
-    """How many known artists gained a link to another known artist, and the share that had one recommended."""
-    known = known_links.selectExpr("src AS node", "true AS known").distinct()
-    new_links = with_end_values(later_links.join(known_links, ["src", "dst"], "left_anti"), known, "known")
-    hits = recommended.selectExpr("artist_uri AS src", "related_uri AS dst", "1 AS hit")
-    per_artist = (
-        new_links.where("src_known AND dst_known")
-        .join(hits, ["src", "dst"], "left")
-        .groupBy("src")
-        .agg(F.expr("coalesce(max(hit), 0) AS hit"))
+def measure_hits(recommended: DataFrame, members: DataFrame, degrees: DataFrame) -> Metrics:
+    """How many known artists gain a known partner in the held-out lineups, and the share with one recommended."""
+    among_known = join_skewed(members, degrees.select("node"), ["node"]).withColumn(
+        "size", F.expr("count(*) OVER (PARTITION BY clique)")
+    )
+    later = count_neighbours(materialize(among_known)).withColumnRenamed("degree", "later_degree")
+    hits = linked_pairs(recommended.selectExpr("artist_uri AS src", "related_uri AS dst"), members.where("held_out"))
+    test_artists = (
+        degrees.join(later, "node")
+        .where("later_degree > degree")
+        .join(hits.selectExpr("src AS node", "1 AS hit").distinct(), "node", "left")
     )
-    return per_artist.selectExpr("count(*) AS n_test_artists", "avg(hit) AS hit_share").first().asDict()
+    return test_artists.selectExpr("count(*) AS n_test_artists", "avg(coalesce(hit, 0)) AS hit_share").first().asDict()
 
 
 def recommend_and_test(tracks: DataFrame, k: int = 10) -> tuple[DataFrame, Metrics]:
     """Recommend from the tracks that are not held out, and measure the hits on those that are."""
-    links = materialize(artist_links(tracks.where(f"NOT {IS_HELD_OUT}")))
-    recommended = materialize(recommend_partners(links, k))
-    hits = measure_hits(recommended, links, artist_links(tracks.where(IS_HELD_OUT)))
+    groups = lineups(tracks.withColumn("held_out", F.expr(IS_HELD_OUT)), "held_out")
+    members = memberships(groups)
+    known = members.where("NOT held_out")
+    degrees = materialize(count_neighbours(known))
+    ties = materialize(sparse_edges(groups.where("NOT held_out")))
+    recommended = materialize(recommend_partners(ties, known, degrees, k))
+    hits = measure_hits(recommended, members, degrees)
     log.info("related artists on held-out tracks: %s", hits)
     return recommended, hits
 

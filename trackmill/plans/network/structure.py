@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.tracks import artist_uris
+from trackmill.operators.graph.cliques import count_neighbours, memberships, sparse_edges
 from trackmill.operators.graph.communities import modularity_communities
 from trackmill.operators.graph.components import connected_components
 from trackmill.operators.graph.distances import distances_from
 from trackmill.operators.graph.pagerank import pagerank
 from trackmill.operators.joins import join_skewed
 from trackmill.plans.catalog.credits import track_credits
-from trackmill.plans.network.ties import artist_links, shared_tracks
+from trackmill.plans.network.ties import lineups, shared_tracks
 from trackmill.registry import query
 from trackmill.sources.tables import read_table
 
@@ -63,7 +64,8 @@ def artist_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_influence(tracks: DataFrame) -> DataFrame:
     """Each linked artist's number of links and PageRank, with links weighted by shared tracks."""
-    return pagerank(artist_links(tracks)).toDF("artist_uri", "n_links", "score")
+    members = memberships(lineups(tracks))
+    return count_neighbours(members).join(pagerank(members), "node").toDF("artist_uri", "n_links", "score")
 
 
 @query
@@ -74,7 +76,7 @@ def artist_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_scenes(tracks: DataFrame) -> DataFrame:
     """Each linked artist with the least URI and the size of its community."""
-    return modularity_communities(artist_links(tracks)).toDF("artist_uri", "community_uri", "n_artists")
+    return modularity_communities(sparse_edges(lineups(tracks))).toDF("artist_uri", "community_uri", "n_artists")
 
 
 @query

@@ -12,32 +12,28 @@ from trackmill.sources.tables import read_table
 
 
 def shared_tracks(tracks: DataFrame) -> DataFrame:
-    """The tracks with two or more artists, with ``lineup``, the sorted list of them."""
-    return tracks.withColumn("lineup", F.sort_array(artist_uris())).where("size(lineup) >= 2")
+    """The tracks with two or more artists, with ``members``, the sorted list of them."""
+    return tracks.withColumn("members", F.sort_array(artist_uris())).where("size(members) >= 2")
 
 
-def _partners(lineups: DataFrame) -> DataFrame:
-    return pair_entries(lineups.selectExpr("* EXCEPT (lineup)", "lineup AS src", "lineup AS dst"), "src", "dst")
+def lineups(tracks: DataFrame, *keys: str) -> DataFrame:
+    """The network as cliques: each distinct set of ``members`` of a shared track, with its tracks as ``weight``."""
+    return shared_tracks(tracks).groupBy("members", *keys).agg(F.expr("count(*) AS weight"))
 
 
-def artist_links(tracks: DataFrame) -> DataFrame:
-    """``src``, ``dst`` and ``weight`` (their shared tracks) for every two artists on a track, in both directions.
+def describe_collaborations(tracks: DataFrame) -> DataFrame:
+    """Each pair of artists who share tracks: those tracks' number, albums and popularity, and the Jaccard index.
 
-    Tracks with the same lineup are counted first, so a prolific group is paired only once.
+    Here the pairs are the result. An album's tracks with the same lineup are counted first and paired only once.
     """
-    lineups = shared_tracks(tracks).groupBy("lineup").agg(F.expr("count(*) AS weight"))
-    return _partners(lineups).where("src != dst").groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
-
-
-def describe_collaborations(tracks: DataFrame) -> DataFrame:
-    """Each pair of artists who share tracks: those tracks' number, albums and popularity, and the Jaccard index."""
-    lineups = (
+    sessions = (
         shared_tracks(tracks)
-        .groupBy("lineup", F.expr("album.uri AS album_uri"))
+        .groupBy("members", F.expr("album.uri AS album_uri"))
         .agg(F.expr("count(*) AS n_tracks"), F.expr("sum(popularity) AS total"), F.expr("count(popularity) AS n_rated"))
+        .selectExpr("* EXCEPT (members)", "members AS src", "members AS dst")
     )
     pairs = (
-        _partners(lineups)
+        pair_entries(sessions, "src", "dst")
         .where("src < dst")
         .groupBy("src", "dst")
         .agg(

@@ -72,9 +72,9 @@ def track_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_json_keys(lines: DataFrame) -> DataFrame:
     """Each top-level key and JSON type in the records: how often and from when to when it occurs."""
-    json_type = """CASE left(to_json(entry.value), 1)
-        WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
+    json_type = """CASE substring_index(schema_of_variant(entry.value), '<', 1)
+        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'STRING' THEN 'string'
+        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
     keys = f"transform(map_entries(record), entry -> struct(entry.key AS key_name, {json_type} AS json_type))"
     return (
         parse_json_lines(lines, "map<string, variant>")

@@ -32,20 +32,30 @@ def bucket_uris(lines: DataFrame, folder: str = URI_FOLDER) -> DataFrame:
     return valid_lines(lines, folder).select("bucket", "uri").distinct()
 
 
-def rejected_lines(lines: DataFrame, folder: str = URI_FOLDER) -> DataFrame:
-    """The other lines of the URI files, with their place and the reason: blank, wrong_prefix or extra_parts."""
+def condensed_lines(lines: DataFrame, folder: str = URI_FOLDER) -> DataFrame:
+    """All that a lookup needs of the lines, from one scan, with the columns of :func:`checked_lines`.
+
+    There is a row for each distinct valid URI of a bucket and for each rejected line; only the latter keeps its
+    place. A bucket's other files leave one row in which ``is_valid`` is null, to show that the bucket exists.
+    """
+    uri = F.explode(F.array(F.when(is_uri_file(folder), strip("line_text"))))
+    checked = lines.withColumn("uri", uri).withColumn("is_valid", is_track_uri("uri"))
+    place = [F.expr(f"if(NOT is_valid, {column}, NULL) AS {column}") for column in ("file_name", "line_no")]
+    return checked.groupBy("bucket", *place, "uri", "is_valid").agg(F.expr("count(*) AS n_lines"))
+
+
+def rejected_lines(checked: DataFrame, *columns: str) -> DataFrame:
+    """The checked lines that are not valid, with their place and the reason: blank, wrong_prefix or extra_parts."""
     reason = F.when(F.col("uri") == "", "blank").when(has_track_prefix("uri"), "extra_parts").otherwise("wrong_prefix")
-    return (
-        checked_lines(lines, folder)
-        .where("NOT is_valid")
-        .select("bucket", "file_name", "line_no", F.expr("uri AS stripped"), reason.alias("reason"))
+    return checked.where("NOT is_valid").select(
+        "bucket", "file_name", "line_no", F.expr("uri AS stripped"), reason.alias("reason"), *columns
     )
 
 
 @query
 def uri_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each line of the URI files that is not a track URI, and why."""
-    return rejected_lines(read_table(spark, data_dir, "uri_lines"))
+    return rejected_lines(checked_lines(read_table(spark, data_dir, "uri_lines")))
 
 
 def check_text_files(files: DataFrame, output: str) -> DataFrame:

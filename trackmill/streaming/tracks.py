@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from trackmill import schemas
 from trackmill.functions.payloads import with_valid_uri
 from trackmill.functions.tracks import FLAT_COLUMNS, flat_columns
-from trackmill.operators.joins import join_skewed
+from trackmill.operators.joins import join_salted
 from trackmill.operators.ranking import latest
 from trackmill.plans.lookup.calls import request_answers
 from trackmill.registry import query
 from trackmill.sinks.commit import append_once, read_appended
 from trackmill.sinks.merged_table import MergedTable
 from trackmill.sources.tables import read_table, stream_table
-from trackmill.streaming.runner import DEFAULT_INTERVAL, batch_name, start_batches
+from trackmill.streaming.runner import DEFAULT_INTERVAL, batch_name, start_batches, start_stored_batches
 from trackmill.workspace import Metrics, measure, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -24,24 +24,25 @@ log = logging.getLogger(__name__)
 def start_flat_tracks(
     records: DataFrame, catalog: DataFrame, output: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Append a flat track row to the table at ``output`` for each message whose URI is in the static catalog."""
-    flat = catalog.select("uri", *flat_columns())
+    """Append a flat track row to the table at ``output`` for each message whose URI is in the static catalog.
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        messages = with_valid_uri(batch).select(*schemas.RECORD_ID, "uri")
-        joined = join_skewed(messages, flat, ["uri"], "left").select(*schemas.RECORD_ID, *FLAT_COLUMNS)
+    A batch is decoded and stored before the join. Spark then knows its size, and for a small batch only scans the
+    catalog instead of shuffling it.
+    """
+    flat = catalog.select(*flat_columns())
 
+    def append_batch(messages: DataFrame, batch_id: int) -> None:
         def write(path: str) -> Metrics:
-            return measure(
-                joined,
-                lambda rows: rows.where("track_uri IS NOT NULL").write.parquet(path),
-                n_messages="count(*)",
-                n_unmatched="count_if(track_uri IS NULL)",
-            )
+            joined = join_salted(messages, flat, ["track_uri"], spread_by=schemas.RECORD_ID)
+            rows = joined.select(*schemas.RECORD_ID, *FLAT_COLUMNS)
+            n_matched = measure(rows, lambda observed: observed.write.parquet(path), n_rows="count(*)")["n_rows"]
+            n_messages = messages.count()
+            return {"n_messages": n_messages, "n_unmatched": n_messages - n_matched}
 
-        log.info("batch %d: %s", batch_id, append_once(batch.sparkSession, output, batch_name(batch_id), write))
+        log.info("batch %d: %s", batch_id, append_once(messages.sparkSession, output, batch_name(batch_id), write))
 
-    return start_batches(records, append_batch, output, interval)
+    decoded = with_valid_uri(records).selectExpr(*schemas.RECORD_ID, "uri AS track_uri")
+    return start_stored_batches(decoded, append_batch, output, interval)
 
 
 def read_flat_tracks(spark: SparkSession, output: str) -> DataFrame:
