@@ -24,6 +24,10 @@ ODD_URIS = [
     *["", " \t", f" {HOT}\t", f"　{TRACKS[1]} ", f"{TRACKS[2]}​", f"​{TRACKS[2]}", "music:track:"],
     *["music:track:a:b", "music:track:gone", "music:track:never", "MUSIC:TRACK:hot", "music:album:1", f"{HOT}:"],
 ]
+DAMAGED_URIS = [
+    *["t9a", "t9a", "nobody", "music:track: t10b", "music:album:t9a", f"{TRACKS[20]}{TRACKS[21]}", f"{TRACKS[22]}:0:30"],
+    *["https://listen.invalid/de/track/t12a?from=/track/hot", "https://listen.invalid/album/t12a"],
+]
 # Seconds after the start that lie on, just before and just after the limits that the jobs use.
 TIMES = [0, 0, 30, 29.999999, 60, 300, 600.000001, 899.999999, 900, 1795, 1800, 1810, 3600, 86_400, 86_400.000001]
 UNREADABLE = [
@@ -182,6 +186,7 @@ def _uri_lines(random: Random) -> list[dict]:
         ("south", "track_uris/part-again.txt"): replayed,
         ("south", "track_uris/part-aab.txt"): ["a", "a", "b"],
         ("south", "track_uris/part-abb.txt"): ["a", "b", "b"],
+        ("south", "track_uris/part-damaged.txt"): DAMAGED_URIS,
         ("south", "track_uris/part-0.csv"): texts(5),
         ("south", "trackXuris/part-0.txt"): texts(5),
         ("strays-only", "track_uris/Part-0.txt"): texts(5),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SCHEME_SETTING = "spark.trackmill.uriScheme"
+REQUIRE_ID_SETTING = "spark.trackmill.requireTrackId"
 DEFAULT_SCHEME = "music"
 URI_FOLDER = "track_uris"
 
@@ -19,10 +20,16 @@ def has_track_prefix(uri: Column | str) -> Column:
 
 
 def is_track_uri(uri: str) -> Column:
-    """Whether a text column is the track prefix followed by an id without a colon. The id may be empty."""
+    """Whether a text column is the track prefix followed by an id without a colon.
+
+    The id may be empty, unless the session requires one.
+    """
     # Cutting bytes takes no walk over the characters, as cutting text would.
     track_id = F.substr(F.col(uri).cast("binary"), F.lit(len(track_prefix().encode()) + 1))
-    return has_track_prefix(uri) & ~F.contains(track_id, F.lit(b":"))
+    is_well_formed = has_track_prefix(uri) & ~F.contains(track_id, F.lit(b":"))
+    if SparkSession.active().conf.get(REQUIRE_ID_SETTING, "false").lower() == "true":
+        return is_well_formed & (F.octet_length(track_id) > 0)
+    return is_well_formed
 
 
 def part_count(uri: Column | str) -> Column:

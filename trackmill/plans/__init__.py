@@ -1,5 +1,6 @@
 """The batch jobs, by subject.
 
 A job takes DataFrames and, if it writes, an output location. Beside it stands its named query, which runs it on a
-folder of stored tables, and where SQL can state the result, a DuckDB statement that the tests compare it with.
+folder of stored tables, and where SQL can state the result, a DuckDB statement that the tests compare it with. A named
+query that is given no ``output`` writes to a new folder below ``spark.checkpoint.dir``.
 """

@@ -71,9 +71,10 @@ def normalize_catalog(tracks: DataFrame, output: str) -> dict[str, DataFrame]:
 
 
 @query
-def catalog_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_normalize(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the catalog into relational tables and return the credits joined back together from them."""
-    tables = normalize_catalog(read_table(spark, data_dir, "track_catalog"), scratch_folder(spark, "relational"))
+    output = output or scratch_folder(spark, "relational")
+    tables = normalize_catalog(read_table(spark, data_dir, "track_catalog"), output)
     credited = tables["track_artists"].join(tables["tracks"], "track_uri")
     return join_skewed(credited, tables["artists"], ["artist_uri"]).select(
         "track_uri", "artist_uri", "credit_no", "artist_name", "album_uri"

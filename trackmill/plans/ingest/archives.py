@@ -38,9 +38,10 @@ def inspect_archives(archives: DataFrame, output: str) -> tuple[DataFrame, DataF
 
 
 @query
-def archive_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_inspect(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List each archived object with its running count, Python type and printed length."""
-    objects, _ = inspect_archives(read_table(spark, data_dir, "archive_files"), scratch_folder(spark, "inspect"))
+    output = output or scratch_folder(spark, "inspect")
+    objects, _ = inspect_archives(read_table(spark, data_dir, "archive_files"), output)
     return objects
 
 
@@ -75,6 +76,7 @@ def pack_files(files: DataFrame, output: str, volume_bytes: int = VOLUME_BYTES)
 
 
 @query
-def raw_objects_to_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_objects_to_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pack single-object files into daily archives and list where each file went."""
-    return pack_files(read_table(spark, data_dir, "raw_objects"), scratch_folder(spark, "pack"))
+    output = output or scratch_folder(spark, "pack")
+    return pack_files(read_table(spark, data_dir, "raw_objects"), output)

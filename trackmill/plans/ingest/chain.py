@@ -44,13 +44,13 @@ def run_ingest(archives: DataFrame, catalog: DataFrame, buckets: Sequence[str],
 
 
 @query
-def archives_to_flat_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def archives_to_flat_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole ingest on the listed buckets' archives and return the rows of the CSV."""
-    run_folder = scratch_folder(spark, "ingest")
+    output = output or scratch_folder(spark, "ingest")
     run_ingest(
         read_table(spark, data_dir, "archive_files"),
         read_table(spark, data_dir, "track_catalog"),
         listed_buckets(spark, data_dir),
-        run_folder,
+        output,
     )
-    return read_flat_csv(spark, f"{run_folder}/csv")
+    return read_flat_csv(spark, f"{output}/csv")

@@ -64,11 +64,11 @@ def publish_archives(
 
 
 @query
-def archive_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_to_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the archives' objects to a topic and list each as sent, oversize or unreadable."""
-    run_folder = scratch_folder(spark, "publish")
-    topics = TableTopics(spark, f"{run_folder}/topics")
-    objects, _ = publish_archives(read_table(spark, data_dir, "archive_files"), topics, "track-ids", run_folder)
+    output = output or scratch_folder(spark, "publish")
+    topics = TableTopics(spark, f"{output}/topics")
+    objects, _ = publish_archives(read_table(spark, data_dir, "archive_files"), topics, "track-ids", output)
     return objects.select("bucket", "file_name", "object_index", "status", "n_bytes", "track_uri")
 
 
@@ -83,9 +83,10 @@ def publish_files(files: DataFrame, topics: Topics, topic: str = RAW_TOPIC, fold
 
 
 @query
-def raw_objects_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_objects_to_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the raw folder's files whole and list the size and digest of each message in the topic."""
-    topics = TableTopics(spark, scratch_folder(spark, "topics"))
+    output = output or scratch_folder(spark, "topics")
+    topics = TableTopics(spark, output)
     publish_files(read_table(spark, data_dir, "raw_objects"), topics)
     return topics.read().selectExpr(
         "topic",
@@ -110,11 +111,12 @@ def refill_topics(lines: DataFrame, buckets: DataFrame, topics: Topics) -> DataF
 
 
 @query
-def payload_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refill the topics from the URI files and show each message with the URI that it decodes to."""
+    output = output or scratch_folder(spark, "topics")
     messages = refill_topics(
         read_table(spark, data_dir, "uri_lines"),
         read_table(spark, data_dir, "source_buckets"),
-        TableTopics(spark, scratch_folder(spark, "topics")),
+        TableTopics(spark, output),
     )
     return decode_messages(messages).select(*messages.columns, "track_uri")

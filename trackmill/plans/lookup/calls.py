@@ -14,6 +14,7 @@ from trackmill.sources.tables import read_calls
 # Both are false, not null, for a call to which nothing came back.
 IS_ANSWERED = "http_status <=> 200"
 IS_REFUSED = "(http_status <=> 429 OR http_status <=> 403)"
+N_TRACKS = f"if({IS_ANSWERED} AND tracks IS NOT NULL, array_size(array_compact(tracks)), 0)"
 
 MILESTONE = 10_000
 LOAD_WINDOW_SECONDS = 30
@@ -163,7 +164,7 @@ def measure_client_usage(calls: DataFrame, window_seconds: int = LOAD_WINDOW_SEC
         "1 AS step",
         f"{IS_ANSWERED} AS answered",
         f"{IS_REFUSED} AS refused",
-        f"if({IS_ANSWERED}, array_size(array_compact(tracks)), 0) AS n_tracks",
+        f"{N_TRACKS} AS n_tracks",
     )
     expiries = calls.selectExpr("client_no", f"called_at + INTERVAL {window_seconds} SECONDS AS called_at", "-1 AS step")
     steps = arrivals.unionByName(expiries, allowMissingColumns=True)
@@ -176,7 +177,7 @@ def measure_client_usage(calls: DataFrame, window_seconds: int = LOAD_WINDOW_SEC
             F.expr("count_if(answered) AS n_answered"),
             F.expr("count_if(refused) AS n_refused"),
             F.expr("count_if(NOT answered AND NOT refused) AS n_failed"),
-            F.expr("coalesce(sum(n_tracks), 0) AS n_tracks"),
+            F.expr("sum(n_tracks) AS n_tracks"),
             F.expr("max(load_before) + 1 AS peak_load"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trackmill import schemas
 from trackmill.functions.uris import URI_FOLDER
-from trackmill.plans.lookup.buckets import bucket_list, is_listed, output_name, output_names
+from trackmill.plans.lookup.buckets import bucket_list, bucket_no, is_listed, output_name, output_names
 from trackmill.plans.lookup.calls import IS_ANSWERED
 from trackmill.plans.uri_files.validation import condensed_lines, rejected_lines, valid_lines
 from trackmill.registry import query
@@ -24,19 +24,28 @@ _PROGRESS = f"bucket string, uri string, tried_before boolean, track struct<{sch
 
 
 def export_tracks(
-    lines: DataFrame, catalog: DataFrame, buckets: Sequence[str], output: str, folder: str = URI_FOLDER
+    lines: DataFrame,
+    catalog: DataFrame,
+    buckets: Sequence[str],
+    output: str,
+    folder: str = URI_FOLDER,
+    once_overall: bool = False,
 ) -> dict[str, Metrics]:
     """Look up each listed bucket's distinct valid URIs and write the tracks found as JSON lines.
 
     Bucket number N goes to ``output/tracks_bucket_N.json`` and invalid lines to the table ``output/rejects``; both
     replace those of an earlier run. A bucket without any line is reported as missing, and its earlier output is left
-    alone. Returns each bucket's ``status``, ``n_rejected`` and ``n_tracks``.
+    alone. With ``once_overall``, a track is only written for the first bucket that names it. Returns each bucket's
+    ``status``, ``n_rejected`` and ``n_tracks``.
     """
     spark, names = lines.sparkSession, output_names(buckets)
     with temporary_copy(spark, condensed_lines(lines.where(is_listed(buckets)), folder)) as condensed:
         n_rejected = dict(condensed.groupBy("bucket").agg(F.expr("sum(if(NOT is_valid, n_lines, 0))")).collect())
         replace_output(spark, output, "rejects", rejected_lines(condensed, "n_lines").write.parquet)
-        tracks = condensed.where("is_valid").join(catalog, "uri")
+        wanted = condensed.where("is_valid").select("uri", "bucket")
+        if once_overall:
+            wanted = wanted.groupBy("uri").agg(F.min_by("bucket", bucket_no(buckets)).alias("bucket"))
+        tracks = wanted.join(catalog, "uri")
         routes = [names[bucket] for bucket in n_rejected]
         n_tracks = replace_routes(spark, output, routes, lambda path: _write_json_lines(tracks, buckets, path))
     report = {}
@@ -69,9 +78,10 @@ def read_exported_tracks(spark: SparkSession, buckets: Sequence[str], output: st
 
 
 @query
-def uri_files_to_track_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def uri_files_to_track_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each listed bucket's tracks as JSON lines and return the lines as they read back."""
-    buckets, output = listed_buckets(spark, data_dir), scratch_folder(spark, "tracks")
+    output = output or scratch_folder(spark, "tracks")
+    buckets = listed_buckets(spark, data_dir)
     lines, catalog = read_table(spark, data_dir, "uri_lines"), read_table(spark, data_dir, "track_catalog")
     export_tracks(lines, catalog, buckets, output)
     return read_exported_tracks(spark, buckets, output)
@@ -118,12 +128,13 @@ def resume_lookup(
 
 
 @query
-def lookup_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restart the lookup after a stop and list the URIs that were still open."""
+    output = output or scratch_folder(spark, "tracks")
     return resume_lookup(
         read_table(spark, data_dir, "uri_lines"),
         read_table(spark, data_dir, "lookup_responses"),
         read_table(spark, data_dir, "track_catalog"),
         listed_buckets(spark, data_dir),
-        scratch_folder(spark, "tracks"),
+        output,
     )

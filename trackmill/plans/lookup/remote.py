@@ -4,21 +4,26 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from trackmill import schemas
 from trackmill.functions.uris import URI_FOLDER
 from trackmill.operators.chunks import cut_into_chunks
 from trackmill.plans.lookup.buckets import is_listed, output_name
 from trackmill.plans.lookup.calls import IS_ANSWERED, answered_requests
-from trackmill.plans.uri_files.validation import bucket_uris
+from trackmill.plans.uri_files.validation import bucket_uris, valid_lines
 from trackmill.registry import query
 from trackmill.sinks.commit import ROUTE, append_once
 from trackmill.sinks.run_log import RunLog
 from trackmill.sources.service import CALL_LOG, CHUNK_SIZE, Client, Pacing, call_service
 from trackmill.sources.tables import read_table
-from trackmill.workspace import Metrics, measure
+from trackmill.workspace import Metrics, measure, temporary_copy
 
 log = logging.getLogger(__name__)
 
+_LOGGED_CALL = StructType([StructField("call_id", LongType()), StructField("run_id", LongType()), *CALL_LOG])
+
 
 def request_chunks(uris: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
     """Cut distinct rows ``(bucket, uri)`` into requests: ``bucket``, ``chunk_no``, ``n_uris`` and ``uris``."""
@@ -42,28 +47,50 @@ def fetch_tracks(
 ) -> DataFrame:
     """Fetch the listed buckets' tracks from the service and add them, whole, to ``output/tracks_bucket_N.json``.
 
-    Every call is logged in ``output/calls``, and a later run only asks for URIs that the log shows no answer for.
-    Returns one row per URI of this run, with its ``outcome``: found, unknown to the service, or unanswered.
+    The chunks are fetched in waves. A wave's calls are logged in ``output/calls`` before its tracks are appended,
+    and a later run only asks for URIs that the log shows no answer for, so a stop costs at most one wave. Returns one
+    row per URI of this run, with its ``outcome``: found, unknown to the service, or unanswered.
     """
     spark = lines.sparkSession
-    call_log = RunLog(spark, f"{output}/calls", CALL_LOG)
+    call_log = _call_log(spark, output)
+    run_id, waves = call_log.next_number(), []
 
-    def append_tracks(run: str) -> Metrics:
-        answers = call_log.read(run).withColumn(ROUTE, output_name(buckets))
+    def append_tracks(wave: str) -> Metrics:
+        answers = call_log.read(wave).withColumn(ROUTE, output_name(buckets))
         tracks = answers.selectExpr(ROUTE, "explode(array_compact(track_json)) AS line_text")
 
         def write(path: str) -> Metrics:
             return measure(tracks, lambda rows: rows.write.partitionBy(ROUTE).text(path), n_tracks="count(*)")
 
-        return append_once(spark, output, f"fetch-{run}", write)
+        return append_once(spark, output, f"fetch-{wave}", write)
 
     if unfinished := call_log.last_run():
         append_tracks(unfinished)
-    wanted = bucket_uris(lines.where(is_listed(buckets)), folder)
-    pending = wanted.join(answered_requests(call_log.read_all()), ["bucket", "uri"], "left_anti")
-    run = call_log.add(call_service(request_chunks(pending), clients, pacing))
-    log.info("fetched %d tracks", append_tracks(run)["n_tracks"])
-    return _outcomes(call_log.read(run))
+    with temporary_copy(spark, request_chunks(_unanswered(lines, buckets, folder, call_log.read_all()))) as chunks:
+        (n_chunks,) = chunks.selectExpr("coalesce(max(chunk_no) + 1, 0)").first()
+        for first in range(0, n_chunks, pacing.chunks_per_wave):
+            due = chunks.where(F.col("chunk_no").between(first, first + pacing.chunks_per_wave - 1))
+            call_id = f"shiftleft({call_log.next_number()}L, 44) + monotonically_increasing_id() AS call_id"
+            calls = call_service(due, clients, pacing).selectExpr(call_id, f"{run_id}L AS run_id", "*")
+            waves.append(call_log.add(calls))
+            log.info("wave %s: fetched %d tracks", waves[-1], append_tracks(waves[-1])["n_tracks"])
+    return _outcomes(call_log.read(*waves))
+
+
+def read_call_log(spark: SparkSession, output: str) -> DataFrame:
+    """The calls of all fetches into ``output``, with the columns that the jobs on lookup calls expect."""
+    tracks = F.transform("track_json", lambda text: F.from_json(text, schemas.TRACK))
+    return _call_log(spark, output).read_all().withColumn("tracks", tracks).to(StructType.fromDDL(schemas.CALL))
+
+
+def _call_log(spark: SparkSession, output: str) -> RunLog:
+    return RunLog(spark, f"{output}/calls", _LOGGED_CALL)
+
+
+def _unanswered(lines: DataFrame, buckets: Sequence[str], folder: str, calls: DataFrame) -> DataFrame:
+    wanted = valid_lines(lines.where(is_listed(buckets)), folder).selectExpr("bucket", "uri", "false AS answered")
+    both = wanted.union(answered_requests(calls).selectExpr("bucket", "uri", "true"))
+    return both.groupBy("bucket", "uri").agg(F.expr("any(answered) AS answered")).where("NOT answered")
 
 
 def _outcomes(calls: DataFrame) -> DataFrame:

@@ -101,6 +101,7 @@ def _means(profiles: DataFrame, k: int) -> tuple[list[Centre], float]:
 
 
 @query
-def market_footprint_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_footprint_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster the tracks by the markets in which they are available."""
-    return cluster_footprints(read_table(spark, data_dir, "track_catalog"), scratch_folder(spark, "footprints"))
+    output = output or scratch_folder(spark, "footprints")
+    return cluster_footprints(read_table(spark, data_dir, "track_catalog"), output)

@@ -41,9 +41,9 @@ def export_flat_csv(lines: DataFrame, output: str, single_file: bool = False, lo
 
 
 @query
-def track_json_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_json_to_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flatten the track JSON lines to CSV and return the rows as they read back."""
-    output = scratch_folder(spark, "csv")
+    output = output or scratch_folder(spark, "csv")
     export_flat_csv(read_track_file_lines(spark, data_dir), output)
     return read_flat_csv(spark, output)
 

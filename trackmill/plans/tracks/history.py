@@ -49,9 +49,10 @@ def write_history(calls: DataFrame, output: str) -> DataFrame:
 
 
 @query
-def track_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and store each track's versions with their validity periods."""
-    return write_history(read_calls(spark, data_dir, *VERSIONED_FIELDS), scratch_folder(spark, "history"))
+    output = output or scratch_folder(spark, "history")
+    return write_history(read_calls(spark, data_dir, *VERSIONED_FIELDS), output)
 
 
 def rank_movers(calls: DataFrame, k: int = 100) -> DataFrame:

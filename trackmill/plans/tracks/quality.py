@@ -64,9 +64,10 @@ def gate_tracks(tracks: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
 
 
 @query
-def track_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_quality_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside the fetched records that break basic rules, and list each broken rule."""
-    _, quarantine = gate_tracks(track_records(read_track_file_lines(spark, data_dir)), scratch_folder(spark, "gate"))
+    output = output or scratch_folder(spark, "gate")
+    _, quarantine = gate_tracks(track_records(read_track_file_lines(spark, data_dir)), output)
     return quarantine.selectExpr(*ORIGIN, "explode(broken_rules) AS rule_name", "uri")
 
 

@@ -32,7 +32,8 @@ def load_tracks(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
 
 
 @query
-def track_json_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_json_to_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the track JSON lines into a typed table and list its records together with the quarantined lines."""
-    records, quarantine = load_tracks(read_track_file_lines(spark, data_dir), scratch_folder(spark, "load"))
+    output = output or scratch_folder(spark, "load")
+    records, quarantine = load_tracks(read_track_file_lines(spark, data_dir), output)
     return records.union(quarantine).drop("line_text")

@@ -107,20 +107,22 @@ def compare_tracks(stored: DataFrame, catalog: DataFrame, synced_at: datetime) -
 
 
 @query
-def track_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_table_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill a track table with all earlier days at once, merge the last day's load into it, and return the table."""
+    output = output or scratch_folder(spark, "track-table")
     lines = read_track_file_lines(spark, data_dir)
     day_no = period_no("written_at", DAY)
     (last_day,) = lines.agg(F.max(day_no)).first()
-    table = TrackTable(spark, scratch_folder(spark, "track-table"))
+    table = TrackTable(spark, output)
     table.upsert(lines.where(day_no < F.lit(last_day)))
     table.upsert(lines.where(day_no == F.lit(last_day)))
     return table.read()
 
 
 @query
-def track_catalog_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_catalog_sync(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the fetched tracks, refresh them from the catalog and return the change log."""
-    table = TrackTable(spark, scratch_folder(spark, "track-table"))
+    output = output or scratch_folder(spark, "track-table")
+    table = TrackTable(spark, output)
     table.upsert(read_track_file_lines(spark, data_dir))
     return table.sync(read_table(spark, data_dir, "track_catalog"))

@@ -61,6 +61,7 @@ def compact_uri_files(lines: DataFrame, output: str) -> DataFrame:
 
 
 @query
-def uri_files_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def uri_files_compact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the many small URI files as clean daily files without repeats."""
-    return compact_uri_files(read_table(spark, data_dir, "uri_lines"), scratch_folder(spark, "compact"))
+    output = output or scratch_folder(spark, "compact")
+    return compact_uri_files(read_table(spark, data_dir, "uri_lines"), output)

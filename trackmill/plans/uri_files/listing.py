@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.uris import is_uri_file
+from trackmill.operators.copies import later_copies
 from trackmill.operators.joins import join_skewed
 from trackmill.registry import query
 from trackmill.sources.tables import read_table
@@ -40,16 +41,11 @@ def find_replayed_files(lines: DataFrame) -> DataFrame:
             F.expr("count(*) AS n_lines"),
             F.expr("sum(CAST(xxhash64(1, line_text) AS decimal(28))) AS first_sum"),
             F.expr("sum(CAST(xxhash64(2, line_text) AS decimal(28))) AS second_sum"),
-            F.expr("struct(max(written_at) AS written_at, file_name) AS age"),
+            F.expr("max(written_at) AS written_at"),
         )
     )
-    content = ["bucket", "n_lines", "first_sum", "second_sum"]
-    originals = files.groupBy(*content).agg(F.expr("min(age) AS original"), F.expr("count(*) AS n_files"))
-    return (
-        join_skewed(files, originals.where("n_files > 1"), content)
-        .where("age > original")
-        .selectExpr("bucket", "file_name", "original.file_name AS original_file_name", "n_lines")
-    )
+    copies = later_copies(files, ["bucket", "n_lines", "first_sum", "second_sum"], ["written_at", "file_name"])
+    return copies.selectExpr("bucket", "file_name", "original.file_name AS original_file_name", "n_lines")
 
 
 @query

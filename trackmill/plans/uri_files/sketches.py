@@ -37,10 +37,11 @@ def estimate_distinct_uris(sketches: DataFrame) -> DataFrame:
 
 
 @query
-def approx_distinct_uris(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_uris(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sketch per bucket and day and estimate the distinct URIs from them, to size lookup runs."""
+    output = output or scratch_folder(spark, "sketches")
     sketches = sketch_daily_uris(read_table(spark, data_dir, "uri_lines"))
-    return estimate_distinct_uris(replace_table(sketches, scratch_folder(spark, "sketches"), "daily_uris"))
+    return estimate_distinct_uris(replace_table(sketches, output, "daily_uris"))
 
 
 def find_hot_uris(lines: DataFrame, share: float = 0.002) -> DataFrame:
@@ -78,7 +79,8 @@ def screen_uris(lines: DataFrame, answered_filter: DataFrame) -> DataFrame:
 
 
 @query
-def approx_fetched_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_fetched_filter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Screen the URI files against a compact record of the URIs already answered."""
-    answered = store_answered_filter(read_table(spark, data_dir, "lookup_responses"), scratch_folder(spark, "filter"))
+    output = output or scratch_folder(spark, "filter")
+    answered = store_answered_filter(read_table(spark, data_dir, "lookup_responses"), output)
     return screen_uris(read_table(spark, data_dir, "uri_lines"), answered)

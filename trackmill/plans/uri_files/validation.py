@@ -80,6 +80,7 @@ def check_text_files(files: DataFrame, output: str) -> DataFrame:
 
 
 @query
-def text_object_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_object_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the loose text files into lines and check each as a track URI."""
-    return check_text_files(read_table(spark, data_dir, "raw_objects"), scratch_folder(spark, "text-files"))
+    output = output or scratch_folder(spark, "text-files")
+    return check_text_files(read_table(spark, data_dir, "raw_objects"), output)

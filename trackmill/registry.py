@@ -1,13 +1,14 @@
 """The named queries: jobs that run on a folder of stored tables and return their result as a DataFrame."""
 
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 _QUERIES: dict[str, Query] = {}
 
@@ -27,6 +28,11 @@ def all_queries() -> dict[str, Query]:
     return dict(sorted(_QUERIES.items()))
 
 
+def stores_output(function: Query) -> bool:
+    """Whether a query writes files or tables, and so takes an ``output`` folder as its third argument."""
+    return "output" in inspect.signature(function).parameters
+
+
 def sql_of(function: Query) -> str | None:
     """The DuckDB statement that states a query's result, if one lies beside its module."""
     file = resources.files(function.__module__.rpartition(".")[0]) / f"{function.__name__}.sql"

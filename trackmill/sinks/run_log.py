@@ -25,9 +25,12 @@ class RunLog:
     def last_run(self) -> str | None:
         return max(self.runs(), default=None)
 
+    def next_number(self) -> int:
+        return int(self.last_run() or 0) + 1
+
     def add(self, rows: DataFrame) -> str:
         """Record the rows as the next run and return its name."""
-        run = f"{int(self.last_run() or 0) + 1:08d}"
+        run = f"{self.next_number():08d}"
         commit_once(self.spark, f"{self.path}/{run}", rows.write.parquet)
         return run
 

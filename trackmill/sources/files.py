@@ -108,6 +108,20 @@ def read_uri_lines(
     )
 
 
+def stream_uri_lines(spark: SparkSession, roots: Mapping[str, str], folder: str = URI_FOLDER) -> DataFrame:
+    """``bucket``, ``file_name`` and ``line_text`` of the files that appear in ``folder`` of several buckets.
+
+    The folders must exist, and a restarted stream must name the same buckets in the same order.
+    """
+
+    def stream(bucket: str, root: str) -> DataFrame:
+        root = Storage(spark, root).qualified(root)
+        lines = spark.readStream.option("recursiveFileLookup", "true").text(posixpath.join(root, folder))
+        return lines.select(F.lit(bucket).alias("bucket"), _file_name(root), F.expr("value AS line_text"))
+
+    return reduce(DataFrame.union, (stream(bucket, root) for bucket, root in roots.items()))
+
+
 def read_json_lines(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
     """The lines of the outputs named ``*.json`` in a folder, each a file or a folder of part files."""
     return read_lines(spark, folder, "", F.col("file_name").rlike(r"^[^/]*\.json(/[^/]+)?\z"), numbered)

@@ -90,12 +90,16 @@ class HttpClient:
 
 @dataclass(frozen=True)
 class Pacing:
-    """How hard to press the service: tasks calling at once, tries per chunk, and each task's regular rest."""
+    """How hard to press the service: tasks calling at once, tries per chunk, and each task's regular rest.
+
+    A fetch stores its progress after every wave of ``chunks_per_wave`` chunks of each bucket.
+    """
 
     n_tasks: int = 4
     max_attempts: int = 8
     uris_between_rests: int = 10_000
     rest_seconds: float = 30
+    chunks_per_wave: int = 5_000
     sleep: Callable[[float], object] = time.sleep
 
 

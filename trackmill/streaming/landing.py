@@ -30,9 +30,9 @@ def read_landed(spark: SparkSession, output: str) -> DataFrame:
 
 
 @query
-def stream_topic_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topic_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a replayable copy of the topics in which each record stands exactly once."""
-    output = scratch_folder(spark, "landing")
+    output = output or scratch_folder(spark, "landing")
     start_landing(stream_table(spark, data_dir, "topic_records"), output, interval=None).awaitTermination()
     return read_landed(spark, output)
 
@@ -78,8 +78,8 @@ def read_dead_letters(spark: SparkSession, output: str) -> DataFrame:
 
 
 @query
-def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate the messages as they arrive and return the dead-letter table."""
-    output = scratch_folder(spark, "validation")
+    output = output or scratch_folder(spark, "validation")
     start_validation(stream_table(spark, data_dir, "topic_records"), output, interval=None).awaitTermination()
     return read_dead_letters(spark, output)

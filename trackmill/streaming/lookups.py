@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackmill.functions.payloads import with_valid_uri
 from trackmill.functions.times import DAY, MICROS_PER_SECOND
+from trackmill.functions.uris import URI_FOLDER
 from trackmill.operators.joins import join_skewed
 from trackmill.operators.ranking import latest
 from trackmill.plans.lookup.calls import answered_requests
@@ -46,15 +47,20 @@ def read_new_uris(spark: SparkSession, output: str) -> DataFrame:
 
 
 @query
-def stream_new_uris(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_uris(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pass on the URIs from the topics that were never answered or passed on before."""
-    records, output = stream_table(spark, data_dir, "topic_records"), scratch_folder(spark, "new-uris")
+    output = output or scratch_folder(spark, "new-uris")
+    records = stream_table(spark, data_dir, "topic_records")
     start_new_uris(records, read_calls(spark, data_dir), output, interval=None).awaitTermination()
     return read_new_uris(spark, output)
 
 
 def start_chunking(
-    lines: DataFrame, output: str, interval: str | None = DEFAULT_INTERVAL, size: int = CHUNK_SIZE
+    lines: DataFrame,
+    output: str,
+    interval: str | None = DEFAULT_INTERVAL,
+    size: int = CHUNK_SIZE,
+    folder: str = URI_FOLDER,
 ) -> StreamingQuery:
     """Hand out a request in ``output/chunks`` whenever ``size`` new URIs have gathered in a bucket.
 
@@ -73,7 +79,7 @@ def start_chunking(
         rows = chunks.union(starts.selectExpr("bucket", "first_no", "false", "0", "array()"))
         commit_once(spark, f"{output}/chunks/{batch_name(batch_id)}", rows.write.parquet)
 
-    uris = first_sightings(valid_lines(lines).select("bucket", "uri"), ["bucket", "uri"])
+    uris = first_sightings(valid_lines(lines, folder).select("bucket", "uri"), ["bucket", "uri"])
     return start_stored_batches(uris, hand_out, output, interval)
 
 
@@ -85,9 +91,9 @@ def read_chunks(spark: SparkSession, output: str) -> DataFrame:
 
 
 @query
-def stream_lookup_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lookup_chunks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch the URI files and hand out a request whenever 50 new URIs have gathered."""
-    output = scratch_folder(spark, "chunks")
+    output = output or scratch_folder(spark, "chunks")
     start_chunking(stream_table(spark, data_dir, "uri_lines"), output, interval=None).awaitTermination()
     return read_chunks(spark, output)
 
@@ -138,9 +144,9 @@ def read_matches(spark: SparkSession, output: str) -> DataFrame:
 
 
 @query
-def stream_lookup_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lookup_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Match the message stream with the stream of calls, to see which URIs are answered within a day."""
+    output = output or scratch_folder(spark, "matches")
     records, calls = stream_table(spark, data_dir, "topic_records"), stream_table(spark, data_dir, "lookup_responses")
-    output = scratch_folder(spark, "matches")
     start_matching(records, calls, output, interval=None).awaitTermination()
     return read_matches(spark, output)

@@ -59,9 +59,9 @@ def read_window_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 @query
-def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor each topic's messages, bytes and unusable payloads per 300 seconds."""
-    output = scratch_folder(spark, "window-counts")
+    output = output or scratch_folder(spark, "window-counts")
     start_window_counts(stream_table(spark, data_dir, "topic_records"), output, interval=None).awaitTermination()
     return read_window_counts(spark, output)
 
@@ -108,9 +108,9 @@ def read_trending(spark: SparkSession, output: str) -> DataFrame:
 
 
 @query
-def stream_trending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the five most mentioned tracks of each sliding hour, across all topics."""
-    output = scratch_folder(spark, "trending")
+    output = output or scratch_folder(spark, "trending")
     start_trending(stream_table(spark, data_dir, "topic_records"), output, interval=None).awaitTermination()
     return read_trending(spark, output)
 
@@ -159,8 +159,8 @@ def read_sessions(spark: SparkSession, output: str) -> DataFrame:
 
 
 @query
-def stream_producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_producer_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Detect the producers' runs as bursts of messages in each topic partition."""
-    output = scratch_folder(spark, "sessions")
+    output = output or scratch_folder(spark, "sessions")
     start_sessions(stream_table(spark, data_dir, "topic_records"), output, interval=None).awaitTermination()
     return read_sessions(spark, output)

@@ -51,9 +51,10 @@ def read_flat_tracks(spark: SparkSession, output: str) -> DataFrame:
 
 
 @query
-def stream_flat_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flat_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Go from topic messages straight to flat track rows."""
-    records, output = stream_table(spark, data_dir, "topic_records"), scratch_folder(spark, "flat-tracks")
+    output = output or scratch_folder(spark, "flat-tracks")
+    records = stream_table(spark, data_dir, "topic_records")
     start_flat_tracks(records, read_table(spark, data_dir, "track_catalog"), output, interval=None).awaitTermination()
     return read_flat_tracks(spark, output)
 
@@ -82,8 +83,8 @@ def read_current_tracks(spark: SparkSession, output: str) -> DataFrame:
 
 
 @query
-def stream_track_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_track_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a current track table from the stream of lookup answers."""
-    output = scratch_folder(spark, "current-tracks")
+    output = output or scratch_folder(spark, "current-tracks")
     start_current_tracks(stream_table(spark, data_dir, "lookup_responses"), output, interval=None).awaitTermination()
     return read_current_tracks(spark, output)

@@ -56,8 +56,8 @@ def read_uri_files(spark: SparkSession, output: str) -> DataFrame:
 
 
 @query
-def topic_to_uri_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_to_uri_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the topics into URI text files and return the lines of these files."""
-    output = scratch_folder(spark, "uri-files")
+    output = output or scratch_folder(spark, "uri-files")
     start_uri_files(stream_table(spark, data_dir, "topic_records"), output, interval=None).awaitTermination()
     return read_uri_files(spark, output)
