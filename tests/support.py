@@ -1,12 +1,18 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,9 +20,20 @@ from pyspark.sql.types import StructType
 from trackmill.registry import Query, sql_of
 from trackmill.session import build_session
 from trackmill.sources.tables import SCHEMAS, read_table
+from trackmill.storage import Storage
 
 # Half an hour before a UTC midnight, so that short test timelines span two days.
 START = datetime(2025, 2, 3, 23, 30, tzinfo=UTC)
+# Settings under which small inputs are planned like large ones.
+NO_SHORTCUTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
+
+class Stop(Exception):
+    """Stands for a job that is stopped from outside."""
 
 
 def at(seconds: float) -> datetime:
@@ -38,6 +55,42 @@ def start_test_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_at_move(move_no: int = 1, into: str = ""):
+    """Stop the job in the block at that rename, of those whose target holds ``into``. Renames are its commit points."""
+    moves, move = count(1), Storage.move
+
+    def move_or_stop(storage: Storage, source: str, target: str) -> None:
+        if into in target and next(moves) == move_no:
+            raise Stop
+        move(storage, source, target)
+
+    with patch.object(Storage, "move", move_or_stop), pytest.raises((Stop, StreamingQueryException)):
+        yield
+    assert next(moves) == move_no + 1
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def arrow_table(rows: list[dict], schema: str) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
 

@@ -6,8 +6,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests import brute_force
+from tests import brute_force, laws
 from tests.brute_force import RECORD_ID, artists_of, grouped, markets_of
+from tests.laws import held_out
 from tests.support import assert_same_rows, pick
 from trackmill.plans.catalog.markets import approx_duration_quantiles
 from trackmill.plans.ingest.publish import payload_encode
@@ -17,7 +18,7 @@ from trackmill.plans.messages.decode import payload_decode
 from trackmill.plans.models.footprints import market_footprint_clusters
 from trackmill.plans.models.popularity import popularity_drivers, popularity_predict
 from trackmill.plans.network.related import related_artists
-from trackmill.plans.network.structure import artist_communities, artist_influence
+from trackmill.plans.network.structure import artist_communities
 from trackmill.plans.uri_files.sketches import approx_distinct_uris, approx_fetched_filter, approx_hot_uris
 from trackmill.streaming.lookups import stream_lookup_chunks
 
@@ -48,23 +49,13 @@ def test_encoded_lines_decode_to_their_uri_and_file(tables):
     assert_same_rows(loaded, expected)
 
 
-def assert_chunks_hold_each_uri_once(chunks, tables, size=50):
-    members = Counter((chunk["bucket"], uri) for chunk in chunks for uri in chunk["uris"])
-    assert members == Counter({(line["bucket"], line["uri"]) for line in brute_force.valid_lines(tables)})
-    for own in grouped(chunks, "bucket").values():
-        assert sorted(chunk["chunk_no"] for chunk in own) == list(range(len(own)))
-        for chunk in own:
-            assert 1 <= chunk["n_uris"] == len(chunk["uris"]) <= size
-            assert chunk["n_uris"] == size or chunk["chunk_no"] == len(own) - 1
-
-
 def test_chunks_are_full_except_the_last(tables):
-    assert_chunks_hold_each_uri_once(tables.run(lookup_chunks), tables)
+    laws.check_chunks(tables.run(lookup_chunks), tables)
 
 
 def test_streamed_chunks_are_emitted_when_full(tables):
     chunks = tables.run(stream_lookup_chunks)
-    assert_chunks_hold_each_uri_once(chunks, tables)
+    laws.check_chunks(chunks, tables)
     assert all(chunk["emitted"] == (chunk["n_uris"] == 50) for chunk in chunks)
 
 
@@ -119,14 +110,7 @@ def test_filter_misses_no_answered_uri_and_flags_few_others(tables):
 
 
 def test_influence_is_within_a_thousandth_of_the_solution(tables):
-    partners = brute_force.links(tables["track_catalog"])
-    weights = np.array([[own[other] for other in partners] for own in partners.values()]).reshape((len(partners),) * 2)
-    solution = np.linalg.solve(np.eye(len(partners)) - 0.85 * weights / weights.sum(0), np.full(len(partners), 0.15))
-    scored = tables.run(artist_influence)
-    assert sorted((row["artist_uri"], row["n_links"]) for row in scored) == sorted(
-        (artist, len(own)) for artist, own in partners.items()
-    )
-    assert {row["artist_uri"]: row["score"] for row in scored} == pytest.approx(dict(zip(partners, solution)), rel=1e-3)
+    laws.check_influence(tables)
 
 
 def checked_modularity(tables):
@@ -208,24 +192,8 @@ def test_clusters_of_the_sample_are_tight(sample):
     assert clustered <= 0.25 * single
 
 
-def held_out(track):
-    return track["uri"][-1] in "0123456789"
-
-
 def test_recommendations_are_the_likeliest_two_step_walks(tables):
-    partners = brute_force.links([track for track in tables["track_catalog"] if not held_out(track)])
-    strength = {artist: own.total() for artist, own in partners.items()}
-    recommended = grouped(tables.run(related_artists), "artist_uri")
-    assert recommended.keys() <= partners.keys()
-    for artist, own in partners.items():
-        chance = defaultdict(float)
-        for via in own:
-            for other in partners[via].keys() - own.keys() - {artist}:
-                chance[other] = max(chance[other], own[via] / strength[artist] * (partners[via][other] / strength[via]))
-        rows = sorted(recommended[artist], key=lambda row: row["rank_no"])
-        assert [row["rank_no"] for row in rows] == list(range(1, len({row["related_uri"] for row in rows}) + 1))
-        assert [row["score"] for row in rows] == sorted(chance.values(), reverse=True)[:10]
-        assert all(row["score"] == chance[row["related_uri"]] for row in rows)
+    laws.check_recommendations(tables.run(related_artists), tables)
 
 
 def test_anomaly_scores_cover_every_message_and_call(tables):

@@ -69,12 +69,12 @@ def sparse_edges(cliques: DataFrame) -> DataFrame:
     """``src``, ``dst`` and ``weight`` of edges in both directions, with a bounded number per membership.
 
     A small clique gives all its links, which are marked ``is_close``. A crowd gives a star around its first member,
-    which connects the same nodes and weighs about as much as its links together.
+    which connects the same nodes and weighs as much as its links together. All weights are doubled to stay whole.
     """
     is_close = f"size(members) <= {CROWD_SIZE}"
     spokes = cliques.selectExpr(
         f"{is_close} AS is_close",
-        f"if({is_close}, weight, weight * size(members) div 2) AS weight",
+        f"if({is_close}, 2, size(members)) * weight AS weight",
         f"posexplode(if({is_close}, members, slice(members, 1, 1))) AS (position, hub)",
         "members",
     ).selectExpr("is_close", "weight", "hub", "explode(slice(members, position + 2, size(members))) AS member")
