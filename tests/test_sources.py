@@ -44,7 +44,7 @@ def test_whole_files_include_empty_ones(spark, tmp_path):
 
 
 @pytest.mark.parametrize("split_bytes", [37, 1000, 1 << 20])
-def test_archives_read_the_same_in_any_number_of_segments(spark, tmp_path, split_bytes):
+def test_archives_read_the_same_in_any_number_of_segments(spark, tmp_path, monkeypatch, split_bytes):
     def objects(count):
         return b"".join(pickle.dumps({"track_uri": f"t{number}"}, [4, 2, 0][number % 3]) for number in range(count))
 
@@ -55,13 +55,17 @@ def test_archives_read_the_same_in_any_number_of_segments(spark, tmp_path, split
         "cut off": objects(30)[:-4],
         "empty": b"",
     }
-    archives = open_archives(spark, {"north": write_files(tmp_path, contents)}, split_bytes=split_bytes)
+    files = open_archives(spark, {"north": write_files(tmp_path, contents)}, split_bytes=split_bytes)
+    rows = frame(spark, [("north", name, at(0), content) for name, content in contents.items()], schemas.ARCHIVE_FILE)
+    monkeypatch.setattr("trackmill.sources.archives.LARGE_CONTENT_BYTES", split_bytes)
+    monkeypatch.setattr("trackmill.sources.archives._BUFFER_BYTES", 100)
     expected = [
         {"file_name": name, "object_index": index, "n_bytes": n_bytes, "track_uri": brute_force.text_at(value)}
         for name, content in contents.items()
         for index, (value, n_bytes) in enumerate(brute_force.objects_in(content))
     ]
-    assert_same_rows(archive_objects(archives, "track_uri").drop("bucket", "read_error"), expected)
+    for archives in (files, rows):
+        assert_same_rows(archive_objects(archives, "track_uri").drop("bucket", "read_error"), expected)
 
 
 def test_a_table_topic_keeps_each_source_in_order_and_continues_its_offsets(spark, tmp_path):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trackmill.functions.times import MINUTE, period_no
 from trackmill.workspace import materialize
 
-POSITIONS_PER_SLICE = 1 << 18
+POSITIONS_PER_SLICE = 1 << 15
 
 _SLICE = "_slice"
 
@@ -33,17 +33,17 @@ class Ordering:
     @classmethod
     def by_time(cls, keys: Sequence[str], timestamp: str, *tie_breaks: str) -> "Ordering":
         """Order by a timestamp, in slices of a minute."""
-        return cls(keys, [timestamp, *tie_breaks], period_no(timestamp, MINUTE))
+        return cls(keys, [timestamp, *tie_breaks], _never_null(period_no(timestamp, MINUTE)))
 
     @classmethod
     def by_position(cls, keys: Sequence[str], position: str) -> "Ordering":
         """Order by a whole number that is unique in its group, which bounds the rows of a slice."""
-        return cls(keys, [position], F.expr(f"{position} div {POSITIONS_PER_SLICE}"))
+        return cls(keys, [position], _never_null(F.expr(f"{position} div {POSITIONS_PER_SLICE}")))
 
     @classmethod
     def scattered(cls, keys: Sequence[str], member: str, n_slices: int) -> "Ordering":
         """An arbitrary but repeatable order of distinct members, in slices of about equal size."""
-        return cls(keys, [member], F.expr(f"pmod(xxhash64({member}), {n_slices})"))
+        return cls(keys, [member], _never_null(F.pmod(F.xxhash64(member), n_slices)))
 
     @property
     def slice_keys(self) -> list[str]:
@@ -56,6 +56,11 @@ class Ordering:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
 
+def _never_null(number: Column) -> Column:
+    """On a nullable slice, Spark would filter only one side of a join, and the sides could not share their input."""
+    return F.coalesce(number, F.lit(0))
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

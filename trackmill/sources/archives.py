@@ -18,11 +18,13 @@ from trackmill.operators.ordered import shuffle_width
 from trackmill.sources.files import list_files, read_buckets
 from trackmill.storage import task_file_system
 
+# A file, or the content of a row, beyond these sizes is shared among tasks.
 SPLIT_BYTES = 128 << 20
+LARGE_CONTENT_BYTES = 6 << 20
 
 _BUFFER_BYTES = 1 << 20
-_BATCH_BYTES = 16 << 20
-_BATCH_ROWS = 10_000
+_BATCH_BYTES = 4 << 20
+_BATCH_ROWS = 2_000
 _LISTING = "bucket string, file_name string, path string, n_bytes bigint, written_at timestamp"
 _SEGMENT = "bucket string, file_name string, path string, start bigint, stop bigint, first_index bigint"
 # The end of one object, followed by the protocol mark and number with which the next one begins.
@@ -57,27 +59,55 @@ def archive_objects(archives: DataFrame, *details: str) -> DataFrame:
     )
     getters = [lambda stored: len(stored.payload), *(_DETAILS[name][1] for name in details)]
 
-    def to_batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+    def to_batch(rows: list[tuple[str, str, int, StoredObject]]) -> pa.RecordBatch:
+        *places, objects = zip(*rows)
+        described = [[None if stored.error else get(stored) for stored in objects] for get in getters]
+        return pa.record_batch([*places, [stored.error for stored in objects], *described], schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
-        for archive in (row for batch in batches for row in batch.to_pylist()):
+        for archive in _rows_in(batches):
+            bucket, file_name = archive["bucket"], archive["file_name"]
             for index, stored in _numbered_objects(archive):
-                values = [None if stored.error else get(stored) for get in getters]
-                rows.append((archive["bucket"], archive["file_name"], index, stored.error, *values))
-                n_bytes += values[0] or 0
+                rows.append((bucket, file_name, index, stored))
+                n_bytes += len(stored.payload or b"")
                 if len(rows) >= _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
                     yield to_batch(rows)
                     rows, n_bytes = [], 0
-        yield to_batch(rows)
+        if rows:
+            yield to_batch(rows)
 
-    return archives.drop("written_at").mapInArrow(read, from_arrow_schema(schema))
+    pieces = _spread_contents(archives) if "content" in archives.columns else archives
+    return pieces.mapInArrow(read, from_arrow_schema(schema))
+
+
+def _spread_contents(archives: DataFrame) -> DataFrame:
+    """Small contents stay where they lie. Large ones are cut between objects and dealt over all tasks."""
+    whole = archives.selectExpr("bucket", "file_name", "content", "0L AS first_index")
+    is_large = f"octet_length(content) > {LARGE_CONTENT_BYTES}"
+    pieces = whole.where(is_large).mapInArrow(_cut_contents, whole.schema).repartition(shuffle_width(whole))
+    return whole.where(f"NOT {is_large}").union(pieces)
+
+
+def _cut_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for archive in _rows_in(batches):
+        content, start, first_index = archive["content"], 0, 0
+        while start < len(content):
+            count = _count_objects(io.BytesIO(content), start, min(start + _BUFFER_BYTES, len(content)))
+            stop = count.next_start if count.next_start >= 0 else len(content)
+            yield pa.RecordBatch.from_pylist([archive | {"content": content[start:stop], "first_index": first_index}])
+            start, first_index = stop, first_index + count.n_objects
+
+
+def _rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """A task's rows one at a time, so that only one large value is copied out of Arrow at once."""
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
 
 
 def _numbered_objects(archive: dict) -> Iterator[tuple[int, StoredObject]]:
     if "content" in archive:
-        yield from enumerate(read_objects(io.BytesIO(archive["content"]), 0, len(archive["content"])))
+        content = archive["content"]
+        yield from enumerate(read_objects(io.BytesIO(content), 0, len(content)), archive["first_index"])
         return
     with _open(archive["path"]) as stream:
         yield from enumerate(read_objects(stream, archive["start"], archive["stop"]), archive["first_index"])
@@ -141,7 +171,7 @@ def _likely_start(stream: BinaryIO, start: int, stop: int) -> int:
 
 
 def _guess_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for byte_range in (row for batch in batches for row in batch.to_pylist()):
+    for byte_range in _rows_in(batches):
         with _open(byte_range["path"]) as stream:
             start = _likely_start(stream, byte_range["start"], byte_range["stop"])
             count = _count_objects(stream, start, byte_range["stop"])
