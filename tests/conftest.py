@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import odd_tables
-from tests.support import Tables, start_test_session, write_tables
+from tests.support import NO_SHORTCUTS, Tables, session_settings, start_test_session, write_tables
 
 
 def pytest_addoption(parser):
@@ -15,6 +15,7 @@ def pytest_addoption(parser):
         default="handmade",
         help="sets of tables, with commas: handmade, empty, or the name of a folder in TEST_DATA_DIR",
     )
+    parser.addoption("--no-shortcuts", action="store_true", help="plan as for large tables: no broadcasts, many tasks")
 
 
 def pytest_generate_tests(metafunc):
@@ -23,8 +24,10 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return start_test_session()
+def spark(request):
+    session = start_test_session()
+    with session_settings(session, NO_SHORTCUTS if request.config.getoption("no_shortcuts") else {}):
+        yield session
 
 
 @pytest.fixture(scope="session")

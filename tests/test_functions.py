@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import MESSAGE_TEXTS
 from tests.support import frame, rows_of, session_settings
-from trackmill.functions.json_text import parse_json_lines, parse_message_text
+from trackmill.functions.json_text import json_members, parse_json_lines, parse_message_text
 from trackmill.functions.payloads import encode_message
 from trackmill.functions.text import split_lines, strip, strip_right
 from trackmill.functions.times import utc_day
@@ -59,6 +59,7 @@ def test_a_json_line_holds_records_or_is_malformed(spark):
         "[]": [],
         "　\t": [],
         **{text: [None] for text in ["null", "7", '{"n": 1', '{"n": 1}{"n": 2}', '{"n": 1}}', "[{}, 1]", "[[]]"]},
+        **{text: [None] for text in ['{"n": 1}, "x": 1', '{"n": 1}], "x": [1', "{},{}", "[{}],[{}]", "{}],[{}", "]["]},
     }
     lines = frame(spark, [(text,) for text in records], "line_text string")
     parsed = {text: [] for text in records}
@@ -68,6 +69,15 @@ def test_a_json_line_holds_records_or_is_malformed(spark):
     assert parsed == records
 
 
+def test_members_keep_their_json_type_and_exact_name(spark):
+    text = r'{"a": "5", "b": 5, "b": 6, "c": {"x": 1, "x": 2}, " d\" ": "", "e": "true", "f": false, "": null, "g": []}'
+    members = json_members(frame(spark, [(text,), (text[:-1],)], "line_text string")).drop("item_no").collect()
+    assert members == [
+        *[("a", "string"), ("b", "number"), ("c", "object"), (' d" ', "string")],
+        *[("e", "string"), ("f", "boolean"), ("", "null"), ("g", "array")],
+    ]
+
+
 def test_message_texts_parse_into_two_fields(spark):
     parsed = parse_message_text(frame(spark, [(text,) for text in MESSAGE_TEXTS], "message_text string"))
     assert {row[0]: row[1:] for row in parsed.collect()} == MESSAGE_TEXTS

@@ -1,13 +1,16 @@
 """Output is whole or absent, wherever a job stops."""
 
+from itertools import product
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stop, frame, lines_in, stop_at_move, write_files
+from tests.support import Stop, assert_same_rows, frame, lines_in, stop_at_move, write_files
+from trackmill.schemas import FLAT_TRACK
 from trackmill.sinks.commit import append_once, appended_totals, commit_once, replace_output
+from trackmill.sinks.flat_csv import read_flat_csv, write_flat_csv
 from trackmill.sinks.merged_table import MergedTable
 from trackmill.storage import Storage
 from trackmill.workspace import materialize, scratch_folder, temporary_copy
@@ -65,6 +68,13 @@ def test_a_merged_table_counts_each_load_once_across_generations(spark, tmp_path
     assert len(table.read_loads().inputFiles()) == 2
 
 
+def test_any_text_survives_the_csv(spark, tmp_path):
+    texts = ["".join(characters) for length in (1, 2, 3) for characters in product('"\\,\n\r a#\0\ufeff', repeat=length)]
+    flat = frame(spark, [(text, "uri", 1, None, text, None, text, None, text) for text in texts], FLAT_TRACK)
+    write_flat_csv(flat, str(tmp_path / "csv"))
+    assert_same_rows(read_flat_csv(spark, str(tmp_path / "csv")), flat)
+
+
 def session_with(master, shared_folder):
     session = Mock(conf={"spark.checkpoint.dir": shared_folder})
     session.sparkContext.configure_mock(master=master, **{"getCheckpointDir.return_value": None})

@@ -11,7 +11,6 @@ from trackmill.operators.ordered import shuffle_width
 MAX_BROADCAST_ROWS = 1_000_000
 
 _MAX_SALTED_KEYS = 32
-_PROBE_SHARE = 0.05
 _KEY_HASH = "_key_hash"
 
 
@@ -57,6 +56,6 @@ def _join_by_hash(
 
 
 def _frequent_values(rows: DataFrame, value: Column, min_share: float) -> list[int]:
-    probe = rows.sample(_PROBE_SHARE, seed=0).select(value.alias("value"))
-    n_rows, leaders = probe.selectExpr("count(*)", f"approx_top_k(value, {_MAX_SALTED_KEYS})").first()
+    sketch = rows.select(value.alias("value")).selectExpr("count(*)", f"approx_top_k(value, {_MAX_SALTED_KEYS})")
+    n_rows, leaders = sketch.first()
     return [leader for leader, n_own in leaders if n_own >= min_share * n_rows]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackmill.functions.json_text import parse_json_lines
+from trackmill.functions.json_text import json_members
 from trackmill.functions.tracks import HAS_DURATION, HAS_POPULARITY, artist_uris
 from trackmill.functions.uris import is_track_uri
 from trackmill.plans.tracks.records import ORIGIN, track_records
@@ -73,13 +73,8 @@ def track_quality_gate(spark: SparkSession, data_dir: str, output: str | None =
 
 def trace_json_keys(lines: DataFrame) -> DataFrame:
     """Each top-level key and JSON type in the records: how often and from when to when it occurs."""
-    json_type = """CASE substring_index(schema_of_variant(entry.value), '<', 1)
-        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'STRING' THEN 'string'
-        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END"""
-    keys = f"transform(map_entries(record), entry -> struct(entry.key AS key_name, {json_type} AS json_type))"
     return (
-        parse_json_lines(lines, "map<string, variant>")
-        .selectExpr("written_at", f"inline(array_distinct({keys}))")
+        json_members(lines)
         .groupBy("key_name", "json_type")
         .agg(
             F.col("key_name").isin(*TRACK_FIELDS).alias("in_schema"),

@@ -7,6 +7,8 @@ from trackmill import schemas
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset this is NUL, which would then vanish from values that also hold a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
