@@ -152,7 +152,8 @@ def archives_to_flat_tracks(tables):
 
 
 def raw_objects_to_archives(tables):
-    for day, files in grouped([row | {"day": row["written_at"].date()} for row in tables["raw_objects"]], "day").items():
+    dated = [row | {"day": row["written_at"].date()} for row in tables["raw_objects"]]
+    for day, files in grouped(dated, "day").items():
         sizes = []
         for file in sorted(files, key=lambda file: file["file_name"]):
             n_bytes = len(file["content"])

@@ -21,11 +21,12 @@ NAMES = [
 ]
 MARKETS = ["AA", "AB", "AZ", "BA", "ab", "A", "", "ÄÖ", None]
 ODD_URIS = [
-    *["", " \t", f" {HOT}\t", f"　{TRACKS[1]} ", f"{TRACKS[2]}​", f"​{TRACKS[2]}", "music:track:"],
+    *["", " \t", f" {HOT}\t", f"\u3000{TRACKS[1]}\u00a0", f"{TRACKS[2]}\u200b", f"\u200b{TRACKS[2]}", "music:track:"],
     *["music:track:a:b", "music:track:gone", "music:track:never", "MUSIC:TRACK:hot", "music:album:1", f"{HOT}:"],
 ]
 DAMAGED_URIS = [
-    *["t9a", "t9a", "nobody", "music:track: t10b", "music:album:t9a", f"{TRACKS[20]}{TRACKS[21]}", f"{TRACKS[22]}:0:30"],
+    *["t9a", "t9a", "nobody", "music:track: t10b", "music:album:t9a"],
+    *[f"{TRACKS[20]}{TRACKS[21]}", f"{TRACKS[22]}:0:30"],
     *["https://listen.invalid/de/track/t12a?from=/track/hot", "https://listen.invalid/album/t12a"],
 ]
 # Seconds after the start that lie on, just before and just after the limits that the jobs use.
@@ -138,12 +139,13 @@ def _archives(random: Random) -> list[dict]:
         *(objects(count) for count in (1, 40, 90)),
     ]
     return [
-        {"bucket": BUCKETS[number % 4], "file_name": f"archives/{number // 4}.bin", "written_at": at(0), "content": data}
-        for number, data in enumerate(contents)
+        {"bucket": BUCKETS[n % 4], "file_name": f"archives/{n // 4}.bin", "written_at": at(0), "content": data}
+        for n, data in enumerate(contents)
     ]
 
 
 def _raw_objects(random: Random) -> list[dict]:
+    rare_line_ends = "\x0bc\x0cd\x1ce\x1df\x1eg\x85h\u2028i\u2029"
     files = {f"raw/{random.getrandbits(20):x}.pkl": _payload(random) for _ in range(40)}
     files |= {f"raw/bad-{number}.pkl": content for number, content in enumerate(UNREADABLE)}
     files |= {
@@ -154,7 +156,7 @@ def _raw_objects(random: Random) -> list[dict]:
         "raw/empty.txt": b"",
         "raw/only-end.txt": b"\r\n",
         "raw/latin.txt": "café".encode("latin-1"),
-        "raw/ends.txt": f"﻿{HOT}\r\n\r\r\n a:b \x0bc\x0cd\x1ce\x1df\x1eg\x85h i music:track:\n\n".encode(),
+        "raw/ends.txt": f"\ufeff{HOT}\r\n\r\r\n a:b {rare_line_ends}music:track:\n\n".encode(),
         "raw/uris.txt": "\n".join(ODD_URIS).encode(),
     }
     return [{"file_name": name, "written_at": _time(random), "content": content} for name, content in files.items()]

@@ -27,6 +27,7 @@ START = datetime(2025, 2, 3, 23, 30, tzinfo=UTC)
 # Settings under which small inputs are planned like large ones.
 NO_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "16",
 }
@@ -41,9 +42,9 @@ def at(seconds: float) -> datetime:
 
 
 def start_test_session() -> SparkSession:
-    """A small session in an awkward time zone, on which no result may depend."""
+    """A small session that retries a failed task, in an awkward time zone on which no result may depend."""
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "3",

@@ -18,7 +18,8 @@ MESSAGES = [pickle.dumps(value) for value in [*({"track_uri": uri} for uri in [*
 def run(spark, handmade, tmp_path, monkeypatch, capsys):
     """Runs a command line in which ``@`` stands for the test's folder, and returns what it printed."""
     monkeypatch.setattr(cli, "build_session", lambda settings: spark)
-    write_files(tmp_path, {"north/archives/0.bin": b"".join(MESSAGES), "south/track_uris/part-0.txt": f"{TRACKS[0]} \nx"})
+    write_files(tmp_path, {"north/archives/0.bin": b"".join(MESSAGES)})
+    write_files(tmp_path, {"south/track_uris/part-0.txt": f"{TRACKS[0]} \nx"})
     write_files(tmp_path, {f"store/raw/{number}.pkl": content for number, content in enumerate([*MESSAGES, b""])})
 
     def run_command(line):
@@ -56,7 +57,9 @@ def test_loose_files_can_be_packed_inspected_and_published(run):
     assert run("pack-files --root @store --output @packed") == [{"n_files": 7, "n_packed": 6}]
     assert run("inspect-archives --bucket packed=@packed --output @inspected")[0]["n_objects"] == 6
     assert run("publish-files --root @store --topic-table @topics") == [{"n_files": 7}]
-    assert run("stream-validation --topic-table @topics --output @checked --once") == [{"n_valid": 4, "n_dead_letters": 3}]
+    assert run("stream-validation --topic-table @topics --output @checked --once") == [
+        {"n_valid": 4, "n_dead_letters": 3}
+    ]
 
 
 def test_answers_are_printed_on_request(run):

@@ -21,14 +21,14 @@ def applied(spark, function, values, value_type="string"):
 
 
 def test_stripping_equals_python(spark):
-    ends = ["", " ", "\t", "\x85", "\xa0", " ", "　", "​", "﻿", "\x00", "é", "~"]
+    ends = ["", " ", "\t", "\x85", "\xa0", "\u2003", "\u3000", "\u200b", "\ufeff", "\x00", "é", "~"]
     texts = ["".join(parts) for parts in product(ends, ["", "a b"], ends)]
     assert applied(spark, strip, [*texts, None]) == [*(text.strip() for text in texts), None]
     assert applied(spark, strip_right, texts) == [text.rstrip() for text in texts]
 
 
 def test_line_splitting_equals_python(spark):
-    texts = ["".join(parts) for parts in product(["", "a", "\r", "\n", "\x0c", "\x1f", " "], repeat=3)]
+    texts = ["".join(parts) for parts in product(["", "a", "\r", "\n", "\x0c", "\x1f", "\u2028"], repeat=3)]
     assert applied(spark, split_lines, texts) == [text.splitlines() for text in texts]
 
 
@@ -57,7 +57,7 @@ def test_a_json_line_holds_records_or_is_malformed(spark):
         '{"n": 1, "extra": {"n": 2}}': [{"n": 1}],
         ' [{"n": 1.5}, {"n": "7"}, {"n": 2147483648}, {"n": -3}] ': [{"n": None}] * 3 + [{"n": -3}],
         "[]": [],
-        "　\t": [],
+        "\u3000\t": [],
         **{text: [None] for text in ["null", "7", '{"n": 1', '{"n": 1}{"n": 2}', '{"n": 1}}', "[{}, 1]", "[[]]"]},
         **{text: [None] for text in ['{"n": 1}, "x": 1', '{"n": 1}], "x": [1', "{},{}", "[{}],[{}]", "{}],[{}", "]["]},
     }
@@ -71,7 +71,7 @@ def test_a_json_line_holds_records_or_is_malformed(spark):
 
 def test_members_keep_their_json_type_and_exact_name(spark):
     text = r'{"a": "5", "b": 5, "b": 6, "c": {"x": 1, "x": 2}, " d\" ": "", "e": "true", "f": false, "": null, "g": []}'
-    members = json_members(frame(spark, [(text,), (text[:-1],)], "line_text string")).drop("item_no").collect()
+    members = json_members(frame(spark, [(text,), (text[:-1],)], "line_text string")).collect()
     assert members == [
         *[("a", "string"), ("b", "number"), ("c", "object"), (' d" ', "string")],
         *[("e", "string"), ("f", "boolean"), ("", "null"), ("g", "array")],

@@ -98,7 +98,8 @@ def test_the_lookup_writes_whole_json_lines_and_a_rerun_replaces_them(spark, han
     export_tracks(*arguments, once_overall=True)
     known = {track["uri"] for track in handmade["track_catalog"]}
     owners = [(row["owner_bucket"], row["uri"]) for row in handmade.by_sql(uri_global_dedup) if row["uri"] in known]
-    assert sorted(read_exported_tracks(spark, buckets, str(tmp_path)).select("bucket", "uri").collect()) == sorted(owners)
+    written = read_exported_tracks(spark, buckets, str(tmp_path))
+    assert sorted(written.select("bucket", "uri").collect()) == sorted(owners)
 
     report = export_tracks(*arguments)
     assert report == {

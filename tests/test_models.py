@@ -17,7 +17,8 @@ from trackmill.schemas import TRACK
 def test_predictions_beat_the_mean_and_ignore_test_labels(sample):
     tracks = sample.frame("track_catalog")
     predictions, report = predict_popularity(tracks)
-    errors = [(row["predicted"] - row["popularity"]) ** 2 for row in rows_of(predictions) if row["data_split"] == "test"]
+    tested = rows_of(predictions.where("data_split = 'test'"))
+    errors = [(row["predicted"] - row["popularity"]) ** 2 for row in tested]
     assert report["model_rmse"] == pytest.approx(math.sqrt(sum(errors) / len(errors)))
     assert report["model_rmse"] <= 0.8 * report["mean_rmse"]
 

@@ -66,7 +66,8 @@ def test_a_third_of_the_sample_artists_get_a_hit(sample):
 
 def test_a_huge_crowd_costs_no_more_than_its_members(spark):
     size = 50_000
-    cliques = frame(spark, [(list(map(str, range(size))), 1), (["1", "2", "x"], 2)], "members array<string>, weight long")
+    crowd = [str(number) for number in range(size)]
+    cliques = frame(spark, [(crowd, 1), (["1", "2", "x"], 2)], "members array<string>, weight long")
     assert sparse_edges(cliques).count() == 2 * (size - 1) + 6
     degrees = count_neighbours(memberships(cliques)).groupBy("degree").count()
     assert dict(degrees.collect()) == {size - 1: size - 2, size: 2, 2: 1}

@@ -92,7 +92,7 @@ def test_duration_quantiles_are_within_half_a_percent_in_rank(tables):
     assert quantiles.keys() == durations.keys()
     for market, rows in quantiles.items():
         values = sorted(durations[market])
-        assert [row["pct"] for row in sorted(rows, key=lambda row: (row["duration_ms"], row["pct"]))] == [10, 50, 90, 99]
+        assert [pct for _, pct in sorted((row["duration_ms"], row["pct"]) for row in rows)] == [10, 50, 90, 99]
         for row in rows:
             assert row["n_tracks"] == len(values) and row["duration_ms"] in values
             assert bisect_left(values, row["duration_ms"]) <= (row["pct"] + 0.5) / 100 * len(values) + 1

@@ -37,7 +37,7 @@ def lopsided(spark):
 
 
 def largest_task_share(rows):
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 

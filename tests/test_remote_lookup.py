@@ -41,7 +41,8 @@ def lines(spark):
 
 def test_a_refused_chunk_goes_to_the_next_client_after_the_asked_wait(spark, tmp_path):
     clients = [failing(429, 7), failing(429), failing(403), failing(None), answering()]
-    chunks = frame(spark, [("north", n, URIS[:50]) for n in range(3)], "bucket string, chunk_no long, uris array<string>")
+    rows = [("north", chunk_no, URIS[:50]) for chunk_no in range(3)]
+    chunks = frame(spark, rows, "bucket string, chunk_no long, uris array<string>")
     pacing = Pacing(n_tasks=1, uris_between_rests=100, rest_seconds=99, sleep=noting_waits(tmp_path / "waits"))
     calls = call_service(chunks, clients, pacing).select("client_no", "http_status", "is_final").collect()
     assert calls == [(1, 429, False), (2, 429, False), (3, 403, False), (4, None, False), *[(5, 200, True)] * 3]
@@ -66,13 +67,25 @@ def test_a_stopped_fetch_goes_on_without_asking_or_writing_twice(spark, lines, t
 def test_uris_that_stay_unanswered_are_reported_and_asked_for_again(spark, lines, tmp_path):
     def fetch(client):
         pacing = Pacing(max_attempts=2, sleep=lambda seconds: None)
-        return dict(fetch_tracks(lines, ["north"], [client], pacing, str(tmp_path)).groupBy("outcome").count().collect())
+        outcomes = fetch_tracks(lines, ["north"], [client], pacing, str(tmp_path))
+        return dict(outcomes.groupBy("outcome").count().collect())
 
     assert fetch(failing(503)) == {"unanswered": 120}
     assert find_lost_keys(read_call_log(spark, str(tmp_path))).where("n_failures = 2").count() == 120
     assert fetch(answering()) == {"found": 108, "unknown": 12}
 
 
+def test_a_malformed_id_costs_no_other_uri_its_answer(lines, tmp_path):
+    answer, malformed = answering(), URIS[33]
+
+    def strict_client(uris):
+        return Answer(400) if malformed in uris else answer(uris)
+
+    outcomes = rows_of(fetch_tracks(lines, ["north"], [strict_client], Pacing(), str(tmp_path)))
+    assert sorted(row["uri"] for row in outcomes) == sorted(URIS)
+    assert [row["uri"] for row in outcomes if row["outcome"] == "unanswered"] == [malformed]
+
+
 def test_the_http_client_signs_in_asks_by_id_and_reports_failures(monkeypatch):
     replies = [
         {"access_token": "first"},
@@ -102,6 +115,7 @@ def test_the_http_client_signs_in_asks_by_id_and_reports_failures(monkeypatch):
         Answer(401),
         Answer(200, []),
     ]
-    assert sent[0] == ("https://service.invalid/token", f"Basic {base64.b64encode(b'made-up-id:made-up-secret').decode()}")
+    encoded = base64.b64encode(b"made-up-id:made-up-secret").decode()
+    assert sent[0] == ("https://service.invalid/token", f"Basic {encoded}")
     assert sent[1] == ("https://service.invalid/tracks?ids=0%2C1", "Bearer first")
     assert sent[-1][1] == "Bearer second"

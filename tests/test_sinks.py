@@ -69,7 +69,7 @@ def test_a_merged_table_counts_each_load_once_across_generations(spark, tmp_path
 
 
 def test_any_text_survives_the_csv(spark, tmp_path):
-    texts = ["".join(characters) for length in (1, 2, 3) for characters in product('"\\,\n\r a#\0\ufeff', repeat=length)]
+    texts = ["".join(parts) for length in (1, 2, 3) for parts in product('"\\,\n\r a#\0\ufeff', repeat=length)]
     flat = frame(spark, [(text, "uri", 1, None, text, None, text, None, text) for text in texts], FLAT_TRACK)
     write_flat_csv(flat, str(tmp_path / "csv"))
     assert_same_rows(read_flat_csv(spark, str(tmp_path / "csv")), flat)
@@ -82,7 +82,8 @@ def session_with(master, shared_folder):
 
 
 def test_working_space_lies_in_the_shared_folder_and_never_on_a_cluster_machines_disk():
-    assert scratch_folder(session_with("yarn", "hdfs:///shared/"), "table").startswith("hdfs:///shared/trackmill/table-")
+    folder = scratch_folder(session_with("yarn", "hdfs:///shared/"), "table")
+    assert folder.startswith("hdfs:///shared/trackmill/table-")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(session_with("yarn", None), "table")
 

@@ -94,7 +94,9 @@ def test_kafka_rows_and_options_have_the_connectors_names(spark):
         {"topic": "ids", "partition": 0, "key": None, "value": b"1"},
         {"topic": "ids", "partition": 0, "key": b"k", "value": b"2"},
     ]
-    connector = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    connector = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    )
     received = from_kafka(frame(spark, [(None, b"1", "ids", 2, 7, at(0), 0)], connector))
     assert_same_rows(received, frame(spark, [("ids", 2, 7, at(0), 0, None, b"1")], schemas.TOPIC_RECORD))
 

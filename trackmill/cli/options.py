@@ -67,8 +67,10 @@ def _key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
-BUCKETS = option("--bucket", type=_key_and_value, action="append", required=True, metavar="NAME=ROOT", help="repeatable")
-CALLS = option("--calls", required=True, help="Parquet table of calls to the lookup service")
+BUCKETS = option(
+    "--bucket", type=_key_and_value, action="append", required=True, metavar="NAME=ROOT", help="repeat in list order"
+)
+CALLS = option("--calls", required=True, help="Parquet table of lookup calls, such as OUTPUT/calls of a fetch")
 CATALOG = option("--catalog", required=True, help="Parquet table of tracks")
 INPUT = option("--input", required=True, help="folder to read")
 OUTPUT = option("--output", required=True, help="folder to write to")

@@ -61,7 +61,7 @@ def stream_validation(spark: SparkSession, args: Arguments) -> Metrics:
 @commands.command(*_TOPICS, CALLS, *_RUN)
 def stream_new_uris(spark: SparkSession, args: Arguments) -> None:
     """Pass on the URIs that were never answered or passed on before."""
-    calls = spark.read.schema(schemas.CALL).parquet(args.calls)
+    calls = spark.read.schema(schemas.CALL).parquet(args.calls, recursiveFileLookup=True)
     lookups.start_new_uris(_records(spark, args), calls, args.output, args.interval).awaitTermination()
 
 

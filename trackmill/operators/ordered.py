@@ -101,7 +101,8 @@ def with_preceding(
 
     sliced = rows.withColumn(_SLICE, ordering.slice_of)
     carries = sliced.groupBy(*ordering.slice_keys).agg(*per_slice).withColumns(carried)
-    joined = sliced.withColumns(local).join(carries, ordering.slice_keys)
+    # The window has already sorted the rows by slice, so a merge join moves only the summaries.
+    joined = sliced.withColumns(local).join(carries.hint("merge"), ordering.slice_keys)
     return joined.withColumns(combined).drop(_SLICE, *carried)
 
 
@@ -142,7 +143,8 @@ def with_run_number(rows: DataFrame, ordering: Ordering, *columns: str) -> DataF
         .withColumn("last_run", F.sum(F.expr("changes + int(NOT continues)")).over(across_slices))
         .selectExpr(*ordering.slice_keys, "last_run - changes AS _first_run")
     )
-    return local.join(first_runs, ordering.slice_keys).selectExpr(*rows.columns, "_first_run + _changes AS run_no")
+    joined = local.join(first_runs.hint("merge"), ordering.slice_keys)
+    return joined.selectExpr(*rows.columns, "_first_run + _changes AS run_no")
 
 
 def with_chain_number(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:

@@ -1,15 +1,6 @@
 -- Each album's tracks, artists, playing time, popularity and markets.
-WITH credits AS (
-    SELECT uri, album.uri AS album_uri, popularity, duration_ms, artist.uri AS artist_uri, min(place) AS first_place
-    FROM track_catalog, unnest(artists) WITH ORDINALITY AS entry(artist, place)
-    WHERE artist.uri IS NOT NULL
-    GROUP BY ALL
-),
-offers AS (
-    SELECT DISTINCT uri, name, album.uri AS album_uri, popularity, market
-    FROM track_catalog, unnest(available_markets) AS entry(market)
-    WHERE market IS NOT NULL
-),
+WITH credits AS ({{catalog/track_credits}}),
+offers AS ({{catalog/market_offers}}),
 albums AS (
     SELECT album.uri AS album_uri, count(*) AS n_tracks, CAST(sum(duration_ms) AS BIGINT) AS total_duration_ms,
            avg(popularity) AS mean_popularity

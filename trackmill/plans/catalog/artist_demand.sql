@@ -1,16 +1,6 @@
 -- Each bucket's 20 artists whose tracks are on the most valid lines.
-WITH checked AS (
-    SELECT *, regexp_replace(line_text, '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g') AS uri,
-           regexp_full_match(uri, 'music:track:[^:]*') AS is_valid
-    FROM uri_lines
-    WHERE starts_with(file_name, 'track_uris/part') AND ends_with(file_name, '.txt')
-),
-credits AS (
-    SELECT uri, album.uri AS album_uri, popularity, duration_ms, artist.uri AS artist_uri, min(place) AS first_place
-    FROM track_catalog, unnest(artists) WITH ORDINALITY AS entry(artist, place)
-    WHERE artist.uri IS NOT NULL
-    GROUP BY ALL
-)
+WITH checked AS ({{uri_files/checked_lines}}),
+credits AS ({{catalog/track_credits}})
 SELECT bucket, CAST(row_number() OVER (PARTITION BY bucket ORDER BY count(*) DESC, artist_uri) AS INTEGER) AS rank_no,
        artist_uri, count(*) AS n_lines, count(DISTINCT uri) AS n_tracks
 FROM checked JOIN credits USING (uri)

@@ -1,10 +1,5 @@
 -- Each track's artists in credit order, under their most frequent names.
-WITH credits AS (
-    SELECT uri, album.uri AS album_uri, popularity, duration_ms, artist.uri AS artist_uri, min(place) AS first_place
-    FROM track_catalog, unnest(artists) WITH ORDINALITY AS entry(artist, place)
-    WHERE artist.uri IS NOT NULL
-    GROUP BY ALL
-),
+WITH credits AS ({{catalog/track_credits}}),
 names AS (
     SELECT artist.uri AS artist_uri, artist.name AS artist_name
     FROM track_catalog, unnest(artists) AS entry(artist)

@@ -1,9 +1,5 @@
 -- The 50 most popular tracks of each market.
-WITH offers AS (
-    SELECT DISTINCT uri, name, album.uri AS album_uri, popularity, market
-    FROM track_catalog, unnest(available_markets) AS entry(market)
-    WHERE market IS NOT NULL
-)
+WITH offers AS ({{catalog/market_offers}})
 SELECT market, CAST(row_number() OVER (PARTITION BY market ORDER BY popularity DESC, uri) AS INTEGER) AS rank_no,
        uri AS track_uri, name AS track_name, popularity
 FROM offers

@@ -60,9 +60,9 @@ def chart_markets(tracks: DataFrame, k: int = 50) -> DataFrame:
         "uri AS track_uri", "name AS track_name", "popularity", "available_markets", "hash(available_markets) AS slot"
     )
     contenders = top_k(rated, ["slot", "available_markets"], "popularity", "track_uri", k)
-    return top_k(contenders.withColumn("market", F.explode(markets())), ["market"], "popularity", "track_uri", k).select(
-        "market", "rank_no", "track_uri", "track_name", "popularity"
-    )
+    offers = contenders.withColumn("market", F.explode(markets()))
+    charts = top_k(offers, ["market"], "popularity", "track_uri", k)
+    return charts.select("market", "rank_no", "track_uri", "track_name", "popularity")
 
 
 @query

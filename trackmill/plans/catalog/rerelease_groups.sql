@@ -15,7 +15,8 @@ chained AS (
     FROM spaced
 )
 SELECT uri AS track_uri,
-       first_value(uri) OVER (PARTITION BY title, lead_uri, chain_no ORDER BY popularity DESC NULLS LAST, uri) AS main_uri,
+       first_value(uri) OVER (PARTITION BY title, lead_uri, chain_no
+                              ORDER BY popularity DESC NULLS LAST, uri) AS main_uri,
        count(*) OVER (PARTITION BY title, lead_uri, chain_no) AS group_size
 FROM chained
 QUALIFY group_size >= 2

@@ -1,15 +1,6 @@
 -- The files, lines, rejects, URIs, requests and tracks of each listed bucket.
-WITH checked AS (
-    SELECT *, regexp_replace(line_text, '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g') AS uri,
-           regexp_full_match(uri, 'music:track:[^:]*') AS is_valid
-    FROM uri_lines
-    WHERE starts_with(file_name, 'track_uris/part') AND ends_with(file_name, '.txt')
-),
-listed AS (
-    SELECT bucket, CAST(row_number() OVER (ORDER BY list_order, bucket) AS INTEGER) AS bucket_no,
-           'tracks_bucket_' || bucket_no || '.json' AS output_name
-    FROM source_buckets
-)
+WITH checked AS ({{uri_files/checked_lines}}),
+listed AS ({{lookup/listed_buckets}})
 SELECT bucket, bucket_no, output_name, if(bucket IN (SELECT bucket FROM uri_lines), 'read', 'missing') AS status,
        count(DISTINCT file_name) AS n_files, count(line_no) AS n_lines, count(*) FILTER (NOT is_valid) AS n_rejected,
        count(DISTINCT checked.uri) FILTER (is_valid) AS n_uris, (n_uris + 49) // 50 AS n_chunks,

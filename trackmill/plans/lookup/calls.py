@@ -166,7 +166,8 @@ def measure_client_usage(calls: DataFrame, window_seconds: int = LOAD_WINDOW_SEC
         f"{IS_REFUSED} AS refused",
         f"{N_TRACKS} AS n_tracks",
     )
-    expiries = calls.selectExpr("client_no", f"called_at + INTERVAL {window_seconds} SECONDS AS called_at", "-1 AS step")
+    expiry = f"called_at + INTERVAL {window_seconds} SECONDS"
+    expiries = calls.selectExpr("client_no", f"{expiry} AS called_at", "-1 AS step")
     steps = arrivals.unionByName(expiries, allowMissingColumns=True)
     return (
         with_preceding(steps, Ordering.by_time(["client_no"], "called_at", "step"), sums={"load_before": "step"})

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from trackmill import schemas
 from trackmill.functions.uris import URI_FOLDER
@@ -16,13 +15,13 @@ from trackmill.plans.uri_files.validation import bucket_uris, valid_lines
 from trackmill.registry import query
 from trackmill.sinks.commit import ROUTE, append_once
 from trackmill.sinks.run_log import RunLog
-from trackmill.sources.service import CALL_LOG, CHUNK_SIZE, Client, Pacing, call_service
+from trackmill.sources.service import CHUNK_SIZE, Client, Pacing, call_service
 from trackmill.sources.tables import read_table
 from trackmill.workspace import Metrics, measure, temporary_copy
 
 log = logging.getLogger(__name__)
 
-_LOGGED_CALL = StructType([StructField("call_id", LongType()), StructField("run_id", LongType()), *CALL_LOG])
+_LOGGED_CALL = f"{schemas.CALL}, chunk_no bigint, attempt_no int, is_final boolean, track_json array<string>"
 
 
 def request_chunks(uris: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
@@ -70,17 +69,26 @@ def fetch_tracks(
         (n_chunks,) = chunks.selectExpr("coalesce(max(chunk_no) + 1, 0)").first()
         for first in range(0, n_chunks, pacing.chunks_per_wave):
             due = chunks.where(F.col("chunk_no").between(first, first + pacing.chunks_per_wave - 1))
-            call_id = f"shiftleft({call_log.next_number()}L, 44) + monotonically_increasing_id() AS call_id"
-            calls = call_service(due, clients, pacing).selectExpr(call_id, f"{run_id}L AS run_id", "*")
-            waves.append(call_log.add(calls))
+            calls = call_service(due, clients, pacing)
+            waves.append(call_log.add(_as_logged(calls, run_id, call_log.next_number())))
             log.info("wave %s: fetched %d tracks", waves[-1], append_tracks(waves[-1])["n_tracks"])
     return _outcomes(call_log.read(*waves))
 
 
 def read_call_log(spark: SparkSession, output: str) -> DataFrame:
-    """The calls of all fetches into ``output``, with the columns that the jobs on lookup calls expect."""
-    tracks = F.transform("track_json", lambda text: F.from_json(text, schemas.TRACK))
-    return _call_log(spark, output).read_all().withColumn("tracks", tracks).to(StructType.fromDDL(schemas.CALL))
+    """The calls of all fetches into ``output``, which every job on lookup calls takes as its input."""
+    return _call_log(spark, output).read_all()
+
+
+def _as_logged(calls: DataFrame, run_id: int, wave_no: int) -> DataFrame:
+    """Add the typed ``tracks`` and the ids of run and call. A call's id begins with its wave, to be unique for good."""
+    return calls.withColumns(
+        {
+            "call_id": F.monotonically_increasing_id() + (wave_no << 44),
+            "run_id": F.lit(run_id).cast("bigint"),
+            "tracks": F.transform("track_json", lambda text: F.from_json(text, schemas.TRACK)),
+        }
+    )
 
 
 def _call_log(spark: SparkSession, output: str) -> RunLog:

@@ -1,15 +1,11 @@
 -- The URIs that files written after their last answer still name.
-WITH lines AS (
-    SELECT written_at, regexp_replace(line_text, '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g') AS uri
-    FROM uri_lines
-    WHERE starts_with(file_name, 'track_uris/part') AND ends_with(file_name, '.txt')
-),
+WITH checked AS ({{uri_files/checked_lines}}),
 answers AS (
     SELECT uri, max(called_at) AS last_answered_at
     FROM (SELECT called_at, unnest(requested) AS uri FROM lookup_responses WHERE http_status = 200)
     GROUP BY uri
 )
 SELECT uri, last_answered_at, count(*) AS n_lines_since, max(written_at) AS last_written_at
-FROM lines JOIN answers USING (uri)
-WHERE regexp_full_match(uri, 'music:track:[^:]*') AND written_at > last_answered_at
+FROM checked JOIN answers USING (uri)
+WHERE is_valid AND written_at > last_answered_at
 GROUP BY uri, last_answered_at

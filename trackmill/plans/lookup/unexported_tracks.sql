@@ -1,17 +1,5 @@
 -- The answered tracks that no record of the JSON lines holds.
-WITH lines AS (
-    SELECT CASE WHEN json_valid(line_text) THEN
-               CASE json_type(line_text) WHEN 'OBJECT' THEN [CAST(line_text AS JSON)]
-                                         WHEN 'ARRAY' THEN json_extract(line_text, '$[*]') END
-           END AS items
-    FROM track_lines
-    WHERE ends_with(file_name, '.json') AND NOT contains(file_name, '/')
-),
-exported AS (
-    SELECT unnest(items) ->> 'uri' AS uri
-    FROM lines
-    WHERE len(list_filter(items, lambda item: json_type(item) = 'OBJECT')) = len(items)
-),
+WITH exported AS (SELECT item ->> 'uri' AS uri FROM ({{tracks/json_objects}})),
 answers AS (
     SELECT called_at, unnest(tracks).uri AS uri FROM lookup_responses WHERE http_status = 200
 )

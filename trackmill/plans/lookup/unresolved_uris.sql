@@ -1,10 +1,5 @@
 -- The valid URIs that the catalog lacks, with the cause.
-WITH checked AS (
-    SELECT *, regexp_replace(line_text, '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g') AS uri,
-           regexp_full_match(uri, 'music:track:[^:]*') AS is_valid
-    FROM uri_lines
-    WHERE starts_with(file_name, 'track_uris/part') AND ends_with(file_name, '.txt')
-),
+WITH checked AS ({{uri_files/checked_lines}}),
 once_known AS (
     SELECT track.uri FROM lookup_responses, unnest(tracks) AS entry(track) WHERE http_status = 200
 )

@@ -1,15 +1,6 @@
 -- The catalog's tracks for each listed bucket's distinct valid URIs.
-WITH checked AS (
-    SELECT *, regexp_replace(line_text, '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g') AS uri,
-           regexp_full_match(uri, 'music:track:[^:]*') AS is_valid
-    FROM uri_lines
-    WHERE starts_with(file_name, 'track_uris/part') AND ends_with(file_name, '.txt')
-),
-listed AS (
-    SELECT bucket, CAST(row_number() OVER (ORDER BY list_order, bucket) AS INTEGER) AS bucket_no,
-           'tracks_bucket_' || bucket_no || '.json' AS output_name
-    FROM source_buckets
-)
+WITH checked AS ({{uri_files/checked_lines}}),
+listed AS ({{lookup/listed_buckets}})
 SELECT bucket, output_name, uri, name, popularity, duration_ms, album, artists, available_markets
 FROM (SELECT DISTINCT bucket, uri FROM checked WHERE is_valid)
 JOIN listed USING (bucket)

@@ -1,10 +1,5 @@
 -- Each pair of artists who share tracks, with the strength of the tie.
-WITH credits AS (
-    SELECT uri, album.uri AS album_uri, popularity, duration_ms, artist.uri AS artist_uri, min(place) AS first_place
-    FROM track_catalog, unnest(artists) WITH ORDINALITY AS entry(artist, place)
-    WHERE artist.uri IS NOT NULL
-    GROUP BY ALL
-),
+WITH credits AS ({{catalog/track_credits}}),
 counted AS (
     SELECT *, count(*) OVER (PARTITION BY artist_uri) AS n_credits FROM credits
 )

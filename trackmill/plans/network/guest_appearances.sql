@@ -1,10 +1,5 @@
 -- The tracks and albums on which an artist is a guest of an album's artist.
-WITH credits AS (
-    SELECT uri, album.uri AS album_uri, popularity, duration_ms, artist.uri AS artist_uri, min(place) AS first_place
-    FROM track_catalog, unnest(artists) WITH ORDINALITY AS entry(artist, place)
-    WHERE artist.uri IS NOT NULL
-    GROUP BY ALL
-),
+WITH credits AS ({{catalog/track_credits}}),
 hosts AS (
     SELECT DISTINCT uri, artist.uri AS artist_uri
     FROM track_catalog, unnest(album.artists) AS entry(artist)

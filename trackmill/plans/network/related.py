@@ -18,64 +18,70 @@ from trackmill.workspace import Metrics, materialize
 
 log = logging.getLogger(__name__)
 
-# Equally good partners are ordered by this hash slot and then by URI; the slots also cut up a hub's list.
-_TIE_SLOT = "pmod(hash(dst), 1024)"
 
+def _ranked_steps(ties: DataFrame, artists: DataFrame, k: int) -> DataFrame:
+    """The ties between artist numbers, each with its ``chance``, its places in its list and a ``depth``.
 
-def _likeliest_walks(ties: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
-    """``src``, ``dst`` and ``score`` of enough two-step walks to hold each artist's ``k`` best strangers.
-
-    This is exact without pairing up a hub's partners: of a partner's list, sorted by weight, an artist with ``d``
-    close partners can rule out at most ``d`` entries, so its best ``k`` are among the first ``d + k``. An artist
-    from a crowd may also know any other such artist, so for it those entries are read but not counted.
+    The depth says how much of the partner's list has to be read. Of such a list, sorted by weight, an artist with
+    ``d`` close partners can rule out at most ``d`` entries, so its best ``k`` are among the first ``d + k``. An artist
+    from a crowd may also know any other such artist, so for it those entries are read but take up no place.
     """
-    artists = (
+    totals = (
         ties.groupBy(F.expr("src AS node"))
         .agg(F.expr("sum(weight) AS weight"), F.expr("count_if(is_close) AS n_close"))
-        .join(degrees, "node")
-        .selectExpr("node", "struct(weight, n_close, degree > n_close AS in_crowd) AS artist")
+        .join(artists, "node")
+        .selectExpr("node", "struct(number, weight, n_close, degree > n_close AS in_crowd) AS artist")
     )
-    steps = with_end_values(ties, artists, "artist").selectExpr(
-        "src",
-        "dst",
+    steps = with_end_values(ties, totals, "artist").selectExpr(
+        "src_artist.number AS src",
+        "dst_artist.number AS dst",
+        "xxhash64(dst) AS lot",
         "is_close",
         "src_artist.in_crowd",
         "dst_artist.in_crowd AS into_crowd",
         "weight / src_artist.weight AS chance",
         f"least(src_artist.n_close + {k}, dst_artist.n_close) AS depth",
     )
-    by_chance = Ordering(["src"], ["dst"], F.expr(f"struct(-chance, {_TIE_SLOT})"))
+    by_chance = Ordering(["src"], ["lot"], F.expr("struct(-chance, shiftright(lot, 54))"))
     places = {"place": "int(is_close)", "place_for_crowds": "int(is_close AND NOT into_crowd)"}
-    steps = materialize(with_preceding(steps, by_chance, sums=places))
+    return materialize(with_preceding(materialize(steps), by_chance, sums=places))
+
 
+def _likeliest_walks(steps: DataFrame) -> DataFrame:
+    """``src``, ``dst``, its ``lot`` and the ``score`` of the best two-step walk, for ends that no tie joins."""
     first = steps.where("depth > 0").selectExpr(
-        "src", "dst AS via", "chance", "in_crowd", "explode(sequence(0, depth - 1)) AS place"
+        "src", "dst AS via", "chance AS first_chance", "in_crowd", "explode(sequence(0, depth - 1)) AS place"
     )
     second = steps.where("is_close").selectExpr(
-        "src AS via", "dst", "chance AS onward", "stack(2, false, place, true, place_for_crowds) AS (in_crowd, place)"
+        "src AS via", "dst", "lot", "chance", "stack(2, false, place, true, place_for_crowds) AS (in_crowd, place)"
+    )
+    return (
+        # Spark's size estimates ignore generators, so it might broadcast a side that is far larger than its files.
+        join_skewed(first, second.hint("merge"), ["via", "in_crowd", "place"])
+        .where("src != dst")
+        .selectExpr("src", "dst", "lot", "first_chance * chance AS score")
+        .union(steps.selectExpr("src", "dst", "lot", "NULL"))
+        .groupBy("src", "dst", "lot")
+        .agg(F.expr("max(score) AS score"), F.expr("any(score IS NULL) AS is_tied"))
+        .where("NOT is_tied")
     )
-    return join_skewed(first, second, ["via", "in_crowd", "place"]).selectExpr("src", "dst", "chance * onward AS score")
 
 
-def recommend_partners(ties: DataFrame, members: DataFrame, degrees: DataFrame, k: int = 10) -> DataFrame:
+def recommend_partners(ties: DataFrame, members: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
     """For each artist the ``k`` best partners of partners with whom it shares no lineup.
 
     A candidate's ``score`` is the chance of the likeliest two-step walk to it, when each step follows a tie in
-    proportion to its weight. Being one of a crowd says little about who fits with whom, so such a tie can start a
-    walk, but the second step leads to a close partner.
+    proportion to its weight; a hash of its URI breaks ties. Being one of a crowd says little about who fits with
+    whom, so such a tie can start a walk, but the second step leads to a close partner. The result is exact although a
+    hub's partners are never paired up. ``artists`` gives each ``node`` its ``degree`` and a ``number`` to walk with.
     """
-    untied = materialize(
-        _likeliest_walks(ties, degrees, k)
-        .where("src != dst")
-        .union(ties.selectExpr("src", "dst", "NULL"))
-        .groupBy("src", "dst")
-        .agg(F.expr("max(score) AS score"), F.expr("any(score IS NULL) AS is_tied"))
-        .where("NOT is_tied")
-    )
-    strangers = untied.join(linked_pairs(untied, members.where(f"size > {CROWD_SIZE}")), ["src", "dst"], "left_anti")
-    strangers = strangers.withColumn("tie_break", F.expr(f"struct({_TIE_SLOT}, dst)"))
-    return top_k(strangers, ["src"], "score", "tie_break", k).selectExpr(
-        "src AS artist_uri", "rank_no", "dst AS related_uri", "score"
+    walks = materialize(_likeliest_walks(_ranked_steps(ties, artists, k)))
+    crowds = join_skewed(members.where(f"size > {CROWD_SIZE}"), artists, ["node"])
+    crowd_mates = linked_pairs(walks, crowds.selectExpr("number AS node", "clique"))
+    strangers = walks.join(crowd_mates, ["src", "dst"], "left_anti")
+    names = artists.selectExpr("node AS uri", "number AS node")
+    return with_end_values(top_k(strangers, ["src"], "score", "lot", k), names, "uri").selectExpr(
+        "src_uri AS artist_uri", "rank_no", "dst_uri AS related_uri", "score"
     )
 
 
@@ -99,10 +105,10 @@ def recommend_and_test(tracks: DataFrame, k: int = 10) -> tuple[DataFrame, Metri
     groups = lineups(tracks.withColumn("held_out", F.expr(IS_HELD_OUT)), "held_out")
     members = memberships(groups)
     known = members.where("NOT held_out")
-    degrees = materialize(count_neighbours(known))
+    artists = materialize(count_neighbours(known).withColumn("number", F.monotonically_increasing_id()))
     ties = materialize(sparse_edges(groups.where("NOT held_out")))
-    recommended = materialize(recommend_partners(ties, known, degrees, k))
-    hits = measure_hits(recommended, members, degrees)
+    recommended = materialize(recommend_partners(ties, known, artists, k))
+    hits = measure_hits(recommended, members, artists)
     log.info("related artists on held-out tracks: %s", hits)
     return recommended, hits
 

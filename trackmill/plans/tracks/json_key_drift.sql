@@ -1,18 +1,5 @@
 -- Each top-level key and JSON type with its records and first and last time.
-WITH lines AS (
-    SELECT *, CASE WHEN json_valid(line_text) THEN
-                  CASE json_type(line_text) WHEN 'OBJECT' THEN [CAST(line_text AS JSON)]
-                                            WHEN 'ARRAY' THEN json_extract(line_text, '$[*]') END
-              END AS items,
-           coalesce(len(list_filter(items, lambda item: json_type(item) = 'OBJECT')) < len(items), true) AS malformed
-    FROM track_lines
-    WHERE ends_with(file_name, '.json') AND NOT contains(file_name, '/')
-      AND regexp_matches(line_text, '[^\t-\r\x85\p{Z}]')
-),
-objects AS (
-    SELECT file_name, line_no, written_at, malformed, CAST(place - 1 AS INTEGER) AS item_no, item
-    FROM lines, unnest(if(malformed, [NULL], items)) WITH ORDINALITY AS entry(item, place)
-)
+WITH objects AS ({{tracks/json_objects}})
 SELECT member.key AS key_name,
        CASE WHEN member.type = 'VARCHAR' THEN 'string'
             WHEN member.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'

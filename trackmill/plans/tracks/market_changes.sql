@@ -1,10 +1,5 @@
 -- The markets that only one of two consecutive observations of a track has.
-WITH observations AS (
-    SELECT called_at, track.*
-    FROM lookup_responses, unnest(tracks) WITH ORDINALITY AS entry(track, place)
-    WHERE http_status = 200 AND track.uri IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY track.uri, called_at ORDER BY call_id DESC, place DESC) = 1
-),
+WITH observations AS ({{tracks/observations}}),
 steps AS (
     SELECT uri, called_at, available_markets AS later, lag(available_markets) OVER in_time AS earlier,
            lag(called_at) OVER in_time AS previous_at

@@ -1,10 +1,5 @@
 -- The 100 greatest rises and falls between first and last known popularity.
-WITH observations AS (
-    SELECT called_at, track.*
-    FROM lookup_responses, unnest(tracks) WITH ORDINALITY AS entry(track, place)
-    WHERE http_status = 200 AND track.uri IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY track.uri, called_at ORDER BY call_id DESC, place DESC) = 1
-),
+WITH observations AS ({{tracks/observations}}),
 moves AS (
     SELECT uri, arg_min(popularity, called_at) AS first_popularity, arg_max(popularity, called_at) AS last_popularity,
            CAST(last_popularity AS BIGINT) - first_popularity AS delta,

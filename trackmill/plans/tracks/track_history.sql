@@ -1,10 +1,5 @@
 -- Each track's versions with their periods of validity.
-WITH observations AS (
-    SELECT called_at, track.*
-    FROM lookup_responses, unnest(tracks) WITH ORDINALITY AS entry(track, place)
-    WHERE http_status = 200 AND track.uri IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY track.uri, called_at ORDER BY call_id DESC, place DESC) = 1
-),
+WITH observations AS ({{tracks/observations}}),
 marked AS (
     SELECT *, (name, popularity, duration_ms)
               IS DISTINCT FROM lag((name, popularity, duration_ms)) OVER (PARTITION BY uri ORDER BY called_at) AS is_new

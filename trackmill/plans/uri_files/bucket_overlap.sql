@@ -1,10 +1,5 @@
 -- The valid URIs that every two buckets share.
-WITH checked AS (
-    SELECT *, regexp_replace(line_text, '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g') AS uri,
-           regexp_full_match(uri, 'music:track:[^:]*') AS is_valid
-    FROM uri_lines
-    WHERE starts_with(file_name, 'track_uris/part') AND ends_with(file_name, '.txt')
-),
+WITH checked AS ({{uri_files/checked_lines}}),
 members AS (
     SELECT DISTINCT bucket, uri FROM checked WHERE is_valid
 ),

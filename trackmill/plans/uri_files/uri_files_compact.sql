@@ -1,10 +1,5 @@
 -- Each bucket's distinct valid URIs with the UTC day on which they first came.
-WITH checked AS (
-    SELECT *, regexp_replace(line_text, '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g') AS uri,
-           regexp_full_match(uri, 'music:track:[^:]*') AS is_valid
-    FROM uri_lines
-    WHERE starts_with(file_name, 'track_uris/part') AND ends_with(file_name, '.txt')
-)
+WITH checked AS ({{uri_files/checked_lines}})
 SELECT bucket, uri, CAST(make_timestamp(epoch_us(min(written_at))) AS DATE) AS utc_day
 FROM checked
 WHERE is_valid

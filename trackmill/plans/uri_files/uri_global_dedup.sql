@@ -1,10 +1,5 @@
 -- Each valid URI of the listed buckets with the first bucket that holds it.
-WITH checked AS (
-    SELECT *, regexp_replace(line_text, '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g') AS uri,
-           regexp_full_match(uri, 'music:track:[^:]*') AS is_valid
-    FROM uri_lines
-    WHERE starts_with(file_name, 'track_uris/part') AND ends_with(file_name, '.txt')
-)
+WITH checked AS ({{uri_files/checked_lines}})
 SELECT uri, first(bucket ORDER BY list_order, bucket) AS owner_bucket, count(DISTINCT bucket) AS n_buckets,
        count(*) AS n_lines, min(written_at) AS first_written_at
 FROM checked JOIN source_buckets USING (bucket)

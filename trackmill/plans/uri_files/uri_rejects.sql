@@ -1,10 +1,5 @@
 -- The lines of the URI files that are not track URIs, with the reason.
-WITH checked AS (
-    SELECT *, regexp_replace(line_text, '^[\t-\r\x85\p{Z}]+|[\t-\r\x85\p{Z}]+$', '', 'g') AS uri,
-           regexp_full_match(uri, 'music:track:[^:]*') AS is_valid
-    FROM uri_lines
-    WHERE starts_with(file_name, 'track_uris/part') AND ends_with(file_name, '.txt')
-)
+WITH checked AS ({{uri_files/checked_lines}})
 SELECT bucket, file_name, line_no, uri AS stripped,
        CASE WHEN uri = '' THEN 'blank'
             WHEN NOT starts_with(uri, 'music:track:') THEN 'wrong_prefix'

@@ -3,8 +3,10 @@
 import importlib
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable
 from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 
@@ -36,4 +38,10 @@ def stores_output(function: Query) -> bool:
 def sql_of(function: Query) -> str | None:
     """The DuckDB statement that states a query's result, if one lies beside its module."""
     file = resources.files(function.__module__.rpartition(".")[0]) / f"{function.__name__}.sql"
-    return file.read_text(encoding="utf-8") if file.is_file() else None
+    return _read_sql(file) if file.is_file() else None
+
+
+def _read_sql(file: Traversable) -> str:
+    """A file's statement, in which ``{{subject/name}}`` stands for that of ``plans/subject/name.sql``."""
+    plans = resources.files("trackmill.plans")
+    return re.sub(r"{{([\w/]+)}}", lambda part: _read_sql(plans / f"{part[1]}.sql"), file.read_text(encoding="utf-8"))

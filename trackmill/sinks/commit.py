@@ -110,7 +110,9 @@ def replace_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{output}/{name}")
 
 
-def replace_split(rows: DataFrame, condition: str, output: str, name: str, other_name: str) -> tuple[DataFrame, DataFrame]:
+def replace_split(
+    rows: DataFrame, condition: str, output: str, name: str, other_name: str
+) -> tuple[DataFrame, DataFrame]:
     """In one pass, store the rows that meet a SQL condition as one Parquet table and the rest as another."""
     routed = rows.selectExpr("*", f"if({condition}, '{name}', '{other_name}') AS {ROUTE}")
     replace_routes(rows.sparkSession, output, [name, other_name], routed.write.partitionBy(ROUTE).parquet)

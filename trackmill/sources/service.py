@@ -36,7 +36,6 @@ _CALL_LOG = pa.schema(
         "track_json": pa.list_(pa.string()),
     }
 )
-CALL_LOG = from_arrow_schema(_CALL_LOG)
 
 
 class Answer(NamedTuple):
@@ -118,29 +117,53 @@ def call_service(chunks: DataFrame, clients: Sequence[Client], pacing: Pacing) -
     """Request each chunk ``(bucket, chunk_no, uris)`` and return one row per call, with the tracks as JSON texts.
 
     After a refusal or a passing failure the task waits as long as the service asks, turns to the next client and
-    asks for the same chunk again. ``is_final`` marks a chunk's last call, answered or not. Evaluating the result
-    makes the calls, so write it out once and work on the copy.
+    asks for the same chunk again. One malformed id makes the service reject a whole request, so a rejected one is
+    halved until that id stands alone. ``is_final`` marks the last call for its URIs, answered or not. Evaluating the
+    result makes the calls, so write it out once and work on the copy.
     """
 
     def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client_index, n_since_rest = TaskContext.get().partitionId() % len(clients), 0
-        for chunk in (row for batch in batches for row in batch.to_pylist()):
-            if n_since_rest >= pacing.uris_between_rests:
-                pacing.sleep(pacing.rest_seconds)
-                n_since_rest = 0
-            n_since_rest += len(chunk["requested"])
-            for attempt_no in range(1, pacing.max_attempts + 1):
-                attempt = {"attempt_no": attempt_no, "client_no": client_index + 1, "called_at": datetime.now(UTC)}
-                answer = clients[client_index](chunk["requested"])
-                wait = seconds_before_retry(answer, attempt_no)
-                yield _log_row(chunk | attempt, answer, is_final=wait is None or attempt_no == pacing.max_attempts)
-                if wait is None:
-                    break
-                pacing.sleep(wait)
-                client_index = (client_index + 1) % len(clients)
+        caller = _Caller(clients, pacing, client_index=TaskContext.get().partitionId() % len(clients))
+        for batch in batches:
+            for chunk in batch.to_pylist():
+                yield from caller.request(chunk)
 
     requests = chunks.selectExpr("bucket", "chunk_no", "uris AS requested")
-    return requests.repartition(pacing.n_tasks, "bucket", "chunk_no").mapInArrow(call, CALL_LOG)
+    return requests.repartition(pacing.n_tasks, "bucket", "chunk_no").mapInArrow(call, from_arrow_schema(_CALL_LOG))
+
+
+@dataclass
+class _Caller:
+    """Makes one task's calls, and remembers whose turn it is and when a rest is due."""
+
+    clients: Sequence[Client]
+    pacing: Pacing
+    client_index: int
+    n_since_rest: int = 0
+
+    def request(self, chunk: dict) -> Iterator[pa.RecordBatch]:
+        uris = chunk["requested"]
+        self._rest_if_due(len(uris))
+        for attempt_no in range(1, self.pacing.max_attempts + 1):
+            attempt = {"attempt_no": attempt_no, "client_no": self.client_index + 1, "called_at": datetime.now(UTC)}
+            answer = self.clients[self.client_index](uris)
+            if answer.http_status == 400 and len(uris) > 1:
+                yield _log_row(chunk | attempt, answer, is_final=False)
+                for half in (uris[: len(uris) // 2], uris[len(uris) // 2 :]):
+                    yield from self.request(chunk | {"requested": half})
+                return
+            wait = seconds_before_retry(answer, attempt_no)
+            yield _log_row(chunk | attempt, answer, is_final=wait is None or attempt_no == self.pacing.max_attempts)
+            if wait is None:
+                return
+            self.pacing.sleep(wait)
+            self.client_index = (self.client_index + 1) % len(self.clients)
+
+    def _rest_if_due(self, n_uris: int) -> None:
+        if self.n_since_rest >= self.pacing.uris_between_rests:
+            self.pacing.sleep(self.pacing.rest_seconds)
+            self.n_since_rest = 0
+        self.n_since_rest += n_uris
 
 
 def _log_row(call: dict, answer: Answer, is_final: bool) -> pa.RecordBatch:

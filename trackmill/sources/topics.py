@@ -105,10 +105,10 @@ class KafkaTopics:
         return from_kafka(self.spark.readStream.format("kafka").options(**self.reader_options(names)).load())
 
     def publish(self, messages: DataFrame, load_name: str | None = None) -> int:
-        def send(rows: DataFrame) -> None:
-            rows.write.format("kafka").options(**self.writer_options()).save()
-
-        return measure(to_kafka(messages, self.n_partitions), send, n_messages="count(*)")["n_messages"]
+        rows = to_kafka(messages, self.n_partitions)
+        rows.write.format("kafka").options(**self.writer_options()).save()
+        # The connector runs a plan of its own, so a count observed on the write would not be reported back.
+        return messages.count()
 
     def reader_options(self, names: Sequence[str]) -> dict[str, str]:
         subscription = {"subscribe": ",".join(names)} if names else {"subscribePattern": "[^_].*"}
@@ -119,6 +119,8 @@ class KafkaTopics:
             "kafka.bootstrap.servers": self.servers,
             "kafka.acks": "all",
             "kafka.compression.type": "gzip",
+            "kafka.linger.ms": "5",
+            "kafka.batch.size": str(160 << 10),
             "kafka.max.request.size": str(3 << 20),
             **self.options,
         }

@@ -18,9 +18,13 @@ log = logging.getLogger(__name__)
 
 
 def start_landing(records: DataFrame, output: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-    """Append each record once, undecoded, to the table ``output/records``, which is partitioned by UTC day."""
+    """Append each record once, undecoded, to the table ``output/records``, with its ``utc_day``.
+
+    A batch's files span few days, so their statistics let a reader skip the others. Folders by day would multiply the
+    files of every batch that holds late records.
+    """
     landed = first_sightings(records, schemas.RECORD_ID).withColumn("utc_day", utc_day("msg_time"))
-    writer = landed.writeStream.format("parquet").partitionBy("utc_day").option("path", f"{output}/records")
+    writer = landed.writeStream.format("parquet").option("path", f"{output}/records")
     return start_writer(records.sparkSession, writer, output, interval)
 
 

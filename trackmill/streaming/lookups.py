@@ -13,7 +13,7 @@ from trackmill.plans.lookup.calls import answered_requests
 from trackmill.plans.lookup.remote import request_chunks
 from trackmill.plans.uri_files.validation import valid_lines
 from trackmill.registry import query
-from trackmill.sinks.commit import commit_once, read_appended
+from trackmill.sinks.commit import append_once, commit_once, read_appended
 from trackmill.sinks.merged_table import MergedTable
 from trackmill.sources.service import CHUNK_SIZE
 from trackmill.sources.tables import read_calls, stream_table
@@ -24,7 +24,6 @@ from trackmill.streaming.runner import (
     first_sightings,
     start_batches,
     start_stored_batches,
-    start_writer,
 )
 from trackmill.workspace import scratch_folder
 
@@ -34,11 +33,18 @@ _CHUNK = "bucket string, chunk_no bigint, emitted boolean, n_uris int, uris arra
 def start_new_uris(
     records: DataFrame, calls: DataFrame, output: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
-    """Append each valid URI to ``output/uris`` when it first comes, unless a call in the static log answered it."""
+    """Append each valid URI to ``output/uris`` when it first comes, unless a call in the static log answered it.
+
+    The log is first narrowed to the batch's unseen URIs, so for a small batch it is scanned but not shuffled.
+    """
+    answered = answered_requests(calls).select("uri")
+
+    def append_batch(unseen: DataFrame, batch_id: int) -> None:
+        new = unseen.join(join_skewed(answered, unseen, ["uri"]).distinct(), "uri", "left_anti")
+        append_once(unseen.sparkSession, f"{output}/uris", batch_name(batch_id), new.write.parquet)
+
     uris = first_sightings(with_valid_uri(records).select("uri").dropna(), ["uri"])
-    new = uris.join(answered_requests(calls).select("uri").distinct(), "uri", "left_anti")
-    writer = new.writeStream.format("parquet").option("path", f"{output}/uris")
-    return start_writer(records.sparkSession, writer, output, interval)
+    return start_stored_batches(uris, append_batch, output, interval)
 
 
 def read_new_uris(spark: SparkSession, output: str) -> DataFrame:
@@ -130,7 +136,8 @@ def start_matching(
             f"unix_micros(called_at) - unix_micros(first_msg_time) BETWEEN 0 AND {max_wait * MICROS_PER_SECOND}"
         )
         answers = in_time.groupBy("uri").agg(F.expr("min(called_at) AS answered_at"))
-        matches.merge(batch_name(batch_id), firsts.join(answers, "uri", "left").selectExpr("*", f"{batch_id}L AS batch"))
+        matched = firsts.join(answers, "uri", "left")
+        matches.merge(batch_name(batch_id), matched.selectExpr("*", f"{batch_id}L AS batch"))
 
     messages = with_valid_uri(records).select("uri", "msg_time")
     both = messages.unionByName(answered_requests(calls).select("uri", "called_at"), allowMissingColumns=True)

@@ -68,7 +68,8 @@ def stream_window_counts(spark: SparkSession, data_dir: str, output: str | None
 
 def _chart_table(spark: SparkSession, output: str) -> MergedTable:
     schema = "first_step bigint, rank_no int, uri string, n_messages bigint, batch bigint"
-    return MergedTable(spark, f"{output}/charts", schema, lambda rows: latest(rows, ["first_step", "rank_no"], ["batch"]))
+    chart_place = ["first_step", "rank_no"]
+    return MergedTable(spark, f"{output}/charts", schema, lambda rows: latest(rows, chart_place, ["batch"]))
 
 
 def start_trending(records: DataFrame, output: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
@@ -96,8 +97,9 @@ def start_trending(records: DataFrame, output: str, interval: str | None = DEFAU
         leaders = top_k(_sum_by(mentions, "first_step", "uri"), ["first_step"], "n_messages", "uri", N_TRENDING)
         charts.merge(batch_name(batch_id), leaders.selectExpr("*", f"{batch_id}L AS batch"))
 
-    messages = with_valid_uri(records).select(*RECORD_ID, period_no("msg_time", TREND_STEP_SECONDS).alias("step"), "uri")
-    new = first_sightings(messages.where("uri IS NOT NULL"), RECORD_ID).selectExpr("step", "uri", "1 AS n_messages")
+    quarter_hour = period_no("msg_time", TREND_STEP_SECONDS).alias("step")
+    messages = with_valid_uri(records).where("uri IS NOT NULL").select(*RECORD_ID, quarter_hour, "uri")
+    new = first_sightings(messages, RECORD_ID).selectExpr("step", "uri", "1 AS n_messages")
     return start_stored_batches(new, update, output, interval)
 
 
@@ -144,7 +146,7 @@ def start_sessions(records: DataFrame, output: str, interval: str | None = DEFAU
     table = _session_table(records.sparkSession, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        points = batch.selectExpr("*", "unix_micros(msg_time) AS low", "unix_micros(msg_time) AS high", "1 AS n_messages")
+        points = batch.selectExpr("*", "unix_micros(msg_time) AS low", "low AS high", "1 AS n_messages")
         cells = points.withColumn("cell", period_no("msg_time", SESSION_GAP_SECONDS))
         table.merge(batch_name(batch_id), _merge_spans(cells, "cell"))
 

@@ -1,6 +1,7 @@
 -- Each partition's bursts of records, which gaps of more than 300 seconds separate.
 WITH spaced AS (
-    SELECT *, epoch_us(msg_time) - lag(epoch_us(msg_time)) OVER (PARTITION BY topic, partition_no ORDER BY msg_time) AS gap
+    SELECT *,
+           epoch_us(msg_time) - lag(epoch_us(msg_time)) OVER (PARTITION BY topic, partition_no ORDER BY msg_time) AS gap
     FROM (SELECT DISTINCT * FROM topic_records)
 ),
 numbered AS (
