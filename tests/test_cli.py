@@ -76,6 +76,12 @@ def test_buckets_are_watched_for_new_files(spark, run, tmp_path):
     assert sorted(chunks.collect()) == [("south", 0, True, 50), ("south", 1, False, 2)]
 
 
+@pytest.mark.parametrize("buckets", ["--bucket north", "--bucket a=@north --bucket a=@south"])
+def test_a_bucket_needs_a_root_and_a_name_of_its_own(run, buckets):
+    with pytest.raises(SystemExit):
+        run(f"inspect-archives {buckets} --output @inspected")
+
+
 def test_a_named_query_keeps_its_output_and_its_result(spark, run, tmp_path):
     run("query track_history --data-dir @tables --output @history --result @result")
     assert_same_rows(*(spark.read.parquet(str(tmp_path / name)) for name in ("history/track_history", "result")))

@@ -74,6 +74,19 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, lopside
         assert largest_task_share(salted) < 0.15 < 0.3 < largest_task_share(plain)
 
 
+def test_spark_can_split_a_hot_key_even_next_to_an_aggregate_on_it(spark, lopsided):
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, NO_SHORTCUTS | small_limits):
+        totals = lopsided.groupBy("key").count()
+        shaped, plain = joins.join_skewed(lopsided, totals, ["key"]), lopsided.join(totals, "key")
+        assert Counter(shaped.collect()) == Counter(plain.collect())
+        assert "skew=true" in plan_of(shaped) and "skew=true" not in plan_of(plain)
+
+
 def test_only_a_side_with_few_counted_rows_is_broadcast(spark, lopsided):
     values = spark.range(5).withColumnRenamed("id", "key")
     with session_settings(spark, NO_SHORTCUTS):

@@ -44,6 +44,12 @@ def test_objects_with_long_memo_indexes_are_readable():
     value = [[number] for number in range(500)]
     assert load_plain(pickle.dumps(value, 2)) == value
 
+    archive = io.BytesIO()
+    pickler = pickle.Pickler(archive, 2)
+    for entry in value:
+        pickler.dump(entry)
+    assert [stored.value for stored in objects_of(archive.getvalue())] == value
+
 
 @pytest.mark.parametrize("protocol", range(6))
 def test_a_named_function_is_never_called(protocol, tmp_path):

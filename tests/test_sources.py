@@ -20,6 +20,7 @@ def test_lines_keep_bucket_and_number_across_splits(spark, tmp_path):
     roots = {
         "north": write_files(tmp_path / "n o", north),
         "absent": str(tmp_path / "absent"),
+        "unreachable": "unknown-store://bucket",
         "south": write_files(tmp_path / "s", {"track_uris/part/a=1/b": "a\r\n\rb\n"}) + "/",
     }
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):

@@ -41,15 +41,14 @@ def _counts(rows: DataFrame, column: str) -> Metrics:
 @commands.command(*_ARCHIVES, CATALOG, OUTPUT)
 def ingest(spark: SparkSession, args: Arguments) -> Metrics:
     """Run all stages from archives to the flat CSV."""
-    roots = dict(args.bucket)
-    found = open_archives(spark, roots, args.folder)
-    return chain.run_ingest(found, catalog_from(spark, args), list(roots), args.output)
+    found = open_archives(spark, args.roots, args.folder)
+    return chain.run_ingest(found, catalog_from(spark, args), list(args.roots), args.output)
 
 
 @commands.command(*_ARCHIVES, OUTPUT)
 def inspect_archives(spark: SparkSession, args: Arguments) -> Metrics:
     """Write the type and printed length of every archived object, and each file's count."""
-    _, files = archives.inspect_archives(open_archives(spark, dict(args.bucket), args.folder), args.output)
+    _, files = archives.inspect_archives(open_archives(spark, args.roots, args.folder), args.output)
     return files.selectExpr("count(*) AS n_files", "coalesce(sum(n_objects), 0) AS n_objects").first().asDict()
 
 
@@ -63,7 +62,7 @@ def pack_files(spark: SparkSession, args: Arguments) -> Metrics:
 @commands.command(*_ARCHIVES, topic_options, option("--topic", required=True), OUTPUT)
 def publish_archives(spark: SparkSession, args: Arguments) -> Metrics:
     """Publish every archived object to a topic, holding back those that are too large."""
-    found = open_archives(spark, dict(args.bucket), args.folder)
+    found = open_archives(spark, args.roots, args.folder)
     _, counts = publish.publish_archives(found, topics_from(spark, args), args.topic, args.output)
     return counts
 
@@ -84,9 +83,9 @@ def publish_files(spark: SparkSession, args: Arguments) -> Metrics:
 )
 def lookup(spark: SparkSession, args: Arguments) -> Metrics:
     """Look each bucket's URIs up in a catalog table and write the tracks as JSON lines."""
-    roots, catalog = dict(args.bucket), catalog_from(spark, args)
-    lines = read_uri_lines(spark, roots, args.folder, args.line_numbers)
-    return export.export_tracks(lines, catalog, list(roots), args.output, args.folder, args.once_overall)
+    catalog = catalog_from(spark, args)
+    lines = read_uri_lines(spark, args.roots, args.folder, args.line_numbers)
+    return export.export_tracks(lines, catalog, list(args.roots), args.output, args.folder, args.once_overall)
 
 
 @commands.command(
@@ -97,7 +96,7 @@ def lookup(spark: SparkSession, args: Arguments) -> Metrics:
 )
 def lookup_lines(spark: SparkSession, args: Arguments) -> Metrics:
     """Look up every line of the URI files as it stands."""
-    lines = read_uri_lines(spark, dict(args.bucket), args.folder)
+    lines = read_uri_lines(spark, args.roots, args.folder)
     answers, n_files = unchecked.look_up_every_line(lines, catalog_from(spark, args), args.folder)
     if args.output:
         answers.write.parquet(args.output)
@@ -116,10 +115,9 @@ def lookup_lines(spark: SparkSession, args: Arguments) -> Metrics:
 )
 def fetch(spark: SparkSession, args: Arguments) -> Metrics:
     """Fetch each bucket's tracks from the remote service and write them as JSON lines."""
-    roots = dict(args.bucket)
-    lines = read_uri_lines(spark, roots, args.folder, numbered=False)
+    lines = read_uri_lines(spark, args.roots, args.folder, numbered=False)
     clients = [HttpClient(args.tracks_url, args.token_url, variable) for variable in args.credentials_variable]
-    outcomes = remote.fetch_tracks(lines, list(roots), clients, Pacing(args.tasks), args.output, args.folder)
+    outcomes = remote.fetch_tracks(lines, list(args.roots), clients, Pacing(args.tasks), args.output, args.folder)
     return _counts(outcomes, "outcome")
 
 

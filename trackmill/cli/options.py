@@ -56,20 +56,24 @@ def topic_options(parser: argparse.ArgumentParser) -> None:
     system = parser.add_mutually_exclusive_group(required=True)
     system.add_argument("--topic-table", metavar="PATH", help="keep the topics in this Parquet table")
     system.add_argument("--kafka", metavar="SERVERS", help="use the topics of this Kafka cluster")
-    parser.add_argument("--kafka-option", type=_key_and_value, action="append", default=[], metavar="NAME=VALUE")
+    parser.add_argument("--kafka-option", action=_Pairs, default={}, metavar="NAME=VALUE")
     parser.add_argument("--partitions", type=int, default=1, help="partitions to publish to (default: %(default)s)")
 
 
-def _key_and_value(text: str) -> tuple[str, str]:
-    key, separator, value = text.partition("=")
-    if not (key and separator and value):
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
-    return key, value
+class _Pairs(argparse.Action):
+    """Gathers a repeated ``NAME=VALUE`` option into a dict, in the order given."""
 
+    def __call__(self, parser: argparse.ArgumentParser, args: Arguments, text: Any, *_: Any) -> None:
+        pairs = getattr(args, self.dest) or {}
+        name, _, value = text.partition("=")
+        if not (name and value):
+            raise argparse.ArgumentError(self, f"expected {self.metavar}, not {text!r}")
+        if name in pairs:
+            raise argparse.ArgumentError(self, f"{name} is named twice")
+        setattr(args, self.dest, pairs | {name: value})
 
-BUCKETS = option(
-    "--bucket", type=_key_and_value, action="append", required=True, metavar="NAME=ROOT", help="repeat in list order"
-)
+
+BUCKETS = option("--bucket", dest="roots", action=_Pairs, required=True, metavar="NAME=ROOT", help="repeat in order")
 CALLS = option("--calls", required=True, help="Parquet table of lookup calls, such as OUTPUT/calls of a fetch")
 CATALOG = option("--catalog", required=True, help="Parquet table of tracks")
 INPUT = option("--input", required=True, help="folder to read")
@@ -80,7 +84,7 @@ ROOT = option("--root", required=True, help="bucket or store that holds the fold
 def topics_from(spark: SparkSession, args: Arguments) -> Topics:
     """The message system that the options name."""
     if args.kafka:
-        return KafkaTopics(spark, args.kafka, args.partitions, dict(args.kafka_option))
+        return KafkaTopics(spark, args.kafka, args.partitions, args.kafka_option)
     return TableTopics(spark, args.topic_table, args.partitions)
 
 

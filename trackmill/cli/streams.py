@@ -76,7 +76,7 @@ def stream_flat_tracks(spark: SparkSession, args: Arguments) -> Metrics:
 @commands.command(BUCKETS, folder_option(URI_FOLDER), *_RUN)
 def stream_chunks(spark: SparkSession, args: Arguments) -> None:
     """Watch the buckets for URI files and hand out a request for every 50 new URIs."""
-    lines = stream_uri_lines(spark, dict(args.bucket), args.folder)
+    lines = stream_uri_lines(spark, args.roots, args.folder)
     lookups.start_chunking(lines, args.output, args.interval, folder=args.folder).awaitTermination()
 
 

@@ -12,6 +12,8 @@ from collections.abc import Iterator
 from typing import Any, BinaryIO, NamedTuple, NoReturn
 
 _BLOCK_BYTES = 1 << 20
+# A writer that keeps one pickler for many objects goes on counting, so an object's first memo index need not be 0.
+_MAX_FIRST_MEMO_INDEX = 1 << 20
 
 
 class StoredObject(NamedTuple):
@@ -53,7 +55,7 @@ def _screened_object(stream: BinaryIO, start: int) -> bytes:
     """The bytes of the object at ``start``, found opcode by opcode. Raises if they are incomplete or harmful."""
     stream.seek(start)
     for n_seen, (opcode, argument, _) in enumerate(pickletools.genops(stream)):
-        if opcode.name in ("PUT", "LONG_BINPUT") and argument > n_seen:
+        if opcode.name in ("PUT", "LONG_BINPUT") and argument > _MAX_FIRST_MEMO_INDEX + n_seen:
             raise pickle.UnpicklingError("memo index out of range")
     n_bytes = stream.tell() - start
     stream.seek(start)

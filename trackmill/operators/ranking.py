@@ -25,4 +25,6 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggrega
     others = [column for column in rows.columns if column not in (*keys, *aggregates)]
     winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
     totals = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(*keys).agg(winner, *totals).select(*keys, "_winner.*", *aggregates)
+    # Spark sorts for this aggregate, and compares a leading number faster than URIs that all begin alike.
+    groups = rows.groupBy(F.xxhash64(*keys), *keys)
+    return groups.agg(winner, *totals).select(*keys, "_winner.*", *aggregates)

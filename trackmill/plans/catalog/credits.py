@@ -18,9 +18,10 @@ def artist_markets(tracks: DataFrame) -> DataFrame:
     A track has dozens of markets. For the shuffle, codes that differ only in a final capital letter are packed into
     the bits 1 to 26 of one number; any other code is its own stem with bit 0.
     """
-    offers = tracks.select(F.explode(markets()).alias("market"), artist_uris().alias("artist_uris"))
     return (
-        offers.selectExpr("*", "ascii(right(market, 1)) - 64 AS letter")
+        tracks.select(artist_uris().alias("artist_uris"), markets().alias("markets"))
+        .selectExpr("artist_uris", "explode(markets) AS market")
+        .selectExpr("*", "ascii(right(market, 1)) - 64 AS letter")
         .selectExpr("*", "if(letter BETWEEN 1 AND 26, letter, 0) AS bit")
         .selectExpr("artist_uris", "if(bit = 0, market, left(market, length(market) - 1)) AS stem", "bit")
         .selectExpr("explode(artist_uris) AS artist_uri", "stem", "bit")

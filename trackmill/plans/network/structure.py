@@ -21,7 +21,8 @@ def find_components(tracks: DataFrame) -> DataFrame:
 
     Tying a track's artists to one of them connects the same artists as tying all pairs, with one edge per credit.
     """
-    edges = tracks.select(F.array_min(artist_uris()).alias("src"), F.explode(artist_uris()).alias("dst"))
+    stars = tracks.select(F.array_min(artist_uris()).alias("src"), artist_uris().alias("members"))
+    edges = stars.selectExpr("src", "explode(members) AS dst")
     return connected_components(edges).toDF("artist_uri", "component_uri", "n_artists")
 
 

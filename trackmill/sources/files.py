@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trackmill import schemas
 from trackmill.functions.uris import URI_FOLDER
 from trackmill.operators.ordered import Ordering, with_preceding
-from trackmill.storage import Storage, task_file_system
+from trackmill.storage import Storage, access_problem, task_file_system
 from trackmill.workspace import empty
 
 log = logging.getLogger(__name__)
@@ -88,13 +88,17 @@ def read_lines(spark: SparkSession, root: str, folder: str, selected: Column, nu
 def read_buckets(
     spark: SparkSession, roots: Mapping[str, str], folder: str, schema: str, read: Callable[[str], DataFrame]
 ) -> DataFrame:
-    """Concatenate ``read(root)`` over buckets, adding ``bucket``. One that lacks the folder is logged and skipped."""
+    """Concatenate ``read(root)`` over buckets, adding ``bucket``.
+
+    A bucket whose folder is missing or out of reach is logged and skipped. A later read error fails the job, so that
+    no result rests on part of a bucket.
+    """
     found = [empty(spark, schema)]
     for bucket, root in roots.items():
-        if Storage(spark, root).exists(posixpath.join(root, folder)):
-            found.append(read(root).withColumn("bucket", F.lit(bucket)))
+        if problem := access_problem(spark, posixpath.join(root, folder)):
+            log.warning("skipping bucket %s: %s", bucket, problem)
         else:
-            log.warning("bucket %s: %s does not exist", bucket, posixpath.join(root, folder))
+            found.append(read(root).withColumn("bucket", F.lit(bucket)))
     return reduce(DataFrame.unionByName, found)
 
 

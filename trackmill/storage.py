@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -74,6 +75,14 @@ class Storage:
                 yield name, status.isDirectory()
 
 
+def access_problem(spark: SparkSession, path: str) -> str | None:
+    """Why a path cannot be read, such as a missing folder or a store that refuses access; None if it can."""
+    try:
+        return None if Storage(spark, path).exists(path) else f"{path} does not exist"
+    except Py4JJavaError as error:
+        return f"{path} cannot be reached: {error.java_exception}"
+
+
 def task_file_system(qualified_path: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system and path for a path that Spark names, for tasks that stream a file themselves."""
     scheme, _, rest = qualified_path.partition(":")
