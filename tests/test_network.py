@@ -40,7 +40,7 @@ def test_searches_do_not_depend_on_which_task_holds_an_edge(spark, crowded, quer
 
 
 def test_influence_is_right_for_crowds_and_without_a_broadcast(crowded, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     laws.check_influence(crowded)
 
 

@@ -87,10 +87,15 @@ def test_spark_can_split_a_hot_key_even_next_to_an_aggregate_on_it(spark, lopsid
         assert "skew=true" in plan_of(shaped) and "skew=true" not in plan_of(plain)
 
 
-def test_only_a_side_with_few_counted_rows_is_broadcast(spark, lopsided):
+def test_measured_size_counts_every_byte_of_a_text(spark):
+    rows = frame(spark, [(1, "é" * 500), (None, None)], "number int, text string")
+    assert (joins.measure_bytes(rows), joins.measure_bytes(rows.where("number > 1"))) == (1048, 0)
+
+
+def test_only_a_side_of_small_known_size_is_broadcast(spark, lopsided):
     values = spark.range(5).withColumnRenamed("id", "key")
     with session_settings(spark, NO_SHORTCUTS):
-        few, many = (joins.join_counted(lopsided, values, ["key"], joins.MAX_BROADCAST_ROWS + n) for n in (0, 1))
+        few, many = (joins.join_sized(lopsided, values, ["key"], joins.MAX_BROADCAST_BYTES + n) for n in (0, 1))
         assert "Broadcast" in plan_of(few) and "Broadcast" not in plan_of(many)
         assert_same_rows(few, many)
 

@@ -9,6 +9,7 @@ import pytest
 
 from tests import brute_force, laws
 from tests.support import arrow_table, assert_same_rows, lines_in, rows_of, stop_at_move, visible_files
+from trackmill.operators import joins
 from trackmill.registry import sql_of
 from trackmill.sinks.commit import appended_totals
 from trackmill.sources.tables import SCHEMAS, stream_table
@@ -69,6 +70,13 @@ def test_late_rows_restarts_and_a_replayed_batch_change_nothing(handmade, tmp_pa
     assert_same_rows(feed.run(query), expected)
 
 
+@pytest.mark.parametrize("query", [tracks.stream_flat_tracks, lookups.stream_new_uris, lookups.stream_lookup_match])
+def test_a_batch_too_large_to_broadcast_gives_the_same_rows(handmade, monkeypatch, query):
+    for module in (joins, tracks):
+        monkeypatch.setattr(module, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(handmade.run(query), getattr(brute_force, query.__name__)(handmade))
+
+
 def test_emitted_chunks_never_change_and_waiting_uris_survive_restarts(handmade, tmp_path):
     feed, emitted = Feed(handmade, tmp_path, ["uri_lines"]), []
     feed.parts.insert(1, {"uri_lines": feed.parts[0]["uri_lines"]})

@@ -5,10 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.joins import join_counted, join_skewed
+from trackmill.operators.joins import join_sized, join_skewed
 from trackmill.workspace import materialize, materialize_measured
 
 _MAX_STEPS_PER_JOB = 8
+_STATE_BYTES_PER_NODE = 48
 
 
 def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -23,7 +24,7 @@ def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 0.001
     strengths = members.groupBy("node").agg(F.expr("sum(weight * (size - 1)) AS strength"))
     nodes, totals = materialize_measured(
         strengths.withColumn("node_no", F.monotonically_increasing_id()),
-        n_nodes="count(*)",
+        state_bytes=f"count(*) * {_STATE_BYTES_PER_NODE}",
         mean_strength="coalesce(avg(strength), 1)",
     )
     seats = materialize(join_skewed(members, nodes, ["node"]).select("node_no", "strength", "clique", "weight"))
@@ -39,7 +40,7 @@ def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 0.001
     n_steps = _MAX_STEPS_PER_JOB
     while True:
         for _ in range(n_steps):
-            state = _step(join_counted(seats.repartition("clique"), state, ["node_no"], totals["n_nodes"]), damping)
+            state = _step(join_sized(seats.repartition("clique"), state, ["node_no"], totals["state_bytes"]), damping)
         state, error = materialize_measured(state, residual="coalesce(max(abs(received - previous)), 0)")
         if error["residual"] <= allowed:
             return state.join(nodes, "node_no").selectExpr("node", "received AS score")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from trackmill.operators.ordered import shuffle_width
 
-# Rows of a few numbers each, so a broadcast stays below about 64 MB.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 _MAX_SALTED_KEYS = 32
 _KEY_HASH = "_key_hash"
@@ -41,13 +40,20 @@ def join_salted(
     return _join_by_hash(rows, key_hash.bitwiseXOR(own_salt), values, value_hashes, keys, how)
 
 
-def join_counted(rows: DataFrame, values: DataFrame, keys: Sequence[str], n_values: int) -> DataFrame:
-    """An inner :func:`join_skewed` to ``n_values`` rows of numbers. If they are few, ``rows`` are not shuffled."""
-    if n_values <= MAX_BROADCAST_ROWS:
+def join_sized(rows: DataFrame, values: DataFrame, keys: Sequence[str], value_bytes: int) -> DataFrame:
+    """An inner :func:`join_skewed` to values of a known size. If they are small, ``rows`` are not shuffled at all."""
+    if value_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(values), list(keys))
     return join_skewed(rows, values, keys)
 
 
+def measure_bytes(rows: DataFrame) -> int:
+    """The size in memory of flat rows of numbers, times and texts, from one pass over them."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    fixed_part = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
+    return rows.select(F.sum(sum(texts, fixed_part))).first()[0] or 0
+
+
 def _join_by_hash(
     rows: DataFrame, row_hash: Column, values: DataFrame, value_hash: Column, keys: Sequence[str], how: str
 ) -> DataFrame:

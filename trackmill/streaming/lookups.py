@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trackmill.functions.payloads import with_valid_uri
 from trackmill.functions.times import DAY, MICROS_PER_SECOND
 from trackmill.functions.uris import URI_FOLDER
-from trackmill.operators.joins import join_skewed
+from trackmill.operators.joins import join_sized, join_skewed, measure_bytes
 from trackmill.operators.ranking import latest
 from trackmill.plans.lookup.calls import answered_requests
 from trackmill.plans.lookup.remote import request_chunks
@@ -40,7 +40,8 @@ def start_new_uris(
     answered = answered_requests(calls).select("uri")
 
     def append_batch(unseen: DataFrame, batch_id: int) -> None:
-        new = unseen.join(join_skewed(answered, unseen, ["uri"]).distinct(), "uri", "left_anti")
+        known = join_sized(answered, unseen, ["uri"], measure_bytes(unseen)).distinct()
+        new = unseen.join(known, "uri", "left_anti")
         append_once(unseen.sparkSession, f"{output}/uris", batch_name(batch_id), new.write.parquet)
 
     uris = first_sightings(with_valid_uri(records).select("uri").dropna(), ["uri"])
@@ -127,10 +128,11 @@ def start_matching(
     events, matches = MergedTable(spark, f"{output}/events", schema, _distinct_events), _match_table(spark, output)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        events.merge(batch_name(batch_id), batch.selectExpr("*", f"{batch_id}L AS batch"))
+        load = batch.selectExpr("*", f"{batch_id}L AS batch")
+        uri_bytes = events.merge(batch_name(batch_id), load, size="coalesce(sum(octet_length(uri) + 16), 0)")["size"]
         history = events.read_loads()
         touched = history.where(f"batch = {batch_id}").select("uri").distinct()
-        relevant = join_skewed(history, touched, ["uri"])
+        relevant = join_sized(history, touched, ["uri"], uri_bytes)
         firsts = relevant.where("msg_time IS NOT NULL").groupBy("uri").agg(F.expr("min(msg_time) AS first_msg_time"))
         in_time = join_skewed(relevant.where("called_at IS NOT NULL"), firsts, ["uri"]).where(
             f"unix_micros(called_at) - unix_micros(first_msg_time) BETWEEN 0 AND {max_wait * MICROS_PER_SECOND}"

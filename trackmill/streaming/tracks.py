@@ -3,12 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trackmill import schemas
 from trackmill.functions.payloads import with_valid_uri
 from trackmill.functions.tracks import FLAT_COLUMNS, flat_columns
-from trackmill.operators.joins import join_salted
+from trackmill.operators.joins import MAX_BROADCAST_BYTES, join_salted, measure_bytes
 from trackmill.operators.ranking import latest
 from trackmill.plans.lookup.calls import request_answers
 from trackmill.registry import query
@@ -26,14 +27,17 @@ def start_flat_tracks(
 ) -> StreamingQuery:
     """Append a flat track row to the table at ``output`` for each message whose URI is in the static catalog.
 
-    A batch is decoded and stored before the join. Spark then knows its size, and for a small batch only scans the
-    catalog instead of shuffling it.
+    A batch is decoded, stored and measured before the join. A small one is broadcast, so that the catalog is only
+    scanned and not shuffled; in a large one the hot tracks are salted.
     """
     flat = catalog.select(*flat_columns())
 
     def append_batch(messages: DataFrame, batch_id: int) -> None:
         def write(path: str) -> Metrics:
-            joined = join_salted(messages, flat, ["track_uri"], spread_by=schemas.RECORD_ID)
+            if measure_bytes(messages) <= MAX_BROADCAST_BYTES:
+                joined = flat.join(F.broadcast(messages), "track_uri")
+            else:
+                joined = join_salted(messages, flat, ["track_uri"], spread_by=schemas.RECORD_ID)
             rows = joined.select(*schemas.RECORD_ID, *FLAT_COLUMNS)
             n_matched = measure(rows, lambda observed: observed.write.parquet(path), n_rows="count(*)")["n_rows"]
             n_messages = messages.count()
