@@ -7,6 +7,7 @@ import pytest
 
 from tests import brute_force, laws
 from tests.support import NO_SHORTCUTS, assert_same_rows, frame, rows_of, session_settings, write_tables
+from trackmill.functions.tracks import IS_HELD_OUT
 from trackmill.operators import joins
 from trackmill.operators.graph.cliques import CROWD_SIZE, count_neighbours, memberships, sparse_edges
 from trackmill.plans.network.related import recommend_and_test
@@ -58,6 +59,13 @@ def test_recommendations_avoid_crowd_mates_and_their_hits_are_counted_exactly(cr
     assert report == pytest.approx(laws.hits_of(rows_of(recommended), crowded))
 
 
+def test_recommendations_depend_on_neither_held_out_tracks_nor_partitioning(spark, crowded):
+    tracks = crowded.frame("track_catalog")
+    with session_settings(spark, SEVERAL_TASKS):
+        from_known_tracks, _ = recommend_and_test(tracks.where(f"NOT {IS_HELD_OUT}").repartition(3))
+    assert_same_rows(recommend_and_test(tracks)[0], from_known_tracks)
+
+
 def test_a_third_of_the_sample_artists_get_a_hit(sample):
     recommended, report = recommend_and_test(sample.frame("track_catalog"))
     assert report == pytest.approx(laws.hits_of(rows_of(recommended), sample))

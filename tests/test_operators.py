@@ -9,9 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import NO_SHORTCUTS, assert_same_rows, frame, plan_of, session_settings, visible_files
-from trackmill.operators import joins, pairs
+from trackmill.operators import joins, ordered, pairs
 from trackmill.operators.bloom import read_filter, with_membership, write_filter
-from trackmill.operators.ordered import Ordering, with_preceding, with_previous, with_run_number
+from trackmill.operators.ordered import Ordering, slice_by_range, with_preceding, with_previous, with_run_number
 from trackmill.operators.regression import LinearFit, fit_least_squares
 
 
@@ -65,6 +65,16 @@ def test_numbering_spreads_a_hot_group(spark, lopsided):
         assert largest_task_share(numbered.where("n >= 0")) < 0.15
 
 
+def test_range_slices_spread_a_hot_group_whose_rows_share_one_time(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(ordered, "POSITIONS_PER_SLICE", 256)
+    events = lopsided.dropna().selectExpr("*", "if(key = 0, 0, id % 7) AS time")
+    with session_settings(spark, NO_SHORTCUTS):
+        numbered = with_preceding(*slice_by_range(events, ["key"], ["time", "id"]), sums={"n": "1"})
+        plain = events.selectExpr("id", "row_number() OVER (PARTITION BY key ORDER BY time, id) - 1 AS n")
+        assert_same_rows(numbered.select("id", "n"), plain)
+        assert largest_task_share(numbered.where("n >= 0")) < 0.15
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, lopsided, how):
     values = spark.range(900).selectExpr("id % 800 AS key", "id AS value").where("value != 800")

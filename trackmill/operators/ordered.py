@@ -15,6 +15,7 @@ from trackmill.workspace import materialize
 
 POSITIONS_PER_SLICE = 1 << 15
 
+_POSITION = "_position"
 _SLICE = "_slice"
 
 
@@ -31,9 +32,9 @@ class Ordering:
     slice_of: Column
 
     @classmethod
-    def by_time(cls, keys: Sequence[str], timestamp: str, *tie_breaks: str) -> "Ordering":
-        """Order by a timestamp, in slices of a minute."""
-        return cls(keys, [timestamp, *tie_breaks], _never_null(period_no(timestamp, MINUTE)))
+    def by_time(cls, keys: Sequence[str], timestamp: str) -> "Ordering":
+        """Order by a timestamp that is unique in its group, in slices of a minute."""
+        return cls(keys, [timestamp], _never_null(period_no(timestamp, MINUTE)))
 
     @classmethod
     def by_position(cls, keys: Sequence[str], position: str) -> "Ordering":
@@ -67,12 +68,13 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Ordering]:
-    """Slice an order that has no natural unit, such as names, at cut points that Spark samples.
+    """Slice an order that has no unit to bound a slice, such as names, or times that many rows may share.
 
-    The sliced rows are written out, because another sample would cut them elsewhere.
+    Spark sorts the rows across the cluster at cut points that it samples, and each gets a rising position. ``order``
+    must tell the rows apart. They are written out, because another sample would give them other positions.
     """
-    sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    return materialize(sliced), Ordering(keys, order, F.col(_SLICE))
+    placed = rows.orderBy(*keys, *order).withColumn(_POSITION, F.monotonically_increasing_id())
+    return materialize(placed), Ordering.by_position(keys, _POSITION)
 
 
 def with_preceding(

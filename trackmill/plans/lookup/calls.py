@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.times import utc_day
 from trackmill.operators.joins import join_skewed
-from trackmill.operators.ordered import Ordering, with_preceding
+from trackmill.operators.ordered import slice_by_range, with_preceding
 from trackmill.operators.ranking import latest
 from trackmill.registry import query
 from trackmill.sources.service import DEFAULT_RETRY_AFTER, FORBIDDEN_WAIT
@@ -63,7 +63,7 @@ def number_written_tracks(calls: DataFrame, milestone: int = MILESTONE) -> DataF
     Calls are counted before their lists are unpacked, so only one row per call is sorted.
     """
     writes = calls.where(IS_ANSWERED).selectExpr("run_id", "call_id", "called_at", "array_compact(tracks).uri AS uris")
-    ordering = Ordering.by_time(["run_id"], "called_at", "call_id")
+    writes, ordering = slice_by_range(writes, ["run_id"], ["called_at", "call_id"])
     counted = with_preceding(writes, ordering, sums={"n_before": "array_size(uris)"})
     totals = writes.groupBy("run_id").agg(F.expr("sum(array_size(uris)) AS n_written"))
     return (
@@ -128,7 +128,7 @@ def find_refusal_streaks(calls: DataFrame) -> DataFrame:
         "size(requested) AS n_uris",
         f"if(http_status = 403, {FORBIDDEN_WAIT}, coalesce(retry_after, {DEFAULT_RETRY_AFTER})) AS wait_seconds",
     )
-    ordering = Ordering.by_time(["run_id"], "called_at", "call_id")
+    outcomes, ordering = slice_by_range(outcomes, ["run_id"], ["called_at", "call_id"])
     return (
         with_preceding(outcomes, ordering, sums={"streak": "int(NOT refused)"})
         .where("refused")
@@ -160,6 +160,7 @@ def measure_client_usage(calls: DataFrame, window_seconds: int = LOAD_WINDOW_SEC
     """
     arrivals = calls.selectExpr(
         "client_no",
+        "call_id",
         "called_at",
         "1 AS step",
         f"{IS_ANSWERED} AS answered",
@@ -167,10 +168,11 @@ def measure_client_usage(calls: DataFrame, window_seconds: int = LOAD_WINDOW_SEC
         f"{N_TRACKS} AS n_tracks",
     )
     expiry = f"called_at + INTERVAL {window_seconds} SECONDS"
-    expiries = calls.selectExpr("client_no", f"{expiry} AS called_at", "-1 AS step")
+    expiries = calls.selectExpr("client_no", "call_id", f"{expiry} AS called_at", "-1 AS step")
     steps = arrivals.unionByName(expiries, allowMissingColumns=True)
+    steps, ordering = slice_by_range(steps, ["client_no"], ["called_at", "step", "call_id"])
     return (
-        with_preceding(steps, Ordering.by_time(["client_no"], "called_at", "step"), sums={"load_before": "step"})
+        with_preceding(steps, ordering, sums={"load_before": "step"})
         .where("step = 1")
         .groupBy("client_no", utc_day("called_at").alias("utc_day"))
         .agg(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.tracks import markets
-from trackmill.operators.ordered import Ordering, with_preceding, with_previous, with_run_number
+from trackmill.operators.ordered import Ordering, slice_by_range, with_preceding, with_previous, with_run_number
 from trackmill.operators.ranking import latest, top_k
 from trackmill.plans.lookup.calls import IS_ANSWERED
 from trackmill.plans.messages.decode import track_messages
@@ -117,8 +117,9 @@ def attach_known_popularity(records: DataFrame, calls: DataFrame) -> DataFrame:
         "uri AS track_uri", "called_at AS msg_time", "false AS is_message", "struct(called_at, popularity) AS fact"
     )
     timeline = messages.unionByName(facts, allowMissingColumns=True)
+    timeline, ordering = slice_by_range(timeline, ["track_uri"], ["msg_time", "is_message", *RECORD_ID])
     return (
-        with_preceding(timeline, Ordering.by_time(["track_uri"], "msg_time", "is_message"), maxima={"known": "fact"})
+        with_preceding(timeline, ordering, maxima={"known": "fact"})
         .where("is_message")
         .selectExpr(*RECORD_ID, "msg_time", "track_uri", "known.called_at AS known_at", "known.popularity")
     )
