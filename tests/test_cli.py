@@ -2,14 +2,15 @@
 
 import json
 import pickle
+from pathlib import Path
 
 import pytest
 
 from tests.odd_tables import TRACKS
 from tests.support import assert_same_rows, write_files
 from trackmill import cli
+from trackmill.registry import all_queries
 from trackmill.sinks.flat_csv import read_flat_csv
-from trackmill.streaming.lookups import read_chunks
 
 MESSAGES = [pickle.dumps(value) for value in [*({"track_uri": uri} for uri in [*TRACKS[:3], TRACKS[0], "junk"]), None]]
 
@@ -72,7 +73,8 @@ def test_buckets_are_watched_for_new_files(spark, run, tmp_path):
     run("stream-chunks --bucket south=@south --output @chunks --once")
     write_files(tmp_path, {"south/track_uris/part-1.txt": "\n".join(TRACKS[:52]), "south/track_uris/x.txt": TRACKS[99]})
     run("stream-chunks --bucket south=@south --output @chunks --once")
-    chunks = read_chunks(spark, str(tmp_path / "chunks")).drop("uris")
+    run("read chunks --input @chunks --result @result")
+    chunks = spark.read.parquet(str(tmp_path / "result")).drop("uris")
     assert sorted(chunks.collect()) == [("south", 0, True, 50), ("south", 1, False, 2)]
 
 
@@ -87,3 +89,8 @@ def test_a_named_query_keeps_its_output_and_its_result(spark, run, tmp_path):
     assert_same_rows(*(spark.read.parquet(str(tmp_path / name)) for name in ("history/track_history", "result")))
     with pytest.raises(SystemExit, match="stores nothing"):
         run("query uri_rejects --data-dir @tables --output @nothing")
+
+
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in readme] == []

@@ -35,7 +35,8 @@ def crowded(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", [artist_components, artist_hops])
-def test_searches_do_not_depend_on_which_task_holds_an_edge(spark, crowded, query):
+def test_searches_do_not_depend_on_which_task_holds_an_edge(spark, crowded, monkeypatch, query):
+    monkeypatch.setattr("trackmill.operators.graph.distances._PASSES_BEFORE_PRUNING", 2)
     with session_settings(spark, SEVERAL_TASKS):
         assert_same_rows(crowded.run(query), getattr(brute_force, query.__name__)(crowded))
 

@@ -1,14 +1,41 @@
-"""The command that runs any named query."""
+"""Commands that show rows or store them as a plain table: named queries, and the tables that other commands keep."""
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.cli.options import Arguments, Commands, option
+from trackmill.plans.lookup.remote import read_call_log
+from trackmill.plans.tracks.table import TrackTable
 from trackmill.registry import all_queries, stores_output
+from trackmill.streaming import landing, lookups, monitors, tracks
 
 commands = Commands()
 
+_RESULT = option("--result", help="new Parquet table for the rows (default: show the first of them)")
+_KEPT_TABLES = {
+    "calls": read_call_log,
+    "tracks": lambda spark, output: TrackTable(spark, output).read(),
+    "landing": landing.read_landed,
+    "valid-uris": landing.read_valid_uris,
+    "dead-letters": landing.read_dead_letters,
+    "new-uris": lookups.read_new_uris,
+    "chunks": lookups.read_chunks,
+    "matches": lookups.read_matches,
+    "counts": monitors.read_window_counts,
+    "trending": monitors.read_trending,
+    "sessions": monitors.read_sessions,
+    "flat-tracks": tracks.read_flat_tracks,
+    "current-tracks": tracks.read_current_tracks,
+}
+
+
+def _deliver(rows: DataFrame, args: Arguments) -> None:
+    if args.result:
+        rows.write.parquet(args.result)
+    else:
+        rows.show(truncate=60)
+
 
 def _name_option(parser: argparse.ArgumentParser) -> None:
     queries = all_queries()
@@ -20,15 +47,21 @@ def _name_option(parser: argparse.ArgumentParser) -> None:
     _name_option,
     option("--data-dir", required=True, help="folder of the tables"),
     option("--output", help="folder for what the job stores; name it again to go on from an earlier run"),
-    option("--result", help="new Parquet table for the returned rows (default: show the first of them)"),
+    _RESULT,
 )
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a folder of stored tables."""
     function = all_queries()[args.name]
     if args.output and not stores_output(function):
         raise SystemExit(f"{args.name} stores nothing; use --result to keep its rows")
-    result = function(spark, args.data_dir, args.output) if args.output else function(spark, args.data_dir)
-    if args.result:
-        result.write.parquet(args.result)
-    else:
-        result.show(truncate=60)
+    _deliver(function(spark, args.data_dir, args.output) if args.output else function(spark, args.data_dir), args)
+
+
+@commands.command(
+    option("table", choices=_KEPT_TABLES),
+    option("--input", required=True, help="output folder of the command that keeps the table"),
+    _RESULT,
+)
+def read(spark: SparkSession, args: Arguments) -> None:
+    """Read the current rows of a table that another command keeps."""
+    _deliver(_KEPT_TABLES[args.table](spark, args.input), args)

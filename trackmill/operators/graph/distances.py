@@ -1,28 +1,32 @@
 """Shortest distances from one node."""
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.operators.graph.components import connected_components
 from trackmill.operators.graph.edges import edge_blocks, number_nodes, with_end_values
+from trackmill.operators.joins import join_skewed
 from trackmill.workspace import materialize, materialize_measured
 
 _UNREACHED = 1 << 62
+_PASSES_BEFORE_PRUNING = 10
 
 
 def distances_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``node`` and ``distance`` in edges for everything that directed edges reach from the nodes of ``sources``.
 
     In a pass each task follows its own edges as far as they lead, and the shortest offer per node wins. Edges into
-    nodes whose distance is final are dropped, so the long thin tail of a graph soon lies in few tasks and takes few
-    passes. The search ends when no edge offers a shorter way.
+    nodes whose distance is final are dropped, and so are unreachable parts if the search drags on. The long thin tail
+    of a graph thus comes to lie in few tasks and takes few passes. The search ends when no edge offers a shorter way.
     """
     distances = materialize(sources.selectExpr("node", "0L AS distance"))
     final_up_to = 0
-    while True:
+    for pass_no in count(1):
         open_edges = with_end_values(edges.select("src", "dst"), distances, "distance").where(
             f"dst_distance IS NULL OR dst_distance > {final_up_to}"
         )
@@ -31,10 +35,21 @@ def distances_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
             shortest=f"min(if(src_distance + 1 < coalesce(dst_distance, {_UNREACHED}), src_distance + 1, NULL))",
         )
         if offers["shortest"] is None:
-            return distances
+            break
         reached = edges.mapInArrow(_follow_edges, "node string, distance bigint")
         distances = materialize(distances.union(reached).groupBy("node").agg(F.min("distance").alias("distance")))
         final_up_to = offers["shortest"] + 1
+        if pass_no == _PASSES_BEFORE_PRUNING:
+            edges = _within_reach(edges)
+    return distances
+
+
+def _within_reach(edges: DataFrame) -> DataFrame:
+    """The edges of those components that the search has entered."""
+    components = materialize(connected_components(edges).selectExpr("node AS src", "first_node AS component"))
+    labelled = join_skewed(edges, components, ["src"])
+    entered = labelled.where("src_distance IS NOT NULL").select("component").distinct()
+    return join_skewed(labelled, entered, ["component"])
 
 
 def _follow_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
