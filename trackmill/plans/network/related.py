@@ -14,7 +14,7 @@ from trackmill.operators.ranking import top_k
 from trackmill.plans.network.ties import lineups
 from trackmill.registry import query
 from trackmill.sources.tables import read_table
-from trackmill.workspace import Metrics, materialize
+from trackmill.workspace import Metrics, concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -85,30 +85,40 @@ def recommend_partners(ties: DataFrame, members: DataFrame, artists: DataFrame,
     )
 
 
-def measure_hits(recommended: DataFrame, members: DataFrame, degrees: DataFrame) -> Metrics:
-    """How many known artists gain a known partner in the held-out lineups, and the share with one recommended."""
-    among_known = join_skewed(members, degrees.select("node"), ["node"]).withColumn(
-        "size", F.expr("count(*) OVER (PARTITION BY clique)")
-    )
-    later = count_neighbours(materialize(among_known)).withColumnRenamed("degree", "later_degree")
-    hits = linked_pairs(recommended.selectExpr("artist_uri AS src", "related_uri AS dst"), members.where("held_out"))
-    test_artists = (
-        degrees.join(later, "node")
-        .where("later_degree > degree")
-        .join(hits.selectExpr("src AS node", "1 AS hit").distinct(), "node", "left")
-    )
-    return test_artists.selectExpr("count(*) AS n_test_artists", "avg(coalesce(hit, 0)) AS hit_share").first().asDict()
+def _test_artists(members: DataFrame, artists: DataFrame) -> DataFrame:
+    """The known artists whose number of known partners rises when the held-out lineups count too."""
+    among_known = join_skewed(members, artists.select("node"), ["node"])
+    resized = materialize(among_known.withColumn("size", F.expr("count(*) OVER (PARTITION BY clique)")))
+    later = count_neighbours(resized).withColumnRenamed("degree", "later_degree")
+    return artists.join(later, "node").where("later_degree > degree").select("node")
+
+
+def _measure_hits(recommended: DataFrame, held_out: DataFrame, test_artists: DataFrame) -> Metrics:
+    hits = linked_pairs(recommended.selectExpr("artist_uri AS src", "related_uri AS dst"), held_out)
+    tested = test_artists.join(hits.selectExpr("src AS node", "1 AS hit").distinct(), "node", "left")
+    return tested.selectExpr("count(*) AS n_test_artists", "avg(coalesce(hit, 0)) AS hit_share").first().asDict()
 
 
 def recommend_and_test(tracks: DataFrame, k: int = 10) -> tuple[DataFrame, Metrics]:
-    """Recommend from the tracks that are not held out, and measure the hits on those that are."""
+    """Recommend from the tracks that are not held out, and test that on those that are.
+
+    The report says how many known artists gain a known partner there, and for what share of them one was recommended.
+    """
+    spark = tracks.sparkSession
     groups = lineups(tracks.withColumn("held_out", F.expr(IS_HELD_OUT)), "held_out")
     members = memberships(groups)
     known = members.where("NOT held_out")
-    artists = materialize(count_neighbours(known).withColumn("number", F.monotonically_increasing_id()))
-    ties = materialize(sparse_edges(groups.where("NOT held_out")))
-    recommended = materialize(recommend_partners(ties, known, artists, k))
-    hits = measure_hits(recommended, members, artists)
+    artists, ties = concurrently(
+        spark,
+        lambda: materialize(count_neighbours(known).withColumn("number", F.monotonically_increasing_id())),
+        lambda: materialize(sparse_edges(groups.where("NOT held_out"))),
+    )
+    recommended, test_artists = concurrently(
+        spark,
+        lambda: materialize(recommend_partners(ties, known, artists, k)),
+        lambda: materialize(_test_artists(members, artists)),
+    )
+    hits = _measure_hits(recommended, members.where("held_out"), test_artists)
     log.info("related artists on held-out tracks: %s", hits)
     return recommended, hits
 

@@ -14,6 +14,7 @@ from trackmill.plans.catalog.credits import track_credits
 from trackmill.plans.network.ties import lineups, shared_tracks
 from trackmill.registry import query
 from trackmill.sources.tables import read_table
+from trackmill.workspace import concurrently, materialize
 
 
 def find_components(tracks: DataFrame) -> DataFrame:
@@ -66,7 +67,10 @@ def artist_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_influence(tracks: DataFrame) -> DataFrame:
     """Each linked artist's number of links and PageRank, with links weighted by shared tracks."""
     members = memberships(lineups(tracks))
-    return count_neighbours(members).join(pagerank(members), "node").toDF("artist_uri", "n_links", "score")
+    degrees, scores = concurrently(
+        tracks.sparkSession, lambda: materialize(count_neighbours(members)), lambda: pagerank(members)
+    )
+    return degrees.join(scores, "node").toDF("artist_uri", "n_links", "score")
 
 
 @query

@@ -9,14 +9,13 @@ import json
 import posixpath
 from collections import Counter
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.storage import Storage
-from trackmill.workspace import Metrics, empty, new_name
+from trackmill.workspace import Metrics, concurrently, empty, new_name
 
 # A write that is partitioned by this column fills several outputs in one pass.
 ROUTE = "route"
@@ -121,10 +120,6 @@ def replace_split(
 
 
 def replace_tables(spark: SparkSession, output: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """:func:`replace_table` for several tables at once, so that the last tasks of one leave no cores idle."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(spark)(replace_table), rows, output, name)
-            for name, rows in tables.items()
-        }
-        return {name: write.result() for name, write in writes.items()}
+    """:func:`replace_table` for several tables at once."""
+    writes = (partial(replace_table, rows, output, name) for name, rows in tables.items())
+    return dict(zip(tables, concurrently(spark, *writes)))

@@ -3,9 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -75,6 +77,13 @@ def _observed(rows: DataFrame, observation: Observation, aggregates: dict[str, s
     return rows.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()))
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, run at once so that the last tasks of one leave no cores idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so that unions and joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
