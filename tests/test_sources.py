@@ -8,7 +8,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, at, frame, rows_of, session_settings, write_files
 from trackmill import schemas
 from trackmill.sources.archives import archive_objects, open_archives
-from trackmill.sources.files import list_files, read_json_lines, read_uri_lines, read_whole_files
+from trackmill.sources.files import list_files, read_json_lines, read_partitioned_text, read_uri_lines, read_whole_files
 from trackmill.sources.topics import KafkaTopics, TableTopics, from_kafka, to_kafka
 
 MESSAGES = "topic string, msg_key string, msg_value binary, source string, position bigint"
@@ -37,6 +37,11 @@ def test_json_outputs_may_be_files_or_folders(spark, tmp_path):
     assert sorted(row.file_name for row in lines.collect()) == names[:2]
 
 
+def test_a_partitioned_text_output_may_be_empty(spark, tmp_path):
+    lines = read_partitioned_text(spark, write_files(tmp_path, {"_SUCCESS": ""}), "utc_day date")
+    assert (lines.columns, lines.collect()) == (["value", "utc_day"], [])
+
+
 def test_whole_files_include_empty_ones(spark, tmp_path):
     files = {"raw/a b+%20.bin": b"\x00\xff", "raw/empty": b"", "raw/sub/empty": b"", "raw/sub/c.gz": b"not packed"}
     root = write_files(tmp_path, files | {"other/d": b"x", "raw/_SUCCESS": b""})

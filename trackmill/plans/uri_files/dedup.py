@@ -9,6 +9,7 @@ from trackmill.operators.pairs import compare_sets
 from trackmill.plans.uri_files.validation import bucket_uris, valid_lines
 from trackmill.registry import query
 from trackmill.sinks.commit import replace_output
+from trackmill.sources.files import read_partitioned_text
 from trackmill.sources.tables import read_table
 from trackmill.workspace import scratch_folder
 
@@ -56,7 +57,7 @@ def compact_uri_files(lines: DataFrame, output: str) -> DataFrame:
     daily = first_seen.select("bucket", "uri", utc_day("written_at").alias("utc_day"))
     writer = daily.hint("rebalance", "bucket", "utc_day").write.partitionBy("bucket", "utc_day")
     replace_output(spark, output, "uris", writer.text)
-    written = spark.read.schema("value string, bucket string, utc_day date").text(f"{output}/uris", lineSep="\n")
+    written = read_partitioned_text(spark, f"{output}/uris", "bucket string, utc_day date", line_end="\n")
     return written.selectExpr("coalesce(bucket, '') AS bucket", "value AS uri", "utc_day")
 
 

@@ -129,3 +129,12 @@ def stream_uri_lines(spark: SparkSession, roots: Mapping[str, str], folder: str
 def read_json_lines(spark: SparkSession, folder: str, numbered: bool = True) -> DataFrame:
     """The lines of the outputs named ``*.json`` in a folder, each a file or a folder of part files."""
     return read_lines(spark, folder, "", F.col("file_name").rlike(r"^[^/]*\.json(/[^/]+)?\z"), numbered)
+
+
+def read_partitioned_text(spark: SparkSession, folder: str, partitions: str, line_end: str | None = None) -> DataFrame:
+    """The lines of a partitioned text output as ``value``, with the partition columns given as DDL text."""
+    schema = f"value string, {partitions}"
+    # Without any partition folder, Spark would look for those columns in the files themselves.
+    if not Storage(spark, folder).names(folder):
+        return empty(spark, schema)
+    return spark.read.schema(schema).text(folder, lineSep=line_end)

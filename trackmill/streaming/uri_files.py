@@ -9,6 +9,7 @@ from trackmill.functions.payloads import decode_messages
 from trackmill.functions.uris import URI_FOLDER
 from trackmill.registry import query
 from trackmill.sinks.commit import append_once
+from trackmill.sources.files import read_partitioned_text
 from trackmill.sources.tables import stream_table
 from trackmill.streaming.runner import DEFAULT_INTERVAL, batch_name, start_batches
 from trackmill.workspace import Metrics, measure, scratch_folder
@@ -51,7 +52,7 @@ def start_uri_files(
 
 def read_uri_files(spark: SparkSession, output: str) -> DataFrame:
     """``topic`` and ``line_text`` of every line written so far."""
-    lines = spark.read.schema("value string, topic string").text(output)
+    lines = read_partitioned_text(spark, output, "topic string")
     return lines.selectExpr("coalesce(topic, '') AS topic", "value AS line_text")
 
 
