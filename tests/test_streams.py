@@ -1,5 +1,6 @@
 """The continuous jobs give the same result whatever the batches, the order of arrival and the restarts."""
 
+import os
 import time
 from pathlib import Path
 from random import Random
@@ -8,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force, laws
-from tests.support import arrow_table, assert_same_rows, lines_in, rows_of, stop_at_move, visible_files
+from tests.support import arrow_table, assert_same_rows, lines_in, rows_of, stop_at_move, visible_files, write_files
 from trackmill.operators import joins
 from trackmill.registry import sql_of
 from trackmill.sinks.commit import appended_totals
+from trackmill.sources import files
 from trackmill.sources.tables import SCHEMAS, stream_table
 from trackmill.streaming import landing, lookups, monitors, tracks, uri_files
 
@@ -126,3 +128,36 @@ def test_a_running_consumer_writes_no_file_for_a_batch_without_uris(spark, handm
     assert len(lines_in(feed.output)) == 3
     assert all(file.match("topic=ids/track_uris/part*.txt") for file in visible_files(feed.output))
     assert appended_totals(spark, str(feed.output)) == {"n_messages": len(unusable) + 3, "n_without_uri": len(unusable)}
+
+
+def backdate(file: Path, days: int) -> None:
+    written_at = time.time() - days * 86_400
+    os.utime(file, (written_at, written_at))
+
+
+def test_a_table_file_counts_however_long_ago_it_was_written(handmade, tmp_path):
+    feed = Feed(handmade, tmp_path, ["topic_records"])
+    feed.deliver()
+    feed.run(monitors.stream_window_counts)
+    feed.deliver()
+    backdate(feed.data / "topic_records.parquet" / "1.parquet", days=400)
+    assert_same_rows(feed.run(monitors.stream_window_counts), brute_force.stream_window_counts(handmade))
+
+
+def test_a_uri_file_counts_however_long_ago_it_was_written(spark, tmp_path):
+    bucket, output = tmp_path / "north", str(tmp_path / "output")
+    for name, age_in_days in (("new", 0), ("restored", 400)):
+        write_files(bucket, {f"track_uris/part-{name}.txt": f"music:track:{name}"})
+        backdate(bucket / f"track_uris/part-{name}.txt", age_in_days)
+        lines = files.stream_uri_lines(spark, {"north": str(bucket)})
+        lookups.start_chunking(lines, output, interval=None).awaitTermination()
+    assert lookups.read_chunks(spark, output).first().uris == ["music:track:new", "music:track:restored"]
+
+
+def test_a_backlog_is_committed_in_batches_of_bounded_size(handmade, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "BATCH_BYTES", 1)
+    feed = Feed(handmade, tmp_path, ["topic_records"], n_parts=3)
+    while feed.parts:
+        feed.deliver()
+    assert_same_rows(feed.run(uri_files.topic_to_uri_files), brute_force.topic_to_uri_files(handmade))
+    assert len(visible_files(feed.output / "_checkpoint" / "commits")) == 3

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from trackmill import schemas
 from trackmill.functions.uris import URI_FOLDER
@@ -21,6 +22,9 @@ from trackmill.workspace import empty
 
 log = logging.getLogger(__name__)
 
+# A stream works off a backlog in batches of this size, so that a stop costs the work on one of them at most.
+BATCH_BYTES = 128 << 30
+
 
 def _file_name(qualified_root: str) -> Column:
     path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
@@ -112,6 +116,15 @@ def read_uri_lines(
     )
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of the files that appear at any depth of a folder, however long ago they were written.
+
+    Left to itself, Spark passes over a file that is a week older than the newest, such as one restored from a backup.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
+
+
 def stream_uri_lines(spark: SparkSession, roots: Mapping[str, str], folder: str = URI_FOLDER) -> DataFrame:
     """``bucket``, ``file_name`` and ``line_text`` of the files that appear in ``folder`` of several buckets.
 
@@ -120,7 +133,7 @@ def stream_uri_lines(spark: SparkSession, roots: Mapping[str, str], folder: str
 
     def stream(bucket: str, root: str) -> DataFrame:
         root = Storage(spark, root).qualified(root)
-        lines = spark.readStream.option("recursiveFileLookup", "true").text(posixpath.join(root, folder))
+        lines = file_stream(spark).text(posixpath.join(root, folder))
         return lines.select(F.lit(bucket).alias("bucket"), _file_name(root), F.expr("value AS line_text"))
 
     return reduce(DataFrame.union, (stream(bucket, root) for bucket, root in roots.items()))

@@ -5,6 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmill import schemas
+from trackmill.sources.files import file_stream
 
 MAX_LISTED_BUCKETS = 1_000
 
@@ -55,12 +56,9 @@ def listed_buckets(spark: SparkSession, data_dir: str) -> list[str]:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file, or a folder that keeps gaining files, as a stream from its start."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a lone file only when its path is written as a pattern.
     parent, name = posixpath.split(path.rstrip("/"))
-    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))
+    return file_stream(spark, files_per_batch).schema(schema).parquet(posixpath.join(parent, f"{{{name}}}"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
