@@ -68,6 +68,19 @@ def test_a_merged_table_counts_each_load_once_across_generations(spark, tmp_path
     assert len(table.read_loads().inputFiles()) == 2
 
 
+def test_small_loads_leave_a_large_base_alone_until_they_have_caught_up(spark, tmp_path):
+    schema = "key bigint, n bigint"
+    table = MergedTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 2)
+    oldest_parts = []
+    for number, n_keys in enumerate([20_000, 1, 1, 1, 1, 20_000, 1]):
+        table.merge(str(number), spark.range(n_keys).selectExpr("xxhash64(id) AS key", "1L AS n"))
+        oldest_parts.append(table.parts()[0])
+        if number == 4:
+            assert dict(table.read().groupBy("n").count().collect()) == {5: 1, 1: 19_999}
+    assert oldest_parts[2:] == ["00000001/base"] * 4 + ["00000005/base"]
+    assert dict(table.read().groupBy("n").count().collect()) == {7: 1, 2: 19_999}
+
+
 def test_any_text_survives_the_csv(spark, tmp_path):
     texts = ["".join(parts) for length in (1, 2, 3) for parts in product('"\\,\n\r a#\0\ufeff', repeat=length)]
     flat = frame(spark, [(text, "uri", 1, None, text, None, text, None, text) for text in texts], FLAT_TRACK)

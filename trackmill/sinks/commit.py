@@ -27,7 +27,8 @@ def _staging_folder(parent: str) -> str:
     return posixpath.join(parent, "_staging", new_name())
 
 
-def _stored_report(storage: Storage, folder: str) -> Any:
+def stored_report(storage: Storage, folder: str) -> Any:
+    """What the write of a committed folder returned."""
     return json.loads(storage.read_text(f"{folder}/_report.json"))
 
 
@@ -38,7 +39,7 @@ def commit_once(spark: SparkSession, folder: str, write: Callable[[str], Result]
     """
     storage = Storage(spark, folder)
     if storage.exists(folder):
-        return _stored_report(storage, folder)
+        return stored_report(storage, folder)
     staging = _staging_folder(posixpath.dirname(folder))
     report = write(staging)
     storage.write_text(f"{staging}/_report.json", json.dumps(report))
@@ -67,7 +68,7 @@ def appended_totals(spark: SparkSession, output: str) -> Metrics:
     """The counts that the appends to ``output`` have reported, added up."""
     storage, totals = Storage(spark, output), Counter()
     for name in storage.names(f"{output}/_appends"):
-        totals.update(_stored_report(storage, f"{output}/_appends/{name}"))
+        totals.update(stored_report(storage, f"{output}/_appends/{name}"))
     return dict(totals)
 
 

@@ -1,11 +1,11 @@
 """A keyed Parquet table that takes upserts at a cost that depends on the load, not on the table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmill.sinks.commit import commit_once
+from trackmill.sinks.commit import commit_once, stored_report
 from trackmill.storage import Storage
 from trackmill.workspace import Metrics, empty, measure
 
@@ -15,8 +15,9 @@ class MergedTable:
     """A table whose rows of equal key are merged by ``combine``, such as newest-wins or a sum.
 
     ``combine`` must keep the schema and give the same result however its input is grouped into loads. Each load is
-    stored as a folder of its own and reading combines them. After ``max_loads`` they are folded into a new
-    generation; only the last generation is read, so earlier ones may be expired. There is one writer at a time.
+    stored as a folder of its own and reading combines them. After ``max_loads`` they are folded into the ``base`` of a
+    new generation, whose ``_report.json`` lists the earlier bases that still count. All else in earlier generations may
+    be expired. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -27,12 +28,19 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        stored, n_loads = self._stored()
-        return stored if n_loads <= 1 else self.combine(stored)
+        parts = self.parts()
+        stored = self._read_parts(parts)
+        return stored if len(parts) <= 1 else self.combine(stored)
 
     def read_loads(self) -> DataFrame:
         """The stored rows before they are combined, for a reader that aggregates them anyway."""
-        return self._stored()[0]
+        return self._read_parts(self.parts())
+
+    def parts(self) -> list[str]:
+        """The folders below ``path`` that make up the table: bases from the oldest on, then loads."""
+        generation, names = self._current()
+        kept = stored_report(Storage(self.spark, self.path), self._folder(generation)) if generation else None
+        return [*(kept or []), *(f"{generation:08d}/{name}" for name in names)]
 
     def merge(self, load_name: str, rows: DataFrame, **aggregates: str) -> Metrics:
         """Merge a load, all of it or nothing, and return ``n_rows`` and SQL aggregates over its combined rows.
@@ -43,19 +51,31 @@ class MergedTable:
         load = f"load-{load_name}"
         if load not in loads and len(loads) >= self.max_loads:
             generation += 1
-            commit_once(self.spark, self._folder(generation), lambda path: self.read().write.parquet(f"{path}/base"))
+            commit_once(self.spark, self._folder(generation), self._fold)
 
         def write(path: str) -> Metrics:
             return measure(self.combine(rows), lambda out: out.write.parquet(path), n_rows="count(*)", **aggregates)
 
         return commit_once(self.spark, f"{self._folder(generation)}/{load}", write)
 
-    def _stored(self) -> tuple[DataFrame, int]:
-        generation, loads = self._current()
-        if not loads:
-            return empty(self.spark, self.schema), 0
-        paths = [f"{self._folder(generation)}/{name}" for name in loads]
-        return self.spark.read.schema(self.schema).parquet(*paths), len(paths)
+    def _fold(self, folder: str) -> list[str]:
+        """Write a new base into the folder and return the earlier bases that it leaves out.
+
+        A base stays as long as it is over twice as large as all that came after it. So the number of bases, and of
+        times that a row is written again, only grows with the logarithm of the table's size.
+        """
+        storage, parts = Storage(self.spark, self.path), self.parts()
+        sizes = [storage.size(f"{self.path}/{part}") for part in parts]
+        n_kept = 0
+        while parts[n_kept].endswith("/base") and sizes[n_kept] > 2 * sum(sizes[n_kept + 1 :]) > 0:
+            n_kept += 1
+        self.combine(self._read_parts(parts[n_kept:])).write.parquet(f"{folder}/base")
+        return parts[:n_kept]
+
+    def _read_parts(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{part}" for part in parts))
 
     def _folder(self, generation: int) -> str:
         return f"{self.path}/{generation:08d}"

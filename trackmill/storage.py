@@ -36,6 +36,10 @@ class Storage:
             else:
                 yield name
 
+    def size(self, folder: str) -> int:
+        """The bytes in all files of a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
