@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trackmill.functions.times import MINUTE, period_no
 from trackmill.workspace import materialize
 
 POSITIONS_PER_SLICE = 1 << 15
@@ -23,19 +22,14 @@ _SLICE = "_slice"
 class Ordering:
     """Groups of rows with equal, non-null ``keys``, each sorted by ``slice_of`` and then by ``order``.
 
-    ``slice_of`` must be a deterministic function of the row. If it never falls along ``order``, as in the first two
-    constructors, the rows are simply sorted by ``order``.
+    ``slice_of`` must be a deterministic function of the row. If it never falls along ``order``, as in
+    :meth:`by_position`, the rows are simply sorted by ``order``.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice_of: Column
 
-    @classmethod
-    def by_time(cls, keys: Sequence[str], timestamp: str) -> "Ordering":
-        """Order by a timestamp that is unique in its group, in slices of a minute."""
-        return cls(keys, [timestamp], _never_null(period_no(timestamp, MINUTE)))
-
     @classmethod
     def by_position(cls, keys: Sequence[str], position: str) -> "Ordering":
         """Order by a whole number that is unique in its group, which bounds the rows of a slice."""

@@ -65,7 +65,9 @@ def fetch_tracks(
 
     if unfinished := call_log.last_run():
         append_tracks(unfinished)
-    with temporary_copy(spark, request_chunks(_unanswered(lines, buckets, folder, call_log.read_all()))) as chunks:
+    open_chunks = request_chunks(_unanswered(lines, buckets, folder, call_log.read_all()))
+    # In this order the files' statistics let a wave read its own chunks instead of all of them.
+    with temporary_copy(spark, open_chunks.orderBy("chunk_no")) as chunks:
         (n_chunks,) = chunks.selectExpr("coalesce(max(chunk_no) + 1, 0)").first()
         for first in range(0, n_chunks, pacing.chunks_per_wave):
             due = chunks.where(F.col("chunk_no").between(first, first + pacing.chunks_per_wave - 1))

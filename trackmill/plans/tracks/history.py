@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.tracks import markets
-from trackmill.operators.ordered import Ordering, slice_by_range, with_preceding, with_previous, with_run_number
+from trackmill.operators.ordered import slice_by_range, with_preceding, with_previous, with_run_number
 from trackmill.operators.ranking import latest, top_k
 from trackmill.plans.lookup.calls import IS_ANSWERED
 from trackmill.plans.messages.decode import track_messages
@@ -27,8 +27,8 @@ def observations(calls: DataFrame, *fields: str) -> DataFrame:
 
 def build_versions(calls: DataFrame) -> DataFrame:
     """Each track's versions of name, popularity and duration, with periods that neither overlap nor leave gaps."""
-    in_time = Ordering.by_time(["uri"], "called_at")
-    numbered = with_run_number(observations(calls, *VERSIONED_FIELDS), in_time, *VERSIONED_FIELDS)
+    seen, in_time = slice_by_range(observations(calls, *VERSIONED_FIELDS), ["uri"], ["called_at"])
+    numbered = with_run_number(seen, in_time, *VERSIONED_FIELDS)
     # An observation counts in its own version and bounds the one before, so one aggregate finds both ends.
     roles = numbered.selectExpr("*", "stack(2, run_no, true, run_no - 1, false) AS (version_no, is_own)")
     return (
@@ -86,9 +86,10 @@ def log_market_changes(calls: DataFrame) -> DataFrame:
     """One row per track, time and market that was added or removed since the track's previous known markets."""
     known = observations(calls, "available_markets").where("available_markets IS NOT NULL")
     offers = known.select("uri", "called_at", markets().alias("markets"))
+    offers, in_time = slice_by_range(offers, ["uri"], ["called_at"])
     changed = "concat(array_except(markets, previous.markets), array_except(previous.markets, markets))"
     return (
-        with_previous(offers, Ordering.by_time(["uri"], "called_at"), "called_at", "markets")
+        with_previous(offers, in_time, "called_at", "markets")
         .selectExpr("*", f"explode({changed}) AS market")
         .selectExpr(
             "uri",

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trackmill.functions.payloads import decode_messages, with_valid_uri
 from trackmill.functions.times import MICROS_PER_SECOND, MINUTE, period_no
+from trackmill.operators.joins import join_sized
 from trackmill.operators.ordered import with_chain_number
 from trackmill.operators.ranking import latest, top_k
 from trackmill.registry import query
@@ -30,6 +31,8 @@ STEPS_PER_TREND_WINDOW = 4
 N_TRENDING = 5
 SESSION_GAP_SECONDS = 300
 
+_BYTES_PER_WINDOW = 16
+
 
 def _sum_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in rows.columns if name not in keys))
@@ -66,6 +69,15 @@ def stream_window_counts(spark: SparkSession, data_dir: str, output: str | None
     return read_window_counts(spark, output)
 
 
+def _mention_table(spark: SparkSession, output: str) -> MergedTable:
+    """Messages per quarter hour and URI. The files are sorted by time, so that a reader of recent hours skips most."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return _sum_by(rows, "step", "uri").sortWithinPartitions("step")
+
+    return MergedTable(spark, f"{output}/counts", "step bigint, uri string, n_messages bigint", combine)
+
+
 def _chart_table(spark: SparkSession, output: str) -> MergedTable:
     schema = "first_step bigint, rank_no int, uri string, n_messages bigint, batch bigint"
     chart_place = ["first_step", "rank_no"]
@@ -78,22 +90,18 @@ def start_trending(records: DataFrame, output: str, interval: str | None = DEFAU
     A message is counted once, in its quarter hour. After a batch only the hours that it touches are ranked again.
     """
     spark = records.sparkSession
-    schema = "step bigint, uri string, n_messages bigint"
-    counts = MergedTable(spark, f"{output}/counts", schema, lambda rows: _sum_by(rows, "step", "uri"))
-    charts = _chart_table(spark, output)
+    counts, charts = _mention_table(spark, output), _chart_table(spark, output)
     reach = STEPS_PER_TREND_WINDOW - 1
+    windows = f"explode(sequence(step - {reach}, step)) AS first_step"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        steps = counts.merge(batch_name(batch_id), batch, steps="collect_set(step)")["steps"]
-        if not steps:
+        span = counts.merge(batch_name(batch_id), batch, first="min(step)", last="max(step)")
+        if not span["n_rows"]:
             return
-        touched = {step - back for step in steps for back in range(STEPS_PER_TREND_WINDOW)}
-        mentions = (
-            counts.read_loads()
-            .where(f"step BETWEEN {min(steps) - reach} AND {max(steps) + reach}")
-            .selectExpr(f"explode(sequence(step - {reach}, step)) AS first_step", "uri", "n_messages")
-            .where(f"first_step IN ({', '.join(f'{step}L' for step in touched)})")
-        )
+        first, last = span["first"] - reach, span["last"] + reach
+        nearby = counts.read_loads().where(F.col("step").between(first, last)).selectExpr(windows, "uri", "n_messages")
+        touched = batch.selectExpr(windows).distinct()
+        mentions = join_sized(nearby, touched, ["first_step"], (last - first) * _BYTES_PER_WINDOW)
         leaders = top_k(_sum_by(mentions, "first_step", "uri"), ["first_step"], "n_messages", "uri", N_TRENDING)
         charts.merge(batch_name(batch_id), leaders.selectExpr("*", f"{batch_id}L AS batch"))
 
