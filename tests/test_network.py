@@ -7,6 +7,7 @@ import pytest
 
 from tests import brute_force, laws
 from tests.support import NO_SHORTCUTS, assert_same_rows, frame, rows_of, session_settings, write_tables
+from trackmill import schemas
 from trackmill.functions.tracks import IS_HELD_OUT
 from trackmill.operators import joins
 from trackmill.operators.graph.cliques import CROWD_SIZE, count_neighbours, memberships, sparse_edges
@@ -54,6 +55,15 @@ def test_communities_do_not_depend_on_partitioning(spark, crowded):
         assert_same_rows(find_scenes(tracks.repartition(3)), divided)
 
 
+def test_crowds_that_share_a_conductor_stay_apart_although_their_lineups_vary(spark):
+    choirs = [[f"{name}-{number:02d}" for number in range(2 * CROWD_SIZE)] for name in ("north", "south", "west")]
+    lineups = [["conductor", *choir[n_absent:]] for choir in choirs for n_absent in range(5)]
+    tracks = frame(spark, [{"artists": [{"uri": uri} for uri in lineup]} for lineup in lineups], schemas.TRACK)
+    community = {row.artist_uri: row.community_uri for row in find_scenes(tracks).collect()}
+    assert [len({community[uri] for uri in choir}) for choir in choirs] == [1, 1, 1]
+    assert len({community[choir[0]] for choir in choirs}) == 3
+
+
 def test_recommendations_avoid_crowd_mates_and_their_hits_are_counted_exactly(crowded):
     recommended, report = recommend_and_test(crowded.frame("track_catalog"))
     laws.check_recommendations(rows_of(recommended), crowded)

@@ -1,66 +1,103 @@
-"""Communities of high modularity by merging groups level by level, after Blondel et al. (2008)."""
+"""Communities of high modularity by merging groups level by level, after Blondel et al. (2008).
+
+The graph is kept as seats: how many members (``n``) a group (``node``) has in a ``clique`` of some ``size`` and
+``weight``. These give every group's strength and inner weight exactly, however large a clique is.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.graph.edges import follow_labels, name_groups, with_end_values
+from trackmill.operators.graph.cliques import CROWD_SIZE
+from trackmill.operators.graph.edges import follow_labels, name_groups
+from trackmill.operators.joins import join_skewed
 from trackmill.workspace import materialize, materialize_measured
 
 
-def modularity_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
-    """``node``, ``first_node`` and ``n_nodes`` of its community, for edges ``(src, dst, weight)`` in both directions.
+def modularity_communities(members: DataFrame, min_gain: float = 0.005) -> DataFrame:
+    """``node``, ``first_node`` and ``n_nodes`` of its community, from the memberships of cliques of two or more.
 
-    On each level all groups at once pick the neighbour whose company raises modularity most, and the graph is
-    contracted accordingly. This ends when a level promises less than ``min_gain``; a level that turns out to lower
-    modularity is undone. Nothing depends on chance or on partitioning, so equal input gives an equal division.
+    On each level all groups at once pick the company that raises modularity most, and the graph is contracted
+    accordingly. This ends when a level promises less than ``min_gain``; a level that fails to raise modularity is
+    undone. Nothing depends on chance or on partitioning, so equal input gives an equal division.
     """
-    edges, totals = materialize_measured(edges, weight="coalesce(sum(weight), 1)")
-    alone = edges.selectExpr("src AS node", "src AS label").distinct()
+    (total_weight,) = members.selectExpr("coalesce(sum(weight * (size - 1)), 1)").first()
+    seats = members.selectExpr("node", "clique", "size", "weight", "1L AS n")
+    alone = members.selectExpr("node", "node AS label").distinct()
     levels, best_modularity = [], -1.0
     while True:
         moves, level = materialize_measured(
-            _best_moves(edges, totals["weight"]),
+            _best_moves(seats, total_weight),
             modularity="coalesce(sum(modularity), 0)",
             gain="coalesce(sum(gain), 0)",
         )
-        if level["modularity"] < best_modularity:
+        if level["modularity"] <= best_modularity:
             levels.pop()
             break
         if level["gain"] < min_gain:
             break
         best_modularity = level["modularity"]
         levels.append(moves)
-        edges = materialize(
-            with_end_values(edges, moves, "label")
-            .selectExpr("src_label AS src", "dst_label AS dst", "weight")
-            .groupBy("src", "dst")
-            .agg(F.sum("weight").alias("weight"))
+        seats = materialize(
+            join_skewed(seats, moves, ["node"])
+            .selectExpr("label AS node", "clique", "size", "weight", "n")
+            .groupBy("node", "clique", "size", "weight")
+            .agg(F.expr("sum(n) AS n"))
         )
     return name_groups(materialize(follow_labels(levels or [alone]).select("node", "label")))
 
 
-def _best_moves(edges: DataFrame, total_weight: int) -> DataFrame:
-    """Each node's next ``label``, the ``gain`` that the move promises and the node's share of present ``modularity``.
+def _offers(seats: DataFrame) -> DataFrame:
+    """For each group ``src``, the groups ``dst`` that it could join, with the ``weight`` of its links to their company.
+
+    In a clique of few groups each is offered every other, and that group is the company. A crowd is offered as a
+    whole: the company is all its other groups, so every link counts although none is listed. It goes by the name of
+    its group with the least hash, which two crowds are only likely to share if they are nearly the same.
+    ``inner_weight`` is spread over a group's rows and sums to the weight of the links within it.
+    """
+    strengths = seats.groupBy("node").agg(F.expr("sum(weight * n * (size - 1)) AS strength"))
+    cliques = (
+        join_skewed(seats, strengths, ["node"])
+        .groupBy("clique", "size", "weight")
+        .agg(
+            F.expr("collect_list(struct(xxhash64(node) AS lot, node, n, strength)) AS seated"),
+            F.expr("sum(strength) AS joint_strength"),
+        )
+        .withColumn("is_crowd", F.size("seated") > CROWD_SIZE)
+        .withColumn("hosts", F.expr("if(is_crowd, array(array_max(seated)), seated)"))
+    )
+    n_partners = "CASE WHEN is_crowd THEN size - own.n WHEN host.node != own.node THEN host.n ELSE 0 END"
+    return (
+        cliques.selectExpr("* EXCEPT (seated)", "explode(seated) AS own")
+        .selectExpr("* EXCEPT (hosts)", "posexplode(hosts) AS (position, host)")
+        .groupBy(F.expr("own.node AS src"), F.expr("host.node AS dst"))
+        .agg(
+            F.expr("max(own.strength) AS strength"),
+            F.expr("max(if(is_crowd, joint_strength - own.strength, host.strength)) AS company_strength"),
+            F.expr("any(is_crowd OR (host.strength, host.node) > (own.strength, own.node)) AS is_stronger"),
+            F.expr(f"sum(weight * own.n * {n_partners}) AS weight"),
+            F.expr("sum(if(position = 0, weight * own.n * (own.n - 1), 0)) AS inner_weight"),
+        )
+    )
+
+
+def _best_moves(seats: DataFrame, total_weight: int) -> DataFrame:
+    """Each group's next ``label``, the ``gain`` that the move promises and the group's share of present ``modularity``.
 
-    A node only moves to a stronger one, so that two nodes never trade places.
+    A group only moves to a crowd or a stronger group, so that two partners do not just trade places.
     """
-    shares = edges.selectExpr("src", "dst", f"weight / {total_weight} AS share")
-    strengths = edges.groupBy(F.expr("src AS node")).agg(F.expr(f"sum(weight) / {total_weight} AS strength"))
-    offer = """struct(
-        2 * (share - src_strength * dst_strength) AS gain,
-        dst,
-        dst_strength > src_strength OR dst_strength = src_strength AND dst > src AS is_stronger)"""
+    gain = f"2 * (weight - strength / {total_weight} * company_strength) / {total_weight}"
+    moves = "best.gain > 0 AND best.is_stronger AND best.dst != src"
     return (
-        with_end_values(shares, strengths, "strength")
+        _offers(seats)
         .groupBy("src")
         .agg(
-            F.expr(f"max(if(src != dst, {offer}, NULL)) AS best"),
-            F.expr("sum(if(src = dst, share, 0)) - pow(max(src_strength), 2) AS modularity"),
+            F.expr(f"max(struct({gain} AS gain, dst, is_stronger)) AS best"),
+            F.expr(f"sum(inner_weight) / {total_weight} - pow(max(strength) / {total_weight}, 2) AS modularity"),
         )
         .selectExpr(
             "src AS node",
-            "if(best.gain > 0 AND best.is_stronger, best.dst, src) AS label",
-            "if(best.gain > 0 AND best.is_stronger, best.gain, 0) AS gain",
+            f"if({moves}, best.dst, src) AS label",
+            f"if({moves}, best.gain, 0) AS gain",
             "modularity",
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.tracks import artist_uris
-from trackmill.operators.graph.cliques import count_neighbours, memberships, sparse_edges
+from trackmill.operators.graph.cliques import count_neighbours, memberships
 from trackmill.operators.graph.communities import modularity_communities
 from trackmill.operators.graph.components import connected_components
 from trackmill.operators.graph.distances import distances_from
@@ -81,7 +81,7 @@ def artist_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_scenes(tracks: DataFrame) -> DataFrame:
     """Each linked artist with the least URI and the size of its community."""
-    return modularity_communities(sparse_edges(lineups(tracks))).toDF("artist_uri", "community_uri", "n_artists")
+    return modularity_communities(memberships(lineups(tracks))).toDF("artist_uri", "community_uri", "n_artists")
 
 
 @query
