@@ -5,12 +5,15 @@ import json
 import pickle
 import pickletools
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
 from itertools import permutations
+from urllib.parse import urlsplit
 
 from tests.support import Tables, pick
 
+PREFIX = "music:track:"
 RECORD_ID = ("topic", "partition_no", "msg_offset")
 SIZE_LIMIT = 2_097_152
 UNREADABLE = object()
@@ -209,6 +212,45 @@ def archive_topic_reconcile(tables):
                 yield {"bucket": listed["bucket"], "track_uri": track_uri, "status": status} | counts
 
 
+def topic_backfill(tables):
+    topic_of = {row["bucket"]: row["topic"] for row in tables["source_buckets"]}
+    unclaimed = Counter((message["topic"], message["track_uri"]) for message in messages(tables, once=True))
+    for row in sorted(archive_to_topic(tables), key=lambda row: (row["bucket"], row["file_name"])):
+        if row["status"] == "sent" and row["track_uri"] is not None and row["bucket"] in topic_of:
+            track = topic_of[row["bucket"]], row["track_uri"]
+            unclaimed[track] -= 1
+            if unclaimed[track] < 0:
+                yield pick(row, "bucket", "file_name", "object_index", "track_uri") | {"topic": track[0]}
+
+
+def flaw_and_id(text: str) -> tuple[str, str]:
+    """What is wrong with a damaged track URI, and the id that was meant."""
+    text = "".join(char for char in text if char != "\t" and not unicodedata.category(char).startswith(("Z", "Cf")))
+    if text.startswith(("http://", "https://")):
+        return "link", urlsplit(text).path.rpartition("/track/")[2]
+    if not text.lower().startswith(PREFIX):
+        return "bare_id", text
+    rest = text[len(PREFIX) :]
+    if not text.startswith(PREFIX):
+        return "prefix_case", rest
+    for flaw, mark in (("missing_line_end", PREFIX), ("extra_parts", ":")):
+        if mark in rest:
+            return flaw, rest.partition(mark)[0]
+    return "invisible_characters", rest
+
+
+def dead_letter_recovery(tables):
+    known = {track["uri"] for track in tables["track_catalog"]}
+    as_text = grouped(message_text_parse(tables), *RECORD_ID)
+    for message in messages(tables, once=True):
+        (fields,) = as_text.get(tuple(message[key] for key in RECORD_ID), [message])
+        stripped = (fields["track_uri"] or "").strip()
+        flaw, track_id = flaw_and_id(stripped)
+        if message["uri"] is None and (uri := PREFIX + track_id) in known:
+            found = {"flaw": "sent_as_text" if uri == stripped else flaw, "uri": uri}
+            yield pick(message, *RECORD_ID) | found | pick(fields, "other_field")
+
+
 def stage_reconcile(tables):
     by_topic = grouped(messages(tables), "topic")
     lines, requests = grouped(valid_lines(tables), "bucket"), grouped(answered(tables), "bucket")

@@ -63,6 +63,16 @@ def test_loose_files_can_be_packed_inspected_and_published(run):
     ]
 
 
+def test_lost_objects_and_dead_letters_are_published_once(run, tmp_path):
+    backfill = "backfill --bucket north=@north --topic-table @topics --topic ids"
+    assert run(backfill) == [{"n_sent": 5}]
+    write_files(tmp_path, {"north/archives/1.bin": pickle.dumps({"track_uri": f"{TRACKS[5]}:0:30"})})
+    assert run(backfill) == [{"n_sent": 1}]
+    run("stream-validation --topic-table @topics --output @checked --once")
+    recover = "recover --input @checked --catalog @tables/track_catalog.parquet --topic-table @topics --output @noted"
+    assert run(recover) + run(recover) == [{"extra_parts": 1}, {}]
+
+
 def test_answers_are_printed_on_request(run):
     *answers, report = run("lookup-lines --bucket south=@south --catalog @tables/track_catalog.parquet --print")
     assert sorted((answer["line_no"], answer["found"]) for answer in answers) == [(1, True), (2, False)]

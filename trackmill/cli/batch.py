@@ -19,11 +19,13 @@ from trackmill.cli.options import (
 from trackmill.functions.uris import URI_FOLDER
 from trackmill.plans.ingest import archives, chain, publish
 from trackmill.plans.lookup import export, remote, unchecked
+from trackmill.plans.messages import recovery
 from trackmill.plans.tracks import flat
 from trackmill.plans.tracks.table import TrackTable
 from trackmill.sources.archives import open_archives
 from trackmill.sources.files import read_json_lines, read_uri_lines, read_whole_files
 from trackmill.sources.service import HttpClient, Pacing
+from trackmill.streaming.landing import read_dead_letters
 from trackmill.workspace import Metrics
 
 commands = Commands()
@@ -67,6 +69,22 @@ def publish_archives(spark: SparkSession, args: Arguments) -> Metrics:
     return counts
 
 
+@commands.command(*_ARCHIVES, topic_options, option("--topic", required=True))
+def backfill(spark: SparkSession, args: Arguments) -> Metrics:
+    """Publish only those archived objects that the topic lacks."""
+    topics = topics_from(spark, args)
+    buckets = spark.createDataFrame([(bucket, args.topic) for bucket in args.roots], "bucket string, topic string")
+    found = open_archives(spark, args.roots, args.folder)
+    return {"n_sent": recovery.backfill_topics(found, buckets, topics.read([args.topic]), topics).count()}
+
+
+@commands.command(INPUT, CATALOG, topic_options, OUTPUT)
+def recover(spark: SparkSession, args: Arguments) -> Metrics:
+    """Publish again the dead letters of stream-validation that can be repaired."""
+    letters, catalog = read_dead_letters(spark, args.input), catalog_from(spark, args)
+    return _counts(recovery.recover_dead_letters(letters, catalog, topics_from(spark, args), args.output), "flaw")
+
+
 @commands.command(*_LOOSE_FILES, topic_options, option("--topic", default=publish.RAW_TOPIC))
 def publish_files(spark: SparkSession, args: Arguments) -> Metrics:
     """Publish every file of a folder, whole, as one message."""

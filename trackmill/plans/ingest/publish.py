@@ -13,8 +13,8 @@ from trackmill.registry import query
 from trackmill.sinks.commit import commit_once
 from trackmill.sources.archives import archive_objects
 from trackmill.sources.tables import read_table
-from trackmill.sources.topics import TableTopics, Topics
-from trackmill.workspace import Metrics, measure, new_name, scratch_folder
+from trackmill.sources.topics import TableTopics, Topics, publish_once
+from trackmill.workspace import Metrics, measure, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,17 @@ def classify_objects(archives: DataFrame, *details: str, max_bytes: int = MAX_ME
     return archive_objects(archives, *details).withColumn("status", F.expr(status))
 
 
+def object_messages(objects: DataFrame, topic: str | Column) -> DataFrame:
+    """Archived objects as messages without a key, each file's in its order."""
+    return objects.select(
+        F.lit(topic).alias("topic"),
+        F.expr("NULL AS msg_key"),
+        F.expr("payload AS msg_value"),
+        F.expr("concat(bucket, '/', file_name) AS source"),
+        F.expr("object_index AS position"),
+    )
+
+
 def publish_archives(
     archives: DataFrame, topics: Topics, topic: str | Column, run_folder: str, max_bytes: int = MAX_MESSAGE_BYTES
 ) -> tuple[DataFrame, Metrics]:
@@ -44,23 +55,15 @@ def publish_archives(
     spark = archives.sparkSession
     scanned = classify_objects(archives, "track_uri", "payload", max_bytes=max_bytes)
 
-    def write_objects(path: str) -> dict:
+    def write_objects(path: str) -> Metrics:
         tallies = {f"n_{status}": f"count_if(status = '{status}')" for status in ("sent", "oversize", "unreadable")}
-        counts = measure(scanned, lambda rows: rows.write.partitionBy("status").parquet(path), **tallies)
-        return {"load_name": new_name(), "counts": counts}
+        return measure(scanned, lambda rows: rows.write.partitionBy("status").parquet(path), **tallies)
 
-    scan = commit_once(spark, f"{run_folder}/objects", write_objects)
+    counts = commit_once(spark, f"{run_folder}/objects", write_objects)
     objects = spark.read.schema(scanned.schema).parquet(f"{run_folder}/objects")
-    messages = objects.where("status = 'sent'").select(
-        F.lit(topic).alias("topic"),
-        F.expr("NULL AS msg_key"),
-        F.expr("payload AS msg_value"),
-        F.expr("concat(bucket, '/', file_name) AS source"),
-        F.expr("object_index AS position"),
-    )
-    commit_once(spark, f"{run_folder}/published", lambda _: topics.publish(messages, scan["load_name"]))
-    log.info("published archives: %s", scan["counts"])
-    return objects, scan["counts"]
+    publish_once(topics, object_messages(objects.where("status = 'sent'"), topic), f"{run_folder}/published")
+    log.info("published archives: %s", counts)
+    return objects, counts
 
 
 @query

@@ -16,7 +16,7 @@ _ID = "[0-9A-Za-z]+"
 _INVISIBLE = r"[\p{Z}\p{Cf}\t]"
 
 
-def _first_repair(text: str) -> Column:
+def first_repair(text: str) -> Column:
     """The first ``flaw`` that explains a text column, with the ``uri`` that was meant; null if none does."""
     prefix = re.escape(track_prefix())
     shapes = {
@@ -48,7 +48,7 @@ def repair_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         .where(~F.col("uri").rlike(rf"\A{re.escape(track_prefix())}{_ID}\z"))
         .groupBy("bucket", F.expr("uri AS stripped"))
         .agg(F.expr("count(*) AS n_lines"))
-        .select("bucket", "stripped", F.inline(F.array(_first_repair("stripped"))), "n_lines")
+        .select("bucket", "stripped", F.inline(F.array(first_repair("stripped"))), "n_lines")
     )
     return (
         join_skewed(repaired, catalog.select("uri"), ["uri"])

@@ -33,6 +33,15 @@ class Topics(Protocol):
         """Send all messages and return their number."""
 
 
+def publish_once(topics: Topics, messages: DataFrame, receipt: str) -> int:
+    """Publish the messages unless the folder ``receipt`` shows that this was done; return their number.
+
+    The load is named before it is sent, so that a table of topics knows it again if the job stops right afterwards.
+    """
+    load_name = commit_once(messages.sparkSession, f"{receipt}/named", lambda _: new_name())
+    return commit_once(messages.sparkSession, f"{receipt}/sent", lambda _: topics.publish(messages, load_name))
+
+
 def _partition_of_source(n_partitions: int) -> Column:
     return F.expr(f"int(pmod(xxhash64(source), {n_partitions}))")
 
