@@ -83,6 +83,26 @@ def test_a_stray_memo_index_allocates_nothing(payload):
         tracemalloc.stop()
 
 
+@pytest.mark.parametrize(
+    "nesting",
+    [pickle.TUPLE1 * 200_000, (pickle.DUP + pickle.TUPLE2) * 60, b"q\x000(h\x00h\x00h\x00t" * 40],
+    ids=["deep", "doubled", "remembered"],
+)
+def test_a_key_that_cannot_be_hashed_in_time_is_unreadable(nesting):
+    payload = pickle.EMPTY_DICT + pickle.EMPTY_TUPLE + nesting + pickle.NONE + pickle.SETITEM + pickle.STOP
+    with pytest.raises(pickle.UnpicklingError, match="nested"):
+        load_plain(payload)
+    assert "nested" in objects_of(payload)[0].error
+
+
+@pytest.mark.parametrize("protocol", range(6))
+def test_many_shared_and_circular_tuples_are_readable(protocol):
+    pair, circle = (1, (2, "x")), ([],)
+    circle[0].append(circle)
+    value = {pair: [pair] * 1_000, "grid": tuple((row, (row, pair)) for row in range(5_000)), "circle": circle}
+    assert str(load_plain(pickle.dumps(value, protocol))) == str(value)
+
+
 def test_a_failing_storage_is_not_taken_for_a_bad_object():
     class Flaky(io.BytesIO):
         def readline(self):

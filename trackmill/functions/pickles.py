@@ -1,7 +1,8 @@
 """Reading Python's pickle format without running anything that the bytes name. These helpers run inside tasks.
 
 Refusing classes is not enough: one damaged byte can turn text into a memo index for which the unpickler allocates
-gigabytes. So an object's opcodes are screened before it is loaded, which also finds where it ends.
+gigabytes, and a dict key of nested tuples can crash it or keep it busy for years. So an object's opcodes are screened
+before it is loaded, which also finds where it ends.
 """
 
 import io
@@ -14,6 +15,9 @@ from typing import Any, BinaryIO, NamedTuple, NoReturn
 _BLOCK_BYTES = 1 << 20
 # A writer that keeps one pickler for many objects goes on counting, so an object's first memo index need not be 0.
 _MAX_FIRST_MEMO_INDEX = 1 << 20
+# The containers that can be keys, and how many of their entries an object may visit beyond its number of bytes.
+_HASHABLE_CONTAINERS = ("TUPLE", "TUPLE1", "TUPLE2", "TUPLE3", "FROZENSET")
+_MAX_EXTRA_VISITS = 1 << 24
 
 
 class StoredObject(NamedTuple):
@@ -30,11 +34,12 @@ class _PlainDataUnpickler(pickle.Unpickler):
 
 
 def _harmless_object_pattern() -> re.Pattern[bytes]:
-    """Matches a whole object whose opcodes all have short arguments, many times faster than walking them."""
+    """Matches a whole object with short arguments and no tuples, many times faster than walking its opcodes."""
+    special = ("STOP", "LONG_BINPUT", *_HASHABLE_CONTAINERS)
 
     def opcodes(argument_size: int) -> bytes:
         fitting = (op for op in pickletools.opcodes if (op.arg.n if op.arg else 0) == argument_size)
-        return b"[%b]" % re.escape(bytes(ord(op.code) for op in fitting if op.name not in ("STOP", "LONG_BINPUT")))
+        return b"[%b]" % re.escape(bytes(ord(op.code) for op in fitting if op.name not in special))
 
     def counted_bytes(count_size: int) -> bytes:
         return b"(?:%b)" % b"|".join(re.escape(n.to_bytes(count_size, "little")) + b".{%d}" % n for n in range(256))
@@ -51,15 +56,41 @@ def _harmless_object_pattern() -> re.Pattern[bytes]:
 _HARMLESS_OBJECT = _harmless_object_pattern()
 
 
+def _screen_nesting(payload: bytes) -> None:
+    """Raise if tuples are nested or repeated beyond reason. In place of each value, its unfolded size is tracked."""
+    sizes, memo, n_visits = [], {}, 0
+    for opcode, argument, _ in pickletools.genops(payload):
+        if opcode.name.endswith(("PUT", "MEMOIZE")):
+            memo[len(memo) if argument is None else argument] = sizes[-1]
+        elif opcode.name.endswith(("GET", "DUP")):
+            sizes.append(sizes[-1] if argument is None else memo[argument])
+        elif opcode.name == "MARK":
+            sizes.append(0)
+        else:
+            n_operands, n_entries = len(opcode.stack_before), 0
+            if pickletools.markobject in opcode.stack_before:
+                n_operands, n_entries = opcode.stack_before.index(pickletools.markobject), sum(iter(sizes.pop, 0))
+            n_entries += sum(sizes.pop() for _ in range(n_operands))
+            sizes += [1 + n_entries if opcode.name in _HASHABLE_CONTAINERS else 1] * len(opcode.stack_after)
+            n_visits += n_entries
+            if n_visits > len(payload) + _MAX_EXTRA_VISITS:
+                raise pickle.UnpicklingError("tuples are nested or repeated too often")
+
+
 def _screened_object(stream: BinaryIO, start: int) -> bytes:
     """The bytes of the object at ``start``, found opcode by opcode. Raises if they are incomplete or harmful."""
     stream.seek(start)
+    has_tuples = False
     for n_seen, (opcode, argument, _) in enumerate(pickletools.genops(stream)):
         if opcode.name in ("PUT", "LONG_BINPUT") and argument > _MAX_FIRST_MEMO_INDEX + n_seen:
             raise pickle.UnpicklingError("memo index out of range")
+        has_tuples = has_tuples or opcode.name in _HASHABLE_CONTAINERS
     n_bytes = stream.tell() - start
     stream.seek(start)
-    return stream.read(n_bytes)
+    payload = stream.read(n_bytes)
+    if has_tuples:
+        _screen_nesting(payload)
+    return payload
 
 
 def load_plain(payload: bytes) -> Any:
