@@ -141,6 +141,13 @@ def test_the_csv_is_standard_grows_with_each_run_and_can_be_deduplicated(spark,
     assert Counter(map(tuple, read_flat_csv(spark, str(tmp_path / "csv")).collect())) == Counter(set(copies))
 
 
+def test_a_second_export_keeps_the_first_but_returns_only_its_own_rows(spark, handmade, tmp_path):
+    expected = handmade.by_sql(track_json_to_csv)
+    track_json_to_csv(spark, str(handmade.folder), str(tmp_path))
+    assert_same_rows(track_json_to_csv(spark, str(handmade.folder), str(tmp_path)), expected)
+    assert_same_rows(read_flat_csv(spark, str(tmp_path)), expected * 2)
+
+
 def test_the_chain_survives_a_stop_in_every_stage(spark, handmade, tmp_path):
     for stage in ("/published", "/track_uris/", "/tracks_bucket_", "/csv/part"):
         with stop_at_move(into=stage):
