@@ -8,10 +8,11 @@ from urllib.error import HTTPError
 
 import pytest
 
-from tests.support import at, frame, lines_in, rows_of, stop_at_move
+from tests.support import at, frame, lines_in, rows_of, stop_at_move, write_files
 from trackmill import schemas
 from trackmill.plans.lookup.calls import find_lost_keys, request_answers
 from trackmill.plans.lookup.remote import fetch_tracks, read_call_log
+from trackmill.sources.files import read_uri_lines
 from trackmill.sources.service import Answer, HttpClient, Pacing, call_service
 
 URIS = [f"music:track:{number}" for number in range(120)]
@@ -119,3 +120,12 @@ def test_the_http_client_signs_in_asks_by_id_and_reports_failures(monkeypatch):
     assert sent[0] == ("https://service.invalid/token", f"Basic {encoded}")
     assert sent[1] == ("https://service.invalid/tracks?ids=0%2C1", "Bearer first")
     assert sent[-1][1] == "Bearer second"
+
+
+def test_a_line_that_is_not_utf8_does_not_stop_the_fetch(spark, tmp_path):
+    # The second line is corrupt on purpose.
+    root = write_files(tmp_path / "north", {"track_uris/part-0.txt": b"music:track:a\nmusic:track:\xff"})
+    lines = read_uri_lines(spark, {"north": root}, numbered=False)
+    clients = [lambda uris: Answer(200, [None] * len(uris))]
+    outcomes = fetch_tracks(lines, ["north"], clients, Pacing(), str(tmp_path / "tracks"))
+    assert sorted(row["uri"] for row in rows_of(outcomes)) == ["music:track:a", "music:track:\ufffd"]

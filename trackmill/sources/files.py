@@ -31,6 +31,11 @@ def _file_name(qualified_root: str) -> Column:
     return F.substr(path, F.lit(len(qualified_root.rstrip("/")) + 2)).alias("file_name")
 
 
+def _line_text() -> Column:
+    """A file's line with U+FFFD for bytes that are not UTF-8. Spark would pass them on, and Python fail on them."""
+    return F.make_valid_utf8("value").alias("line_text")
+
+
 def _binary_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     root = Storage(spark, root).qualified(root)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(posixpath.join(root, folder))
@@ -75,7 +80,7 @@ def read_lines(spark: SparkSession, root: str, folder: str, selected: Column, nu
             _file_name(root),
             F.expr("_metadata.file_modification_time AS written_at"),
             F.expr("_metadata.file_block_start AS split_start"),
-            F.expr("value AS line_text"),
+            _line_text(),
         )
         .where(selected)
     )
@@ -134,7 +139,7 @@ def stream_uri_lines(spark: SparkSession, roots: Mapping[str, str], folder: str
     def stream(bucket: str, root: str) -> DataFrame:
         root = Storage(spark, root).qualified(root)
         lines = file_stream(spark).text(posixpath.join(root, folder))
-        return lines.select(F.lit(bucket).alias("bucket"), _file_name(root), F.expr("value AS line_text"))
+        return lines.select(F.lit(bucket).alias("bucket"), _file_name(root), _line_text())
 
     return reduce(DataFrame.union, (stream(bucket, root) for bucket, root in roots.items()))
 
