@@ -7,35 +7,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackmill.operators.graph import edges as graph_edges
 from trackmill.operators.graph.edges import edge_blocks, follow_labels, name_groups, number_nodes, with_end_values
-from trackmill.workspace import materialize, materialize_measured
+from trackmill.workspace import keeps_only_result, materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node``, ``first_node`` and ``n_nodes`` of its component, for undirected edges. A loop declares a lone node.
+    """``node``, ``first_node`` and ``n_nodes`` of its component, for undirected edges. A loop declares a lone node."""
+    return name_groups(component_labels(edges))
 
-    In each pass the nodes draw lots, and each joins the node with the least lot that it can reach within one task's
-    edges. The graph shrinks by a constant share per pass, so even a long chain takes logarithmically many.
+
+@keeps_only_result
+def component_labels(edges: DataFrame) -> DataFrame:
+    """For each ``node`` of the edges ``(src, dst)`` a ``label``: a node that stands for its whole component.
+
+    In each pass the nodes draw lots, and each joins the node with the least lot that it can reach within one block of
+    edges. The graph shrinks by a constant share per pass, so even a long chain takes logarithmically many. The pass
+    in which all edges fit one block is the last.
     """
-    edges = materialize(edges.select("src", "dst").distinct())
-    levels, n_edges = [], None
-    while n_edges != 0:
+    node_type = edges.schema["src"].dataType.simpleString()
+    edges, levels = edges.select("src", "dst"), []
+    while True:
+        edges, size = materialize_measured(edges.distinct(), n_edges="count(*)")
+        is_last = size["n_edges"] <= graph_edges.EDGES_PER_BLOCK
         lots = [f"xxhash64({len(levels)}, {end}) AS {end}_lot" for end in ("src", "dst")]
-        labels = materialize(
-            edges.selectExpr("*", *lots)
-            .mapInArrow(_least_reachable, "node string, label string, lot bigint")
-            .groupBy("node")
-            .agg(F.min_by("label", "lot").alias("label"))
+        labels = (
+            (edges.coalesce(1) if is_last else edges)
+            .selectExpr("*", *lots)
+            .mapInArrow(_least_reachable, f"node {node_type}, label {node_type}, lot bigint")
         )
-        levels.append(labels)
-        contracted = (
-            with_end_values(edges, labels, "label")
+        if is_last:
+            return follow_labels([*levels, labels.drop("lot")])
+        levels.append(materialize(labels.groupBy("node").agg(F.min_by("label", "lot").alias("label"))))
+        edges = (
+            with_end_values(edges, levels[-1], "label")
             .where("src_label != dst_label")
             .selectExpr("least(src_label, dst_label) AS src", "greatest(src_label, dst_label) AS dst")
         )
-        edges, remaining = materialize_measured(contracted.distinct(), n_edges="count(*)")
-        n_edges = remaining["n_edges"]
-    return name_groups(follow_labels(levels))
 
 
 def _least_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +18,8 @@ from trackmill.storage import Storage
 
 Metrics = dict[str, Any]
 
+_TEMPORARY_TABLES: ContextVar[str | None] = ContextVar("temporary_tables", default=None)
+
 
 def new_name() -> str:
     """A name that no other load, run or folder has."""
@@ -43,15 +47,34 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, fixes results that another evaluation might change, and gives later joins the real size.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
+    temporary = _TEMPORARY_TABLES.get()
+    folder = f"{temporary}/table-{new_name()}" if temporary else scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize the result of a job on a DataFrame, and remove the tables that the job materialized on the way."""
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        with temporary_folder(rows.sparkSession) as folder:
+            context = copy_context()
+            context.run(_TEMPORARY_TABLES.set, folder)
+            return materialize(context.run(job, rows, *arguments, **options))
+
+    return run
+
+
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new path in the shared folder. What the block writes there is removed when it ends."""
+    return Storage(spark, _shared_folder(spark)).temporary_folder(_shared_folder(spark))
+
+
 @contextmanager
 def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but read back through ``spark`` and only kept until the block ends."""
-    with Storage(spark, _shared_folder(spark)).temporary_folder(_shared_folder(spark)) as folder:
+    with temporary_folder(spark) as folder:
         rows.write.parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
 
@@ -80,7 +103,7 @@ def _observed(rows: DataFrame, observation: Observation, aggregates: dict[str, s
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of independent steps, run at once so that the last tasks of one leave no cores idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 
