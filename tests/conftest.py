@@ -1,12 +1,9 @@
 """The Spark session and the sets of tables on which every named query is checked."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from tests import odd_tables
-from tests.support import NO_SHORTCUTS, Tables, session_settings, start_test_session, write_tables
+from tests.support import NO_SHORTCUTS, Tables, data_folder, session_settings, start_test_session, write_tables
 
 
 def pytest_addoption(parser):
@@ -37,7 +34,7 @@ def handmade(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample(spark):
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Tables(spark, data_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
@@ -46,4 +43,4 @@ def tables(request, spark, tmp_path_factory):
         return request.getfixturevalue("handmade")
     if request.param == "empty":
         return write_tables(spark, tmp_path_factory.mktemp("empty"), {})
-    return Tables(spark, Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return Tables(spark, data_folder(request.param))

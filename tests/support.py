@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import io
+import os
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
@@ -41,6 +42,12 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+def data_folder(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the tables {name}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 def start_test_session() -> SparkSession:
     """A small session that retries a failed task, in an awkward time zone on which no result may depend."""
     settings = {
