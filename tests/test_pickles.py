@@ -7,6 +7,7 @@ import io
 import os
 import pickle
 import tracemalloc
+from contextlib import contextmanager
 
 import pytest
 from hypothesis import given, settings
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 
 from trackmill.functions import pickles
 from trackmill.functions.pickles import load_plain, read_objects, text_under
+from trackmill.functions.printed import printed_length
 
 SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False) | st.text(max_size=300)
 PLAIN_DATA = st.recursive(
@@ -71,28 +73,63 @@ def test_every_cut_off_object_is_unreadable(protocol):
         assert [stored.error is None for stored in objects_of(payload + payload[:length])] == [True, False]
 
 
-@pytest.mark.parametrize("payload", [b"\x80\x04}r\x00\x00\x00\x01.", b"}p16000000\n."])
-def test_a_stray_memo_index_allocates_nothing(payload):
+@contextmanager
+def memory_below(n_bytes: int):
     tracemalloc.start()
     try:
-        with pytest.raises(pickle.UnpicklingError):
-            load_plain(payload)
-        assert objects_of(payload)[0].error
-        assert tracemalloc.get_traced_memory()[1] < 4 << 20
+        yield
+        assert tracemalloc.get_traced_memory()[1] < n_bytes
     finally:
         tracemalloc.stop()
 
 
+@pytest.mark.parametrize("payload", [b"\x80\x04}r\x00\x00\x00\x71.", b"}p1600000000\n."])
+def test_a_far_memo_index_allocates_nothing(payload):
+    with memory_below(4 << 20):
+        assert [stored.value for stored in objects_of(payload * 2)] == [load_plain(payload), {}]
+
+
+@pytest.mark.parametrize("junk", [b"Xxxxx", b"\x8exxxxxxxx", b"V"])
+def test_junk_that_announces_a_huge_value_is_not_read(junk):
+    archive = pickle.dumps(MESSAGE) + junk + b"x" * (30 << 20)
+    with memory_below(4 << 20):
+        assert [stored.error is None for stored in objects_of(archive)] == [True, False]
+
+
+def test_a_much_repeated_tuple_spoils_neither_its_object_nor_its_archive():
+    values = [MESSAGE, MESSAGE | {"extra": [tuple(range(5000))] * 4000}, *[MESSAGE] * 100]
+    uris = [text_under(stored.value, "track_uri") for stored in objects_of(b"".join(map(pickle.dumps, values)))]
+    assert uris == [MESSAGE["track_uri"]] * 102
+
+
 @pytest.mark.parametrize(
     "nesting",
     [pickle.TUPLE1 * 200_000, (pickle.DUP + pickle.TUPLE2) * 60, b"q\x000(h\x00h\x00h\x00t" * 40],
     ids=["deep", "doubled", "remembered"],
 )
-def test_a_key_that_cannot_be_hashed_in_time_is_unreadable(nesting):
-    payload = pickle.EMPTY_DICT + pickle.EMPTY_TUPLE + nesting + pickle.NONE + pickle.SETITEM + pickle.STOP
-    with pytest.raises(pickle.UnpicklingError, match="nested"):
-        load_plain(payload)
-    assert "nested" in objects_of(payload)[0].error
+def test_hostile_keys_are_hashed_and_compared_at_once(nesting):
+    entry = pickle.EMPTY_TUPLE + nesting + pickle.NONE + pickle.SETITEM
+    hostile, following = objects_of(pickle.EMPTY_DICT + entry + entry + pickle.STOP + pickle.dumps(MESSAGE))
+    assert (len(hostile.value), following.value) == (1, MESSAGE)
+
+
+@settings(deadline=None, database=None)
+@given(PLAIN_DATA, st.frozensets(SCALARS | st.tuples(st.binary())))
+def test_the_printed_length_is_that_of_python(value, members):
+    circle = [value, members, set(members), {members: (value,)}]
+    circle.append({"again": (circle, circle[-1])})
+    for own in (value, circle):
+        assert printed_length(load_plain(pickle.dumps(own))) == len(str(own))
+
+
+def test_shared_lists_are_measured_without_being_printed():
+    value = innermost = []
+    for _ in range(40):
+        value = [value, value]
+    with memory_below(1 << 20):
+        assert printed_length(value) == 6 * 2**40 - 4
+    innermost.append(value)
+    assert printed_length(value) is None
 
 
 @pytest.mark.parametrize("protocol", range(6))
@@ -105,7 +142,7 @@ def test_many_shared_and_circular_tuples_are_readable(protocol):
 
 def test_a_failing_storage_is_not_taken_for_a_bad_object():
     class Flaky(io.BytesIO):
-        def readline(self):
+        def readline(self, limit):
             raise OSError("connection lost")
 
     with pytest.raises(OSError):

@@ -1,23 +1,29 @@
 """Reading Python's pickle format without running anything that the bytes name. These helpers run inside tasks.
 
-Refusing classes is not enough: one damaged byte can turn text into a memo index for which the unpickler allocates
-gigabytes, and a dict key of nested tuples can crash it or keep it busy for years. So an object's opcodes are screened
-before it is loaded, which also finds where it ends.
+Refusing classes is not enough: one damaged byte can announce gigabytes of text or of memo, and a dict key of nested
+tuples can crash the usual unpickler or keep it busy for years. So an object's end is found before it is loaded, and one
+with tuples or far memo indexes is loaded in a slower way that neither can harm. No plain object is turned away.
 """
 
 import io
 import pickle
 import pickletools
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import Any, BinaryIO, NamedTuple, NoReturn
 
 _BLOCK_BYTES = 1 << 20
-# A writer that keeps one pickler for many objects goes on counting, so an object's first memo index need not be 0.
-_MAX_FIRST_MEMO_INDEX = 1 << 20
-# The containers that can be keys, and how many of their entries an object may visit beyond its number of bytes.
-_HASHABLE_CONTAINERS = ("TUPLE", "TUPLE1", "TUPLE2", "TUPLE3", "FROZENSET")
-_MAX_EXTRA_VISITS = 1 << 24
+# For each opcode the size of its argument, and for the kinds of argument that state their own size, the size of that.
+_ARGUMENT_BYTES = {opcode.code.encode("latin-1"): opcode.arg.n if opcode.arg else 0 for opcode in pickletools.opcodes}
+_COUNT_BYTES = {
+    pickletools.TAKEN_FROM_ARGUMENT1: 1,
+    pickletools.TAKEN_FROM_ARGUMENT4: 4,
+    pickletools.TAKEN_FROM_ARGUMENT4U: 4,
+    pickletools.TAKEN_FROM_ARGUMENT8U: 8,
+}
+_HASHABLE_CONTAINERS = (pickle.TUPLE, pickle.TUPLE1, pickle.TUPLE2, pickle.TUPLE3, pickle.FROZENSET)
+_NAMING_OPCODES = (pickle.GLOBAL, pickle.STACK_GLOBAL, pickle.INST)
 
 
 class StoredObject(NamedTuple):
@@ -33,13 +39,58 @@ class _PlainDataUnpickler(pickle.Unpickler):
         raise pickle.UnpicklingError(f"the payload names {module}.{name}")
 
 
+class _HashedOnce:
+    """Lets a tuple or frozenset hash, and compare with others of its object, without visiting its entries again."""
+
+    kinds = kind = known_hash = None
+
+    def __hash__(self) -> int:
+        if self.known_hash is None:
+            raise TypeError("a key holds a list, dict or set")
+        return self.known_hash
+
+    def __eq__(self, other: object) -> bool:
+        if self.kinds is not None and self.kinds is getattr(other, "kinds", None):
+            return self.kind == other.kind
+        return super().__eq__(other)
+
+
+_HASHED_ONCE = {plain: type(plain.__name__, (_HashedOnce, plain), {}) for plain in (tuple, frozenset)}
+
+
+def _hashing_once(load_container: Callable) -> Callable:
+    def load(unpickler: "_CarefulUnpickler") -> None:
+        load_container(unpickler)
+        plain = unpickler.stack[-1]
+        unpickler.stack[-1] = container = _HASHED_ONCE[type(plain)](plain)
+        with suppress(TypeError):
+            container.known_hash = hash(plain)
+            container.kinds, container.kind = unpickler.kinds, unpickler.kinds.setdefault(plain, len(unpickler.kinds))
+
+    return load
+
+
+class _CarefulUnpickler(pickle._Unpickler):
+    """The standard library's unpickler in Python, whose memo is a dict, with containers that are hashed once."""
+
+    dispatch = {
+        code: _hashing_once(load) if bytes([code]) in _HASHABLE_CONTAINERS else load
+        for code, load in pickle._Unpickler.dispatch.items()
+    }
+    find_class = _PlainDataUnpickler.find_class
+
+    def __init__(self, stream: BinaryIO):
+        super().__init__(stream)
+        self.kinds: dict[tuple | frozenset, int] = {}
+
+
 def _harmless_object_pattern() -> re.Pattern[bytes]:
     """Matches a whole object with short arguments and no tuples, many times faster than walking its opcodes."""
-    special = ("STOP", "LONG_BINPUT", *_HASHABLE_CONTAINERS)
+    special = (pickle.STOP, pickle.LONG_BINPUT, *_HASHABLE_CONTAINERS)
 
     def opcodes(argument_size: int) -> bytes:
-        fitting = (op for op in pickletools.opcodes if (op.arg.n if op.arg else 0) == argument_size)
-        return b"[%b]" % re.escape(bytes(ord(op.code) for op in fitting if op.name not in special))
+        fitting = (code for code, size in _ARGUMENT_BYTES.items() if size == argument_size and code not in special)
+        return b"[%b]" % re.escape(b"".join(fitting))
 
     def counted_bytes(count_size: int) -> bytes:
         return b"(?:%b)" % b"|".join(re.escape(n.to_bytes(count_size, "little")) + b".{%d}" % n for n in range(256))
@@ -56,69 +107,67 @@ def _harmless_object_pattern() -> re.Pattern[bytes]:
 _HARMLESS_OBJECT = _harmless_object_pattern()
 
 
-def _screen_nesting(payload: bytes) -> None:
-    """Raise if tuples are nested or repeated beyond reason. In place of each value, its unfolded size is tracked."""
-    sizes, memo, n_visits = [], {}, 0
-    for opcode, argument, _ in pickletools.genops(payload):
-        if opcode.name.endswith(("PUT", "MEMOIZE")):
-            memo[len(memo) if argument is None else argument] = sizes[-1]
-        elif opcode.name.endswith(("GET", "DUP")):
-            sizes.append(sizes[-1] if argument is None else memo[argument])
-        elif opcode.name == "MARK":
-            sizes.append(0)
-        else:
-            n_operands, n_entries = len(opcode.stack_before), 0
-            if pickletools.markobject in opcode.stack_before:
-                n_operands, n_entries = opcode.stack_before.index(pickletools.markobject), sum(iter(sizes.pop, 0))
-            n_entries += sum(sizes.pop() for _ in range(n_operands))
-            sizes += [1 + n_entries if opcode.name in _HASHABLE_CONTAINERS else 1] * len(opcode.stack_after)
-            n_visits += n_entries
-            if n_visits > len(payload) + _MAX_EXTRA_VISITS:
-                raise pickle.UnpicklingError("tuples are nested or repeated too often")
-
-
-def _screened_object(stream: BinaryIO, start: int) -> bytes:
-    """The bytes of the object at ``start``, found opcode by opcode. Raises if they are incomplete or harmful."""
+def _skip_object(stream: BinaryIO, end_of_stream: int) -> bool:
+    """Seek past one object without reading its values, and say whether loading it takes care."""
+    code, n_opcodes, takes_care = None, 0, False
+    while code != pickle.STOP:
+        code, n_opcodes = stream.read(1), n_opcodes + 1
+        size = _ARGUMENT_BYTES.get(code)
+        if size is None:
+            raise pickle.UnpicklingError(f"{code!r} is no opcode" if code else "the object is cut off")
+        if code in _NAMING_OPCODES:
+            raise pickle.UnpicklingError("the payload names a class or function")
+        takes_care = takes_care or code in _HASHABLE_CONTAINERS or code == pickle.PUT
+
+        if code == pickle.LONG_BINPUT:
+            takes_care |= int.from_bytes(stream.read(size), "little") > n_opcodes
+        elif size == pickletools.UP_TO_NEWLINE:
+            while stream.readline(_BLOCK_BYTES)[-1:] not in (b"\n", b""):
+                continue
+        elif size:
+            n_bytes = size if size > 0 else int.from_bytes(stream.read(_COUNT_BYTES[size]), "little")
+            if n_bytes > end_of_stream - stream.tell():
+                raise pickle.UnpicklingError("the object is cut off")
+            stream.seek(n_bytes, io.SEEK_CUR)
+    return takes_care
+
+
+def _load_any_object(stream: BinaryIO, start: int, end_of_stream: int) -> StoredObject:
     stream.seek(start)
-    has_tuples = False
-    for n_seen, (opcode, argument, _) in enumerate(pickletools.genops(stream)):
-        if opcode.name in ("PUT", "LONG_BINPUT") and argument > _MAX_FIRST_MEMO_INDEX + n_seen:
-            raise pickle.UnpicklingError("memo index out of range")
-        has_tuples = has_tuples or opcode.name in _HASHABLE_CONTAINERS
+    unpickler = _CarefulUnpickler if _skip_object(stream, end_of_stream) else _PlainDataUnpickler
     n_bytes = stream.tell() - start
     stream.seek(start)
     payload = stream.read(n_bytes)
-    if has_tuples:
-        _screen_nesting(payload)
-    return payload
+    return StoredObject(unpickler(io.BytesIO(payload)).load(), payload)
 
 
 def load_plain(payload: bytes) -> Any:
     """The first object in the bytes. Raises unless it is complete and consists of plain containers and scalars."""
-    if not _HARMLESS_OBJECT.match(payload):
-        payload = _screened_object(io.BytesIO(payload), 0)
-    return _PlainDataUnpickler(io.BytesIO(payload)).load()
+    if _HARMLESS_OBJECT.match(payload):
+        return _PlainDataUnpickler(io.BytesIO(payload)).load()
+    return _load_any_object(io.BytesIO(payload), 0, len(payload)).value
 
 
 def read_objects(stream: BinaryIO, start: int, stop: int) -> Iterator[StoredObject]:
     """The objects that begin in ``[start, stop)`` of a stream, one at a time. An unreadable one is the last."""
-    block, block_start = b"", start
+    block, block_start, end_of_stream = b"", start, stream.seek(0, io.SEEK_END)
     while start < stop:
         if start >= block_start + len(block):
             stream.seek(start)
             block, block_start = stream.read(_BLOCK_BYTES), start
         try:
-            harmless = _HARMLESS_OBJECT.match(block, start - block_start)
-            payload = harmless[0] if harmless else _screened_object(stream, start)
-            value = _PlainDataUnpickler(io.BytesIO(payload)).load()
+            if harmless := _HARMLESS_OBJECT.match(block, start - block_start):
+                stored = StoredObject(_PlainDataUnpickler(io.BytesIO(harmless[0])).load(), harmless[0])
+            else:
+                stored = _load_any_object(stream, start, end_of_stream)
         except OSError:
             # The storage failed, not the object, so the task has to be tried again.
             raise
         except Exception as error:
             yield StoredObject(error=describe_error(error))
             return
-        yield StoredObject(value, payload)
-        start += len(payload)
+        yield stored
+        start += len(stored.payload)
 
 
 def text_under(value: Any, key: str) -> str | None:
