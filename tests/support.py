@@ -80,17 +80,25 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
 
 @contextmanager
 def stop_at_move(move_no: int = 1, into: str = ""):
-    """Stop the job in the block at that rename, of those whose target holds ``into``. Renames are its commit points."""
+    """Stop the job in the block in the middle of that move, of those whose target holds ``into``.
+
+    As on an object store, a move copies file by file: one file has arrived, and none has left its old place.
+    """
     moves, move = count(1), Storage.move
 
     def move_or_stop(storage: Storage, source: str, target: str) -> None:
-        if into in target and next(moves) == move_no:
+        number = next(moves) if into in target else 0
+        if number == move_no:
+            for file in sorted(path for path in [Path(source), *Path(source).rglob("[!.]*")] if path.is_file())[-1:]:
+                copy = Path(target, file.relative_to(source))
+                write_files(copy.parent, {copy.name: file.read_bytes()})
+        if number >= move_no:
             raise Stop
         move(storage, source, target)
 
     with patch.object(Storage, "move", move_or_stop), pytest.raises((Stop, StreamingQueryException)):
         yield
-    assert next(moves) == move_no + 1
+    assert next(moves) > move_no
 
 
 def plan_of(rows: DataFrame) -> str:

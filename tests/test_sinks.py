@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, assert_same_rows, frame, lines_in, stop_at_move, write_files
 from trackmill.schemas import FLAT_TRACK
-from trackmill.sinks.commit import append_once, appended_totals, commit_once, replace_output
+from trackmill.sinks.commit import MARKER, append_once, appended_totals, commit_once, committed_names, replace_output
 from trackmill.sinks.flat_csv import read_flat_csv, write_flat_csv
 from trackmill.sinks.merged_table import MergedTable
 from trackmill.storage import Storage
-from trackmill.workspace import materialize, scratch_folder, temporary_copy
+from trackmill.workspace import concurrently, keeps_only_result, materialize, scratch_folder, temporary_copy
 
 
 def writer(*lines):
@@ -35,7 +35,26 @@ def test_a_folder_is_committed_whole_and_once(spark, tmp_path):
     assert lines_in(tmp_path) == ["a", "b"]
 
 
-@pytest.mark.parametrize("move_no", [1, 2, 3])
+def test_a_half_moved_folder_is_not_taken_for_a_committed_one(spark, tmp_path):
+    parent = tmp_path / "odd [name]*"
+    with stop_at_move():
+        commit_once(spark, f"{parent}/table", writer("a", "b"))
+    assert (lines_in(parent), committed_names(Storage(spark, str(parent)), str(parent))) == (["b"], [])
+    commit_once(spark, f"{parent}/table", writer("c", "d"))
+    assert (lines_in(parent), committed_names(Storage(spark, str(parent)), str(parent))) == (["c", "d"], ["table"])
+
+
+@pytest.mark.parametrize("move_no", [1, 2, 3, 4])
+def test_a_stopped_replacement_is_never_marked_while_it_is_partial(spark, tmp_path, move_no):
+    replace_output(spark, str(tmp_path), "table", writer("a", "b"))
+    with stop_at_move(move_no):
+        replace_output(spark, str(tmp_path), "table", writer("c", "d"))
+    assert not (tmp_path / "table" / MARKER).exists() or lines_in(tmp_path) in (["a", "b"], ["c", "d"])
+    replace_output(spark, str(tmp_path), "table", writer("e", "f"))
+    assert lines_in(tmp_path) == ["e", "f"]
+
+
+@pytest.mark.parametrize("move_no", [1, 2, 3, 4])
 def test_a_stopped_append_is_completed_without_repeats(spark, tmp_path, move_no):
     append_once(spark, str(tmp_path), "first", writer("a"))
     with stop_at_move(move_no):
@@ -61,8 +80,9 @@ def test_a_merged_table_counts_each_load_once_across_generations(spark, tmp_path
     for number in range(5):
         load = frame(spark, [(number % 2, 1), (2, 10), (2, 10)], schema)
         if number == 2:
-            with stop_at_move(2):
-                table.merge(str(number), load)
+            for move_no in (1, 3):
+                with stop_at_move(move_no):
+                    table.merge(str(number), load)
         assert table.merge(str(number), load) == table.merge(str(number), load) == {"n_rows": 2}
     assert dict(table.read().collect()) == {0: 3, 1: 2, 2: 100}
     assert len(table.read_loads().inputFiles()) == 2
@@ -108,3 +128,16 @@ def test_a_temporary_copy_removes_only_itself(spark):
         assert copy.count() == 3
     assert not Storage(spark, file).exists(file)
     assert lasting.count() == 2
+
+
+def test_a_job_keeps_its_result_and_removes_only_its_own_tables(spark):
+    lasting, files = materialize(spark.range(3)), []
+
+    @keeps_only_result
+    def job(rows):
+        (step,) = concurrently(spark, lambda: materialize(rows.where("id > 0")))
+        files.extend(step.inputFiles())
+        return step
+
+    assert (job(lasting).count(), lasting.count()) == (2, 3)
+    assert files and not any(Storage(spark, file).exists(file) for file in files)

@@ -9,10 +9,9 @@ from trackmill.functions.tracks import FLAT_COLUMNS, LIST_SEPARATOR, flat_column
 from trackmill.operators.joins import join_skewed
 from trackmill.plans.tracks.records import parse_tracks
 from trackmill.registry import query
-from trackmill.sinks.commit import append_once, replace_output
+from trackmill.sinks.commit import append_once, appended_files, replace_output
 from trackmill.sinks.flat_csv import read_flat_csv, write_flat_csv
 from trackmill.sources.tables import read_table, read_track_file_lines
-from trackmill.storage import Storage
 from trackmill.workspace import Metrics, materialize, measure, new_name, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -45,9 +44,9 @@ def export_flat_csv(lines: DataFrame, output: str, single_file: bool = False, lo
 def track_json_to_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flatten the track JSON lines to CSV and return the rows of this run as they read back."""
     output = output or scratch_folder(spark, "csv")
-    earlier_files = Storage(spark, output).names(output)
-    export_flat_csv(read_track_file_lines(spark, data_dir), output)
-    return read_flat_csv(spark, output).where(~F.col("_metadata.file_name").isin(earlier_files))
+    load_name = new_name()
+    export_flat_csv(read_track_file_lines(spark, data_dir), output, load_name=load_name)
+    return read_flat_csv(spark, appended_files(spark, output, load_name))
 
 
 def dedup_flat_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:

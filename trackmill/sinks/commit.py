@@ -1,14 +1,16 @@
 """Three ways to make output visible: once, appended once, or in place of earlier output.
 
-Each lets Spark write into a hidden folder and then renames, so the storage must rename folders atomically, as it must
-for Spark's streaming checkpoints. Nothing is deleted: what a stopped or replaced run leaves behind stays in the hidden
-folders ``_staging`` and ``_replaced``, which can be cleared while no job writes there.
+Each lets Spark write into a hidden folder, moves the files into place, and writes one marker file last. A folder only
+counts once it has that marker, so the storage need not rename folders atomically: on an object store a move may stop
+halfway. Nothing is deleted: what a stopped or replaced run leaves behind stays in the hidden folders ``_staging`` and
+``_replaced``, which can be cleared while no job writes there.
 """
 
 import json
 import posixpath
 from collections import Counter
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any, TypeVar
 
@@ -19,6 +21,10 @@ from trackmill.workspace import Metrics, concurrently, empty, new_name
 
 # A write that is partitioned by this column fills several outputs in one pass.
 ROUTE = "route"
+# Marks a folder as whole, and holds what its write reported.
+MARKER = "_report.json"
+
+_MOVES_AT_ONCE = 16
 
 Result = TypeVar("Result")
 
@@ -27,23 +33,33 @@ def _staging_folder(parent: str) -> str:
     return posixpath.join(parent, "_staging", new_name())
 
 
+def is_committed(storage: Storage, folder: str) -> bool:
+    """Whether a folder is there and whole."""
+    return storage.exists(f"{folder}/{MARKER}")
+
+
+def committed_names(storage: Storage, parent: str) -> list[str]:
+    """The sorted names of the whole folders in ``parent``."""
+    return storage.folders_with(parent, MARKER)
+
+
 def stored_report(storage: Storage, folder: str) -> Any:
     """What the write of a committed folder returned."""
-    return json.loads(storage.read_text(f"{folder}/_report.json"))
+    return json.loads(storage.read_text(f"{folder}/{MARKER}"))
 
 
 def commit_once(spark: SparkSession, folder: str, write: Callable[[str], Result]) -> Result:
-    """Create ``folder`` through ``write(path)`` unless it exists.
+    """Create ``folder`` through ``write(path)`` unless it is committed.
 
     What ``write`` returns is kept with the folder as JSON, so a repeated call reports the same as the first.
     """
     storage = Storage(spark, folder)
-    if storage.exists(folder):
+    if is_committed(storage, folder):
         return stored_report(storage, folder)
-    staging = _staging_folder(posixpath.dirname(folder))
+    parent, name = posixpath.split(folder)
+    staging = _staging_folder(parent)
     report = write(staging)
-    storage.write_text(f"{staging}/_report.json", json.dumps(report))
-    storage.move(staging, folder)
+    _swap_in(storage, staging, parent, name, report)
     return report
 
 
@@ -52,23 +68,54 @@ def append_once(
 ) -> Result:
     """Add the files of ``write(path)`` to ``output`` exactly once per name, keeping what is there.
 
-    The files are committed first and then moved in one by one, so a repeated call only moves those still waiting.
-    A file keeps its partition folders, a route becomes a plain folder, and ``subfolder`` goes right above the file.
+    The files are committed out of sight and then moved in, so every visible file is final, and a repeated call only
+    moves those still waiting. A file keeps its partition folders, a route becomes a plain folder, and ``subfolder``
+    goes right above the file.
     """
-    storage = Storage(spark, output)
-    waiting = f"{output}/_appends/{name}"
-    report = commit_once(spark, waiting, write)
-    for file in list(storage.files_below(waiting)):
-        folder, file_name = posixpath.split(file.removeprefix(f"{ROUTE}="))
-        storage.move(f"{waiting}/{file}", posixpath.join(output, folder, subfolder, file_name))
-    return report
+
+    def write_and_list(path: str) -> dict:
+        report, targets = write(path), {}
+        for file in Storage(spark, path).files_below(path):
+            folder, file_name = posixpath.split(file.removeprefix(f"{ROUTE}="))
+            targets[file] = posixpath.join(folder, subfolder, file_name)
+        return {"report": report, "targets": targets}
+
+    commit_once(spark, append_folder(output, name), write_and_list)
+    return finish_append(spark, output, name)
+
+
+def append_folder(output: str, name: str = "") -> str:
+    """Where an append is committed. What its write puts under a hidden name stays there."""
+    return posixpath.join(output, "_appends", name)
+
+
+def finish_append(spark: SparkSession, output: str, name: str) -> Any:
+    """Move in those files of a committed append that have not arrived, and return its report."""
+    storage, waiting = Storage(spark, output), append_folder(output, name)
+    append = stored_report(storage, waiting)
+
+    def move_in(file: str) -> None:
+        target = posixpath.join(output, append["targets"][file])
+        # A store that moves by copying can stop with the file in both places.
+        if not storage.exists(target):
+            storage.move(f"{waiting}/{file}", target)
+
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(move_in, list(storage.files_below(waiting))))
+    return append["report"]
+
+
+def appended_files(spark: SparkSession, output: str, name: str) -> list[str]:
+    """The paths of the files that one append added to ``output``."""
+    targets = stored_report(Storage(spark, output), append_folder(output, name))["targets"]
+    return [posixpath.join(output, target) for target in targets.values()]
 
 
 def appended_totals(spark: SparkSession, output: str) -> Metrics:
     """The counts that the appends to ``output`` have reported, added up."""
     storage, totals = Storage(spark, output), Counter()
-    for name in storage.names(f"{output}/_appends"):
-        totals.update(stored_report(storage, f"{output}/_appends/{name}"))
+    for name in committed_names(storage, append_folder(output)):
+        totals.update(stored_report(storage, append_folder(output, name))["report"])
     return dict(totals)
 
 
@@ -93,15 +140,21 @@ def replace_routes(spark: SparkSession, output: str, routes: Iterable[str], writ
     staging = _staging_folder(output)
     result = write(staging)
     for route in routes:
-        storage.make_folder(f"{staging}/{ROUTE}={route}")
         _swap_in(storage, f"{staging}/{ROUTE}={route}", output, route)
     return result
 
 
-def _swap_in(storage: Storage, staged: str, output: str, name: str) -> None:
-    if storage.exists(f"{output}/{name}"):
-        storage.move(f"{output}/{name}", f"{output}/_replaced/{new_name()}/{name}")
-    storage.move(staged, f"{output}/{name}")
+def _swap_in(storage: Storage, staged: str, output: str, name: str, report: Any = None) -> None:
+    """The marker is the first file to leave and the last to come, so no folder has one while it is being moved."""
+    folder, aside = f"{output}/{name}", f"{output}/_replaced/{new_name()}"
+    if is_committed(storage, folder):
+        storage.move(f"{folder}/{MARKER}", f"{aside}/{MARKER}")
+    if storage.exists(folder):
+        storage.move(folder, f"{aside}/{name}")
+    storage.make_folder(staged)
+    storage.move(staged, folder)
+    storage.write_text(f"{staged}{MARKER}", json.dumps(report))
+    storage.move(f"{staged}{MARKER}", f"{folder}/{MARKER}")
 
 
 def replace_table(rows: DataFrame, output: str, name: str) -> DataFrame:

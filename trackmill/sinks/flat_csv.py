@@ -20,6 +20,6 @@ def write_flat_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT).csv(folder)
 
 
-def read_flat_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The flat tracks in a folder. Quoted line breaks stay inside their value, and empty text reads as null."""
-    return spark.read.schema(schemas.FLAT_TRACK).options(**_DIALECT, multiLine="true").csv(folder)
+def read_flat_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The flat tracks in folders or files. Quoted line breaks stay in their value, and empty text reads as null."""
+    return spark.read.schema(schemas.FLAT_TRACK).options(**_DIALECT, multiLine="true").csv(paths)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmill.sinks.commit import commit_once, stored_report
+from trackmill.sinks.commit import commit_once, committed_names, stored_report
 from trackmill.storage import Storage
 from trackmill.workspace import Metrics, empty, measure
 
@@ -82,5 +82,6 @@ class MergedTable:
 
     def _current(self) -> tuple[int, list[str]]:
         storage = Storage(self.spark, self.path)
-        generation = max(map(int, storage.names(self.path)), default=0)
-        return generation, storage.names(self._folder(generation))
+        generation = max(map(int, committed_names(storage, self.path)), default=0)
+        loads = committed_names(storage, self._folder(generation))
+        return generation, ["base", *loads] if generation else loads

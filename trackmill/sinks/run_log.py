@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from trackmill.sinks.commit import commit_once
+from trackmill.sinks.commit import commit_once, committed_names
 from trackmill.storage import Storage
 from trackmill.workspace import empty
 
@@ -20,7 +20,7 @@ class RunLog:
 
     def runs(self) -> list[str]:
         """The names of the recorded runs, oldest first."""
-        return Storage(self.spark, self.path).names(self.path)
+        return committed_names(Storage(self.spark, self.path), self.path)
 
     def last_run(self) -> str | None:
         return max(self.runs(), default=None)

@@ -1,6 +1,7 @@
 """Access to the storage that Spark reads and writes: local disk, HDFS or an object store."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -28,6 +29,12 @@ class Storage:
         """The sorted names in a folder, without those that Spark treats as hidden; none if the folder is missing."""
         return sorted(name for name, _ in self._entries(folder)) if self.exists(folder) else []
 
+    def folders_with(self, parent: str, file_name: str) -> list[str]:
+        """The sorted names of the folders in ``parent`` that hold a file of this name."""
+        literal_parent = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent)
+        found = self._fs.globStatus(self._path(f"{literal_parent}/*/{file_name}"))
+        return sorted(status.getPath().getParent().getName() for status in found or [])
+
     def files_below(self, folder: str) -> Iterator[str]:
         """The relative paths of the visible files at any depth of a folder."""
         for name, is_folder in self._entries(folder):
@@ -44,7 +51,7 @@ class Storage:
         self._fs.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder to a path that is still free."""
+        """Rename a file or folder to a path that is still free. Only a single file is sure to arrive whole."""
         self.make_folder(posixpath.dirname(target))
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
