@@ -9,7 +9,7 @@ from trackmill.functions.payloads import is_single_object
 from trackmill.functions.times import utc_day
 from trackmill.operators.ordered import slice_by_range, with_preceding
 from trackmill.registry import query
-from trackmill.sinks.archives import write_archives
+from trackmill.sinks.archives import VOLUME_NAME, write_archives
 from trackmill.sinks.commit import replace_output, replace_table
 from trackmill.sources.archives import archive_objects
 from trackmill.sources.tables import read_table
@@ -48,9 +48,9 @@ def archive_inspect(spark: SparkSession, data_dir: str, output: str | None = Non
 def pack_files(files: DataFrame, output: str, volume_bytes: int = VOLUME_BYTES) -> DataFrame:
     """Pack the files that hold exactly one readable object into an archive per UTC day, in order of name.
 
-    Returns every file with its place in its archive. A day's archive lies in ``output/archives/<day>``. Beyond
-    ``volume_bytes`` it continues in further files, so that no task writes a whole day: each volume is an archive
-    itself, and joined in order of name they are the day's archive.
+    Returns every file with its place in its archive. A day's archive is the folder ``output/archives/<day>``, with a
+    volume for every ``volume_bytes`` so that no task writes a whole day. The readers take such a folder as one archive,
+    and number its objects as they are returned here.
     """
     inventory = files.select(
         "file_name",
@@ -65,10 +65,11 @@ def pack_files(files: DataFrame, output: str, volume_bytes: int = VOLUME_BYTES)
         "if(packed, n_before, NULL) AS object_index",
         "if(packed, bytes_before, NULL) AS byte_offset",
     )
+    first_index = f"min(object_index) OVER (PARTITION BY utc_day, byte_offset div {volume_bytes})"
     members = (
         layout.where("packed")
+        .withColumn("archive_name", F.expr(f"printf('%s/{VOLUME_NAME}', string(utc_day), {first_index})"))
         .join(files.select("file_name", "content"), "file_name")
-        .withColumn("archive_name", F.expr(f"printf('%s/%08d.bin', string(utc_day), byte_offset div {volume_bytes})"))
     )
     n_volumes = replace_output(files.sparkSession, output, "archives", lambda path: write_archives(members, path))
     log.info("wrote %d archive files", n_volumes)

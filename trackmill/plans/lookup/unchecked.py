@@ -8,21 +8,26 @@ from pyspark.sql import functions as F
 
 from trackmill.functions.text import strip_right
 from trackmill.functions.uris import URI_FOLDER, lies_directly_in
-from trackmill.operators.joins import join_salted
+from trackmill.operators.joins import join_skewed
 from trackmill.registry import query
 from trackmill.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def look_up_every_line(lines: DataFrame, catalog: DataFrame, folder: str = URI_FOLDER) -> tuple[DataFrame, int]:
-    """One answer per line of the files ``<folder>/part*``, found or not, and the number of these files."""
-    taken = lines.where(lies_directly_in(folder, "part"))
-    n_files = taken.select("bucket", "file_name").distinct().count()
+def look_up_every_line(
+    lines: DataFrame, catalog: DataFrame, folder: str = URI_FOLDER, files: DataFrame | None = None
+) -> tuple[DataFrame, int]:
+    """One answer per line of the files ``<folder>/part*``, found or not, and the number of these files.
+
+    They are counted in the listing ``files``, which also knows the empty ones, or else by the names on the lines.
+    """
+    is_taken = lies_directly_in(folder, "part")
+    n_files = (lines if files is None else files).where(is_taken).select("bucket", "file_name").distinct().count()
     log.info("reading %d files", n_files)
-    requests = taken.select("bucket", "file_name", "line_no", strip_right("line_text").alias("uri"))
+    requests = lines.where(is_taken).select("bucket", "file_name", "line_no", strip_right("line_text").alias("uri"))
     tracks = catalog.selectExpr("uri", "true AS found", "name", "popularity", "duration_ms", "album.uri AS album_uri")
-    answers = join_salted(requests, tracks, ["uri"], spread_by=["file_name", "line_no"], how="left").selectExpr(
+    answers = join_skewed(requests, tracks, ["uri"], "left").selectExpr(
         *requests.columns, "found IS TRUE AS found", "name", "popularity", "duration_ms", "album_uri"
     )
     return answers, n_files

@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 
 from trackmill.storage import Storage, task_file_system
 
+# A long archive is a folder of volumes, each named after the index of its first object.
+VOLUME_NAME = "volume-from-%018d.bin"
+VOLUME_PATTERN = r"(?:^|/)volume-from-(\d{18})\.bin\z"
+
 
 def write_archives(objects: DataFrame, folder: str) -> int:
     """Write each ``archive_name``'s ``content`` values in order of ``byte_offset``; return the number of files.
 
-    A task writes under a hidden name and renames the finished file, so a lost or repeated task leaves no partial one.
+    A task writes beside the folder and moves the finished file in, so a lost or repeated task leaves no partial one.
     """
     qualified_folder = Storage(objects.sparkSession, folder).qualified(folder)
 
@@ -23,9 +27,9 @@ def write_archives(objects: DataFrame, folder: str) -> int:
         file_system, base = task_file_system(qualified_folder)
         rows = (row for batch in batches for row in batch.to_pylist())
         for name, members in groupby(rows, itemgetter("archive_name")):
-            path = posixpath.join(base, name)
-            unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
-            file_system.create_dir(posixpath.dirname(path))
+            path, unfinished = posixpath.join(base, name), f"{base}-unfinished/{uuid.uuid4().hex}"
+            for file in (path, unfinished):
+                file_system.create_dir(posixpath.dirname(file))
             with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
                 for member in members:
                     stream.write(member["content"])

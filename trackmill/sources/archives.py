@@ -11,11 +11,15 @@ from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trackmill.functions.pickles import StoredObject, read_objects, text_under
+from trackmill.functions.printed import printed_length
 from trackmill.operators.ordered import shuffle_width
-from trackmill.sources.files import list_files, read_buckets
+from trackmill.sinks.archives import VOLUME_PATTERN
+from trackmill.sinks.commit import MARKER
+from trackmill.sources.listing import list_buckets
 from trackmill.storage import task_file_system
 
 # A file, or the content of a row, beyond these sizes is shared among tasks.
@@ -25,24 +29,17 @@ LARGE_CONTENT_BYTES = 6 << 20
 _BUFFER_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 2_000
-_LISTING = "bucket string, file_name string, path string, n_bytes bigint, written_at timestamp"
 _SEGMENT = "bucket string, file_name string, path string, start bigint, stop bigint, first_index bigint"
-# The end of one object, followed by the protocol mark and number with which the next one begins.
-_LIKELY_BOUNDARY = re.compile(rb"\.\x80[\x02-\x05]")
-
-
-def _printed_length(stored: StoredObject) -> int | None:
-    try:
-        return len(str(stored.value))
-    except (RecursionError, ValueError):
-        return None
-
+# The end of one object, and how the next one begins: with its protocol or, in the two oldest, as a dict or list.
+_LIKELY_BOUNDARY = re.compile(rb"\.(?:\x80[\x02-\x05]|\([dl]|[}\]][qr])")
+# Markers and checksums that jobs leave beside their output.
+_BOOKKEEPING_FILE = rf"(^|/)(_SUCCESS|{re.escape(MARKER)}|\.[^/]*\.crc)\z"
 
 _DETAILS = {
     "payload": (pa.binary(), lambda stored: stored.payload),
     "track_uri": (pa.string(), lambda stored: text_under(stored.value, "track_uri")),
     "object_type": (pa.string(), lambda stored: type(stored.value).__name__),
-    "printed_length": (pa.int64(), _printed_length),
+    "printed_length": (pa.int64(), lambda stored: printed_length(stored.value)),
 }
 
 
@@ -125,13 +122,17 @@ def open_archives(
 
     A large file is cut into byte ranges. For each range a task guesses where the first object begins and counts the
     objects from there. A guess only stands if the range before it ends at that very byte, so the result is always
-    that of reading the file from its start.
+    that of reading the file from its start. A folder of volumes is one archive, which goes by the folder's name.
     """
-    files = read_buckets(spark, roots, folder, _LISTING, lambda root: list_files(spark, root, folder))
-    place = ["bucket", "file_name", "path"]
-    whole = files.where(f"n_bytes <= {split_bytes}").selectExpr(
-        *place, "0L AS start", "n_bytes AS stop", "0L AS first_index"
+    first_index = F.regexp_extract("file_name", VOLUME_PATTERN, 1).try_cast("bigint")
+    files = (
+        list_buckets(spark, roots, folder)
+        .where(~F.col("file_name").rlike(_BOOKKEEPING_FILE))
+        .withColumn("first_index", F.coalesce(first_index, F.lit(0)))
+        .withColumn("file_name", F.regexp_replace("file_name", VOLUME_PATTERN, ""))
     )
+    place = ["bucket", "file_name", "path", "first_index"]
+    whole = files.where(f"n_bytes <= {split_bytes}").selectExpr(*place, "0L AS start", "n_bytes AS stop")
     ranges = (
         files.where(f"n_bytes > {split_bytes}")
         .selectExpr("*", f"explode(sequence(0, n_bytes - 1, {split_bytes})) AS start")
@@ -141,7 +142,7 @@ def open_archives(
         _guess_segments, f"{ranges.schema.toDDL()}, next_start bigint, n_objects bigint"
     )
     segments = guesses.groupBy(*place).applyInArrow(_confirm_segments, _SEGMENT)
-    return whole.unionByName(segments.repartition(shuffle_width(files), "path", "stop"))
+    return whole.unionByName(segments).repartition(shuffle_width(files), "path", "stop")
 
 
 class _Count(NamedTuple):
@@ -180,7 +181,7 @@ def _guess_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _confirm_segments(guesses: pa.Table) -> pa.Table:
     """Chain the guesses for one file, a row per range, counting a range again where its guess was wrong."""
-    segments, start, first_index = [], 0, 0
+    segments, start, first_index = [], 0, guesses["first_index"][0].as_py()
     for guess in guesses.sort_by("stop").to_pylist():
         count = _Count(guess.pop("next_start"), guess.pop("n_objects"))
         if not 0 <= start < guess["stop"]:

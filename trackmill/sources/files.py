@@ -1,15 +1,12 @@
-"""Files in buckets, as listings, whole objects or numbered lines, with the columns of the stored tables.
+"""Text files in buckets as numbered lines, with the columns of the stored tables.
 
 ``file_name`` is a file's path below the root. As everywhere in Spark, names that begin with ``_`` or ``.`` are hidden.
 """
 
-import logging
 import posixpath
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -17,11 +14,10 @@ from pyspark.sql.streaming import DataStreamReader
 from trackmill import schemas
 from trackmill.functions.uris import URI_FOLDER
 from trackmill.operators.ordered import Ordering, with_preceding
-from trackmill.storage import Storage, access_problem, task_file_system
+from trackmill.sources.listing import reachable_roots
+from trackmill.storage import Storage
 from trackmill.workspace import empty
 
-log = logging.getLogger(__name__)
-
 # A stream works off a backlog in batches of this size, so that a stop costs the work on one of them at most.
 BATCH_BYTES = 128 << 30
 
@@ -36,36 +32,6 @@ def _line_text() -> Column:
     return F.make_valid_utf8("value").alias("line_text")
 
 
-def _binary_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    root = Storage(spark, root).qualified(root)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(posixpath.join(root, folder))
-    return files.select(_file_name(root), "modificationTime", "length", "content").withColumns(
-        {"path": F.concat(F.lit(posixpath.join(root, "")), "file_name"), "written_at": F.col("modificationTime")}
-    )
-
-
-def list_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """``file_name``, full ``path``, ``n_bytes`` and ``written_at`` of the non-empty files at ``root/folder``."""
-    return _binary_files(spark, root, folder).selectExpr("file_name", "path", "length AS n_bytes", "written_at")
-
-
-def read_whole_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """Each file at ``root/folder`` as one row. Spark's scans pass over empty files, so a task lists those."""
-    qualified_root = Storage(spark, root).qualified(root)
-
-    def list_empty_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = task_file_system(qualified_root)
-        found = file_system.get_file_info(arrow_fs.FileSelector(posixpath.join(base, folder), recursive=True))
-        times = {posixpath.relpath(file.path, base): file.mtime for file in found if file.is_file and not file.size}
-        names = [name for name in times if not any(part.startswith(("_", ".")) for part in name.split("/"))]
-        if names:
-            written_at = pa.array([times[name] for name in names], pa.timestamp("us", "UTC"))
-            yield pa.record_batch({"file_name": names, "written_at": written_at, "content": [b""] * len(names)})
-
-    empty_files = spark.range(1, numPartitions=1).mapInArrow(list_empty_files, schemas.RAW_OBJECT)
-    return _binary_files(spark, root, folder).select(*empty_files.columns).union(empty_files)
-
-
 def read_lines(spark: SparkSession, root: str, folder: str, selected: Column, numbered: bool = True) -> DataFrame:
     """The lines of the text files at ``root/folder`` whose ``file_name`` is selected; LF, CRLF and CR end a line.
 
@@ -94,31 +60,20 @@ def read_lines(spark: SparkSession, root: str, folder: str, selected: Column, nu
     return counted.selectExpr("file_name", "n_before + 1 AS line_no", "written_at", "line_text")
 
 
-def read_buckets(
-    spark: SparkSession, roots: Mapping[str, str], folder: str, schema: str, read: Callable[[str], DataFrame]
+def read_uri_lines(
+    spark: SparkSession, roots: Mapping[str, str], folder: str = URI_FOLDER, numbered: bool = True
 ) -> DataFrame:
-    """Concatenate ``read(root)`` over buckets, adding ``bucket``.
+    """The lines of the files ``<folder>/part*`` in several buckets, given as name and root path.
 
     A bucket whose folder is missing or out of reach is logged and skipped. A later read error fails the job, so that
     no result rests on part of a bucket.
     """
-    found = [empty(spark, schema)]
-    for bucket, root in roots.items():
-        if problem := access_problem(spark, posixpath.join(root, folder)):
-            log.warning("skipping bucket %s: %s", bucket, problem)
-        else:
-            found.append(read(root).withColumn("bucket", F.lit(bucket)))
-    return reduce(DataFrame.unionByName, found)
-
-
-def read_uri_lines(
-    spark: SparkSession, roots: Mapping[str, str], folder: str = URI_FOLDER, numbered: bool = True
-) -> DataFrame:
-    """The lines of the files ``<folder>/part*`` in several buckets, given as name and root path."""
     selected = F.col("file_name").startswith(f"{folder}/part")
-    return read_buckets(
-        spark, roots, folder, schemas.URI_LINE, lambda root: read_lines(spark, root, folder, selected, numbered)
+    found = (
+        read_lines(spark, root, folder, selected, numbered).withColumn("bucket", F.lit(bucket))
+        for bucket, root in reachable_roots(spark, roots, folder).items()
     )
+    return reduce(DataFrame.unionByName, found, empty(spark, schemas.URI_LINE))
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
