@@ -1,7 +1,7 @@
 """From URI files to track JSON lines, with a table of tracks as the source of their details."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,27 +30,29 @@ def export_tracks(
     output: str,
     folder: str = URI_FOLDER,
     once_overall: bool = False,
+    unreachable: Collection[str] = (),
 ) -> dict[str, Metrics]:
     """Look up each listed bucket's distinct valid URIs and write the tracks found as JSON lines.
 
     Bucket number N goes to ``output/tracks_bucket_N.json`` and invalid lines to the table ``output/rejects``; both
-    replace those of an earlier run. A bucket without any line is reported as missing, and its earlier output is left
-    alone. With ``once_overall``, a track is only written for the first bucket that names it. Returns each bucket's
-    ``status``, ``n_rejected`` and ``n_tracks``.
+    replace those of an earlier run. A bucket without any line is reported as missing and its earlier output is emptied,
+    unless it is one that was ``unreachable``. With ``once_overall``, a track is only written for the first bucket that
+    names it. Returns each bucket's ``status``, ``n_rejected`` and ``n_tracks``.
     """
     spark, names = lines.sparkSession, output_names(buckets)
-    with temporary_copy(spark, condensed_lines(lines.where(is_listed(buckets)), folder)) as condensed:
+    outdated = set(Storage(spark, output).names(output)) - {names[bucket] for bucket in unreachable}
+    with temporary_copy(spark, condensed_lines(lines.where(is_listed(buckets)), folder), "is_valid") as condensed:
         n_rejected = dict(condensed.groupBy("bucket").agg(F.expr("sum(if(NOT is_valid, n_lines, 0))")).collect())
         replace_output(spark, output, "rejects", rejected_lines(condensed, "n_lines").write.parquet)
         wanted = condensed.where("is_valid").select("uri", "bucket")
         if once_overall:
             wanted = wanted.groupBy("uri").agg(F.min_by("bucket", bucket_no(buckets)).alias("bucket"))
         tracks = wanted.join(catalog, "uri")
-        routes = [names[bucket] for bucket in n_rejected]
+        routes = [name for bucket, name in names.items() if bucket in n_rejected or name in outdated]
         n_tracks = replace_routes(spark, output, routes, lambda path: _write_json_lines(tracks, buckets, path))
     report = {}
     for bucket, name in names.items():
-        status = "read" if bucket in n_rejected else "missing"
+        status = "read" if bucket in n_rejected else "unreachable" if bucket in unreachable else "missing"
         report[bucket] = {"status": status, "n_rejected": n_rejected.get(bucket, 0), "n_tracks": n_tracks[name]}
         log.info("bucket %s: %s", bucket, report[bucket])
     return report

@@ -72,10 +72,13 @@ def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
 
 
 @contextmanager
-def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but read back through ``spark`` and only kept until the block ends."""
+def temporary_copy(spark: SparkSession, rows: DataFrame, *partitions: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but read back through ``spark`` and only kept until the block ends.
+
+    A reader that filters on the columns ``partitions`` only opens its own part of the copy.
+    """
     with temporary_folder(spark) as folder:
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=list(partitions) or None)
         yield spark.read.schema(rows.schema).parquet(folder)
 
 
