@@ -40,7 +40,7 @@ def test_the_stages_one_by_one_equal_the_whole_ingest(spark, run, tmp_path):
     ]
     assert run(f"lookup --bucket gone=@gone --bucket north=@uris/topic=ids {catalog} --output @tracks") == [
         {
-            "gone": {"status": "missing", "n_rejected": 0, "n_tracks": 0},
+            "gone": {"status": "unreachable", "n_rejected": 0, "n_tracks": 0},
             "north": {"status": "read", "n_rejected": 1, "n_tracks": 3},
         }
     ]
@@ -73,10 +73,11 @@ def test_lost_objects_and_dead_letters_are_published_once(run, tmp_path):
     assert run(recover) + run(recover) == [{"extra_parts": 1}, {}]
 
 
-def test_answers_are_printed_on_request(run):
+def test_answers_are_printed_on_request_and_an_empty_file_is_counted(run, tmp_path):
+    write_files(tmp_path, {"south/track_uris/part-empty.txt": ""})
     *answers, report = run("lookup-lines --bucket south=@south --catalog @tables/track_catalog.parquet --print")
     assert sorted((answer["line_no"], answer["found"]) for answer in answers) == [(1, True), (2, False)]
-    assert report == {"n_files": 1}
+    assert report == {"n_files": 2}
 
 
 def test_buckets_are_watched_for_new_files(spark, run, tmp_path):

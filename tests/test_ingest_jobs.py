@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.brute_force import grouped
 from tests.support import assert_same_rows, lines_in, pick, rows_of, stop_at_move, visible_files
 from trackmill.plans.ingest.archives import inspect_archives, pack_files
-from trackmill.plans.ingest.chain import archives_to_flat_tracks
+from trackmill.plans.ingest.chain import archives_to_flat_tracks, run_ingest
 from trackmill.plans.ingest.publish import payload_encode, publish_archives
 from trackmill.plans.lookup.export import export_tracks, lookup_resume, read_exported_tracks, uri_files_to_track_json
 from trackmill.plans.lookup.reports import bucket_run_report
@@ -21,6 +21,7 @@ from trackmill.plans.uri_files.dedup import uri_files_compact, uri_global_dedup
 from trackmill.plans.uri_files.validation import text_object_lines
 from trackmill.schemas import TRACK_FIELDS
 from trackmill.sinks.flat_csv import read_flat_csv
+from trackmill.sources.archives import archive_objects, open_archives
 from trackmill.sources.tables import listed_buckets, read_track_file_lines
 from trackmill.sources.topics import TableTopics
 
@@ -67,11 +68,17 @@ def test_a_days_archive_holds_its_files_back_to_back(handmade, tmp_path, volume_
         assert b"".join(volume.read_bytes() for volume in volumes) == expected
         assert len(volumes) == max(row["byte_offset"] for row in rows) // volume_bytes + 1
 
+    read_back = archive_objects(open_archives(handmade.spark, {"own": str(tmp_path)}, "archives", 200), "payload")
+    assert sorted(read_back.select("file_name", "object_index", "payload").collect()) == sorted(
+        (f"archives/{row['utc_day']}", row["object_index"], contents[row["file_name"]]) for row in layout
+    )
+
 
 def test_refilled_topics_hold_the_returned_messages(spark, handmade, tmp_path):
     messages = payload_encode(spark, str(handmade.folder), str(tmp_path))
     records = TableTopics(spark, str(tmp_path)).read().where("msg_key IS NULL")
     assert_same_rows(records.select("topic", "msg_value"), messages.select("topic", "msg_value"))
+    assert not any("uri_lines" in file for file in messages.inputFiles())
 
 
 def test_compacted_topics_hold_the_kept_values_under_their_track(spark, handmade, tmp_path):
@@ -112,6 +119,20 @@ def test_the_lookup_writes_whole_json_lines_and_a_rerun_replaces_them(spark, han
     assert any("Été \U0001f3b5" in line for line in lines_in(tmp_path / "tracks_bucket_1.json"))
 
 
+def test_a_rerun_empties_a_bucket_without_lines_but_keeps_an_unreachable_one(spark, handmade, tmp_path):
+    buckets, lines = listed_buckets(spark, str(handmade.folder)), handmade.frame("uri_lines")
+    arguments, expected = (handmade.frame("track_catalog"), buckets, str(tmp_path)), handmade.by_sql(uri_files_to_track_json)
+    export_tracks(lines, *arguments)
+    report = export_tracks(lines.where("bucket != 'north'"), *arguments, unreachable=["north"])
+    assert report["north"]["status"] == "unreachable"
+    assert_same_rows(read_exported_tracks(spark, buckets, str(tmp_path)), expected)
+
+    export_tracks(lines.where("bucket != 'north'"), *arguments)
+    remaining = [track for track in expected if track["bucket"] != "north"]
+    assert_same_rows(read_exported_tracks(spark, buckets, str(tmp_path)), remaining)
+    assert len(remaining) < len(expected)
+
+
 def test_a_resumed_lookup_adds_each_open_track_once(spark, handmade, tmp_path):
     (tmp_path / "tracks_bucket_1.json").mkdir()
     (tmp_path / "tracks_bucket_1.json" / "part-earlier.json").write_text('{"uri": "earlier"}\n')
@@ -154,3 +175,12 @@ def test_the_chain_survives_a_stop_in_every_stage(spark, handmade, tmp_path):
             archives_to_flat_tracks(spark, str(handmade.folder), str(tmp_path))
     flat = archives_to_flat_tracks(spark, str(handmade.folder), str(tmp_path))
     assert_same_rows(flat, brute_force.archives_to_flat_tracks(handmade))
+
+
+def test_the_chain_runs_over_shared_topics_and_reads_only_its_own(spark, handmade, tmp_path):
+    topics, archives = TableTopics(spark, str(tmp_path / "shared")), handmade.frame("archive_files")
+    publish_archives(archives, topics, "foreign", str(tmp_path / "other"))
+    buckets = listed_buckets(spark, str(handmade.folder))
+    report = run_ingest(archives, handmade.frame("track_catalog"), buckets, str(tmp_path / "run"), topics, "own-")
+    assert report["stream"]["n_messages"] == report["publish"]["n_sent"] == topics.read().where("topic LIKE 'own-%'").count()
+    assert_same_rows(read_flat_csv(spark, str(tmp_path / "run/csv")), brute_force.archives_to_flat_tracks(handmade))

@@ -1,14 +1,19 @@
 """Reading real files, archives and topics. The damaged archives are made up for these tests."""
 
+import io
 import pickle
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import brute_force
-from tests.support import assert_same_rows, at, frame, rows_of, session_settings, write_files
+from tests.support import assert_same_rows, at, frame, rows_of, session_settings, visible_files, write_files
 from trackmill import schemas
+from trackmill.sources import archives
 from trackmill.sources.archives import archive_objects, open_archives
-from trackmill.sources.files import list_files, read_json_lines, read_partitioned_text, read_uri_lines, read_whole_files
+from trackmill.sources.files import read_json_lines, read_partitioned_text, read_uri_lines
+from trackmill.sources.listing import list_files, read_whole_files
 from trackmill.sources.topics import KafkaTopics, TableTopics, from_kafka, to_kafka
 
 MESSAGES = "topic string, msg_key string, msg_value binary, source string, position bigint"
@@ -42,11 +47,20 @@ def test_a_partitioned_text_output_may_be_empty(spark, tmp_path):
     assert (lines.columns, lines.collect()) == (["value", "utc_day"], [])
 
 
-def test_whole_files_include_empty_ones(spark, tmp_path):
+def test_empty_and_hidden_files_are_listed_and_read(spark, tmp_path):
     files = {"raw/a b+%20.bin": b"\x00\xff", "raw/empty": b"", "raw/sub/empty": b"", "raw/sub/c.gz": b"not packed"}
-    root = write_files(tmp_path, files | {"other/d": b"x", "raw/_SUCCESS": b""})
+    files |= {"raw/_b.pkl": b"b", "raw/.c": b"c", "raw/_sub/deep/d": b"d"}
+    root = write_files(tmp_path, files | {"other/d": b"x"})
     assert sorted(read_whole_files(spark, root, "raw").drop("written_at").collect()) == sorted(files.items())
-    assert sorted(row.n_bytes for row in list_files(spark, root, "raw").collect()) == [2, 10]
+    listed = list_files(spark, root, "raw").select("file_name", "n_bytes").collect()
+    assert sorted(listed) == sorted((name, len(content)) for name, content in files.items())
+    assert [row.file_name for row in list_files(spark, root, "other/d").collect()] == ["other/d"]
+
+
+@pytest.mark.parametrize("protocol", range(6))
+def test_the_start_of_an_object_is_guessed_for_every_protocol(protocol):
+    payload = pickle.dumps({"track_uri": "a.b"}, protocol)
+    assert archives._likely_start(io.BytesIO(payload * 3), 5, 3 * len(payload)) == len(payload)
 
 
 @pytest.mark.parametrize("split_bytes", [37, 1000, 1 << 20])
@@ -70,8 +84,8 @@ def test_archives_read_the_same_in_any_number_of_segments(spark, tmp_path, monke
         for name, content in contents.items()
         for index, (value, n_bytes) in enumerate(brute_force.objects_in(content))
     ]
-    for archives in (files, rows):
-        assert_same_rows(archive_objects(archives, "track_uri").drop("bucket", "read_error"), expected)
+    for source in (files, rows):
+        assert_same_rows(archive_objects(source, "track_uri").drop("bucket", "read_error"), expected)
 
 
 def test_a_table_topic_keeps_each_source_in_order_and_continues_its_offsets(spark, tmp_path):
@@ -95,7 +109,7 @@ def test_a_table_topic_keeps_each_source_in_order_and_continues_its_offsets(spar
 
 
 def test_kafka_rows_and_options_have_the_connectors_names(spark):
-    sent = to_kafka(frame(spark, [("ids", "k", b"2", "a", 2), ("ids", None, b"1", "a", 1)], MESSAGES), n_partitions=1)
+    sent = to_kafka(frame(spark, [("ids", "k", b"2", "a", 2), ("ids", None, b"1", "a", 1)], MESSAGES), {"ids": 1})
     assert rows_of(sent) == [
         {"topic": "ids", "partition": 0, "key": None, "value": b"1"},
         {"topic": "ids", "partition": 0, "key": b"k", "value": b"2"},
@@ -109,3 +123,29 @@ def test_kafka_rows_and_options_have_the_connectors_names(spark):
     topics = KafkaTopics(spark, "broker.invalid:9092", options={"kafka.acks": "1"})
     assert topics.reader_options(["a", "b"]).items() >= {"subscribe": "a,b", "startingOffsets": "earliest"}.items()
     assert topics.writer_options()["kafka.acks"] == "1"
+
+
+def test_a_second_publish_reads_no_earlier_record(spark, tmp_path):
+    topics, messages = TableTopics(spark, str(tmp_path)), frame(spark, [("ids", None, b"", "a", 0)], MESSAGES)
+    topics.publish(messages)
+    earlier = {file: file.read_bytes() for file in visible_files(tmp_path)}
+    write_files(tmp_path, dict.fromkeys(earlier, "made unreadable for this test"))
+    topics.publish(messages)
+    write_files(tmp_path, earlier)
+    assert sorted(row.msg_offset for row in topics.read().collect()) == [0, 1]
+
+
+def test_by_default_files_reach_all_kafka_partitions_each_in_order_and_at_any_size(spark):
+    rows = [("ids", None, f"{file} {n}".encode(), str(file), n) for n in (2, 0, 1) for file in range(40)]
+    messages = frame(spark, [*rows, ("large", None, bytes(5 << 20), "x", 0)], MESSAGES)
+    with (
+        patch.object(KafkaTopics, "count_partitions", lambda _, topic: {"ids": 4, "large": 1}[topic]),
+        patch.object(DataFrameWriter, "save", autospec=True) as save,
+    ):
+        assert KafkaTopics(spark, "broker.invalid:9092").publish(messages) == len(rows) + 1
+    assert int(save.call_args.kwargs["kafka.max.request.size"]) > 5 << 20
+    sent = [row for row in rows_of(save.call_args.args[0]._df) if row["topic"] == "ids"]
+    assert {row["partition"] for row in sent} == {0, 1, 2, 3}
+    for file in range(40):
+        own = [row for row in sent if row["value"].startswith(b"%d " % file)]
+        assert [row["value"][-1:] for row in own] == [b"0", b"1", b"2"] and len({row["partition"] for row in own}) == 1

@@ -1,5 +1,7 @@
 """Commands that read files in buckets, write their output and end."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.cli.options import (
@@ -23,7 +25,8 @@ from trackmill.plans.messages import recovery
 from trackmill.plans.tracks import flat
 from trackmill.plans.tracks.table import TrackTable
 from trackmill.sources.archives import open_archives
-from trackmill.sources.files import read_json_lines, read_uri_lines, read_whole_files
+from trackmill.sources.files import read_json_lines, read_uri_lines
+from trackmill.sources.listing import list_buckets, reachable_roots, read_whole_files
 from trackmill.sources.service import HttpClient, Pacing
 from trackmill.streaming.landing import read_dead_letters
 from trackmill.workspace import Metrics
@@ -40,11 +43,18 @@ def _counts(rows: DataFrame, column: str) -> Metrics:
     return dict(rows.groupBy(column).count().collect())
 
 
-@commands.command(*_ARCHIVES, CATALOG, OUTPUT)
+@commands.command(
+    *_ARCHIVES,
+    CATALOG,
+    OUTPUT,
+    partial(topic_options, required=False),
+    option("--topic-prefix", default=chain.TOPIC_PREFIX, help="bucket N uses the topic PREFIXN (default: %(default)s)"),
+)
 def ingest(spark: SparkSession, args: Arguments) -> Metrics:
     """Run all stages from archives to the flat CSV."""
     found = open_archives(spark, args.roots, args.folder)
-    return chain.run_ingest(found, catalog_from(spark, args), list(args.roots), args.output)
+    topics = topics_from(spark, args) if args.kafka or args.topic_table else None
+    return chain.run_ingest(found, catalog_from(spark, args), list(args.roots), args.output, topics, args.topic_prefix)
 
 
 @commands.command(*_ARCHIVES, OUTPUT)
@@ -103,7 +113,8 @@ def lookup(spark: SparkSession, args: Arguments) -> Metrics:
     """Look each bucket's URIs up in a catalog table and write the tracks as JSON lines."""
     catalog = catalog_from(spark, args)
     lines = read_uri_lines(spark, args.roots, args.folder, args.line_numbers)
-    return export.export_tracks(lines, catalog, list(args.roots), args.output, args.folder, args.once_overall)
+    buckets, unreachable = list(args.roots), args.roots.keys() - reachable_roots(spark, args.roots)
+    return export.export_tracks(lines, catalog, buckets, args.output, args.folder, args.once_overall, unreachable)
 
 
 @commands.command(
@@ -114,8 +125,8 @@ def lookup(spark: SparkSession, args: Arguments) -> Metrics:
 )
 def lookup_lines(spark: SparkSession, args: Arguments) -> Metrics:
     """Look up every line of the URI files as it stands."""
-    lines = read_uri_lines(spark, args.roots, args.folder)
-    answers, n_files = unchecked.look_up_every_line(lines, catalog_from(spark, args), args.folder)
+    lines, files = read_uri_lines(spark, args.roots, args.folder), list_buckets(spark, args.roots, args.folder)
+    answers, n_files = unchecked.look_up_every_line(lines, catalog_from(spark, args), args.folder, files)
     if args.output:
         answers.write.parquet(args.output)
     if args.print:

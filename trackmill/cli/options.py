@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmill import schemas
-from trackmill.sources.topics import KafkaTopics, TableTopics, Topics
+from trackmill.sources.topics import DEFAULT_PARTITIONS, KafkaTopics, TableTopics, Topics
 from trackmill.workspace import Metrics
 
 Arguments = argparse.Namespace
@@ -51,13 +51,15 @@ def folder_option(default: str) -> Option:
     return option("--folder", default=default, type=lambda path: path.strip("/"), help="default: %(default)s")
 
 
-def topic_options(parser: argparse.ArgumentParser) -> None:
+def topic_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
     """The options that :func:`topics_from` reads."""
-    system = parser.add_mutually_exclusive_group(required=True)
+    system = parser.add_mutually_exclusive_group(required=required)
     system.add_argument("--topic-table", metavar="PATH", help="keep the topics in this Parquet table")
     system.add_argument("--kafka", metavar="SERVERS", help="use the topics of this Kafka cluster")
     parser.add_argument("--kafka-option", action=_Pairs, default={}, metavar="NAME=VALUE")
-    parser.add_argument("--partitions", type=int, default=1, help="partitions to publish to (default: %(default)s)")
+    parser.add_argument(
+        "--partitions", type=int, help=f"partitions to publish to (default: all on Kafka, else {DEFAULT_PARTITIONS})"
+    )
 
 
 class _Pairs(argparse.Action):
@@ -85,7 +87,7 @@ def topics_from(spark: SparkSession, args: Arguments) -> Topics:
     """The message system that the options name."""
     if args.kafka:
         return KafkaTopics(spark, args.kafka, args.partitions, args.kafka_option)
-    return TableTopics(spark, args.topic_table, args.partitions)
+    return TableTopics(spark, args.topic_table, args.partitions or DEFAULT_PARTITIONS)
 
 
 def catalog_from(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -14,28 +14,40 @@ from trackmill.sinks.commit import appended_totals, commit_once
 from trackmill.sinks.flat_csv import read_flat_csv
 from trackmill.sources.files import read_json_lines, read_uri_lines
 from trackmill.sources.tables import listed_buckets, read_table
-from trackmill.sources.topics import TableTopics
+from trackmill.sources.topics import TableTopics, Topics
 from trackmill.streaming.uri_files import start_uri_files, topic_folder
 from trackmill.workspace import Metrics, scratch_folder
 
+TOPIC_PREFIX = "bucket-"
 
-def run_ingest(archives: DataFrame, catalog: DataFrame, buckets: Sequence[str], run_folder: str) -> dict[str, Metrics]:
+
+def run_ingest(
+    archives: DataFrame,
+    catalog: DataFrame,
+    buckets: Sequence[str],
+    run_folder: str,
+    topics: Topics | None = None,
+    topic_prefix: str = TOPIC_PREFIX,
+) -> dict[str, Metrics]:
     """Take the listed buckets' archives to ``run_folder/csv`` and return what each stage passed on and set aside.
 
     Each stage reads the files that the one before wrote. Calling again with the same ``run_folder`` skips the
     finished stages and completes the others, so a stopped run neither loses nor doubles rows.
+
+    Bucket number N uses the topic ``<topic_prefix>N`` of ``topics``, by default a table in the run's folder.
     """
     spark = archives.sparkSession
     uri_files, tracks = f"{run_folder}/uri_files", f"{run_folder}/tracks"
-    topics = TableTopics(spark, f"{run_folder}/topics")
+    topics = topics or TableTopics(spark, f"{run_folder}/topics")
+    topic_of = {bucket: f"{topic_prefix}{number}" for number, bucket in enumerate(buckets, 1)}
 
     listed = archives.where(is_listed(buckets))
-    _, published = publish_archives(listed, topics, F.format_string("bucket-%d", bucket_no(buckets)), run_folder)
+    _, published = publish_archives(listed, topics, F.concat(F.lit(topic_prefix), bucket_no(buckets)), run_folder)
 
-    start_uri_files(topics.read_stream(), uri_files, interval=None).awaitTermination()
+    start_uri_files(topics.read_stream(list(topic_of.values())), uri_files, interval=None).awaitTermination()
     streamed = appended_totals(spark, uri_files)
 
-    roots = {bucket: topic_folder(uri_files, f"bucket-{number}") for number, bucket in enumerate(buckets, 1)}
+    roots = {bucket: topic_folder(uri_files, topic) for bucket, topic in topic_of.items()}
     lines = read_uri_lines(spark, roots, numbered=False)
     looked_up = commit_once(spark, tracks, lambda path: export_tracks(lines, catalog, buckets, path))
 

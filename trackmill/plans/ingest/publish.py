@@ -14,7 +14,7 @@ from trackmill.sinks.commit import commit_once
 from trackmill.sources.archives import archive_objects
 from trackmill.sources.tables import read_table
 from trackmill.sources.topics import TableTopics, Topics, publish_once
-from trackmill.workspace import Metrics, measure, scratch_folder
+from trackmill.workspace import Metrics, materialize, measure, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -100,17 +100,18 @@ def raw_objects_to_topic(spark: SparkSession, data_dir: str, output: str | None
 
 
 def refill_topics(lines: DataFrame, buckets: DataFrame, topics: Topics) -> DataFrame:
-    """Publish each valid URI line to its bucket's topic as a message that names its file; return the messages."""
-    messages = join_skewed(valid_lines(lines), buckets.select("bucket", "topic"), ["bucket"]).withColumns(
-        {
-            "msg_key": F.lit(None),
-            "msg_value": encode_message(track_uri="uri", other_field="file_name"),
-            "source": F.concat_ws("/", "bucket", "file_name"),
-            "position": F.col("line_no"),
-        }
+    """Publish each valid URI line to its bucket's topic as a message that names its file; return the messages.
+
+    The lines are read once: what is sent and what is returned are the same stored rows.
+    """
+    routed = join_skewed(valid_lines(lines), buckets.select("bucket", "topic"), ["bucket"])
+    value = encode_message(track_uri="uri", other_field="file_name").alias("msg_value")
+    encoded = materialize(routed.select("bucket", "file_name", "line_no", "topic", value))
+    messages = encoded.selectExpr(
+        "topic", "NULL AS msg_key", "msg_value", "concat(bucket, '/', file_name) AS source", "line_no AS position"
     )
     log.info("refilled the topics with %d messages", topics.publish(messages))
-    return messages.select("bucket", "file_name", "line_no", "topic", "msg_value")
+    return encoded
 
 
 @query

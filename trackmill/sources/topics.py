@@ -6,6 +6,7 @@ position.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -15,9 +16,18 @@ from pyspark.sql import functions as F
 from trackmill import schemas
 from trackmill.operators.joins import join_skewed
 from trackmill.operators.ordered import POSITIONS_PER_SLICE, Ordering, shuffle_width, with_preceding
-from trackmill.sinks.commit import commit_once, read_appended
+from trackmill.sinks.commit import append_folder, append_once, commit_once, committed_names, finish_append, read_appended
 from trackmill.sources.tables import stream_parquet
-from trackmill.workspace import Metrics, measure, new_name
+from trackmill.storage import Storage
+from trackmill.workspace import Metrics, empty, measure, new_name
+
+DEFAULT_PARTITIONS = 8
+
+_PARTITION = ["topic", "partition_no"]
+_END_OFFSETS = "topic string, partition_no int, end_offset bigint"
+# The Kafka producer's own defaults, which are raised by the size of the largest message.
+_REQUEST_BYTES = 1 << 20
+_BUFFER_BYTES = 32 << 20
 
 
 class Topics(Protocol):
@@ -42,8 +52,8 @@ def publish_once(topics: Topics, messages: DataFrame, receipt: str) -> int:
     return commit_once(messages.sparkSession, f"{receipt}/sent", lambda _: topics.publish(messages, load_name))
 
 
-def _partition_of_source(n_partitions: int) -> Column:
-    return F.expr(f"int(pmod(xxhash64(source), {n_partitions}))")
+def _partition_of_source(n_partitions: int | Column) -> Column:
+    return F.pmod(F.xxhash64("source"), n_partitions).cast("int")
 
 
 @dataclass(frozen=True)
@@ -52,7 +62,7 @@ class TableTopics:
 
     spark: SparkSession
     path: str
-    n_partitions: int = 8
+    n_partitions: int = DEFAULT_PARTITIONS
     files_per_batch: int | None = None
 
     def read(self, names: Sequence[str] = ()) -> DataFrame:
@@ -62,25 +72,37 @@ class TableTopics:
         return _only(stream_parquet(self.spark, self.path, schemas.TOPIC_RECORD, self.files_per_batch), names)
 
     def publish(self, messages: DataFrame, load_name: str | None = None) -> int:
-        """Append the messages, all or none. A load whose name was published before is not sent again."""
+        """Append the messages, all or none. A load whose name was published before is not sent again.
+
+        Each load notes where all partitions end, so the next one reads no earlier record.
+        """
+        load_name, ends = load_name or new_name(), empty(self.spark, _END_OFFSETS)
+        loads = committed_names(Storage(self.spark, self.path), append_folder(self.path))
+        if loads:
+            finish_append(self.spark, self.path, loads[-1])
+            ends = self.spark.read.schema(_END_OFFSETS).parquet(f"{append_folder(self.path, loads[-1])}/_notes/ends")
 
         def write(folder: str) -> Metrics:
-            return measure(self._as_records(messages), lambda rows: rows.write.parquet(folder), n_messages="count(*)")
+            records = self._as_records(messages, ends)
+            report = measure(records, lambda rows: rows.write.parquet(folder), n_messages="count(*)")
+            sent = self.spark.read.schema(records.schema).parquet(folder).selectExpr(*_PARTITION, "msg_offset + 1")
+            new_ends = ends.union(sent).groupBy(*_PARTITION).agg(F.max("end_offset").alias("end_offset"))
+            new_ends.write.parquet(f"{folder}/_notes/ends")
+            return report
 
-        return commit_once(self.spark, f"{self.path}/load-{load_name or new_name()}", write)["n_messages"]
+        numbered = {load.partition("-")[2]: load for load in loads}.get(load_name, f"{len(loads):010d}-{load_name}")
+        return append_once(self.spark, self.path, numbered, write, f"load-{numbered}")["n_messages"]
 
-    def _as_records(self, messages: DataFrame) -> DataFrame:
-        partition = ["topic", "partition_no"]
+    def _as_records(self, messages: DataFrame, ends: DataFrame) -> DataFrame:
         source_slot = f"pmod(hash(source), {shuffle_width(messages)})"
         slice_of = F.expr(f"struct({source_slot}, position div {POSITIONS_PER_SLICE})")
         numbered = with_preceding(
             messages.withColumn("partition_no", _partition_of_source(self.n_partitions)),
-            Ordering(partition, ["source", "position"], slice_of),
+            Ordering(_PARTITION, ["source", "position"], slice_of),
             sums={"n_before": "1"},
         )
-        ends = self.read().groupBy(*partition).agg(F.expr("max(msg_offset) + 1 AS end_offset"))
-        return join_skewed(numbered, ends, partition, "left").selectExpr(
-            *partition,
+        return join_skewed(numbered, ends, _PARTITION, "left").selectExpr(
+            *_PARTITION,
             "coalesce(end_offset, 0) + n_before AS msg_offset",
             "current_timestamp() AS msg_time",
             "0 AS time_type",
@@ -97,14 +119,14 @@ def _only(records: DataFrame, names: Sequence[str]) -> DataFrame:
 class KafkaTopics:
     """Topics on a Kafka cluster; the session needs Spark's Kafka connector.
 
-    ``n_partitions`` may not exceed that of any topic written to. ``options`` go to the connector and override the
-    defaults below, for example ``{"kafka.acks": "1"}`` or ``{"startingOffsets": "latest"}``. Kafka receives each
-    message at least once: a retried task sends its messages again.
+    Sources are spread over all partitions of their topic, or over the first ``n_partitions``. ``options`` go to the
+    connector and override the defaults below, for example ``{"kafka.acks": "1"}`` or ``{"startingOffsets": "latest"}``.
+    Kafka receives each message at least once: a retried task sends its messages again.
     """
 
     spark: SparkSession
     servers: str
-    n_partitions: int = 1
+    n_partitions: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, names: Sequence[str] = ()) -> DataFrame:
@@ -114,23 +136,34 @@ class KafkaTopics:
         return from_kafka(self.spark.readStream.format("kafka").options(**self.reader_options(names)).load())
 
     def publish(self, messages: DataFrame, load_name: str | None = None) -> int:
-        rows = to_kafka(messages, self.n_partitions)
-        rows.write.format("kafka").options(**self.writer_options()).save()
-        # The connector runs a plan of its own, so a count observed on the write would not be reported back.
-        return messages.count()
+        loads = messages.groupBy("topic").agg(F.count("*"), F.max(F.octet_length("msg_value"))).collect()
+        if loads:
+            rows = to_kafka(messages, {topic: self.n_partitions or self.count_partitions(topic) for topic, *_ in loads})
+            largest = max(n_bytes or 0 for *_, n_bytes in loads)
+            rows.write.save(format="kafka", **self.writer_options(largest))
+        return sum(n_messages for _, n_messages, _ in loads)
+
+    def count_partitions(self, topic: str) -> int:
+        """Ask the cluster, through the client that comes with the connector."""
+        java, options = self.spark._jvm, self.writer_options()
+        settings = {key.removeprefix("kafka."): value for key, value in options.items() if key.startswith("kafka.")}
+        as_bytes = java.org.apache.kafka.common.serialization.ByteArraySerializer()
+        with closing(java.org.apache.kafka.clients.producer.KafkaProducer(settings, as_bytes, as_bytes)) as producer:
+            return producer.partitionsFor(topic).size()
 
     def reader_options(self, names: Sequence[str]) -> dict[str, str]:
         subscription = {"subscribe": ",".join(names)} if names else {"subscribePattern": "[^_].*"}
         return {"kafka.bootstrap.servers": self.servers, "startingOffsets": "earliest", **subscription, **self.options}
 
-    def writer_options(self) -> dict[str, str]:
+    def writer_options(self, largest_message: int = 0) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "kafka.acks": "all",
             "kafka.compression.type": "gzip",
             "kafka.linger.ms": "5",
             "kafka.batch.size": str(160 << 10),
-            "kafka.max.request.size": str(3 << 20),
+            "kafka.max.request.size": str(largest_message + _REQUEST_BYTES),
+            "kafka.buffer.memory": str(largest_message + _BUFFER_BYTES),
             **self.options,
         }
 
@@ -148,8 +181,9 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka(messages: DataFrame, n_partitions: int) -> DataFrame:
+def to_kafka(messages: DataFrame, partitions_by_topic: Mapping[str, int]) -> DataFrame:
     """Messages as the connector's rows. Kafka orders by arrival, so one task has to send all of a source."""
+    n_partitions = F.create_map(*(F.lit(part) for pair in partitions_by_topic.items() for part in pair))[F.col("topic")]
     return (
         messages.repartition("topic", "source")
         .sortWithinPartitions("topic", "source", "position")
