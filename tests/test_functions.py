@@ -60,6 +60,8 @@ def test_a_json_line_holds_records_or_is_malformed(spark):
         "\u3000\t": [],
         **{text: [None] for text in ["null", "7", '{"n": 1', '{"n": 1}{"n": 2}', '{"n": 1}}', "[{}, 1]", "[[]]"]},
         **{text: [None] for text in ['{"n": 1}, "x": 1', '{"n": 1}], "x": [1', "{},{}", "[{}],[{}]", "{}],[{}", "]["]},
+        **{text: [None] for text in ['{"n": 1}]]],"x":[[[{}', '{}]]],"text":[[[{"n": 1}', '{}]]]},"x":{"y":[[[{}']},
+        '{}]]]},"frame":{"text":[[[{"n": 1}': [None],
     }
     lines = frame(spark, [(text,) for text in records], "line_text string")
     parsed = {text: [] for text in records}
