@@ -1,6 +1,7 @@
 """The continuous jobs give the same result whatever the batches, the order of arrival and the restarts."""
 
 import os
+import pickle
 import time
 from pathlib import Path
 from random import Random
@@ -9,13 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force, laws
-from tests.support import arrow_table, assert_same_rows, lines_in, rows_of, stop_at_move, visible_files, write_files
+from tests.support import arrow_table, assert_same_rows, at, lines_in, rows_of, stop_at_move, visible_files, write_files
 from trackmill.operators import joins
 from trackmill.registry import sql_of
 from trackmill.sinks.commit import appended_totals
 from trackmill.sources import files
 from trackmill.sources.tables import SCHEMAS, stream_table
-from trackmill.streaming import landing, lookups, monitors, tracks, uri_files
+from trackmill.streaming import landing, lookups, monitors, redeliveries, tracks, uri_files
 
 # Each job with the tables that it streams.
 STREAMED = {
@@ -72,7 +73,7 @@ def test_late_rows_restarts_and_a_replayed_batch_change_nothing(handmade, tmp_pa
     assert_same_rows(feed.run(query), expected)
 
 
-@pytest.mark.parametrize("query", [tracks.stream_flat_tracks, lookups.stream_new_uris, lookups.stream_lookup_match])
+@pytest.mark.parametrize("query", [tracks.stream_flat_tracks, lookups.stream_new_uris])
 def test_a_batch_too_large_to_broadcast_gives_the_same_rows(handmade, monkeypatch, query):
     for module in (joins, tracks):
         monkeypatch.setattr(module, "MAX_BROADCAST_BYTES", 0)
@@ -161,3 +162,29 @@ def test_a_backlog_is_committed_in_batches_of_bounded_size(handmade, tmp_path, m
         feed.deliver()
     assert_same_rows(feed.run(uri_files.topic_to_uri_files), brute_force.topic_to_uri_files(handmade))
     assert len(visible_files(feed.output / "_checkpoint" / "commits")) == 3
+
+
+def fed_in_batches(handmade, folder: Path, n_batches: int, size: int):
+    """A stream of batches with new records, each with a URI of its own, and with the very first record once more."""
+    feed = Feed(handmade, folder, [])
+    for first in range(0, n_batches * size, size):
+        values = {n: pickle.dumps({"track_uri": f"music:track:{n}"}) for n in [0, *range(first + 1, first + size + 1)]}
+        record = {"topic": "ids", "partition_no": 0, "msg_time": at(0)}
+        feed.deliver({"topic_records": [record | {"msg_offset": n, "msg_value": own} for n, own in values.items()]})
+    return stream_table(handmade.spark, str(feed.data), "topic_records", files_per_batch=1), str(feed.output)
+
+
+def test_the_seen_offsets_do_not_grow_with_the_records(spark, handmade, tmp_path, monkeypatch):
+    monkeypatch.setattr(redeliveries, "BLOCK_BITS", 12)
+    records, output = fed_in_batches(handmade, tmp_path, n_batches=9, size=1000)
+    landing.start_landing(records, output, interval=None).awaitTermination()
+    assert sorted(row.msg_offset for row in landing.read_landed(spark, output).collect()) == list(range(9001))
+    assert redeliveries.seen_offsets(spark, output).read_loads().count() == 4
+
+
+def test_matching_touches_only_the_uris_of_each_batch(handmade, tmp_path):
+    records, output = fed_in_batches(handmade, tmp_path, n_batches=4, size=50)
+    calls = stream_table(handmade.spark, str(handmade.folder), "lookup_responses").where("call_id < 0")
+    running = lookups.start_matching(records, calls, output, interval=None)
+    running.awaitTermination()
+    assert [batch.stateOperators[0].numRowsUpdated for batch in running.recentProgress] == [51] * 4

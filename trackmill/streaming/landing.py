@@ -11,7 +11,8 @@ from trackmill.functions.times import utc_day
 from trackmill.registry import query
 from trackmill.sinks.commit import ROUTE, append_once, read_appended
 from trackmill.sources.tables import stream_table
-from trackmill.streaming.runner import DEFAULT_INTERVAL, batch_name, first_sightings, start_batches, start_writer
+from trackmill.streaming.redeliveries import start_new_records
+from trackmill.streaming.runner import DEFAULT_INTERVAL, batch_name, start_batches
 from trackmill.workspace import Metrics, measure, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -23,9 +24,12 @@ def start_landing(records: DataFrame, output: str, interval: str | None = DEFAUL
     A batch's files span few days, so their statistics let a reader skip the others. Folders by day would multiply the
     files of every batch that holds late records.
     """
-    landed = first_sightings(records, schemas.RECORD_ID).withColumn("utc_day", utc_day("msg_time"))
-    writer = landed.writeStream.format("parquet").option("path", f"{output}/records")
-    return start_writer(records.sparkSession, writer, output, interval)
+
+    def append_batch(new: DataFrame, batch_id: int) -> None:
+        landed = new.withColumn("utc_day", utc_day("msg_time"))
+        append_once(new.sparkSession, f"{output}/records", batch_name(batch_id), landed.write.parquet)
+
+    return start_new_records(records, append_batch, output, interval)
 
 
 def read_landed(spark: SparkSession, output: str) -> DataFrame:

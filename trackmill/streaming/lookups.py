@@ -13,7 +13,7 @@ from trackmill.plans.lookup.calls import answered_requests
 from trackmill.plans.lookup.remote import request_chunks
 from trackmill.plans.uri_files.validation import valid_lines
 from trackmill.registry import query
-from trackmill.sinks.commit import append_once, commit_once, read_appended
+from trackmill.sinks.commit import append_once, commit_once, committed_names, read_appended
 from trackmill.sinks.merged_table import MergedTable
 from trackmill.sources.service import CHUNK_SIZE
 from trackmill.sources.tables import read_calls, stream_table
@@ -92,9 +92,9 @@ def start_chunking(
 
 def read_chunks(spark: SparkSession, output: str) -> DataFrame:
     """The chunks handed out so far and, with ``emitted`` false, each bucket's waiting URIs."""
-    last_batch = max(Storage(spark, output).names(f"{output}/chunks"), default=batch_name(0))
-    waiting = read_appended(spark, f"{output}/chunks/{last_batch}", _CHUNK).where("NOT emitted AND n_uris > 0")
-    return read_appended(spark, f"{output}/chunks", _CHUNK, nested=True).where("emitted").union(waiting)
+    batches = [f"{output}/chunks/{name}" for name in committed_names(Storage(spark, output), f"{output}/chunks")]
+    waiting = spark.read.schema(_CHUNK).parquet(*batches[-1:]).where("NOT emitted AND n_uris > 0")
+    return spark.read.schema(_CHUNK).parquet(*batches).where("emitted").union(waiting)
 
 
 @query
@@ -105,11 +105,6 @@ def stream_lookup_chunks(spark: SparkSession, data_dir: str, output: str | None
     return read_chunks(spark, output)
 
 
-def _distinct_events(events: DataFrame) -> DataFrame:
-    """Per URI, one row for its earliest message and one for each time of an answer."""
-    return events.groupBy("uri", "called_at").agg(F.expr("min(msg_time) AS msg_time"), F.expr("max(batch) AS batch"))
-
-
 def _match_table(spark: SparkSession, output: str) -> MergedTable:
     schema = "uri string, first_msg_time timestamp, answered_at timestamp, batch bigint"
     return MergedTable(spark, f"{output}/matches", schema, lambda rows: latest(rows, ["uri"], ["batch"]))
@@ -120,30 +115,26 @@ def start_matching(
 ) -> StreamingQuery:
     """Keep, per URI of the message stream, the first answer in the stream of calls within ``max_wait`` seconds.
 
-    A late message can move a URI's first time back by any amount, so all answer times are kept in ``output/events``.
-    Each batch matches anew just the URIs that it mentions.
+    A late message can move a URI's first time back by any amount, so its entry in the state store holds that time and
+    the distinct times of its answers, one for each run that fetched it. A batch only touches the URIs that it mentions.
     """
-    spark = records.sparkSession
-    schema = "uri string, called_at timestamp, msg_time timestamp, batch bigint"
-    events, matches = MergedTable(spark, f"{output}/events", schema, _distinct_events), _match_table(spark, output)
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        load = batch.selectExpr("*", f"{batch_id}L AS batch")
-        uri_bytes = events.merge(batch_name(batch_id), load, size="coalesce(sum(octet_length(uri) + 16), 0)")["size"]
-        history = events.read_loads()
-        touched = history.where(f"batch = {batch_id}").select("uri").distinct()
-        relevant = join_sized(history, touched, ["uri"], uri_bytes)
-        firsts = relevant.where("msg_time IS NOT NULL").groupBy("uri").agg(F.expr("min(msg_time) AS first_msg_time"))
-        in_time = join_skewed(relevant.where("called_at IS NOT NULL"), firsts, ["uri"]).where(
-            f"unix_micros(called_at) - unix_micros(first_msg_time) BETWEEN 0 AND {max_wait * MICROS_PER_SECOND}"
-        )
-        answers = in_time.groupBy("uri").agg(F.expr("min(called_at) AS answered_at"))
-        matched = firsts.join(answers, "uri", "left")
-        matches.merge(batch_name(batch_id), matched.selectExpr("*", f"{batch_id}L AS batch"))
+    matches = _match_table(records.sparkSession, output)
+    in_time = f"unix_micros(called_at) - unix_micros(first_msg_time) BETWEEN 0 AND {max_wait * MICROS_PER_SECOND}"
+    answered_at = f"array_min(filter(answer_times, called_at -> {in_time})) AS answered_at"
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        matched = changed.where("first_msg_time IS NOT NULL").selectExpr("*", f"{batch_id}L AS batch")
+        matches.merge(batch_name(batch_id), matched)
 
     messages = with_valid_uri(records).select("uri", "msg_time")
-    both = messages.unionByName(answered_requests(calls).select("uri", "called_at"), allowMissingColumns=True)
-    return start_batches(both.where("uri IS NOT NULL"), match, output, interval)
+    per_uri = (
+        messages.unionByName(answered_requests(calls).select("uri", "called_at"), allowMissingColumns=True)
+        .where("uri IS NOT NULL")
+        .groupBy("uri")
+        .agg(F.min("msg_time").alias("first_msg_time"), F.collect_set("called_at").alias("answer_times"))
+        .selectExpr("uri", "first_msg_time", answered_at)
+    )
+    return start_stored_batches(per_uri, store, output, interval, mode="update")
 
 
 def read_matches(spark: SparkSession, output: str) -> DataFrame:

@@ -16,13 +16,8 @@ from trackmill.registry import query
 from trackmill.schemas import RECORD_ID
 from trackmill.sinks.merged_table import MergedTable
 from trackmill.sources.tables import stream_table
-from trackmill.streaming.runner import (
-    DEFAULT_INTERVAL,
-    batch_name,
-    first_sightings,
-    start_batches,
-    start_stored_batches,
-)
+from trackmill.streaming.redeliveries import start_new_records
+from trackmill.streaming.runner import DEFAULT_INTERVAL, batch_name, start_batches
 from trackmill.workspace import scratch_folder
 
 COUNT_WINDOW = "300 seconds"
@@ -94,8 +89,10 @@ def start_trending(records: DataFrame, output: str, interval: str | None = DEFAU
     reach = STEPS_PER_TREND_WINDOW - 1
     windows = f"explode(sequence(step - {reach}, step)) AS first_step"
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        span = counts.merge(batch_name(batch_id), batch, first="min(step)", last="max(step)")
+    def update(new: DataFrame, batch_id: int) -> None:
+        batch = new.withColumn("step", period_no("msg_time", TREND_STEP_SECONDS))
+        messages = with_valid_uri(batch).where("uri IS NOT NULL").selectExpr("step", "uri", "1 AS n_messages")
+        span = counts.merge(batch_name(batch_id), messages, first="min(step)", last="max(step)")
         if not span["n_rows"]:
             return
         first, last = span["first"] - reach, span["last"] + reach
@@ -105,10 +102,7 @@ def start_trending(records: DataFrame, output: str, interval: str | None = DEFAU
         leaders = top_k(_sum_by(mentions, "first_step", "uri"), ["first_step"], "n_messages", "uri", N_TRENDING)
         charts.merge(batch_name(batch_id), leaders.selectExpr("*", f"{batch_id}L AS batch"))
 
-    quarter_hour = period_no("msg_time", TREND_STEP_SECONDS).alias("step")
-    messages = with_valid_uri(records).where("uri IS NOT NULL").select(*RECORD_ID, quarter_hour, "uri")
-    new = first_sightings(messages, RECORD_ID).selectExpr("step", "uri", "1 AS n_messages")
-    return start_stored_batches(new, update, output, interval)
+    return start_new_records(records.select(*RECORD_ID, "msg_time", "msg_value"), update, output, interval)
 
 
 def read_trending(spark: SparkSession, output: str) -> DataFrame:
@@ -159,7 +153,7 @@ def start_sessions(records: DataFrame, output: str, interval: str | None = DEFAU
         table.merge(batch_name(batch_id), _merge_spans(cells, "cell"))
 
     sized = records.selectExpr(*RECORD_ID, "msg_time", "coalesce(octet_length(msg_value), 0) AS n_bytes")
-    return start_stored_batches(first_sightings(sized, RECORD_ID), update, output, interval)
+    return start_new_records(sized, update, output, interval)
 
 
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:

@@ -22,7 +22,7 @@ _STATE_ON_DISK = {
 BatchHandler = Callable[[DataFrame, int], object]
 
 
-def start_writer(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
+def _start_writer(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a batch every ``interval`` until stopped; with None, work off what is there and end."""
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
@@ -35,12 +35,16 @@ def start_writer(spark: SparkSession, writer: DataStreamWriter, output: str, int
             spark.conf.unset(key)
 
 
-def start_batches(stream: DataFrame, handle: BatchHandler, output: str, interval: str | None) -> StreamingQuery:
+def start_batches(
+    stream: DataFrame, handle: BatchHandler, output: str, interval: str | None, mode: str = "append"
+) -> StreamingQuery:
     """Call ``handle(batch, batch_id)`` for each batch. After a restart it may see the last batch again."""
-    return start_writer(stream.sparkSession, stream.writeStream.foreachBatch(handle), output, interval)
+    return _start_writer(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), output, interval)
 
 
-def start_stored_batches(stream: DataFrame, handle: BatchHandler, output: str, interval: str | None) -> StreamingQuery:
+def start_stored_batches(
+    stream: DataFrame, handle: BatchHandler, output: str, interval: str | None, mode: str = "append"
+) -> StreamingQuery:
     """:func:`start_batches` for a stream with state, which has to be evaluated exactly once per batch.
 
     The handler gets a stored copy. It may read that often or not at all, and its joins are planned adaptively, which
@@ -51,7 +55,7 @@ def start_stored_batches(stream: DataFrame, handle: BatchHandler, output: str, i
         with temporary_copy(stream.sparkSession, batch) as copy:
             handle(copy, batch_id)
 
-    return start_batches(stream, handle_copy, output, interval)
+    return start_batches(stream, handle_copy, output, interval, mode)
 
 
 def batch_name(batch_id: int) -> str:
