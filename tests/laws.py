@@ -7,7 +7,6 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import artists_of, grouped
-from trackmill.operators.graph.cliques import CROWD_SIZE
 from trackmill.plans.network.structure import artist_influence
 
 
@@ -40,20 +39,15 @@ def check_recommendations(rows, tables):
     """Each artist's list holds the likeliest of all two-step walks to artists it shares no track with."""
     known = [track for track in tables["track_catalog"] if not held_out(track)]
     partners = brute_force.links(known)
-    close = brute_force.links([track for track in known if len(artists_of(track)) <= CROWD_SIZE])
-    ties = {artist: Counter(close.get(artist)) for artist in partners}
-    for hub, *others in (sorted(artists_of(track)) for track in known if len(artists_of(track)) > CROWD_SIZE):
-        for other in others:
-            ties[hub][other] = ties[other][hub] = ties[hub][other] + (len(others) + 1) / 2
-    strength = {artist: own.total() for artist, own in ties.items()}
+    strength = {artist: own.total() for artist, own in partners.items()}
 
     recommended = grouped(rows, "artist_uri")
     assert recommended.keys() <= partners.keys()
-    for artist, own in ties.items():
+    for artist, own in partners.items():
         chance = defaultdict(float)
         for via in own:
-            for other in close.get(via, {}).keys() - partners[artist].keys() - {artist}:
-                chance[other] = max(chance[other], own[via] / strength[artist] * (ties[via][other] / strength[via]))
+            for other in partners[via].keys() - partners[artist].keys() - {artist}:
+                chance[other] = max(chance[other], own[via] / strength[artist] * (partners[via][other] / strength[via]))
         ranked = sorted(recommended[artist], key=lambda row: row["rank_no"])
         assert [row["rank_no"] for row in ranked] == list(range(1, len({row["related_uri"] for row in ranked}) + 1))
         assert [row["score"] for row in ranked] == sorted(chance.values(), reverse=True)[:10]

@@ -10,18 +10,20 @@ from tests.support import NO_SHORTCUTS, assert_same_rows, frame, rows_of, sessio
 from trackmill import schemas
 from trackmill.functions.tracks import IS_HELD_OUT
 from trackmill.operators import joins
-from trackmill.operators.graph.cliques import CROWD_SIZE, count_neighbours, memberships, sparse_edges
-from trackmill.plans.network.related import recommend_and_test
+from trackmill.operators.graph.cliques import count_neighbours, memberships
+from trackmill.operators.graph.communities import modularity_communities
+from trackmill.plans.network.related import recommend_and_test, recommend_partners
 from trackmill.plans.network.structure import artist_components, artist_hops, find_scenes
 
 SEVERAL_TASKS = NO_SHORTCUTS | {"spark.sql.shuffle.partitions": "2"}
+CLIQUES = "members array<string>, weight long"
 
 
 @pytest.fixture(scope="module")
 def crowded(spark, tmp_path_factory):
     random = Random(3)
     lineups = [
-        *(range(first, first + CROWD_SIZE + extra) for first, extra in [(0, 8), (0, 8), (25, 1), (70, 0)]),
+        *(range(first, first + size) for first, size in [(0, 40), (0, 40), (25, 33), (70, 32)]),
         *(random.sample(range(150), random.choice([2, 2, 3])) for _ in range(150)),
         *([149, partner] for partner in random.choices(range(140), k=150)),
         *pairwise(range(149, 157)),
@@ -38,6 +40,7 @@ def crowded(spark, tmp_path_factory):
 @pytest.mark.parametrize("query", [artist_components, artist_hops])
 def test_searches_do_not_depend_on_which_task_holds_an_edge(spark, crowded, monkeypatch, query):
     monkeypatch.setattr("trackmill.operators.graph.distances._PASSES_BEFORE_PRUNING", 2)
+    monkeypatch.setattr("trackmill.operators.graph.components.EDGES_PER_BLOCK", 3)
     with session_settings(spark, SEVERAL_TASKS):
         assert_same_rows(crowded.run(query), getattr(brute_force, query.__name__)(crowded))
 
@@ -56,7 +59,7 @@ def test_communities_do_not_depend_on_partitioning(spark, crowded):
 
 
 def test_crowds_that_share_a_conductor_stay_apart_although_their_lineups_vary(spark):
-    choirs = [[f"{name}-{number:02d}" for number in range(2 * CROWD_SIZE)] for name in ("north", "south", "west")]
+    choirs = [[f"{name}-{number:02d}" for number in range(64)] for name in ("north", "south", "west")]
     lineups = [["conductor", *choir[n_absent:]] for choir in choirs for n_absent in range(5)]
     tracks = frame(spark, [{"artists": [{"uri": uri} for uri in lineup]} for lineup in lineups], schemas.TRACK)
     community = {row.artist_uri: row.community_uri for row in find_scenes(tracks).collect()}
@@ -83,10 +86,21 @@ def test_a_third_of_the_sample_artists_get_a_hit(sample):
     assert report["hit_share"] >= 1 / 3
 
 
-def test_a_huge_crowd_costs_no_more_than_its_members(spark):
+def test_a_guest_is_led_into_a_lineup_of_any_size(spark):
+    sizes = range(11, 60)
+    cliques = [([f"{size}-{number}" for number in range(size)], 1) for size in sizes]
+    cliques += [([f"guest of {size}", f"{size}-7"], 1) for size in sizes]
+    counts = recommend_partners(memberships(frame(spark, cliques, CLIQUES))).groupBy("artist_uri").count()
+    assert {n for artist, n in counts.collect() if artist.startswith("guest")} == {10}
+    assert counts.count() == sum(sizes)
+
+
+def test_two_nearly_equal_huge_lineups_cost_no_more_than_their_members(spark):
     size = 50_000
-    crowd = [str(number) for number in range(size)]
-    cliques = frame(spark, [(crowd, 1), (["1", "2", "x"], 2)], "members array<string>, weight long")
-    assert sparse_edges(cliques).count() == 2 * (size - 1) + 6
-    degrees = count_neighbours(memberships(cliques)).groupBy("degree").count()
-    assert dict(degrees.collect()) == {size - 1: size - 2, size: 2, 2: 1}
+    crowd = [str(number) for number in range(size + 1)]
+    members = memberships(frame(spark, [(crowd[:-1], 1), (crowd[1:], 1), (["1", "2", "x"], 2)], CLIQUES))
+    degrees = count_neighbours(members).groupBy("degree").count()
+    assert dict(degrees.collect()) == {size: size - 3, size + 1: 2, size - 1: 2, 2: 1}
+    n_recommended = dict(recommend_partners(members).groupBy("artist_uri").count().collect())
+    assert n_recommended == dict.fromkeys(crowd[3:], 1) | {"0": 2, crowd[-1]: 2, "x": 10}
+    assert modularity_communities(members).count() == size + 2

@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 from trackmill.operators.graph.edges import with_end_values
 from trackmill.operators.joins import join_skewed
 from trackmill.operators.pairs import pair_entries
-from trackmill.workspace import materialize
-
-# A clique with more members than this is a crowd.
-CROWD_SIZE = 32
+from trackmill.workspace import keeps_only_result, materialize
 
 
 def memberships(cliques: DataFrame) -> DataFrame:
@@ -25,30 +22,52 @@ def memberships(cliques: DataFrame) -> DataFrame:
     return materialize(numbered.selectExpr("explode(members) AS node", "* EXCEPT (members)"))
 
 
+def find_twins(members: DataFrame) -> DataFrame:
+    """Each ``node`` with the least ``twin`` and the number ``n_twins`` of the nodes in exactly the same cliques.
+
+    Twins have the same links, so one of them can stand for all. Sets of cliques are compared by 128-bit digests.
+    """
+    digests = (F.bit_xor(F.xxhash64("clique", F.lit(half))).alias(half) for half in ("left", "right"))
+    nodes = members.groupBy("node").agg(F.struct(*digests).alias("cliques"))
+    twins = nodes.groupBy("cliques").agg(F.min("node").alias("twin"), F.count("*").alias("n_twins"))
+    return materialize(join_skewed(nodes, twins, ["cliques"]).drop("cliques"))
+
+
+def twin_memberships(members: DataFrame, twins: DataFrame) -> DataFrame:
+    """The memberships of those nodes that stand for their twins, with ``n_twins``."""
+    return materialize(join_skewed(members, twins.where("node = twin").drop("twin"), ["node"]))
+
+
+@keeps_only_result
 def count_neighbours(members: DataFrame) -> DataFrame:
     """``node`` and ``degree``, the number of other nodes with which it shares a clique.
 
-    A node's largest clique, its home, counts by its size alone. Only the members of its other cliques are listed, to
-    see which of them the home lacks.
+    Twins are counted together. Their largest clique, the home, counts by its size alone. Only the sets of twins in
+    their other cliques are listed, to see which of them the home lacks.
     """
-    homes = members.groupBy("node").agg(F.expr("max(struct(size, clique)) AS home"))
+    twins = find_twins(members)
+    seats = twin_memberships(members, twins)
+    homes = seats.groupBy("node").agg(F.expr("max(struct(size, clique)) AS home"))
     visits = (
-        join_skewed(members, homes, ["node"])
+        join_skewed(seats, homes, ["node"])
         .groupBy("clique")
         .agg(
             F.expr("collect_list(if(clique = home.clique, NULL, struct(node, home.clique))) AS visitor"),
-            F.expr("collect_list(node) AS met"),
+            F.expr("collect_list(struct(node AS met, n_twins)) AS others"),
         )
     )
     further = (
-        pair_entries(visits.drop("clique"), "visitor", "met")
-        .select("visitor.*", "met")
+        pair_entries(visits.drop("clique"), "visitor", "others")
+        .select("visitor.*", "others.*")
         .distinct()
-        .join(members.selectExpr("clique", "node AS met", "true AS at_home"), ["clique", "met"], "left")
+        .join(seats.selectExpr("clique", "node AS met", "true AS at_home"), ["clique", "met"], "left")
         .groupBy("node")
-        .agg(F.expr("count_if(at_home IS NULL) AS n_further"))
+        .agg(F.expr("sum(if(at_home, 0, n_twins)) AS n_further"))
+    )
+    degrees = homes.join(further, "node", "left").selectExpr(
+        "node AS twin", "home.size - 1 + coalesce(n_further, 0) AS degree"
     )
-    return homes.join(further, "node", "left").selectExpr("node", "home.size - 1 + coalesce(n_further, 0) AS degree")
+    return join_skewed(twins, degrees, ["twin"]).select("node", "degree")
 
 
 def linked_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -65,21 +84,8 @@ def linked_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return shared.select("src", "dst").distinct()
 
 
-def sparse_edges(cliques: DataFrame) -> DataFrame:
-    """``src``, ``dst`` and ``weight`` of edges in both directions, with a bounded number per membership.
-
-    A small clique gives all its links, which are marked ``is_close``. A crowd gives a star around its first member,
-    which connects the same nodes and weighs as much as its links together. All weights are doubled to stay whole.
-    """
-    is_close = f"size(members) <= {CROWD_SIZE}"
-    spokes = cliques.selectExpr(
-        f"{is_close} AS is_close",
-        f"if({is_close}, 2, size(members)) * weight AS weight",
-        f"posexplode(if({is_close}, members, slice(members, 1, 1))) AS (position, hub)",
-        "members",
-    ).selectExpr("is_close", "weight", "hub", "explode(slice(members, position + 2, size(members))) AS member")
-    return (
-        spokes.selectExpr("stack(2, hub, member, member, hub) AS (src, dst)", "weight", "is_close")
-        .groupBy("src", "dst")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("any(is_close) AS is_close"))
-    )
+def twin_links(seats: DataFrame) -> DataFrame:
+    """``src``, ``dst`` and ``weight`` of the links, both ways, between the nodes of :func:`twin_memberships`."""
+    cliques = seats.groupBy("clique", "weight").agg(F.collect_list("node").alias("src"))
+    links = pair_entries(cliques.selectExpr("src", "src AS dst", "weight"), "src", "dst").where("src != dst")
+    return links.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))

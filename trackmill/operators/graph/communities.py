@@ -7,18 +7,18 @@ The graph is kept as seats: how many members (``n``) a group (``node``) has in a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.graph.cliques import CROWD_SIZE
 from trackmill.operators.graph.edges import follow_labels, name_groups
 from trackmill.operators.joins import join_skewed
-from trackmill.workspace import materialize, materialize_measured
+from trackmill.workspace import keeps_only_result, materialize, materialize_measured
 
 
+@keeps_only_result
 def modularity_communities(members: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """``node``, ``first_node`` and ``n_nodes`` of its community, from the memberships of cliques of two or more.
 
     On each level all groups at once pick the company that raises modularity most, and the graph is contracted
     accordingly. This ends when a level promises less than ``min_gain``; a level that fails to raise modularity is
-    undone. Nothing depends on chance or on partitioning, so equal input gives an equal division.
+    undone. Lots are hashes and nothing depends on partitioning, so equal input gives an equal division.
     """
     (total_weight,) = members.selectExpr("coalesce(sum(weight * (size - 1)), 1)").first()
     seats = members.selectExpr("node", "clique", "size", "weight", "1L AS n")
@@ -26,7 +26,7 @@ def modularity_communities(members: DataFrame, min_gain: float = 0.005) -> DataF
     levels, best_modularity = [], -1.0
     while True:
         moves, level = materialize_measured(
-            _best_moves(seats, total_weight),
+            _best_moves(_offers(seats, len(levels)), total_weight),
             modularity="coalesce(sum(modularity), 0)",
             gain="coalesce(sum(gain), 0)",
         )
@@ -46,52 +46,48 @@ def modularity_communities(members: DataFrame, min_gain: float = 0.005) -> DataF
     return name_groups(materialize(follow_labels(levels or [alone]).select("node", "label")))
 
 
-def _offers(seats: DataFrame) -> DataFrame:
-    """For each group ``src``, the groups ``dst`` that it could join, with the ``weight`` of its links to their company.
+def _offers(seats: DataFrame, level_no: int) -> DataFrame:
+    """For each group ``src``, the companies ``dst`` that it could join, with the ``weight`` of its links to them.
 
-    In a clique of few groups each is offered every other, and that group is the company. A crowd is offered as a
-    whole: the company is all its other groups, so every link counts although none is listed. It goes by the name of
-    its group with the least hash, which two crowds are only likely to share if they are nearly the same.
+    A clique of any size is offered as a whole: the company is all its other groups, so every link counts although
+    none is listed. It goes by the name of the group with the least lot, which each draws with a chance in proportion
+    to its strength. So cliques around one strong group pool their offers, as do cliques that are nearly the same.
     ``inner_weight`` is spread over a group's rows and sums to the weight of the links within it.
     """
-    strengths = seats.groupBy("node").agg(F.expr("sum(weight * n * (size - 1)) AS strength"))
-    cliques = (
-        join_skewed(seats, strengths, ["node"])
-        .groupBy("clique", "size", "weight")
-        .agg(
-            F.expr("collect_list(struct(xxhash64(node) AS lot, node, n, strength)) AS seated"),
-            F.expr("sum(strength) AS joint_strength"),
-        )
-        .withColumn("is_crowd", F.size("seated") > CROWD_SIZE)
-        .withColumn("hosts", F.expr("if(is_crowd, array(array_max(seated)), seated)"))
+    uniform = f"(shiftrightunsigned(xxhash64(node, {level_no}), 12) + 1) / {2**52}D"
+    groups = (
+        seats.groupBy("node")
+        .agg(F.expr("sum(weight * n * (size - 1)) AS strength"))
+        .withColumn("lot", F.expr(f"-ln({uniform}) / strength"))
     )
-    n_partners = "CASE WHEN is_crowd THEN size - own.n WHEN host.node != own.node THEN host.n ELSE 0 END"
     return (
-        cliques.selectExpr("* EXCEPT (seated)", "explode(seated) AS own")
-        .selectExpr("* EXCEPT (hosts)", "posexplode(hosts) AS (position, host)")
-        .groupBy(F.expr("own.node AS src"), F.expr("host.node AS dst"))
+        join_skewed(seats, groups, ["node"])
+        .selectExpr(
+            "*",
+            "min(struct(lot, node)) OVER (PARTITION BY clique) AS host",
+            "sum(strength) OVER (PARTITION BY clique) AS joint_strength",
+        )
+        .groupBy(F.expr("node AS src"), F.expr("host.node AS dst"))
         .agg(
-            F.expr("max(own.strength) AS strength"),
-            F.expr("max(if(is_crowd, joint_strength - own.strength, host.strength)) AS company_strength"),
-            F.expr("any(is_crowd OR (host.strength, host.node) > (own.strength, own.node)) AS is_stronger"),
-            F.expr(f"sum(weight * own.n * {n_partners}) AS weight"),
-            F.expr("sum(if(position = 0, weight * own.n * (own.n - 1), 0)) AS inner_weight"),
+            F.expr("max(strength) AS strength"),
+            F.expr("max(joint_strength - strength) AS company_strength"),
+            F.expr("sum(weight * n * (size - n)) AS weight"),
+            F.expr("sum(weight * n * (n - 1)) AS inner_weight"),
         )
     )
 
 
-def _best_moves(seats: DataFrame, total_weight: int) -> DataFrame:
+def _best_moves(offers: DataFrame, total_weight: int) -> DataFrame:
     """Each group's next ``label``, the ``gain`` that the move promises and the group's share of present ``modularity``.
 
-    A group only moves to a crowd or a stronger group, so that two partners do not just trade places.
+    Every move leads to a lesser lot, so two partners never just trade places.
     """
     gain = f"2 * (weight - strength / {total_weight} * company_strength) / {total_weight}"
-    moves = "best.gain > 0 AND best.is_stronger AND best.dst != src"
+    moves = "best.gain > 0 AND best.dst != src"
     return (
-        _offers(seats)
-        .groupBy("src")
+        offers.groupBy("src")
         .agg(
-            F.expr(f"max(struct({gain} AS gain, dst, is_stronger)) AS best"),
+            F.expr(f"max(struct({gain} AS gain, dst)) AS best"),
             F.expr(f"sum(inner_weight) / {total_weight} - pow(max(strength) / {total_weight}, 2) AS modularity"),
         )
         .selectExpr(

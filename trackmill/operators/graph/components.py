@@ -7,8 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmill.operators.graph import edges as graph_edges
-from trackmill.operators.graph.edges import edge_blocks, follow_labels, name_groups, number_nodes, with_end_values
+from trackmill.operators.graph.edges import (
+    EDGES_PER_BLOCK,
+    edge_blocks,
+    follow_labels,
+    name_groups,
+    number_nodes,
+    with_end_values,
+)
 from trackmill.workspace import keeps_only_result, materialize, materialize_measured
 
 
@@ -29,7 +35,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     edges, levels = edges.select("src", "dst"), []
     while True:
         edges, size = materialize_measured(edges.distinct(), n_edges="count(*)")
-        is_last = size["n_edges"] <= graph_edges.EDGES_PER_BLOCK
+        is_last = size["n_edges"] <= EDGES_PER_BLOCK
         lots = [f"xxhash64({len(levels)}, {end}) AS {end}_lot" for end in ("src", "dst")]
         labels = (
             (edges.coalesce(1) if is_last else edges)

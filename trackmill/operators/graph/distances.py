@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from trackmill.operators.graph.components import connected_components
 from trackmill.operators.graph.edges import edge_blocks, number_nodes, with_end_values
 from trackmill.operators.joins import join_skewed
-from trackmill.workspace import materialize, materialize_measured
+from trackmill.workspace import keeps_only_result, materialize, materialize_measured
 
 _UNREACHED = 1 << 62
 _PASSES_BEFORE_PRUNING = 10
 
 
+@keeps_only_result
 def distances_from(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``node`` and ``distance`` in edges for everything that directed edges reach from the nodes of ``sources``.
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.operators.joins import join_sized, join_skewed
-from trackmill.workspace import materialize, materialize_measured
+from trackmill.workspace import keeps_only_result, materialize, materialize_measured
 
 _MAX_STEPS_PER_JOB = 8
 _STATE_BYTES_PER_NODE = 48
 
 
+@keeps_only_result
 def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """``node`` and ``score`` from the memberships of cliques with at least two members.
 

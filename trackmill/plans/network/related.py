@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.tracks import IS_HELD_OUT
-from trackmill.operators.graph.cliques import CROWD_SIZE, count_neighbours, linked_pairs, memberships, sparse_edges
+from trackmill.operators.graph.cliques import (
+    count_neighbours,
+    find_twins,
+    linked_pairs,
+    memberships,
+    twin_links,
+    twin_memberships,
+)
 from trackmill.operators.graph.edges import with_end_values
 from trackmill.operators.joins import join_skewed
 from trackmill.operators.ordered import Ordering, with_preceding
@@ -14,50 +21,42 @@ from trackmill.operators.ranking import top_k
 from trackmill.plans.network.ties import lineups
 from trackmill.registry import query
 from trackmill.sources.tables import read_table
-from trackmill.workspace import Metrics, concurrently, materialize
+from trackmill.workspace import Metrics, concurrently, keeps_only_result, materialize
 
 log = logging.getLogger(__name__)
 
 
-def _ranked_steps(ties: DataFrame, artists: DataFrame, k: int) -> DataFrame:
-    """The ties between artist numbers, each with its ``chance``, its places in its list and a ``depth``.
+def _ranked_steps(seats: DataFrame, k: int) -> DataFrame:
+    """The ties between sets of twins, each with its ``chance``, its ``place`` in its list and a ``depth``.
 
     The depth says how much of the partner's list has to be read. Of such a list, sorted by weight, an artist with
-    ``d`` close partners can rule out at most ``d`` entries, so its best ``k`` are among the first ``d + k``. An artist
-    from a crowd may also know any other such artist, so for it those entries are read but take up no place.
+    ``d`` ties can rule out at most ``d`` entries, so its best ``k`` are among the first ``d + k``.
     """
+    ties = materialize(twin_links(seats))
     totals = (
-        ties.groupBy(F.expr("src AS node"))
-        .agg(F.expr("sum(weight) AS weight"), F.expr("count_if(is_close) AS n_close"))
-        .join(artists, "node")
-        .selectExpr("node", "struct(number, weight, n_close, degree > n_close AS in_crowd) AS artist")
+        seats.groupBy("node")
+        .agg(F.expr("sum(weight * (size - 1)) AS strength"))
+        .join(ties.groupBy(F.expr("src AS node")).agg(F.expr("count(*) AS n_ties")), "node")
+        .selectExpr("node", "struct(strength, n_ties) AS artist")
     )
     steps = with_end_values(ties, totals, "artist").selectExpr(
-        "src_artist.number AS src",
-        "dst_artist.number AS dst",
+        "src",
+        "dst",
         "xxhash64(dst) AS lot",
-        "is_close",
-        "src_artist.in_crowd",
-        "dst_artist.in_crowd AS into_crowd",
-        "weight / src_artist.weight AS chance",
-        f"least(src_artist.n_close + {k}, dst_artist.n_close) AS depth",
+        "weight / src_artist.strength AS chance",
+        f"least(src_artist.n_ties + {k}, dst_artist.n_ties) AS depth",
     )
     by_chance = Ordering(["src"], ["lot"], F.expr("struct(-chance, shiftright(lot, 54))"))
-    places = {"place": "int(is_close)", "place_for_crowds": "int(is_close AND NOT into_crowd)"}
-    return materialize(with_preceding(materialize(steps), by_chance, sums=places))
+    return materialize(with_preceding(materialize(steps), by_chance, sums={"place": "1"}))
 
 
 def _likeliest_walks(steps: DataFrame) -> DataFrame:
     """``src``, ``dst``, its ``lot`` and the ``score`` of the best two-step walk, for ends that no tie joins."""
-    first = steps.where("depth > 0").selectExpr(
-        "src", "dst AS via", "chance AS first_chance", "in_crowd", "explode(sequence(0, depth - 1)) AS place"
-    )
-    second = steps.where("is_close").selectExpr(
-        "src AS via", "dst", "lot", "chance", "stack(2, false, place, true, place_for_crowds) AS (in_crowd, place)"
-    )
+    first = steps.selectExpr("src", "dst AS via", "chance AS first_chance", "explode(sequence(0, depth - 1)) AS place")
+    second = steps.selectExpr("src AS via", "dst", "lot", "chance", "place")
     return (
         # Spark's size estimates ignore generators, so it might broadcast a side that is far larger than its files.
-        join_skewed(first, second.hint("merge"), ["via", "in_crowd", "place"])
+        join_skewed(first, second.hint("merge"), ["via", "place"])
         .where("src != dst")
         .selectExpr("src", "dst", "lot", "first_chance * chance AS score")
         .union(steps.selectExpr("src", "dst", "lot", "NULL"))
@@ -67,26 +66,27 @@ def _likeliest_walks(steps: DataFrame) -> DataFrame:
     )
 
 
-def recommend_partners(ties: DataFrame, members: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
+@keeps_only_result
+def recommend_partners(members: DataFrame, k: int = 10) -> DataFrame:
     """For each artist the ``k`` best partners of partners with whom it shares no lineup.
 
     A candidate's ``score`` is the chance of the likeliest two-step walk to it, when each step follows a tie in
-    proportion to its weight; a hash of its URI breaks ties. Being one of a crowd says little about who fits with
-    whom, so such a tie can start a walk, but the second step leads to a close partner. The result is exact although a
-    hub's partners are never paired up. ``artists`` gives each ``node`` its ``degree`` and a ``number`` to walk with.
+    proportion to its weight; hashes of the URIs break ties. The rule is the same for lineups of any size, and the
+    result is exact. Artists with the same lineups walk as one, and a hub's partners are never paired up.
     """
-    walks = materialize(_likeliest_walks(_ranked_steps(ties, artists, k)))
-    crowds = join_skewed(members.where(f"size > {CROWD_SIZE}"), artists, ["node"])
-    crowd_mates = linked_pairs(walks, crowds.selectExpr("number AS node", "clique"))
-    strangers = walks.join(crowd_mates, ["src", "dst"], "left_anti")
-    names = artists.selectExpr("node AS uri", "number AS node")
-    return with_end_values(top_k(strangers, ["src"], "score", "lot", k), names, "uri").selectExpr(
-        "src_uri AS artist_uri", "rank_no", "dst_uri AS related_uri", "score"
-    )
+    twins = find_twins(members)
+    walks = _likeliest_walks(_ranked_steps(twin_memberships(members, twins), k))
+    best_sets = top_k(walks, ["src"], "score", "lot", k).selectExpr("src AS twin", "dst", "score")
+    drawn = twins.selectExpr("twin AS dst", "node AS related_uri", "xxhash64(node) AS lot")
+    leaders = top_k(drawn, ["dst"], "lot", "related_uri", k).drop("rank_no")
+    best = top_k(join_skewed(best_sets, leaders, ["dst"]), ["twin"], "score", "lot", k)
+    return join_skewed(twins, best, ["twin"]).selectExpr("node AS artist_uri", "rank_no", "related_uri", "score")
 
 
-def _test_artists(members: DataFrame, artists: DataFrame) -> DataFrame:
+@keeps_only_result
+def _test_artists(members: DataFrame) -> DataFrame:
     """The known artists whose number of known partners rises when the held-out lineups count too."""
+    artists = count_neighbours(members.where("NOT held_out"))
     among_known = join_skewed(members, artists.select("node"), ["node"])
     resized = materialize(among_known.withColumn("size", F.expr("count(*) OVER (PARTITION BY clique)")))
     later = count_neighbours(resized).withColumnRenamed("degree", "later_degree")
@@ -104,19 +104,11 @@ def recommend_and_test(tracks: DataFrame, k: int = 10) -> tuple[DataFrame, Metri
 
     The report says how many known artists gain a known partner there, and for what share of them one was recommended.
     """
-    spark = tracks.sparkSession
-    groups = lineups(tracks.withColumn("held_out", F.expr(IS_HELD_OUT)), "held_out")
-    members = memberships(groups)
-    known = members.where("NOT held_out")
-    artists, ties = concurrently(
-        spark,
-        lambda: materialize(count_neighbours(known).withColumn("number", F.monotonically_increasing_id())),
-        lambda: materialize(sparse_edges(groups.where("NOT held_out"))),
-    )
+    members = memberships(lineups(tracks.withColumn("held_out", F.expr(IS_HELD_OUT)), "held_out"))
     recommended, test_artists = concurrently(
-        spark,
-        lambda: materialize(recommend_partners(ties, known, artists, k)),
-        lambda: materialize(_test_artists(members, artists)),
+        tracks.sparkSession,
+        lambda: recommend_partners(members.where("NOT held_out"), k),
+        lambda: _test_artists(members),
     )
     hits = _measure_hits(recommended, members.where("held_out"), test_artists)
     log.info("related artists on held-out tracks: %s", hits)
