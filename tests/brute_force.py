@@ -223,20 +223,18 @@ def topic_backfill(tables):
                 yield pick(row, "bucket", "file_name", "object_index", "track_uri") | {"topic": track[0]}
 
 
-def flaw_and_id(text: str) -> tuple[str, str]:
-    """What is wrong with a damaged track URI, and the id that was meant."""
+def flaw_and_ids(text: str) -> tuple[str, set[str]]:
+    """What is wrong with a damaged track URI, and the ids that were meant."""
     text = "".join(char for char in text if char != "\t" and not unicodedata.category(char).startswith(("Z", "Cf")))
     if text.startswith(("http://", "https://")):
-        return "link", urlsplit(text).path.rpartition("/track/")[2]
+        return "link", {urlsplit(text).path.rpartition("/track/")[2]}
     if not text.lower().startswith(PREFIX):
-        return "bare_id", text
+        return "bare_id", {text}
     rest = text[len(PREFIX) :]
     if not text.startswith(PREFIX):
-        return "prefix_case", rest
-    for flaw, mark in (("missing_line_end", PREFIX), ("extra_parts", ":")):
-        if mark in rest:
-            return flaw, rest.partition(mark)[0]
-    return "invisible_characters", rest
+        return "prefix_case", {rest}
+    flaw = "missing_line_end" if PREFIX in rest else "extra_parts" if ":" in rest else "invisible_characters"
+    return flaw, {re.match("[0-9A-Za-z]*", part)[0] for part in rest.split(PREFIX)}
 
 
 def dead_letter_recovery(tables):
@@ -245,8 +243,8 @@ def dead_letter_recovery(tables):
     for message in messages(tables, once=True):
         (fields,) = as_text.get(tuple(message[key] for key in RECORD_ID), [message])
         stripped = (fields["track_uri"] or "").strip()
-        flaw, track_id = flaw_and_id(stripped)
-        if message["uri"] is None and (uri := PREFIX + track_id) in known:
+        flaw, track_ids = flaw_and_ids(stripped)
+        for uri in known & {PREFIX + track_id for track_id in track_ids} if message["uri"] is None else ():
             found = {"flaw": "sent_as_text" if uri == stripped else flaw, "uri": uri}
             yield pick(message, *RECORD_ID) | found | pick(fields, "other_field")
 

@@ -5,7 +5,8 @@ import pickle
 from tests import brute_force
 from tests.support import assert_same_rows, frame, pick, rows_of, stop_at_move
 from trackmill.plans.messages.recovery import dead_letter_recovery, repair_messages, topic_backfill
-from trackmill.schemas import RECORD_IDENTITY
+from trackmill.plans.uri_files.repair import repair_lines
+from trackmill.schemas import RECORD_IDENTITY, URI_LINE
 from trackmill.sources.topics import TableTopics
 
 
@@ -35,6 +36,16 @@ def test_only_messages_that_name_a_known_track_are_repaired(spark):
     assert sorted(repaired.select("msg_offset", "flaw").collect()) == list(enumerate(flaws.values()))
 
 
+def test_a_glued_text_yields_each_of_its_tracks_once(spark):
+    glued = "".join(f"music:track:{track_id}" for track_id in ("a1", "b2", "unknown", "a1", "c3:0:30"))
+    uris = [(f"music:track:{track_id}",) for track_id in ("a1", "b2", "c3")]
+    catalog = frame(spark, uris, "uri string")
+    records = frame(spark, [("ids", 0, 0, pickle.dumps({"track_uri": glued}))], f"{RECORD_IDENTITY}, msg_value binary")
+    lines = frame(spark, [{"bucket": "north", "file_name": "track_uris/part.txt", "line_text": glued}], URI_LINE)
+    for repaired in (repair_messages(records, catalog), repair_lines(lines, catalog)):
+        assert sorted(repaired.where("flaw = 'missing_line_end'").select("uri").collect()) == uris
+
+
 def test_dead_letters_are_published_once_wherever_a_run_stops(spark, handmade, tmp_path):
     for commit_point in ("/topics/load-", "/sent"):
         with stop_at_move(into=commit_point):

@@ -12,7 +12,7 @@ from trackmill.operators.joins import join_skewed
 from trackmill.operators.ordered import slice_by_range, with_preceding
 from trackmill.plans.ingest.publish import classify_objects, object_messages
 from trackmill.plans.messages.decode import IS_MESSAGE_TEXT, track_messages
-from trackmill.plans.uri_files.repair import first_repair
+from trackmill.plans.uri_files.repair import repairs
 from trackmill.registry import query
 from trackmill.schemas import RECORD_ID, RECORD_IDENTITY
 from trackmill.sinks.run_log import RunLog
@@ -71,7 +71,7 @@ def topic_backfill(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def repair_messages(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The records without a valid URI that still name a track of the catalog, each once, with ``flaw`` and ``uri``.
+    """The records without a valid URI, once for every ``uri`` of the catalog that they still name, with a ``flaw``.
 
     The flaw is ``sent_as_text`` for a sound URI in a message of JSON text or a printed dict, and otherwise that of
     the URI. Only a record's identity and ``msg_value`` are needed, so a dead-letter table will do as input.
@@ -85,7 +85,7 @@ def repair_messages(records: DataFrame, catalog: DataFrame) -> DataFrame:
     repaired = (
         parse_message_text(letters.distinct())
         .withColumn("stripped", strip(F.coalesce("decoded.track_uri", "track_uri")))
-        .select("*", F.inline(F.array(first_repair("stripped"))))
+        .select("*", F.inline(repairs("stripped")))
         .selectExpr(
             *RECORD_ID,
             "if(uri = stripped, 'sent_as_text', flaw) AS flaw",

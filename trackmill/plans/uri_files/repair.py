@@ -11,34 +11,39 @@ from trackmill.plans.uri_files.validation import bucket_uris, checked_lines
 from trackmill.registry import query
 from trackmill.sources.tables import read_table
 
-_ID = "[0-9A-Za-z]+"
+_ID_CHARACTER = "[0-9A-Za-z]"
+_ID = f"{_ID_CHARACTER}+"
 # Separators, and format characters such as the zero-width space and the byte order mark.
 _INVISIBLE = r"[\p{Z}\p{Cf}\t]"
 
 
-def first_repair(text: str) -> Column:
-    """The first ``flaw`` that explains a text column, with the ``uri`` that was meant; null if none does."""
+def repairs(text: str) -> Column:
+    """The first ``flaw`` that explains a text column, with each distinct ``uri`` that was meant; null if none does."""
     prefix = re.escape(track_prefix())
+    every_id = f"{prefix}((?:(?!{prefix}){_ID_CHARACTER})++)"
+    # For each flaw, how a text with it begins, and the pattern of the ids in such a text.
     shapes = {
-        "invisible_characters": f"{prefix}({_ID})",
-        "prefix_case": f"(?i:{prefix})({_ID})",
-        "missing_line_end": f"{prefix}({_ID}?){prefix}.*",
-        "extra_parts": f"{prefix}({_ID}):.*",
-        "link": f"https?://[^?#]*/track/({_ID})(?:[?#].*)?",
-        "bare_id": f"({_ID})",
+        "invisible_characters": (rf"{prefix}{_ID}\z", rf":({_ID})\z"),
+        "prefix_case": (rf"(?i:{prefix}){_ID}\z", rf":({_ID})\z"),
+        "missing_line_end": (f"(?s){prefix}.*{prefix}", every_id),
+        "extra_parts": (f"{prefix}{_ID}:", every_id),
+        "link": (rf"https?://[^?#]*/track/{_ID}([?#]|\z)", rf"\A[^?#]*/track/({_ID})(?:[?#]|\z)"),
+        "bare_id": (rf"{_ID}\z", f"({_ID})"),
     }
     visible = F.regexp_replace(text, _INVISIBLE, "")
 
-    def repair(flaw: str, shape: str) -> Column:
-        track_id = F.regexp_extract(visible, rf"(?s)\A{shape}\z", 1)
-        uri = F.concat(F.lit(track_prefix()), track_id)
-        return F.when(track_id != "", F.struct(F.lit(flaw).alias("flaw"), uri.alias("uri")))
+    def repair(flaw: str, start: str, ids: str) -> Column:
+        def named(track_id: Column) -> Column:
+            return F.struct(F.lit(flaw).alias("flaw"), F.concat(F.lit(track_prefix()), track_id).alias("uri"))
 
-    return F.coalesce(*(repair(flaw, shape) for flaw, shape in shapes.items()))
+        found = F.array_distinct(F.regexp_extract_all(visible, F.lit(ids)))
+        return F.when(visible.rlike(rf"\A{start}"), F.transform(found, named))
+
+    return F.coalesce(*(repair(flaw, *patterns) for flaw, patterns in shapes.items()))
 
 
 def repair_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each bucket's distinct damaged lines that still name a track of the catalog, with their ``flaw`` and ``uri``.
+    """Each bucket's distinct damaged lines with their ``flaw``, a row for every ``uri`` of the catalog they name.
 
     ``is_new`` says that no sound line of the bucket names that track, so the lookup has missed it. URIs of other
     kinds, such as albums, are never read as tracks.
@@ -48,7 +53,7 @@ def repair_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         .where(~F.col("uri").rlike(rf"\A{re.escape(track_prefix())}{_ID}\z"))
         .groupBy("bucket", F.expr("uri AS stripped"))
         .agg(F.expr("count(*) AS n_lines"))
-        .select("bucket", "stripped", F.inline(F.array(first_repair("stripped"))), "n_lines")
+        .select("bucket", "stripped", F.inline(repairs("stripped")), "n_lines")
     )
     return (
         join_skewed(repaired, catalog.select("uri"), ["uri"])

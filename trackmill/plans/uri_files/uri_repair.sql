@@ -9,17 +9,19 @@ WITH texts AS (
 shapes(place, flaw, shape) AS (
     VALUES (1, 'invisible_characters', '^music:track:([[:alnum:]]+)$'),
            (2, 'prefix_case', '^[Mm][Uu][Ss][Ii][Cc]:[Tt][Rr][Aa][Cc][Kk]:([[:alnum:]]+)$'),
-           (3, 'missing_line_end', '^music:track:([[:alnum:]]+?)music:track:'),
+           (3, 'missing_line_end', '(?s)^music:track:(.*music:track:)'),
            (4, 'extra_parts', '^music:track:([[:alnum:]]+):'),
            (5, 'link', '^https?://[^?#]*/track/([[:alnum:]]+)(?:[?#]|$)'),
            (6, 'bare_id', '^([[:alnum:]]+)$')
 ),
 attempts AS (
-    SELECT *, regexp_extract(regexp_replace(stripped, '[\p{Z}\p{Cf}\t]', '', 'g'), shape, 1) AS id
+    SELECT *, regexp_replace(stripped, '[\p{Z}\p{Cf}\t]', '', 'g') AS visible, regexp_extract(visible, shape, 1) AS id,
+           regexp_extract_all(replace(visible, 'music:track:', ' '), ' ([[:alnum:]]+)', 1) AS all_ids
     FROM texts JOIN shapes ON NOT regexp_full_match(stripped, 'music:track:[[:alnum:]]+')
 ),
 repairs AS (
-    SELECT bucket, stripped, n_lines, min_by(flaw, place) AS flaw, 'music:track:' || min_by(id, place) AS uri
+    SELECT DISTINCT bucket, stripped, n_lines, min_by(flaw, place) AS flaw,
+           'music:track:' || unnest(min_by(if(place IN (3, 4), all_ids, [id]), place)) AS uri
     FROM attempts
     WHERE id != ''
     GROUP BY bucket, stripped, n_lines
