@@ -1,14 +1,17 @@
 """The models beat their baselines, never look at held-out data, and notice planted incidents."""
 
 import math
+import pickle
+from collections import Counter
+from itertools import accumulate
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, at, frame, rows_of, write_tables
 from trackmill.functions.tracks import HAS_POPULARITY, IS_HELD_OUT
-from trackmill.plans.messages.anomalies import score_hours
+from trackmill.plans.messages.anomalies import ingest_anomalies, score_hours
 from trackmill.plans.models.footprints import cluster_footprints
 from trackmill.plans.models.popularity import predict_popularity
 from trackmill.schemas import TRACK
@@ -44,4 +47,38 @@ def test_a_flood_an_outage_and_a_wave_of_bad_payloads_are_flagged(spark):
     bursts = [("bucket", "bursts", hour, 3, int(hour % 20 == 0)) for hour in range(0, 100, 10)]
     activity = frame(spark, steady + bursts, "source_kind string, source string, hour_no long, n_rows long, n_bad long")
     flagged = score_hours(activity).where("is_anomaly").selectExpr("unix_seconds(hour_start) div 3600", "metric")
-    assert sorted(flagged.collect()) == [(10, "volume"), (20, "volume"), (30, "bad_payload_rate")]
+    assert sorted(flagged.collect()) == [(10, "volume"), (20, "silence"), (30, "bad_payload_rate")]
+
+
+def test_long_and_lasting_outages_are_flagged_but_pauses_between_bursts_are_not(spark, tmp_path):
+    random, value = Random(1), pickle.dumps({"track_uri": "music:track:a"})
+    active = {f"out for {n}": [hour for hour in range(100) if not 0 <= hour - 30 < n] for n in (5, 11, 50)}
+    active["dead"] = range(40)
+    active["bursts"] = [99 - hour for hour in accumulate((random.choice([1, 1, 4, 7, 12]) for _ in range(60)), initial=0)]
+    records = [
+        {"topic": topic, "partition_no": n, "msg_offset": hour, "msg_time": at(3600 * hour), "msg_value": value}
+        for topic, hours in active.items()
+        for hour in hours
+        for n in range(20)
+    ]
+    scored = write_tables(spark, tmp_path, {"topic_records": records}).run(ingest_anomalies)
+    flagged = Counter(row["source"] for row in scored if row["is_anomaly"])
+    assert flagged == {"out for 5": 5, "out for 11": 11, "out for 50": 50, "dead": 60}
+
+
+def test_the_identity_of_a_guest_artist_changes_a_prediction(spark):
+    def track(uri, guest, popularity=None):
+        return {"uri": uri, "popularity": popularity, "artists": [{"uri": artist} for artist in [*"abcdef", guest]]}
+
+    known = [track(f"{n}-{guest}", guest, level + n) for guest, level in [("star", 80), ("nobody", 10)] for n in range(9)]
+    predictions, _ = predict_popularity(frame(spark, [*known, track("x", "star"), track("y", "nobody")], TRACK))
+    predicted = {row.track_uri: row.predicted for row in predictions.collect()}
+    assert predicted["x"] > predicted["y"] + 40
+
+
+def test_a_rare_but_distant_footprint_can_be_a_seed(spark, tmp_path):
+    common = [["home", *(f"near-{bit}" for bit in range(9) if number >> bit & 1)] for number in range(400)] * 2
+    offers = [*common, [f"far-{number}" for number in range(900)]]
+    tracks = frame(spark, [{"uri": str(n), "available_markets": markets} for n, markets in enumerate(offers)], TRACK)
+    sizes = cluster_footprints(tracks, str(tmp_path), k=2).groupBy("cluster_no").count()
+    assert sorted(n for _, n in sizes.collect()) == [1, 800]

@@ -9,12 +9,13 @@ from trackmill.plans.lookup.calls import IS_REFUSED
 from trackmill.registry import query
 from trackmill.schemas import RECORD_ID
 from trackmill.sources.tables import read_calls, read_table
+from trackmill.workspace import materialize_measured
 
 # The usual cut-off for a z-score built on median and median absolute deviation (Iglewicz and Hoaglin, 1993).
 THRESHOLD = 3.5
-# A source that is active in this share of its hours is expected to be active in all of them.
-STEADY_SHARE = 0.9
 
+# Even for a source as regular as a clock, a wait is only unusual once it has about doubled.
+_MIN_WAIT_SPREAD = 0.19
 _SOURCE = "(PARTITION BY source_kind, source)"
 _SERIES = "(PARTITION BY source_kind, source, metric)"
 
@@ -34,40 +35,65 @@ def hourly_activity(records: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def _with_silent_hours(activity: DataFrame) -> DataFrame:
-    """Add the empty hours of steady sources. For one that works in bursts, silence is normal and is left out."""
-    return (
-        activity.selectExpr(
-            "*",
-            "lead(hour_no) OVER (PARTITION BY source_kind, source ORDER BY hour_no) AS next_hour",
-            f"count(*) OVER {_SOURCE} / (max(hour_no) OVER {_SOURCE} - min(hour_no) OVER {_SOURCE} + 1) AS busy_share",
-        )
-        .selectExpr("*", f"if(busy_share >= {STEADY_SHARE}, coalesce(next_hour - hour_no - 1, 0), 0) AS n_silent")
-        .selectExpr("*", "explode(sequence(0, n_silent)) AS later")
-        .selectExpr(
-            "source_kind",
-            "source",
-            f"timestamp_seconds((hour_no + later) * {HOUR}) AS hour_start",
-            "if(later = 0, n_rows, 0) AS n_rows",
-            "if(later = 0, n_bad, 0) AS n_bad",
-        )
+def score_hours(activity: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """One row per source, hour and metric, with the ``observed`` and ``expected`` value and a robust z-``score``.
+
+    An active hour has a volume, which is unusual in either direction, and a failure rate, which is only if it is high.
+    Every other hour, from a source's first to the last of any source, has the length of the silence that it is part of.
+    """
+    activity, observed = materialize_measured(activity, last_hour="coalesce(max(hour_no), 0)")
+    scored = _score_active_hours(activity).unionByName(_score_silent_hours(activity, observed["last_hour"]))
+    return scored.selectExpr(
+        "source_kind",
+        "source",
+        f"timestamp_seconds(hour_no * {HOUR}) AS hour_start",
+        "* EXCEPT (source_kind, source, hour_no)",
+        f"if(metric = 'volume', abs(score), score) > {threshold} AS is_anomaly",
     )
 
 
-def score_hours(activity: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per source, hour and metric, with the ``observed`` and ``expected`` value and a robust z-``score``.
+def _score_silent_hours(activity: DataFrame, last_hour: int) -> DataFrame:
+    """Compare each wait for a source's next active hour with the longest wait of its usual day, on a log scale.
+
+    So the pauses of a source that works in bursts are normal, and outages do not become so by being long. A wait that
+    has not ended is scored but not learned from. No score exceeds what the rows missed could prove against chance.
+    """
+    waits = activity.selectExpr(
+        "*",
+        "lead(hour_no) OVER (PARTITION BY source_kind, source ORDER BY hour_no) - hour_no AS wait",
+        f"median(n_rows) OVER {_SOURCE} AS usual_volume",
+    )
+    habits = (
+        waits.groupBy("source_kind", "source", F.expr("floor(hour_no / 24)"))
+        .agg(F.expr("ln(max(wait)) AS level"))
+        .withColumn("usual_level", F.expr(f"coalesce(median(level) OVER {_SOURCE}, 0)"))
+        .groupBy("source_kind", "source", "usual_level")
+        .agg(F.expr(f"greatest({_MIN_WAIT_SPREAD}D, 1.4826D * median(abs(level - usual_level))) AS spread"))
+    )
+    silences = waits.withColumn("n_silent", F.expr(f"coalesce(wait - 1, {last_hour} - hour_no)")).where("n_silent > 0")
+    return silences.join(habits, ["source_kind", "source"]).selectExpr(
+        "source_kind",
+        "source",
+        "explode(sequence(hour_no + 1, hour_no + n_silent)) AS hour_no",
+        "0L AS n_rows",
+        "'silence' AS metric",
+        "double(n_silent) AS observed",
+        "expm1(usual_level) AS expected",
+        "least((ln(n_silent + 1) - usual_level) / spread, sqrt(2 * usual_volume * n_silent)) AS score",
+    )
+
+
+def _score_active_hours(activity: DataFrame) -> DataFrame:
+    """Measure the distance from the source's median in units of its own spread.
 
     Both metrics are first put on a scale where pure chance has a spread of 1: twice the root of a count, and the
-    signed root of a rate's binomial deviance. So two failures in a quiet hour raise no alarm. The score then measures
-    the distance from the source's median in units of its own spread. A volume is unusual in either direction, a
-    rate only if it is high.
+    signed root of a rate's binomial deviance. So two failures in a quiet hour raise no alarm.
     """
     usual_rate = f"(sum(n_bad) OVER {_SOURCE} - n_bad + 0.5D) / (sum(n_rows) OVER {_SOURCE} - n_rows + 1)"
     deviance = """2 * (if(n_bad = 0, 0, n_bad * ln(rate / usual_rate))
                      + if(n_bad = n_rows, 0, (n_rows - n_bad) * ln((1 - rate) / (1 - usual_rate))))"""
     measurements = (
-        _with_silent_hours(activity)
-        .selectExpr(
+        activity.selectExpr(
             "*",
             "try_divide(n_bad, n_rows) AS rate",
             f"{usual_rate} AS usual_rate",
@@ -76,7 +102,7 @@ def score_hours(activity: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         .selectExpr(
             "source_kind",
             "source",
-            "hour_start",
+            "hour_no",
             "n_rows",
             f"""stack(2,
                 'volume', double(n_rows), usual_volume, 2 * sqrt(n_rows),
@@ -89,7 +115,6 @@ def score_hours(activity: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return (
         measurements.withColumn("level", F.expr(f"level - median(level) OVER {_SERIES}"))
         .withColumn("score", F.expr(f"level / greatest(1, 1.4826D * median(abs(level)) OVER {_SERIES})"))
-        .withColumn("is_anomaly", F.expr(f"if(metric = 'volume', abs(score), score) > {threshold}"))
         .drop("level")
     )
 

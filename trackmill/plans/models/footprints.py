@@ -1,5 +1,6 @@
 """Typical licensing footprints: k-means over the sets of markets in which tracks are available."""
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,10 +17,6 @@ from trackmill.workspace import materialize, scratch_folder
 
 MAX_MARKETS = 10_000
 
-_SEED_FOOTPRINTS = 256
-_MAX_STEPS = 20
-_MIN_IMPROVEMENT = 0.01
-
 # A cluster's mean vector: for each market, the share of the cluster's tracks that are available there.
 Centre = dict[str, float]
 
@@ -28,19 +25,20 @@ def cluster_footprints(tracks: DataFrame, output: str, k: int = 8) -> DataFrame:
     """Give each track with a market one of at most ``k`` clusters, and its squared distance from that cluster's mean.
 
     The table ``output/clusters`` gets each cluster's size and share of tracks per market. The steps run on the
-    distinct footprints, weighted by their tracks, so equal footprints always share a cluster.
+    distinct footprints, weighted by their tracks, so equal footprints always share a cluster. They go on until one
+    no longer lowers the summed distance.
     """
     offered = tracks.select("uri", F.sort_array(markets()).alias("markets")).where("size(markets) > 0")
     footprints = materialize(offered.groupBy("markets").agg(F.expr("count(*) AS weight")))
 
     means, cost = _seeds(footprints, k), float("inf")
-    for _ in range(_MAX_STEPS):
+    while True:
         assigned = footprints.withColumn("distances", _distances(means)).selectExpr(
             "markets", "weight", "int(array_position(distances, array_min(distances)) - 1) AS cluster_no"
         )
         previous_cost = cost
         means, cost = _means(_profiles(assigned), k)
-        if cost >= (1 - _MIN_IMPROVEMENT) * previous_cost:
+        if cost >= previous_cost:
             break
 
     placed = materialize(assigned.withColumn("sq_distance", F.get(_distances(means), "cluster_no")))
@@ -51,13 +49,17 @@ def cluster_footprints(tracks: DataFrame, output: str, k: int = 8) -> DataFrame:
 
 
 def _seeds(footprints: DataFrame, k: int) -> list[Centre]:
-    """Starting points among the commonest footprints: each time the one that the earlier ones serve worst."""
-    commonest = footprints.orderBy(F.desc("weight"), "markets").take(_SEED_FOOTPRINTS)
-    weights = {frozenset(row.markets): row.weight for row in commonest}
-    seeds = []
-    while len(seeds) < min(k, len(weights)):
-        seeds.append(max(weights, key=lambda own: weights[own] * min((len(own ^ seed) for seed in seeds), default=1)))
-    return [dict.fromkeys(seed, 1.0) for seed in seeds]
+    """Starting points: the commonest footprint, then each time the one whose tracks the others serve worst."""
+    seeds, distances = [], []
+    for _ in range(k):
+        cost = F.col("weight") * (F.array_min(F.array(*distances)) if distances else 1)
+        (worst,) = footprints.where(cost > 0).select(F.max(F.struct(cost, "markets"))["markets"]).first()
+        if worst is None:
+            break
+        seeds.append(dict.fromkeys(worst, 1.0))
+        as_column = F.from_json(F.lit(json.dumps(worst)), "array<string>")
+        distances.append(F.size("markets") + len(worst) - 2 * F.size(F.array_intersect("markets", as_column)))
+    return seeds
 
 
 def _distances(centres: Sequence[Centre]) -> Column:

@@ -15,10 +15,9 @@ from trackmill.workspace import Metrics, materialize, materialize_measured
 log = logging.getLogger(__name__)
 
 _MS_PER_MINUTE = 60_000
-# Stand-ins where there is nothing to go by, and the length beyond which a track is simply long.
+# Stand-ins where there is nothing to go by.
 _MIDDLE_POPULARITY = 50.0
 _USUAL_SECONDS = 210
-_LONG_SECONDS = 600
 
 
 def explain_popularity(tracks: DataFrame) -> DataFrame:
@@ -53,22 +52,22 @@ def _describe(tracks: DataFrame) -> DataFrame:
         f"if({HAS_POPULARITY}, if({IS_HELD_OUT}, 'test', 'train'), 'unlabeled') AS data_split",
         "popularity",
         f"if({HAS_POPULARITY} AND NOT {IS_HELD_OUT}, popularity, NULL) AS label",
-        "get(credited, 0) AS lead",
+        "credited",
         "album.uri AS album",
-        f"if({HAS_DURATION}, int(least(duration_ms div 1000, {_LONG_SECONDS})), {_USUAL_SECONDS}) AS seconds",
+        f"int(1000 * ln(if({HAS_DURATION}, duration_ms / 1000, {_USUAL_SECONDS}))) AS log_seconds",
         "int(size(credited) > 1) AS is_shared",
-        "least(size(credited), 5) AS n_artists",
+        "int(1000 * log1p(size(credited))) AS log_artists",
         "n_markets",
     )
 
 
-def _with_group_effect(rows: DataFrame, tracks: DataFrame, group: str, mean: float) -> DataFrame:
+def _with_group_effect(rows: DataFrame, group: str, mean: float) -> DataFrame:
     """Add ``<group>_effect``: how far the group's other train tracks lie above the mean, in thousandths of a point.
 
     Leaving a track's own label out makes the feature as reliable in training as it is on unseen tracks. One imagined
     average track pulls small groups towards 0.
     """
-    totals = tracks.groupBy(group).agg(F.expr("sum(label) AS total"), F.expr("count(label) AS n_labels"))
+    totals = rows.groupBy(group).agg(F.expr("sum(label) AS total"), F.expr("count(label) AS n_labels"))
     n_others = "(n_labels - int(label IS NOT NULL))"
     effect = f"(total - coalesce(label, 0) - {mean}D * {n_others}) / ({n_others} + 1)"
     return join_skewed(rows, totals, [group], "left").selectExpr(
@@ -79,15 +78,20 @@ def _with_group_effect(rows: DataFrame, tracks: DataFrame, group: str, mean: flo
 def predict_popularity(tracks: DataFrame) -> tuple[DataFrame, Metrics]:
     """Estimate every track's popularity; also return the error on test tracks beside that of the train mean.
 
-    The model is linear in length, artists and markets and in how the lead artist's and the album's other tracks do.
+    The model is linear in the markets, the logarithms of length and number of artists, in how the album's other tracks
+    do, and in the mean of that over all credited artists.
     """
     described, labels = materialize_measured(_describe(tracks), mean=f"coalesce(avg(label), {_MIDDLE_POPULARITY})")
-    featured = described
-    for group in ("lead", "album"):
-        featured = _with_group_effect(featured, described, group, labels["mean"])
-    featured = materialize(featured.drop("lead", "album"))
+    credits = described.selectExpr("track_uri", "label", "explode(credited) AS artist")
+    artist_effects = (
+        _with_group_effect(credits, "artist", labels["mean"])
+        .groupBy("track_uri")
+        .agg(F.expr("int(avg(artist_effect)) AS artist_effect"))
+    )
+    with_albums = _with_group_effect(described.drop("credited"), "album", labels["mean"]).drop("album")
+    featured = materialize(with_albums.join(artist_effects, "track_uri", "left").fillna({"artist_effect": 0}))
 
-    features = ["lead_effect", "album_effect", "seconds", "is_shared", "n_artists", "n_markets"]
+    features = ["artist_effect", "album_effect", "log_seconds", "is_shared", "log_artists", "n_markets"]
     fit = fit_least_squares(featured.where("label IS NOT NULL"), features, "label", penalty=1)
     intercept, *weights = fit.coefficients or [_MIDDLE_POPULARITY]
     estimate = " + ".join([f"{intercept}D", *(f"{weight}D * {name}" for weight, name in zip(weights, features))])
