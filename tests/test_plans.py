@@ -1,10 +1,13 @@
 """The shape of the physical plans: what is read, how often Python and parsers run, and what is shuffled."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from tests.support import NO_SHORTCUTS, plan_of, session_settings
+from trackmill.plans.messages.anomalies import hourly_activity
+from trackmill.plans.tracks.table import TrackTable, track_table_upsert
 from trackmill.registry import all_queries
 
 
@@ -36,11 +39,23 @@ def test_row_by_row_jobs_do_not_shuffle(plan, name):
     assert "Exchange" not in operators(plan(name))
 
 
-@pytest.mark.parametrize("name", ["payload_decode", "stage_reconcile", "archive_topic_reconcile", "ingest_anomalies"])
+@pytest.mark.parametrize("name", ["payload_decode", "stage_reconcile", "archive_topic_reconcile"])
 def test_payloads_pass_through_python_once_and_in_batches(plan, name):
     assert [step for step in operators(plan(name)) if "EvalPython" in step] == ["ArrowEvalPython"]
 
 
+def test_hourly_activity_decodes_payloads_once_and_in_batches(handmade):
+    activity = hourly_activity(handmade.frame("topic_records"), handmade.frame("lookup_responses"))
+    assert [step for step in operators(plan_of(activity)) if "EvalPython" in step] == ["ArrowEvalPython"]
+
+
+def test_the_days_of_an_upsert_are_chosen_in_the_scan(spark, handmade):
+    with patch.object(TrackTable, "upsert") as upsert:
+        track_table_upsert(spark, str(handmade.folder))
+    earlier, last = (plan_of(call.args[0]) for call in upsert.call_args_list)
+    assert "LessThan(written_at" in earlier and "GreaterThanOrEqual(written_at" in last
+
+
 @pytest.mark.parametrize("name", ["track_field_profile", "json_key_drift", "unexported_tracks"])
 def test_json_is_parsed_once(plan, name):
     assert plan(name).count("from_json(") == 1

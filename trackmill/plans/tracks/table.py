@@ -111,11 +111,11 @@ def track_table_upsert(spark: SparkSession, data_dir: str, output: str | None =
     """Fill a track table with all earlier days at once, merge the last day's load into it, and return the table."""
     output = output or scratch_folder(spark, "track-table")
     lines = read_track_file_lines(spark, data_dir)
-    day_no = period_no("written_at", DAY)
-    (last_day,) = lines.agg(F.max(day_no)).first()
+    (last_day,) = lines.agg(F.max(period_no("written_at", DAY))).first()
+    is_earlier = F.col("written_at") < F.timestamp_seconds(F.lit((last_day or 0) * DAY))
     table = TrackTable(spark, output)
-    table.upsert(lines.where(day_no < F.lit(last_day)))
-    table.upsert(lines.where(day_no == F.lit(last_day)))
+    table.upsert(lines.where(is_earlier))
+    table.upsert(lines.where(~is_earlier))
     return table.read()
 
 

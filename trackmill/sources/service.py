@@ -156,7 +156,9 @@ class _Caller:
             yield _log_row(chunk | attempt, answer, is_final=wait is None or attempt_no == self.pacing.max_attempts)
             if wait is None:
                 return
-            self.pacing.sleep(wait)
+            # A refusal holds for the next chunk too; backing off only serves another attempt at this one.
+            if attempt_no < self.pacing.max_attempts or answer.http_status in (403, 429):
+                self.pacing.sleep(wait)
             self.client_index = (self.client_index + 1) % len(self.clients)
 
     def _rest_if_due(self, n_uris: int) -> None:
