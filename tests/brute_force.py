@@ -154,6 +154,37 @@ def archives_to_flat_tracks(tables):
             yield {name: None if value == "" else value for name, value in flat(catalog[uri]).items()}
 
 
+def incremental_ingest(tables, *is_seen_by_run):
+    catalog, written = {track["uri"]: track for track in tables["track_catalog"]}, set()
+    archives, by_topic = grouped(tables["archive_files"], "bucket", "file_name"), grouped(messages(tables), "topic")
+    topic_of = {row["bucket"]: row["topic"] for row in tables["source_buckets"]}
+    sent = [row for row in archive_to_topic(tables) if row["status"] == "sent"]
+    for run_no, is_seen in enumerate(is_seen_by_run, 1):
+        seen = [row for row in sent if is_seen(archives[row["bucket"], row["file_name"]][0])]
+        for bucket, topic in topic_of.items():
+            for row in by_topic[topic] + [row for row in seen if topic_of.get(row["bucket"]) == topic]:
+                for uri in map(valid_uri, re.split("[\r\n]", row["track_uri"] or "")):
+                    if uri in catalog and (bucket, uri) not in written:
+                        written.add((bucket, uri))
+                        columns = {name: None if value == "" else value for name, value in flat(catalog[uri]).items()}
+                        yield {"bucket": bucket, "run_no": run_no} | columns
+
+
+def archive_salvage(tables):
+    for archive in tables["archive_files"]:
+        content, rows, start, status = archive["content"], [], 0, "intact"
+        while start < len(content):
+            value, n_bytes = first_object(content, start)
+            if value is UNREADABLE:
+                marks = (mark.start() for mark in re.compile(rb"\x80[\x02-\x05]").finditer(content, start + 1))
+                stop = next((at for at in marks if first_object(content, at)[1]), len(content))
+                n_bytes, status = stop - start, "recovered"
+            piece = {"byte_offset": start, "n_bytes": n_bytes, "status": "damaged" if value is UNREADABLE else status}
+            rows.append(pick(archive, "bucket", "file_name") | piece | {"track_uri": text_at(value)})
+            start += n_bytes
+        yield from rows if status == "recovered" else ()
+
+
 def raw_objects_to_archives(tables):
     dated = [row | {"day": row["written_at"].date()} for row in tables["raw_objects"]]
     for day, files in grouped(dated, "day").items():

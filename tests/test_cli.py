@@ -54,6 +54,15 @@ def test_the_stages_one_by_one_equal_the_whole_ingest(spark, run, tmp_path):
     assert_same_rows(read_flat_csv(spark, str(tmp_path / "run/csv")), read_flat_csv(spark, str(tmp_path / "csv")))
 
 
+def test_a_damaged_archive_is_converted_salvaged_and_then_ingested_as_new(run, tmp_path):
+    write_files(tmp_path, {"east/archives/0.bin": MESSAGES[0] + b"made-up damage" + MESSAGES[1]})
+    assert run("convert-archives --bucket east=@east --output @json") == [{"n_documents": 1, "n_problems": 0}]
+    assert run("salvage-archives --bucket east=@east --output @saved") == [{"intact": 1, "damaged": 1, "recovered": 1}]
+    rest = "--bucket-topic east=ids --topic-table @topics --catalog @tables/track_catalog.parquet --output @run"
+    for root in ("@east", "@saved"):
+        assert run(f"ingest-new --bucket east={root} {rest}")[0]["n_tracks"] == {"east": 1}
+
+
 def test_loose_files_can_be_packed_inspected_and_published(run):
     assert run("pack-files --root @store --output @packed") == [{"n_files": 7, "n_packed": 6}]
     assert run("inspect-archives --bucket packed=@packed --output @inspected")[0]["n_objects"] == 6

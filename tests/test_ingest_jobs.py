@@ -121,7 +121,8 @@ def test_the_lookup_writes_whole_json_lines_and_a_rerun_replaces_them(spark, han
 
 def test_a_rerun_empties_a_bucket_without_lines_but_keeps_an_unreachable_one(spark, handmade, tmp_path):
     buckets, lines = listed_buckets(spark, str(handmade.folder)), handmade.frame("uri_lines")
-    arguments, expected = (handmade.frame("track_catalog"), buckets, str(tmp_path)), handmade.by_sql(uri_files_to_track_json)
+    arguments = (handmade.frame("track_catalog"), buckets, str(tmp_path))
+    expected = handmade.by_sql(uri_files_to_track_json)
     export_tracks(lines, *arguments)
     report = export_tracks(lines.where("bucket != 'north'"), *arguments, unreachable=["north"])
     assert report["north"]["status"] == "unreachable"
@@ -182,5 +183,6 @@ def test_the_chain_runs_over_shared_topics_and_reads_only_its_own(spark, handmad
     publish_archives(archives, topics, "foreign", str(tmp_path / "other"))
     buckets = listed_buckets(spark, str(handmade.folder))
     report = run_ingest(archives, handmade.frame("track_catalog"), buckets, str(tmp_path / "run"), topics, "own-")
-    assert report["stream"]["n_messages"] == report["publish"]["n_sent"] == topics.read().where("topic LIKE 'own-%'").count()
+    n_own = topics.read().where("topic LIKE 'own-%'").count()
+    assert report["stream"]["n_messages"] == report["publish"]["n_sent"] == n_own
     assert_same_rows(read_flat_csv(spark, str(tmp_path / "run/csv")), brute_force.archives_to_flat_tracks(handmade))

@@ -54,7 +54,7 @@ def test_long_and_lasting_outages_are_flagged_but_pauses_between_bursts_are_not(
     random, value = Random(1), pickle.dumps({"track_uri": "music:track:a"})
     active = {f"out for {n}": [hour for hour in range(100) if not 0 <= hour - 30 < n] for n in (5, 11, 50)}
     active["dead"] = range(40)
-    active["bursts"] = [99 - hour for hour in accumulate((random.choice([1, 1, 4, 7, 12]) for _ in range(60)), initial=0)]
+    active["bursts"] = [99 - hour for hour in accumulate(random.choices([1, 1, 4, 7, 12], k=60), initial=0)]
     records = [
         {"topic": topic, "partition_no": n, "msg_offset": hour, "msg_time": at(3600 * hour), "msg_value": value}
         for topic, hours in active.items()
@@ -70,7 +70,8 @@ def test_the_identity_of_a_guest_artist_changes_a_prediction(spark):
     def track(uri, guest, popularity=None):
         return {"uri": uri, "popularity": popularity, "artists": [{"uri": artist} for artist in [*"abcdef", guest]]}
 
-    known = [track(f"{n}-{guest}", guest, level + n) for guest, level in [("star", 80), ("nobody", 10)] for n in range(9)]
+    levels = {"star": 80, "nobody": 10}
+    known = [track(f"{n}-{guest}", guest, level + n) for guest, level in levels.items() for n in range(9)]
     predictions, _ = predict_popularity(frame(spark, [*known, track("x", "star"), track("y", "nobody")], TRACK))
     predicted = {row.track_uri: row.predicted for row in predictions.collect()}
     assert predicted["x"] > predicted["y"] + 40

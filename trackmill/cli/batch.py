@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmill.cli.options import (
+    BUCKET_TOPICS,
     BUCKETS,
     CATALOG,
     INPUT,
@@ -20,6 +21,7 @@ from trackmill.cli.options import (
 )
 from trackmill.functions.uris import URI_FOLDER
 from trackmill.plans.ingest import archives, chain, publish
+from trackmill.plans.ingest.incremental import IncrementalIngest
 from trackmill.plans.lookup import export, remote, unchecked
 from trackmill.plans.messages import recovery
 from trackmill.plans.tracks import flat
@@ -57,6 +59,28 @@ def ingest(spark: SparkSession, args: Arguments) -> Metrics:
     return chain.run_ingest(found, catalog_from(spark, args), list(args.roots), args.output, topics, args.topic_prefix)
 
 
+@commands.command(*_ARCHIVES, BUCKET_TOPICS, topic_options, CATALOG, OUTPUT)
+def ingest_new(spark: SparkSession, args: Arguments) -> Metrics:
+    """Run all stages on the archives and messages that earlier runs with this output have not handled."""
+    if args.topic_of.keys() != args.roots.keys():
+        raise SystemExit("give one --bucket-topic for each --bucket")
+    job = IncrementalIngest(spark, topics_from(spark, args), args.topic_of, args.output)
+    return job.run(open_archives(spark, args.roots, args.folder), catalog_from(spark, args))
+
+
+@commands.command(*_ARCHIVES, OUTPUT)
+def convert_archives(spark: SparkSession, args: Arguments) -> Metrics:
+    """Write every archived object to a table as a JSON document."""
+    documents = archives.convert_archives(open_archives(spark, args.roots, args.folder), args.output)
+    return documents.selectExpr("count(document) AS n_documents", "count(problem) AS n_problems").first().asDict()
+
+
+@commands.command(*_ARCHIVES, OUTPUT)
+def salvage_archives(spark: SparkSession, args: Arguments) -> Metrics:
+    """Write the readable objects of each damaged archive, also those behind the damage, as a new archive."""
+    return _counts(archives.salvage_archives(open_archives(spark, args.roots, args.folder), args.output), "status")
+
+
 @commands.command(*_ARCHIVES, OUTPUT)
 def inspect_archives(spark: SparkSession, args: Arguments) -> Metrics:
     """Write the type and printed length of every archived object, and each file's count."""

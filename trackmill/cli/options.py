@@ -76,6 +76,7 @@ class _Pairs(argparse.Action):
 
 
 BUCKETS = option("--bucket", dest="roots", action=_Pairs, required=True, metavar="NAME=ROOT", help="repeat in order")
+BUCKET_TOPICS = option("--bucket-topic", dest="topic_of", action=_Pairs, required=True, metavar="BUCKET=TOPIC")
 CALLS = option("--calls", required=True, help="Parquet table of lookup calls, such as OUTPUT/calls of a fetch")
 CATALOG = option("--catalog", required=True, help="Parquet table of tracks")
 INPUT = option("--input", required=True, help="folder to read")

@@ -23,6 +23,7 @@ _COUNT_BYTES = {
     pickletools.TAKEN_FROM_ARGUMENT8U: 8,
 }
 _HASHABLE_CONTAINERS = (pickle.TUPLE, pickle.TUPLE1, pickle.TUPLE2, pickle.TUPLE3, pickle.FROZENSET)
+_PROTOCOL_MARK = re.compile(rb"\x80[\x02-\x05]")
 _NAMING_OPCODES = (pickle.GLOBAL, pickle.STACK_GLOBAL, pickle.INST)
 
 
@@ -32,6 +33,12 @@ class StoredObject(NamedTuple):
     value: Any = None
     payload: bytes | None = None
     error: str | None = None
+    n_damaged_bytes: int | None = None
+
+    @property
+    def n_bytes(self) -> int | None:
+        """How far it is to the next object; None after bytes that end the reading."""
+        return self.n_damaged_bytes if self.error else len(self.payload)
 
 
 class _PlainDataUnpickler(pickle.Unpickler):
@@ -170,6 +177,31 @@ def read_objects(stream: BinaryIO, start: int, stop: int) -> Iterator[StoredObje
         start += len(stored.payload)
 
 
+def read_past_damage(stream: BinaryIO, start: int, stop: int) -> Iterator[StoredObject]:
+    """Like :func:`read_objects`, but damage only lasts up to the next readable object that states its protocol."""
+    while start < stop:
+        for stored in read_objects(stream, start, stop):
+            if stored.error:
+                stored = stored._replace(n_damaged_bytes=_next_readable(stream, start + 1) - start)
+            yield stored
+            start += stored.n_bytes
+
+
+def _next_readable(stream: BinaryIO, start: int) -> int:
+    end_of_stream = stream.seek(0, io.SEEK_END)
+    for block_start in range(start, end_of_stream, _BLOCK_BYTES):
+        stream.seek(block_start)
+        for mark in _PROTOCOL_MARK.finditer(stream.read(_BLOCK_BYTES + 1)):
+            try:
+                _load_any_object(stream, block_start + mark.start(), end_of_stream)
+            except OSError:
+                raise
+            except Exception:
+                continue
+            return block_start + mark.start()
+    return end_of_stream
+
+
 def text_under(value: Any, key: str) -> str | None:
     """The text that a dict holds under the key, else None. A lone surrogate, which UTF-8 lacks, becomes ``?``."""
     text = value.get(key) if type(value) is dict else None

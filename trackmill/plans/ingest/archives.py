@@ -1,24 +1,24 @@
-"""Inspecting archives, and packing loose files into new ones."""
+"""Inspecting, converting and repairing archives, and packing loose files into new ones."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.payloads import is_single_object
 from trackmill.functions.times import utc_day
-from trackmill.operators.ordered import slice_by_range, with_preceding
+from trackmill.operators.joins import join_skewed
+from trackmill.operators.ordered import Ordering, slice_by_range, with_preceding
 from trackmill.registry import query
-from trackmill.sinks.archives import VOLUME_NAME, write_archives
-from trackmill.sinks.commit import replace_output, replace_table
+from trackmill.sinks.archives import VOLUME_BYTES, with_volume_names, write_archives
+from trackmill.sinks.commit import replace_output, replace_split, replace_table
 from trackmill.sources.archives import archive_objects
 from trackmill.sources.tables import read_table
-from trackmill.workspace import materialize, scratch_folder
+from trackmill.workspace import keeps_only_result, materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
-VOLUME_BYTES = 512 << 20
-
 
 def inspect_archives(archives: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Write and return the tables ``objects`` (type and printed length of each) and ``files`` (final counts)."""
@@ -45,6 +45,64 @@ def archive_inspect(spark: SparkSession, data_dir: str, output: str | None = Non
     return objects
 
 
+def convert_archives(archives: DataFrame, output: str) -> DataFrame:
+    """Write and return the table ``documents``: every readable object as JSON, with its number of values.
+
+    An object that JSON cannot hold keeps its row and has a ``problem``. The table ``unreadable`` says where and why a
+    file broke off.
+    """
+    converted = archive_objects(archives, "track_uri", "document").selectExpr(
+        "bucket",
+        "file_name",
+        "object_index",
+        "track_uri",
+        "document.text AS document",
+        "document.n_values",
+        "coalesce(read_error, document.problem) AS problem",
+        "read_error IS NULL AS readable",
+    )
+    documents, _ = replace_split(converted, "readable", output, "documents", "unreadable")
+    return documents.drop("readable")
+
+
+@query
+def archives_to_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn the archived objects, with all they hold, into a table of JSON documents."""
+    output = output or scratch_folder(spark, "documents")
+    return convert_archives(read_table(spark, data_dir, "archive_files"), output).drop("problem")
+
+
+@keeps_only_result
+def salvage_archives(archives: DataFrame, output: str) -> DataFrame:
+    """Copy the readable objects of each damaged archive to ``output/archives/<bucket>/<file_name>``, in their order.
+
+    Returns rows that cover every byte of those archives: the objects that are ``intact`` before the first damage or
+    ``recovered`` behind it, and the ``damaged`` stretches. The archives themselves are left alone.
+    """
+    file = ["bucket", "file_name"]
+    pieces = materialize(archive_objects(archives, "track_uri", "payload", past_damage=True))
+    damaged = pieces.where("read_error IS NOT NULL").groupBy(*file).agg(F.min("object_index").alias("first_damage"))
+    sums = {"bytes_before": "n_bytes", "n_kept": "int(read_error IS NULL)", "bytes_kept": "octet_length(payload)"}
+    in_order = Ordering.by_position(file, "object_index")
+    placed = materialize(with_preceding(join_skewed(pieces, damaged, file), in_order, sums=sums))
+
+    kept = placed.where("read_error IS NULL").selectExpr(
+        "concat(bucket, '/', file_name) AS archive_name",
+        "n_kept AS object_index",
+        "bytes_kept AS byte_offset",
+        "payload AS content",
+    )
+    replace_output(archives.sparkSession, output, "archives", partial(write_archives, with_volume_names(kept)))
+    status = "if(object_index < first_damage, 'intact', if(read_error IS NULL, 'recovered', 'damaged'))"
+    return placed.selectExpr(*file, "bytes_before AS byte_offset", "n_bytes", f"{status} AS status", "track_uri")
+
+
+@query
+def archive_salvage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Repair the damaged archives, and list their objects and damaged stretches."""
+    return salvage_archives(read_table(spark, data_dir, "archive_files"), output or scratch_folder(spark, "salvage"))
+
+
 def pack_files(files: DataFrame, output: str, volume_bytes: int = VOLUME_BYTES) -> DataFrame:
     """Pack the files that hold exactly one readable object into an archive per UTC day, in order of name.
 
@@ -65,12 +123,8 @@ def pack_files(files: DataFrame, output: str, volume_bytes: int = VOLUME_BYTES)
         "if(packed, n_before, NULL) AS object_index",
         "if(packed, bytes_before, NULL) AS byte_offset",
     )
-    first_index = f"min(object_index) OVER (PARTITION BY utc_day, byte_offset div {volume_bytes})"
-    members = (
-        layout.where("packed")
-        .withColumn("archive_name", F.expr(f"printf('%s/{VOLUME_NAME}', string(utc_day), {first_index})"))
-        .join(files.select("file_name", "content"), "file_name")
-    )
+    packed = layout.where("packed").withColumn("archive_name", F.col("utc_day").cast("string"))
+    members = with_volume_names(packed, volume_bytes).join(files.select("file_name", "content"), "file_name")
     n_volumes = replace_output(files.sparkSession, output, "archives", lambda path: write_archives(members, path))
     log.info("wrote %d archive files", n_volumes)
     return layout

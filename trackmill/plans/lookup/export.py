@@ -49,7 +49,7 @@ def export_tracks(
             wanted = wanted.groupBy("uri").agg(F.min_by("bucket", bucket_no(buckets)).alias("bucket"))
         tracks = wanted.join(catalog, "uri")
         routes = [name for bucket, name in names.items() if bucket in n_rejected or name in outdated]
-        n_tracks = replace_routes(spark, output, routes, lambda path: _write_json_lines(tracks, buckets, path))
+        n_tracks = replace_routes(spark, output, routes, lambda path: write_json_lines(tracks, buckets, path))
     report = {}
     for bucket, name in names.items():
         status = "read" if bucket in n_rejected else "unreachable" if bucket in unreachable else "missing"
@@ -58,7 +58,7 @@ def export_tracks(
     return report
 
 
-def _write_json_lines(tracks: DataFrame, buckets: Sequence[str], path: str) -> Metrics:
+def write_json_lines(tracks: DataFrame, buckets: Sequence[str], path: str) -> Metrics:
     """Write tracks, null fields included, routed to the output of their ``bucket``; return the count per output."""
     routed = tracks.select(*schemas.TRACK_FIELDS, output_name(buckets).alias(ROUTE))
     tallies = {name: f"count_if({ROUTE} = '{name}')" for name in output_names(buckets).values()}
@@ -116,7 +116,7 @@ def resume_lookup(
 
     def append_tracks(run: str) -> None:
         tracks = progress.read(run).where("track IS NOT NULL").select("bucket", "track.*")
-        append_once(spark, output, f"resume-{run}", lambda path: _write_json_lines(tracks, buckets, path))
+        append_once(spark, output, f"resume-{run}", lambda path: write_json_lines(tracks, buckets, path))
 
     if unfinished := progress.last_run():
         append_tracks(unfinished)

@@ -18,7 +18,7 @@ from trackmill.schemas import RECORD_ID, RECORD_IDENTITY
 from trackmill.sinks.run_log import RunLog
 from trackmill.sources.tables import read_table
 from trackmill.sources.topics import TableTopics, Topics, publish_once
-from trackmill.workspace import materialize, scratch_folder, temporary_copy
+from trackmill.workspace import scratch_folder, temporary_copy
 
 log = logging.getLogger(__name__)
 

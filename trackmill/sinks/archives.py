@@ -7,15 +7,24 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from trackmill.storage import Storage, task_file_system
 
 # A long archive is a folder of volumes, each named after the index of its first object.
+VOLUME_BYTES = 512 << 20
 VOLUME_NAME = "volume-from-%018d.bin"
 VOLUME_PATTERN = r"(?:^|/)volume-from-(\d{18})\.bin\z"
 
 
+def with_volume_names(objects: DataFrame, volume_bytes: int = VOLUME_BYTES) -> DataFrame:
+    """Make each ``archive_name`` a folder, and name the volume in it by ``byte_offset`` and ``object_index``."""
+    volume = Window.partitionBy("archive_name", F.expr(f"byte_offset div {volume_bytes}"))
+    name = F.format_string(f"%s/{VOLUME_NAME}", "archive_name", F.min("object_index").over(volume))
+    return objects.withColumn("archive_name", name)
+
+
 def write_archives(objects: DataFrame, folder: str) -> int:
     """Write each ``archive_name``'s ``content`` values in order of ``byte_offset``; return the number of files.
 
@@ -27,6 +36,8 @@ def write_archives(objects: DataFrame, folder: str) -> int:
         file_system, base = task_file_system(qualified_folder)
         rows = (row for batch in batches for row in batch.to_pylist())
         for name, members in groupby(rows, itemgetter("archive_name")):
+            if name.startswith("/") or ".." in name.split("/"):
+                raise ValueError(f"the archive name {name!r} leads out of the folder")
             path, unfinished = posixpath.join(base, name), f"{base}-unfinished/{uuid.uuid4().hex}"
             for file in (path, unfinished):
                 file_system.create_dir(posixpath.dirname(file))

@@ -1,12 +1,13 @@
 """Archives: files of pickled objects that stand back to back, with no index or delimiter.
 
-The jobs take archives either as rows with their ``content`` or as the segments that :func:`open_archives` finds in
-files. Segments are streamed one object at a time, so a file may be far larger than memory.
+The jobs take archives either as rows with their ``content`` or as the files that :func:`open_archives` lists.
+Files are streamed one object at a time, in parallel segments, so they may be far larger than memory.
 """
 
 import io
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trackmill.functions.pickles import StoredObject, read_objects, text_under
+from trackmill.functions.documents import to_document
+from trackmill.functions.pickles import StoredObject, read_objects, read_past_damage, text_under
 from trackmill.functions.printed import printed_length
 from trackmill.operators.ordered import shuffle_width
 from trackmill.sinks.archives import VOLUME_PATTERN
@@ -40,33 +42,56 @@ _DETAILS = {
     "track_uri": (pa.string(), lambda stored: text_under(stored.value, "track_uri")),
     "object_type": (pa.string(), lambda stored: type(stored.value).__name__),
     "printed_length": (pa.int64(), lambda stored: printed_length(stored.value)),
+    "document": (
+        pa.struct({"text": pa.string(), "n_values": pa.int64(), "problem": pa.string()}),
+        lambda stored: to_document(stored.value),
+    ),
 }
 
+_Reader = Callable[[BinaryIO, int, int], Iterator[StoredObject]]
 
-def archive_objects(archives: DataFrame, *details: str) -> DataFrame:
+
+def open_archives(
+    spark: SparkSession, roots: Mapping[str, str], folder: str = "", split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """The archives at ``folder`` (a folder or one file) of each bucket, to be read in segments of ``split_bytes``.
+
+    A folder of volumes is one archive, which goes by the folder's name.
+    """
+    first_index = F.regexp_extract("file_name", VOLUME_PATTERN, 1).try_cast("bigint")
+    return (
+        list_buckets(spark, roots, folder)
+        .where(~F.col("file_name").rlike(_BOOKKEEPING_FILE))
+        .withColumns({"first_index": F.coalesce(first_index, F.lit(0)), "split_bytes": F.lit(split_bytes)})
+        .withColumn("file_name", F.regexp_replace("file_name", VOLUME_PATTERN, ""))
+    )
+
+
+def archive_objects(archives: DataFrame, *details: str, past_damage: bool = False) -> DataFrame:
     """One row per object: ``bucket``, ``file_name``, ``object_index`` from 0, ``read_error`` and ``n_bytes``.
 
-    ``details`` adds any of ``payload``, ``track_uri``, ``object_type`` and ``printed_length``. Bytes that are not a
-    readable object give a last row for their file, which has a ``read_error`` and is otherwise null.
+    ``details`` adds any of ``payload``, ``track_uri``, ``object_type``, ``printed_length`` and ``document``. Bytes that
+    are not a readable object give a last row for their file, which has a ``read_error`` and is otherwise null. With
+    ``past_damage`` such a row has the stretch's ``n_bytes`` too, and reading goes on behind it.
     """
     schema = pa.schema(
         {"bucket": pa.string(), "file_name": pa.string(), "object_index": pa.int64(), "read_error": pa.string()}
         | {"n_bytes": pa.int64()}
         | {name: _DETAILS[name][0] for name in details}
     )
-    getters = [lambda stored: len(stored.payload), *(_DETAILS[name][1] for name in details)]
+    reader, getters = read_past_damage if past_damage else read_objects, [_DETAILS[name][1] for name in details]
 
-    def to_batch(rows: list[tuple[str, str, int, StoredObject]]) -> pa.RecordBatch:
-        *places, objects = zip(*rows)
+    def to_batch(rows: list[tuple[str, str, int, str | None, int | None, StoredObject]]) -> pa.RecordBatch:
+        *basics, objects = zip(*rows)
         described = [[None if stored.error else get(stored) for stored in objects] for get in getters]
-        return pa.record_batch([*places, [stored.error for stored in objects], *described], schema)
+        return pa.record_batch([*basics, *described], schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
         for archive in _rows_in(batches):
             bucket, file_name = archive["bucket"], archive["file_name"]
-            for index, stored in _numbered_objects(archive):
-                rows.append((bucket, file_name, index, stored))
+            for index, stored in enumerate(_objects_in(archive, reader), archive["first_index"]):
+                rows.append((bucket, file_name, index, stored.error, stored.n_bytes, stored))
                 n_bytes += len(stored.payload or b"")
                 if len(rows) >= _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
                     yield to_batch(rows)
@@ -74,23 +99,23 @@ def archive_objects(archives: DataFrame, *details: str) -> DataFrame:
         if rows:
             yield to_batch(rows)
 
-    pieces = _spread_contents(archives) if "content" in archives.columns else archives
+    pieces = _spread_contents(archives, reader) if "content" in archives.columns else _split_files(archives, reader)
     return pieces.mapInArrow(read, from_arrow_schema(schema))
 
 
-def _spread_contents(archives: DataFrame) -> DataFrame:
+def _spread_contents(archives: DataFrame, reader: _Reader) -> DataFrame:
     """Small contents stay where they lie. Large ones are cut between objects and dealt over all tasks."""
     whole = archives.selectExpr("bucket", "file_name", "content", "0L AS first_index")
     is_large = f"octet_length(content) > {LARGE_CONTENT_BYTES}"
-    pieces = whole.where(is_large).mapInArrow(_cut_contents, whole.schema).repartition(shuffle_width(whole))
-    return whole.where(f"NOT {is_large}").union(pieces)
+    pieces = whole.where(is_large).mapInArrow(partial(_cut_contents, reader), whole.schema)
+    return whole.where(f"NOT {is_large}").union(pieces.repartition(shuffle_width(whole)))
 
 
-def _cut_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_contents(reader: _Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for archive in _rows_in(batches):
         content, start, first_index = archive["content"], 0, 0
         while start < len(content):
-            count = _count_objects(io.BytesIO(content), start, min(start + _BUFFER_BYTES, len(content)))
+            count = _count_objects(reader, io.BytesIO(content), start, min(start + _BUFFER_BYTES, len(content)))
             stop = count.next_start if count.next_start >= 0 else len(content)
             yield pa.RecordBatch.from_pylist([archive | {"content": content[start:stop], "first_index": first_index}])
             start, first_index = stop, first_index + count.n_objects
@@ -101,13 +126,12 @@ def _rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row.as_py() for batch in batches for row in batch.to_struct_array())
 
 
-def _numbered_objects(archive: dict) -> Iterator[tuple[int, StoredObject]]:
+def _objects_in(archive: dict, reader: _Reader) -> Iterator[StoredObject]:
     if "content" in archive:
-        content = archive["content"]
-        yield from enumerate(read_objects(io.BytesIO(content), 0, len(content)), archive["first_index"])
+        yield from reader(io.BytesIO(archive["content"]), 0, len(archive["content"]))
         return
     with _open(archive["path"]) as stream:
-        yield from enumerate(read_objects(stream, archive["start"], archive["stop"]), archive["first_index"])
+        yield from reader(stream, archive["start"], archive["stop"])
 
 
 def _open(qualified_path: str) -> BinaryIO:
@@ -115,33 +139,23 @@ def _open(qualified_path: str) -> BinaryIO:
     return io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES)
 
 
-def open_archives(
-    spark: SparkSession, roots: Mapping[str, str], folder: str = "", split_bytes: int = SPLIT_BYTES
-) -> DataFrame:
-    """The archives at ``folder`` (a folder or one file) of each bucket, cut into segments that tasks read in parallel.
+def _split_files(files: DataFrame, reader: _Reader) -> DataFrame:
+    """Cut large files into byte ranges, and these into segments of whole objects.
 
-    A large file is cut into byte ranges. For each range a task guesses where the first object begins and counts the
-    objects from there. A guess only stands if the range before it ends at that very byte, so the result is always
-    that of reading the file from its start. A folder of volumes is one archive, which goes by the folder's name.
+    For each range a task guesses where the first object begins and counts the objects from there. A guess only stands
+    if the range before it ends at that very byte, so the result is always that of reading the file from its start.
     """
-    first_index = F.regexp_extract("file_name", VOLUME_PATTERN, 1).try_cast("bigint")
-    files = (
-        list_buckets(spark, roots, folder)
-        .where(~F.col("file_name").rlike(_BOOKKEEPING_FILE))
-        .withColumn("first_index", F.coalesce(first_index, F.lit(0)))
-        .withColumn("file_name", F.regexp_replace("file_name", VOLUME_PATTERN, ""))
-    )
     place = ["bucket", "file_name", "path", "first_index"]
-    whole = files.where(f"n_bytes <= {split_bytes}").selectExpr(*place, "0L AS start", "n_bytes AS stop")
+    whole = files.where("n_bytes <= split_bytes").selectExpr(*place, "0L AS start", "n_bytes AS stop")
     ranges = (
-        files.where(f"n_bytes > {split_bytes}")
-        .selectExpr("*", f"explode(sequence(0, n_bytes - 1, {split_bytes})) AS start")
-        .selectExpr(*place, "start", f"least(start + {split_bytes}, n_bytes) AS stop")
+        files.where("n_bytes > split_bytes")
+        .selectExpr("*", "explode(sequence(0, n_bytes - 1, split_bytes)) AS start")
+        .selectExpr(*place, "start", "least(start + split_bytes, n_bytes) AS stop")
     )
     guesses = ranges.repartition(shuffle_width(files), "path", "stop").mapInArrow(
-        _guess_segments, f"{ranges.schema.toDDL()}, next_start bigint, n_objects bigint"
+        partial(_guess_segments, reader), f"{ranges.schema.toDDL()}, next_start bigint, n_objects bigint"
     )
-    segments = guesses.groupBy(*place).applyInArrow(_confirm_segments, _SEGMENT)
+    segments = guesses.groupBy(*place).applyInArrow(lambda own: _confirm_segments(reader, own), _SEGMENT)
     return whole.unionByName(segments).repartition(shuffle_width(files), "path", "stop")
 
 
@@ -152,12 +166,12 @@ class _Count(NamedTuple):
     n_objects: int
 
 
-def _count_objects(stream: BinaryIO, start: int, stop: int) -> _Count:
+def _count_objects(reader: _Reader, stream: BinaryIO, start: int, stop: int) -> _Count:
     n_objects = 0
-    for stored in read_objects(stream, start, stop):
-        if stored.error:
+    for stored in reader(stream, start, stop):
+        if stored.n_bytes is None:
             return _Count(-1, n_objects)
-        start, n_objects = start + len(stored.payload), n_objects + 1
+        start, n_objects = start + stored.n_bytes, n_objects + 1
     return _Count(start, n_objects)
 
 
@@ -171,15 +185,15 @@ def _likely_start(stream: BinaryIO, start: int, stop: int) -> int:
     return stop
 
 
-def _guess_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _guess_segments(reader: _Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for byte_range in _rows_in(batches):
         with _open(byte_range["path"]) as stream:
             start = _likely_start(stream, byte_range["start"], byte_range["stop"])
-            count = _count_objects(stream, start, byte_range["stop"])
+            count = _count_objects(reader, stream, start, byte_range["stop"])
         yield pa.RecordBatch.from_pylist([byte_range | {"start": start} | count._asdict()])
 
 
-def _confirm_segments(guesses: pa.Table) -> pa.Table:
+def _confirm_segments(reader: _Reader, guesses: pa.Table) -> pa.Table:
     """Chain the guesses for one file, a row per range, counting a range again where its guess was wrong."""
     segments, start, first_index = [], 0, guesses["first_index"][0].as_py()
     for guess in guesses.sort_by("stop").to_pylist():
@@ -188,7 +202,7 @@ def _confirm_segments(guesses: pa.Table) -> pa.Table:
             continue
         if guess["start"] != start:
             with _open(guess["path"]) as stream:
-                count = _count_objects(stream, start, guess["stop"])
+                count = _count_objects(reader, stream, start, guess["stop"])
         segments.append(guess | {"start": start, "first_index": first_index})
         start, first_index = count.next_start, first_index + count.n_objects
     return pa.Table.from_pylist(segments)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trackmill import schemas
 from trackmill.sources.files import file_stream
 
-MAX_LISTED_BUCKETS = 1_000
+# The list is a setting of the jobs, which name an output for each entry, so it is held in memory.
+MAX_LISTED_BUCKETS = 100_000
 
 SCHEMAS = {
     "source_buckets": schemas.BUCKET,
@@ -47,11 +48,16 @@ def read_track_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listed_buckets(spark: SparkSession, data_dir: str) -> list[str]:
     """The names of the buckets that the lookup works on, in the order of their list."""
+    return list(bucket_topics(spark, data_dir))
+
+
+def bucket_topics(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The topic that feeds each listed bucket, in the order of the list."""
     in_order = read_table(spark, data_dir, "source_buckets").orderBy("list_order", "bucket")
     rows = in_order.take(MAX_LISTED_BUCKETS + 1)
     if len(rows) > MAX_LISTED_BUCKETS:
-        raise ValueError(f"more than {MAX_LISTED_BUCKETS} buckets are listed; split the list over several runs")
-    return [row.bucket for row in rows]
+        raise ValueError(f"more than {MAX_LISTED_BUCKETS} buckets are listed")
+    return {row.bucket: row.topic for row in rows}
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from trackmill import schemas
 from trackmill.operators.joins import join_skewed
 from trackmill.operators.ordered import POSITIONS_PER_SLICE, Ordering, shuffle_width, with_preceding
-from trackmill.sinks.commit import append_folder, append_once, commit_once, committed_names, finish_append, read_appended
+from trackmill.sinks.commit import (
+    append_folder,
+    append_once,
+    commit_once,
+    committed_names,
+    finish_append,
+    read_appended,
+)
 from trackmill.sources.tables import stream_parquet
 from trackmill.storage import Storage
 from trackmill.workspace import Metrics, empty, measure, new_name

@@ -18,13 +18,7 @@ from trackmill.sinks.merged_table import MergedTable
 from trackmill.sources.service import CHUNK_SIZE
 from trackmill.sources.tables import read_calls, stream_table
 from trackmill.storage import Storage
-from trackmill.streaming.runner import (
-    DEFAULT_INTERVAL,
-    batch_name,
-    first_sightings,
-    start_batches,
-    start_stored_batches,
-)
+from trackmill.streaming.runner import DEFAULT_INTERVAL, batch_name, first_sightings, start_stored_batches
 from trackmill.workspace import scratch_folder
 
 _CHUNK = "bucket string, chunk_no bigint, emitted boolean, n_uris int, uris array<string>"

@@ -3,8 +3,8 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from trackmill.workspace import temporary_copy
 
@@ -22,24 +22,23 @@ _STATE_ON_DISK = {
 BatchHandler = Callable[[DataFrame, int], object]
 
 
-def _start_writer(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
-    """Start a batch every ``interval`` until stopped; with None, work off what is there and end."""
+def start_batches(
+    stream: DataFrame, handle: BatchHandler, output: str, interval: str | None, mode: str = "append"
+) -> StreamingQuery:
+    """Call ``handle(batch, batch_id)`` for each batch. After a restart it may see the last batch again.
+
+    A batch starts every ``interval`` until the job is stopped; with None, the job works off what is there and ends.
+    """
+    settings, writer = stream.sparkSession.conf, stream.writeStream.outputMode(mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    unset = [key for key in _STATE_ON_DISK if settings.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+        settings.set(key, _STATE_ON_DISK[key])
     try:
         return writer.option("checkpointLocation", f"{output}/_checkpoint").start()
     finally:
         for key in unset:
-            spark.conf.unset(key)
-
-
-def start_batches(
-    stream: DataFrame, handle: BatchHandler, output: str, interval: str | None, mode: str = "append"
-) -> StreamingQuery:
-    """Call ``handle(batch, batch_id)`` for each batch. After a restart it may see the last batch again."""
-    return _start_writer(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), output, interval)
+            settings.unset(key)
 
 
 def start_stored_batches(
