@@ -102,7 +102,8 @@ def test_digests_equal_those_of_the_library(request, library, name):
     folder, expected = request.getfixturevalue(name), []
     for doc in folder["documents"]:
         ids = library.encode(doc["text"] or "", add_special_tokens=False).ids
-        texts = {"ids_sha256": ",".join(map(str, ids)), "decoded_sha256": library.decode(ids, skip_special_tokens=False)}
+        decoded = library.decode(ids, skip_special_tokens=False)
+        texts = {"ids_sha256": ",".join(map(str, ids)), "decoded_sha256": decoded}
         digests = {column: hashlib.sha256(text.encode()).hexdigest() for column, text in texts.items()}
         expected.append({"doc_id": doc["doc_id"], "n_tokens": len(ids), **digests})
     assert_same_rows(folder.run(bpe_round_trip), expected)

@@ -41,7 +41,8 @@ def test_held_out_labels_are_predicted_but_not_learned_from(corpus, tmp_path, qu
 @pytest.mark.parametrize(("query", "label"), [classifier[:2] for classifier in CLASSIFIERS])
 def test_held_out_accuracy_on_the_sample(sample, query, label):
     predicted = {row["doc_id"]: row["predicted"] for row in sample.run(query) if row["held_out"]}
-    assert np.mean([predicted[row["doc_id"]] == row[label] for row in sample["labels"] if row["doc_id"] in predicted]) > 0.9
+    is_right = [predicted[row["doc_id"]] == row[label] for row in sample["labels"] if row["doc_id"] in predicted]
+    assert np.mean(is_right) > 0.9
 
 
 @pytest.mark.parametrize("query", [quality_scores, toxicity_scores])
@@ -98,6 +99,7 @@ def test_words_share_as_many_buckets_as_character_ngrams():
 
 def test_unseen_misspellings_are_toxic(corpus):
     clean = prose(999, 60)
-    docs = frame(corpus.spark, [(1, clean), (2, with_words(clean, ["Blokhead!", "nincompooop", "dunderpat3"], 0))], TEXTS)
+    misspelled = with_words(clean, ["Blokhead!", "nincompooop", "dunderpat3"], 0)
+    docs = frame(corpus.spark, [(1, clean), (2, misspelled)], TEXTS)
     scores = dict(docs.select("doc_id", toxicity(toxicity_model(corpus.spark, str(corpus.folder)))).collect())
     assert scores[1] < 0.3 and scores[2] > 0.7

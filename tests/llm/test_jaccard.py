@@ -34,15 +34,17 @@ def components_by_hand(docs):
     for i, j in links_by_hand(sets):
         kept, merged = sorted((least[i], least[j]))
         least = [kept if label == merged else label for label in least]
-    return [{"doc_id": doc[0], "n_shingles": len(own), "component_id": first} for doc, own, first in zip(docs, sets, least)]
+    for (doc_id, _), own, first in zip(docs, sets, least):
+        yield {"doc_id": doc_id, "n_shingles": len(own), "component_id": first}
 
 
 def families():
-    """Edited and cut copies on both sides of the threshold and of a size band's end, and texts with a common passage."""
+    """Edited and cut copies around the threshold and the end of a size band, and texts with a common passage."""
     draw, texts = random.Random(0), []
     for family, n_words in enumerate([20, 70, 135]):
         for copy in range(40):
-            edited = with_words(prose(family, n_words), draw.choices(["x", "y", f"z{copy}"], k=draw.randint(0, 4)), copy // 2)
+            edits = draw.choices(["x", "y", f"z{copy}"], k=draw.randint(0, 4))
+            edited = with_words(prose(family, n_words), edits, copy // 2)
             texts.append(" ".join(edited.split()[draw.randint(0, n_words // 5) :]))
     texts += [prose(7, 60) + " " + prose(100 + i, i) for i in range(30)]
     chain = prose(9, 200).split()
@@ -89,7 +91,8 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_a_large_group_of_near_copies_is_one_component(spark):
     base = prose(1, 100)
-    groups = rows_of(near_duplicate_groups(frame(spark, [(i, with_words(base, [f"w{i}"], i)) for i in range(5000)], TEXTS)))
+    docs = frame(spark, [(i, with_words(base, [f"w{i}"], i)) for i in range(5000)], TEXTS)
+    groups = rows_of(near_duplicate_groups(docs))
     assert len(groups) == 5000 and {row["component_id"] for row in groups} == {0}
 
 

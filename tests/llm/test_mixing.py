@@ -65,9 +65,11 @@ def test_at_every_moment_each_source_has_met_the_integral_of_its_schedule(spark)
 
 
 def test_odd_rows_and_schedules(spark):
-    rows = [(1, "a b", None), (1, "a b", None), (None, "c d e f", "late"), (2, None, "late"), (3, "g " * 50, "unlisted")]
-    docs = frame(spark, [(*row, 0) for row in rows + [(4, "h", "unweighted")]], DOCS + ", row_key int")
-    schedules = frame(spark, [(None, [1.0]), ("late", [0.0, None, 4.0]), ("unweighted", []), ("absent", [9.0])], SCHEDULES)
+    rows = [(1, "a b", None), (1, "a b", None), (None, "c d e f", "late"), (2, None, "late")]
+    rows += [(3, "g " * 50, "unlisted"), (4, "h", "unweighted")]
+    docs = frame(spark, [(*row, 0) for row in rows], DOCS + ", row_key int")
+    weights = {None: [1.0], "late": [0.0, None, 4.0], "unweighted": [], "absent": [9.0]}
+    schedules = frame(spark, list(weights.items()), SCHEDULES)
     mixed = rows_of(mix_sources(docs, schedules, position_column="at"))
     assert Counter(row["doc_id"] for row in mixed) == {1: 6, None: 3}
     assert all(row["at"] > 0.5 for row in mixed if row["source"] == "late") and {row["row_key"] for row in mixed} == {0}

@@ -44,7 +44,7 @@ def test_outliers_do_not_widen_a_block():
 
 def test_any_stretch_of_a_shard_can_be_read_and_a_cut_file_is_refused():
     values, sink = np.random.default_rng(0).integers(50_000, size=1024), pa.BufferOutputStream()
-    batches = [(pa.array([i]), Ragged(part, offsets_of([len(part)]))) for i, part in enumerate(np.split(values, [3, 600]))]
+    batches = [(pa.array([7]), Ragged(part, offsets_of([len(part)]))) for part in np.split(values, [3, 600])]
     assert write_shard(sink, batches) == (3, 1024)
     content = sink.getvalue()
     for start, stop in [(0, 0), (0, 1024), (255, 257), (256, 512), (700, 701), (1024, 1024)]:
@@ -73,7 +73,8 @@ def test_many_shards_hold_odd_rows_in_order_and_stray_files_are_ignored(spark, t
     (tmp_path / "shard-000000-lost.tokens").write_bytes(b"made-up remains of a failed attempt")
 
     stored = rows_of(read_token_files(spark, str(tmp_path)).orderBy("start"))
-    assert [(row["doc_id"], row["token_ids"]) for row in stored] == [(i, ids_of(text).tobytes()) for i, text in in_order]
+    expected = [(doc_id, ids_of(text).tobytes()) for doc_id, text in in_order]
+    assert [(row["doc_id"], row["token_ids"]) for row in stored] == expected
     assert [row["start"] for row in stored] == offsets_of([row["n_tokens"] for row in stored])[:-1].tolist()
     with pytest.raises(AnalysisException, match="exists"):
         write_token_files(*arguments)

@@ -7,7 +7,8 @@ WITH texts AS (
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
 ), repeats AS (
     SELECT doc_id, count(DISTINCT covered) AS n_covered
-    FROM (SELECT doc_id, place FROM windows WHERE len(words) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, words) > 1),
+    FROM (SELECT doc_id, place FROM windows WHERE len(words) = 5
+          QUALIFY count(*) OVER (PARTITION BY doc_id, words) > 1),
          unnest(range(place - 4, place + 1)) AS places(covered)
     GROUP BY doc_id
 )

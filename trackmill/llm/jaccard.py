@@ -25,6 +25,7 @@ TILE_SIDE_SHINGLES = 1 << 20
 
 _BITS_PER_SHINGLE = 4
 _CELL = ["neighbourhood", "band"]
+_LINK = "src binary, dst binary, n_common bigint, n_union bigint"
 
 
 class _Prepared(NamedTuple):
@@ -135,7 +136,7 @@ def _slices(count: str) -> tuple[Column, Column]:
 
 
 def _ring_tiles(seats: DataFrame) -> DataFrame:
-    """Tiles in which each slice of a cell meets itself and the next: all of a small cell, a ring through a large one."""
+    """Tiles in which each slice of a cell meets itself and the next: a small cell whole, or a ring through it."""
     n_slices, own = _slices("n_seats")
     tiles = F.explode(F.array_distinct(F.array(own, (own + 1) % n_slices)))
     roles = {"label": F.col("text_id"), "probes": F.lit(True), "is_probed": F.lit(True)}
@@ -178,7 +179,7 @@ def _links(places: DataFrame, sets: DataFrame, similarity: Similarity, spanning:
 
     contents = sets.where("octet_length(shared) > 0").select("text_id", "n_shingles", "shared")
     tiles = join_skewed(places.select(*_CELL, "tile", "text_id", "label", "probes", "is_probed"), contents, ["text_id"])
-    return tiles.groupBy(*_CELL, "tile").applyInArrow(compare, "src binary, dst binary, n_common bigint, n_union bigint")
+    return tiles.groupBy(*_CELL, "tile").applyInArrow(compare, _LINK)
 
 
 def bitmap_signatures(sets: Ragged) -> np.ndarray:

@@ -117,7 +117,8 @@ def _list_commonest(counts: DataFrame, total_mass: int, n_symbols: int) -> _Word
     # A word seen once says nothing about the states, and stands in for the words that training did not see.
     n_own = min(1 + np.count_nonzero(listed_counts[1:] > 1), n_symbols - 1)
     own_masses = listed_counts[:n_own] + 1
-    return _WordList(table["word"].combine_chunks(), listed_counts, np.append(own_masses, total_mass - own_masses.sum()))
+    symbol_masses = np.append(own_masses, total_mass - own_masses.sum())
+    return _WordList(table["word"].combine_chunks(), listed_counts, symbol_masses)
 
 
 def _encode(listed: _WordList) -> Column:

@@ -23,7 +23,7 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     rows = turns.select("conv_id", F.isnull("turn").alias("is_last"), "turn", _role(), whole_text().alias("text"))
     placed, ordering = slice_by_range(rows, ["conv_id"], ["is_last", "turn", "role", "text"])
     chained = with_previous(placed.withColumn("message_id", F.col(ordering.order[0])), ordering, "message_id")
-    return chained.selectExpr("conv_id", "message_id", "previous.message_id AS parent_id", "role", "text", "0D AS score")
+    return chained.selectExpr("conv_id", "message_id", "previous.message_id AS parent_id", "role", "text", "0 AS score")
 
 
 @keeps_only_result
@@ -34,8 +34,8 @@ def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     ranked by the mean score of their messages, then by length, and ties go to the smaller id of the leaf.
 
     A message whose parent is null or missing is a root. Null scores count as 0 and null roles and texts as empty; a
-    null ``conv_id`` is a conversation like any other. Of rows with the same id, the one with the greatest score, parent,
-    role and text counts. Messages on or below a cycle have no root and are on no path.
+    null ``conv_id`` is a conversation like any other. Of rows with the same id, the one with the greatest score,
+    parent, role and text counts. Messages on or below a cycle have no root and are on no path.
     """
     nodes = materialize(_distinct_nodes(messages))
     totals, jumps = _sum_to_roots(nodes)
