@@ -81,12 +81,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | Non
 
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes from each document, and at which ``positions`` of training, from 0 to 1."""
+    """The documents as training first meets them, with the words ``taken`` and their ``positions`` from 0 to 1."""
     docs = read_corpus_table(spark, data_dir, "documents")
     plan = plan_mix(docs, cycled_schedules(docs, CURRICULUM), budget_share=1.0, max_epochs=3)
-    return plan.withColumn("repeat_no", F.expr("explode(sequence(1, n_rows))")).selectExpr(
+    per_row = plan.withColumn("repeat_no", F.expr("explode(sequence(1, n_rows))")).selectExpr(
         "doc_id", "size", "source_size", "target", "size * size(positions) AS taken", "source", "positions"
     )
+    return per_row.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
