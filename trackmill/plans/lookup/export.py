@@ -61,12 +61,15 @@ def export_tracks(
 def write_json_lines(tracks: DataFrame, buckets: Sequence[str], path: str) -> Metrics:
     """Write tracks, null fields included, routed to the output of their ``bucket``; return the count per output."""
     routed = tracks.select(*schemas.TRACK_FIELDS, output_name(buckets).alias(ROUTE))
-    tallies = {name: f"count_if({ROUTE} = '{name}')" for name in output_names(buckets).values()}
+    names = output_names(buckets).values()
 
     def write(rows: DataFrame) -> None:
         rows.write.partitionBy(ROUTE).json(path, ignoreNullFields=False)
 
-    return measure(routed, write, total="count(*)", **tallies)
+    # With room for every output this sketch is exact, and it costs a row one update however many outputs there are.
+    room = len(names) + 8
+    tallies = measure(routed, write, tallies=f"approx_top_k({ROUTE}, {room}, {room})")["tallies"]
+    return dict.fromkeys(names, 0) | dict(tallies)
 
 
 def read_exported_tracks(spark: SparkSession, buckets: Sequence[str], output: str) -> DataFrame:
