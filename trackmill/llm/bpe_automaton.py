@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from trackmill.llm.arrays import Ragged, offsets_of
 
@@ -98,7 +99,7 @@ class LabelTree:
 class Automaton:
     """The compiled merges; ``labels`` holds each token's bytes."""
 
-    labels: Ragged
+    labels: pa.Array
     transitions: Transitions
     tree: LabelTree
 
@@ -108,7 +109,7 @@ class Automaton:
         All words advance together, each by the longest arc that fits, and step back where none does. Every prefix has
         a single accepted path, so no position is reached twice and the work is linear in a word's length.
         """
-        longest, label_bytes = self.tree.longest_matches(words), self.labels.lengths
+        longest, label_bytes = self.tree.longest_matches(words), Ragged.from_binary(self.labels).lengths
         state_at = np.full(len(longest), START, np.int32)
         arc_to, arc_from = np.full((2, len(longest)), NONE, np.int32)
 
@@ -133,8 +134,8 @@ class Automaton:
 
     def decode(self, tokens: Ragged) -> Ragged:
         """The bytes of each sequence's arc labels; an id outside the vocabulary emits nothing."""
-        known = tokens.filtered((tokens.values >= 0) & (tokens.values < self.labels.n_sequences))
-        return self.labels.take(known.values).joined(known.offsets)
+        known = tokens.filtered((tokens.values >= 0) & (tokens.values < len(self.labels)))
+        return Ragged.from_binary(self.labels.take(known.values)).joined(known.offsets)
 
 
 def compile_merges(labels: Sequence[bytes], merges: Sequence[Merge]) -> Automaton:
@@ -155,8 +156,7 @@ def compile_merges(labels: Sequence[bytes], merges: Sequence[Merge]) -> Automato
     for (left, right, merged), meet in zip(merges, can_meet):
         if meet and left in on_arcs and right in on_arcs:
             on_arcs.add(merged)
-    spelled = Ragged(np.frombuffer(b"".join(labels), np.uint8), offsets_of([len(label) for label in labels]))
-    return Automaton(spelled, transitions, LabelTree.of(labels, sorted(on_arcs)))
+    return Automaton(pa.array(labels, pa.binary()), transitions, LabelTree.of(labels, sorted(on_arcs)))
 
 
 def _add_gadgets(n_tokens: int, merges: Sequence[Merge]) -> tuple[Transitions, np.ndarray]:

@@ -9,11 +9,13 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from trackmill.llm.arrays import Ragged, offsets_of
+from trackmill.llm.arrays import Ragged
+from trackmill.llm.texts import in_slices
 
 SLICE_BYTES = 4 << 20
-MAX_KNOWN_BYTES = 48 << 20
+MAX_KNOWN_BYTES = 32 << 20
 
+_NEW_BYTES_AT_ONCE = 1 << 17
 _BLANK, _LINE_FEED, _COMMA, _FULL_STOP = b" \n,."
 _WHITE_SPACE = [character.encode() for character in map(chr, range(0x3001)) if character.isspace()]
 
@@ -43,7 +45,7 @@ def _ends_white_space() -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes texts from the token ids of their pieces, and asks ``encode_pieces`` only for pieces it has not met.
+    """Encodes texts from the 32-bit ids of their pieces, and asks ``encode_pieces`` only for pieces it has not met.
 
     It forgets them all when they take more than :data:`MAX_KNOWN_BYTES`, which changes no result.
     """
@@ -54,19 +56,17 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
-        if self._pieces.nbytes + self._ids.values.nbytes > MAX_KNOWN_BYTES:
+        if self._pieces.nbytes + self._ids.nbytes > MAX_KNOWN_BYTES:
             self._forget()
         pieces, offsets = cut_pieces(texts)
         n_known = len(self._pieces)
         # Numbers are given out in order of appearance, so the known pieces keep theirs.
         numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
         self._pieces = numbered.dictionary
-        new = self._encode_pieces(self._pieces[n_known:])
-        self._ids = Ragged(
-            np.concatenate([self._ids.values, new.values], dtype=np.int32),
-            np.concatenate([self._ids.offsets, self._ids.offsets[-1] + new.offsets[1:]]),
-        )
-        return self._ids.take(numbered.indices.to_numpy()[n_known:]).joined(offsets)
+        new = map(self._encode_pieces, in_slices([self._pieces[n_known:]], _NEW_BYTES_AT_ONCE))
+        self._ids = pa.concat_arrays([self._ids, *(ids.to_binary() for ids in new)])
+        pa.default_memory_pool().release_unused()
+        return Ragged.from_binary(self._ids.take(numbered.indices[n_known:]), np.int32).joined(offsets)
 
     def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.string()), Ragged(np.empty(0, np.int32), offsets_of([]))
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())

@@ -113,9 +113,9 @@ def write_shard(file: pa.NativeFile, batches: Iterable[tuple[pa.Array, Ragged]])
     tables, block_sizes, waiting = [np.empty(0, _DOCUMENT)], [], np.empty(0, np.uint32)
 
     def write_blocks(values: np.ndarray) -> None:
-        packed = pack_blocks(values)
-        file.write(packed.values)
-        block_sizes.append(packed.lengths)
+        for packed in map(pack_blocks, np.split(values, range(_TOKENS_AT_ONCE, len(values), _TOKENS_AT_ONCE))):
+            file.write(packed.values)
+            block_sizes.append(packed.lengths)
 
     for doc_ids, tokens in batches:
         fields = [doc_ids.fill_null(0).to_numpy(), doc_ids.is_null().to_numpy(zero_copy_only=False), tokens.lengths]
