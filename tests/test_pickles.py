@@ -130,6 +130,7 @@ def test_shared_lists_are_measured_without_being_printed():
         assert printed_length(value) == 6 * 2**40 - 4
     innermost.append(value)
     assert printed_length(value) is None
+    assert printed_length(load_plain(pickle.EMPTY_LIST * 5000 + pickle.APPEND * 4999 + pickle.STOP)) == 10_000
 
 
 @pytest.mark.parametrize("protocol", range(6))

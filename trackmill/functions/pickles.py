@@ -24,7 +24,7 @@ _COUNT_BYTES = {
 }
 _HASHABLE_CONTAINERS = (pickle.TUPLE, pickle.TUPLE1, pickle.TUPLE2, pickle.TUPLE3, pickle.FROZENSET)
 _PROTOCOL_MARK = re.compile(rb"\x80[\x02-\x05]")
-_NAMING_OPCODES = (pickle.GLOBAL, pickle.STACK_GLOBAL, pickle.INST)
+_NAMING_OPCODES = (pickle.GLOBAL, pickle.STACK_GLOBAL, pickle.INST, pickle.BUILD)
 
 
 class StoredObject(NamedTuple):

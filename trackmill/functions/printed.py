@@ -3,7 +3,7 @@
 A list that holds another list twice, nested thirty deep, takes two hundred bytes as a pickle and gigabytes in print.
 """
 
-from itertools import chain
+from itertools import repeat
 from typing import Any
 
 _CONTAINERS = (dict, list, tuple, set, frozenset)
@@ -13,44 +13,43 @@ _MAX_REPEATED_VISITS = 1 << 20
 
 
 def printed_length(value: Any) -> int | None:
-    """``len(str(value))``, or None where Python could not print the value: too deep, too long or too tangled."""
-    if isinstance(value, str):
-        return len(value)
+    """``len(str(value))``, or None where Python could not print the value either: too long or too tangled."""
     try:
-        length = _Measurer().length(value)
-    except (RecursionError, ValueError):
+        length = len(value) if isinstance(value, str) else _measure(value)
+    except ValueError:
         return None
     return length if length <= _LARGEST_BIGINT else None
 
 
-class _Measurer:
-    """Measures every part once, unless it leads into a cycle."""
-
-    def __init__(self) -> None:
-        self._lengths: dict[int, int | None] = {}
-        self._open: set[int] = set()
-        self._n_cycles = self._n_repeated_visits = 0
-
-    def length(self, value: Any) -> int:
-        if length := self._lengths.get(id(value)):
-            return length
-        if id(value) in self._open:
-            self._n_cycles += 1
-            return len("[...]")
-        n_cycles = self._n_cycles
-        length = self._container_length(value) if isinstance(value, _CONTAINERS) and value else len(repr(value))
-        self._lengths[id(value)] = length if n_cycles == self._n_cycles else None
-        return length
-
-    def _container_length(self, container: Any) -> int:
-        entries = list(chain(container, container.values()) if isinstance(container, dict) else container)
-        self._n_repeated_visits += len(entries) * (id(container) in self._lengths)
-        if self._n_repeated_visits > _MAX_REPEATED_VISITS:
-            raise ValueError("the cycles cannot be unfolded")
-        self._open.add(id(container))
-        # Each entry comes with two characters: a separator or, for the last, the brackets.
-        length = sum(map(self.length, entries)) + 2 * len(entries)
-        self._open.remove(id(container))
-        if isinstance(container, frozenset):
-            return length + len("frozenset()")
-        return length + (isinstance(container, tuple) and len(entries) == 1)
+def _measure(value: Any) -> int:
+    """Walk the value depth first. Every part is measured once, unless it leads into a cycle."""
+    lengths, entered, waiting = {}, {}, [(value, False)]
+    total = n_cycles = n_repeated_visits = 0
+    while waiting:
+        part, is_leaving = waiting.pop()
+        if is_leaving:
+            total_before, n_cycles_before = entered.pop(id(part))
+            lengths[id(part)] = total - total_before if n_cycles == n_cycles_before else None
+        elif length := lengths.get(id(part)):
+            total += length
+        elif id(part) in entered:
+            total, n_cycles = total + len("[...]"), n_cycles + 1
+        elif isinstance(part, _CONTAINERS) and part:
+            entries = [*part, *part.values()] if isinstance(part, dict) else part
+            n_repeated_visits += len(entries) * (id(part) in lengths)
+            if n_repeated_visits > _MAX_REPEATED_VISITS:
+                raise ValueError("the cycles cannot be unfolded")
+            entered[id(part)] = total, n_cycles
+            total += _punctuation(part, len(entries))
+            waiting += [(part, True), *zip(entries, repeat(False))]
+        else:
+            lengths[id(part)] = len(repr(part))
+            total += lengths[id(part)]
+    return total
+
+
+def _punctuation(container: Any, n_entries: int) -> int:
+    """Each entry comes with two characters: a separator or, for the last, the brackets."""
+    if isinstance(container, frozenset):
+        return 2 * n_entries + len("frozenset()")
+    return 2 * n_entries + (isinstance(container, tuple) and n_entries == 1)
