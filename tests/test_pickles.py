@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from trackmill.functions import pickles
-from trackmill.functions.pickles import load_plain, read_objects, text_under
+from trackmill.functions.pickles import StoredObject, load_plain, read_objects, text_under
 from trackmill.functions.printed import printed_length
 
 SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False) | st.text(max_size=300)
@@ -31,9 +31,9 @@ def objects_of(data: bytes) -> list:
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(PLAIN_DATA, st.integers(0, 5)), max_size=4))
 def test_objects_of_any_protocol_read_back_with_their_bytes(pairs):
-    stored = [(value, pickle.dumps(value, protocol), None) for value, protocol in pairs]
-    assert objects_of(b"".join(payload for _, payload, _ in stored)) == stored
-    assert [load_plain(payload + b"rest") for _, payload, _ in stored] == [value for value, _ in pairs]
+    stored = [(value, pickle.dumps(value, protocol)) for value, protocol in pairs]
+    assert objects_of(b"".join(payload for _, payload in stored)) == [StoredObject(*pair) for pair in stored]
+    assert [load_plain(payload + b"rest") for _, payload in stored] == [value for value, _ in pairs]
 
 
 def test_objects_may_straddle_blocks_and_exceed_them(monkeypatch):
