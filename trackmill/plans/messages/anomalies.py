@@ -14,8 +14,8 @@ from trackmill.workspace import materialize_measured
 # The usual cut-off for a z-score built on median and median absolute deviation (Iglewicz and Hoaglin, 1993).
 THRESHOLD = 3.5
 
-# Even for a source as regular as a clock, a wait is only unusual once it has about doubled.
-_MIN_WAIT_SPREAD = 0.19
+# A wait is only unusual once it is about twice as long as its source's own irregularity explains.
+_EXTRA_WAIT_SPREAD = 0.19
 _SOURCE = "(PARTITION BY source_kind, source)"
 _SERIES = "(PARTITION BY source_kind, source, metric)"
 
@@ -68,7 +68,7 @@ def _score_silent_hours(activity: DataFrame, last_hour: int) -> DataFrame:
         .agg(F.expr("ln(max(wait)) AS level"))
         .withColumn("usual_level", F.expr(f"coalesce(median(level) OVER {_SOURCE}, 0)"))
         .groupBy("source_kind", "source", "usual_level")
-        .agg(F.expr(f"greatest({_MIN_WAIT_SPREAD}D, 1.4826D * median(abs(level - usual_level))) AS spread"))
+        .agg(F.expr(f"{_EXTRA_WAIT_SPREAD}D + coalesce(1.4826D * median(abs(level - usual_level)), 0) AS spread"))
     )
     silences = waits.withColumn("n_silent", F.expr(f"coalesce(wait - 1, {last_hour} - hour_no)")).where("n_silent > 0")
     return silences.join(habits, ["source_kind", "source"]).selectExpr(
