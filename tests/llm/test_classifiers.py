@@ -83,8 +83,8 @@ def test_gradients_equal_finite_differences():
 
 
 def test_the_end_of_a_long_text_counts():
-    texts = [prose(i, 30) + (" | x" * 40 if i % 2 else "") for i in range(40)]
-    network = train_network(Examples(pa.array(texts), 1 - np.arange(40) % 2), 60)
+    texts = [prose(i, 30) + (" | x" * 40 if i % 2 else "") for i in range(40)] + [prose(40, 50_000)]
+    network = train_network(Examples(pa.array(texts), 1 - np.arange(41) % 2), n_steps=60, chunks_per_step=2)
     clean, spoiled = network.probabilities(chunks_of(prose(0, 20_000), prose(0, 20_000) + " | x" * 40))
     assert spoiled < clean - 0.01
 

@@ -123,25 +123,37 @@ def cut_chunks(texts: Ragged) -> Ragged:
     return Ragged(chunks, offsets_of(counts))
 
 
-def train_network(examples: Examples, n_steps: int, seed: int = 0) -> ByteNetwork:
-    """Learn all layers by back-propagation, on a few whole texts per step."""
+def train_network(examples: Examples, n_steps: int, chunks_per_step: int, seed: int = 0) -> ByteNetwork:
+    """Learn all layers by back-propagation on a few texts per step, each with up to ``chunks_per_step`` chunks."""
     random = np.random.default_rng(seed)
     network, chunks = ByteNetwork.untrained(random), cut_chunks(Ragged.from_binary(examples.texts))
     optimizer = Adam(network.weights, [_FILTER_RATE] + 4 * [_LAYER_RATE], n_steps)
     for batch in examples.balanced_batches(n_steps, _BATCH_PER_LABEL, random):
-        optimizer.step(network.gradients(chunks.take(batch), examples.labels[batch]))
+        drawn = [
+            own if len(own) <= chunks_per_step else random.choice(own, chunks_per_step, replace=False)
+            for own in map(chunks.sequence, batch)
+        ]
+        texts = Ragged(np.concatenate(drawn), offsets_of([len(own) for own in drawn]))
+        optimizer.step(network.gradients(texts, examples.labels[batch]))
     return network
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, *, max_per_label: int = 2_000, max_bytes: int = 24 << 20, n_steps: int = 400
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    max_per_label: int = 2_000,
+    max_bytes: int = 24 << 20,
+    n_steps: int = 400,
+    chunks_per_step: int = 512,
 ) -> ByteNetwork:
     """Train on the documents that ``labels`` (``doc_id``, ``label``) marks as good (1) or poor (0).
 
-    ``max_per_label`` and ``max_bytes`` bound the sample, see :func:`sample_examples`. Both labels weigh alike, however
-    rare one is. Without any labelled document the model scores everything 0.5.
+    ``max_per_label`` and ``max_bytes`` bound the sample, see :func:`sample_examples`. From a text with more than
+    ``chunks_per_step`` chunks, each training step draws that many anew; scoring always takes all. Both labels weigh
+    alike, however rare one is. Without any labelled document the model scores everything 0.5.
     """
-    return train_network(sample_examples(docs, labels, max_per_label, max_bytes), n_steps)
+    return train_network(sample_examples(docs, labels, max_per_label, max_bytes), n_steps, chunks_per_step)
 
 
 def quality(model: ByteNetwork) -> Column:
