@@ -17,10 +17,12 @@ import posixpath
 import struct
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +42,7 @@ _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<i8")])
 _MANIFEST = "shard_no int, file_name string, n_docs bigint, n_tokens bigint"
 _MIN_SHARD_BYTES = 1 << 18
-_LIBRARY_CALL_BYTES = 1 << 14
+_PIECES_PER_CALL = 128
 _TOKENS_AT_ONCE = 1 << 19
 
 
@@ -69,8 +71,7 @@ def write_token_files(
         first = next(batches, None)
         if first is None:
             return
-        encode = _library_encoder(tokenizer_json)
-        encode = PieceEncoder(encode).encode if splits_words else encode
+        encode = _library_encoder(tokenizer_json, splits_words)
         shard_no = TaskContext.get().partitionId()
         file_name = f"shard-{shard_no:06d}-{uuid.uuid4().hex}.tokens"
         file_system, path = task_file_system(posixpath.join(folder, file_name))
@@ -173,23 +174,30 @@ class Shard:
         return np.frombuffer(self._file.read_at(count * dtype.itemsize, position), dtype)
 
 
-def _library_encoder(tokenizer_json: str) -> Callable[[pa.Array], Ragged]:
+def _library_encoder(tokenizer_json: str, splits_words: bool) -> Callable[[pa.Array], Ragged]:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return PieceEncoder(partial(_encode_joined, tokenizer)).encode if splits_words else partial(_encode_each, tokenizer)
 
-    def encode(texts: pa.Array) -> Ragged:
-        ids, offsets = [], [0]
-        for some in in_slices([texts], _LIBRARY_CALL_BYTES):
-            strings = some.to_numpy(zero_copy_only=False).tolist()
-            for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False):
-                ids += encoding.ids
-                offsets.append(len(ids))
-        return Ragged(np.array(ids, np.int32), np.array(offsets))
 
-    return encode
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
+    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
+    return Ragged.from_lists(pa.array(ids, pa.list_(pa.int32())))
+
+
+def _encode_joined(tokenizer: Tokenizer, pieces: pa.Array) -> Ragged:
+    """A call costs more than a short piece, so many go as one text, parted by a special token that none contains."""
+    for separator_id, token in tokenizer.get_added_tokens_decoder().items():
+        is_exact = not (token.lstrip or token.rstrip or token.single_word or token.normalized)
+        if is_exact and not pc.any(pc.match_substring(pieces, token.content)).as_py():
+            ended = Ragged.from_binary(pc.binary_join_element_wise(pieces, "", token.content))
+            texts = ended.joined(np.append(np.arange(0, len(pieces), _PIECES_PER_CALL), len(pieces)))
+            ids = _encode_each(tokenizer, texts.to_binary().view(pa.string())).values
+            return Ragged(ids, np.append(0, np.flatnonzero(ids == separator_id) + 1)).filtered(ids != separator_id)
+    return _encode_each(tokenizer, pieces)
 
 
 def _encoded(
