@@ -4,7 +4,7 @@ import hashlib
 import itertools
 import random
 
-from tests.support import assert_same_rows, frame, pick, rows_of
+from tests.support import assert_same_rows, frame, pick, rows_of, session_settings
 from trackmill.llm.chat_format import CONTROL_STRINGS, format_conversations, parse_turns, text_under_mask
 from trackmill.llm.queries import chat_digests
 from trackmill.llm.reply_trees import best_branches
@@ -37,8 +37,8 @@ def test_the_best_branches_equal_those_of_a_plain_walk(spark):
         messages += [(conv_id, node, parent, "user", str(node), scores[node]) for node, parent in enumerate(parents)]
         ranked = sorted((-sum(scores[n] for n in p) / len(p), -len(p), p[-1]) for p in paths if p[-1] not in parents)
         for branch_no, (cost, _, leaf) in enumerate(ranked[:3], 1):
-            branch = {"conv_id": conv_id, "branch_no": branch_no, "branch_score": -cost, "role": "user"}
-            expected += [branch | {"turn": turn, "text": str(node)} for turn, node in enumerate(paths[leaf])]
+            branch = {"conv_id": conv_id, "branch_no": branch_no, "branch_score": -cost, "n_turns": len(paths[leaf])}
+            expected += [branch | {"turn": turn, "role": "user", "text": str(n)} for turn, n in enumerate(paths[leaf])]
     assert_same_rows(best_branches(frame(spark, messages, MESSAGES), 3), expected)
 
 
@@ -80,5 +80,12 @@ def test_digests_cover_every_row_of_odd_and_usual_conversations(spark, sample):
     assert_same_rows(chat_digests(turns).drop("formatted_chars"), digests_by_hand(rows))
 
 
+def test_a_conversation_may_span_several_tasks_and_rows(spark):
+    rows = [(min(n // 3, 9), n, ["user", "assistant"][n % 2], f"turn {n}") for n in range(90)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        digests = chat_digests(frame(spark, rows, TURNS), turns_per_row=7)
+        assert_same_rows(digests.drop("formatted_chars"), digests_by_hand(rows))
+
+
 def test_no_turns_give_no_conversations(spark):
     assert chat_digests(frame(spark, [], TURNS)).collect() == []

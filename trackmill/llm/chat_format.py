@@ -19,16 +19,17 @@ BEGIN = "<s>"
 ROLE_MARKS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ANS]", "</s>")}
 OTHER_MARKS = ("[ROLE]", "[TEXT]", "[/ROLE]")
 CONTROL_STRINGS = (BEGIN, *(mark for marks in ROLE_MARKS.values() for mark in marks), *OTHER_MARKS)
+TURNS_PER_ROW = 4096
 
 _CONTROL = "|".join(map(re.escape, CONTROL_STRINGS))
 
 
-def format_conversations(messages: DataFrame, *, n_branches: int = 1, turns_per_row: int = 4096) -> DataFrame:
+def format_conversations(messages: DataFrame, *, n_branches: int = 1, turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
     """The best paths through each tree of replies (see :func:`best_branches`), each formatted as one conversation.
 
     Returns ``conv_id``, ``branch_no``, ``branch_score``, ``part_no``, ``formatted`` and ``loss_spans``: the ``start``
     and ``stop``, in code points from 0, of each assistant text. A conversation of more than ``turns_per_row`` turns
-    goes on in further rows, whose texts are to be joined in the order of ``part_no``; so no task holds it whole.
+    has ``n_parts`` rows, whose texts are to be joined in the order of ``part_no``; so no task holds it whole.
     """
     role, (before_role, after_role, after_text) = F.col("role"), OTHER_MARKS
     opening, closing = F.concat(F.lit(before_role), escape(role), F.lit(after_role)), F.lit(after_text)
@@ -36,11 +37,12 @@ def format_conversations(messages: DataFrame, *, n_branches: int = 1, turns_per_
         opening = F.when(role == name, opens).otherwise(opening)
         closing = F.when(role == name, closes).otherwise(closing)
 
-    part = ["conv_id", "branch_no", "branch_score", "part_no"]
+    part = ["conv_id", "branch_no", "branch_score", "part_no", "n_parts"]
     up_to_here = Window.partitionBy(*part).orderBy("turn")
     turns = (
         best_branches(messages, n_branches)
-        .withColumns({"part_no": F.expr(f"turn div {turns_per_row}"), "text": escape(F.col("text"))})
+        .selectExpr("*", f"turn div {turns_per_row} AS part_no", f"(n_turns - 1) div {turns_per_row} + 1 AS n_parts")
+        .withColumn("text", escape(F.col("text")))
         .withColumn("marked", F.concat(F.when(F.col("turn") == 0, BEGIN).otherwise(""), opening, "text", closing))
         .withColumn("stop", F.sum(F.length("marked")).over(up_to_here) - F.length(closing))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.llm.bpe import ByteTokenizer, encode_texts
-from trackmill.llm.chat_format import format_conversations, parse_turns, text_under_mask
+from trackmill.llm.chat_format import TURNS_PER_ROW, format_conversations, parse_turns, text_under_mask
 from trackmill.llm.jaccard import near_duplicate_groups
 from trackmill.llm.labelled import in_fold
 from trackmill.llm.language_model import score_with_language_model
@@ -96,11 +96,12 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
+def chat_digests(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
     """Format conversations given as rows by ``turn``, and digest the turns and masked text that can be read back."""
-    formatted = format_conversations(as_reply_chains(turns)).withColumn("conv_id", F.col("conv_id").cast("bigint"))
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part_no")
-    return in_order.mapInArrow(_digest_conversations, _CHAT_DIGESTS)
+    messages = as_reply_chains(turns.withColumn("conv_id", F.col("conv_id").cast("bigint")))
+    formatted = format_conversations(messages, turns_per_row=turns_per_row)
+    parts_in_order = formatted.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part_no")
+    return formatted.where("n_parts = 1").union(parts_in_order).mapInArrow(_digest_conversations, _CHAT_DIGESTS)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A message has ``conv_id``, ``message_id``, the ``parent_id`` it answers, ``role``, ``text`` and ``score``. Every leaf
 ends one path from a root. Self-joins that double their reach each time add up the scores along all paths, so the number
-of joins grows with the logarithm of the depth. Only the best paths are then spelled out, a row per turn.
+of joins grows with the logarithm of the depth. Only the best paths are then spelled out, a row per turn, and
+only then do the texts join them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 
 from trackmill.llm.texts import whole_text
 from trackmill.operators.joins import join_skewed
-from trackmill.operators.ordered import slice_by_range, with_previous
+from trackmill.operators.ordered import slice_by_range
 from trackmill.operators.ranking import top_k
 from trackmill.workspace import keeps_only_result, materialize, materialize_measured
 
+# A rising id counts the rows of its partition in this many bits.
+_ROW_BITS = 33
+
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages, each answering the row before it.
@@ -22,39 +26,41 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     """
     rows = turns.select("conv_id", F.isnull("turn").alias("is_last"), "turn", _role(), whole_text().alias("text"))
     placed, ordering = slice_by_range(rows, ["conv_id"], ["is_last", "turn", "role", "text"])
-    chained = with_previous(placed.withColumn("message_id", F.col(ordering.order[0])), ordering, "message_id")
-    return chained.selectExpr("conv_id", "message_id", "previous.message_id AS parent_id", "role", "text", "0 AS score")
+    messages = placed.select("conv_id", F.col(ordering.order[0]).alias("message_id"), "role", "text")
+
+    # Ids run on within each sorted partition, so one row per partition is all that has to be broadcast. The row
+    # before a conversation's first belongs to another one, which makes that message a root.
+    ends = messages.groupBy(F.shiftright("message_id", _ROW_BITS)).agg(
+        F.min("message_id").alias("message_id"), F.max("message_id").alias("last_id")
+    )
+    seams = ends.selectExpr("message_id", "lag(last_id) OVER (ORDER BY message_id) AS parent_id")
+    return messages.join(F.broadcast(seams), "message_id", "left").selectExpr(
+        *messages.columns, "coalesce(parent_id, message_id - 1) AS parent_id", "0 AS score"
+    )
 
 
-@keeps_only_result
 def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     """The turns of each conversation's ``n_branches`` best paths from a root to a leaf.
 
-    Returns ``conv_id``, ``branch_no`` (from 1), ``branch_score``, ``turn`` (from 0), ``role`` and ``text``. Paths are
-    ranked by the mean score of their messages, then by length, and ties go to the smaller id of the leaf.
+    Returns ``conv_id``, ``branch_no`` (from 1), ``branch_score``, ``n_turns``, ``turn`` (from 0), ``role`` and
+    ``text``. Paths are ranked by the mean score of their messages, then by length; ties go to the smaller leaf id.
 
     A message whose parent is null or missing is a root. Null scores count as 0 and null roles and texts as empty; a
     null ``conv_id`` is a conversation like any other. Of rows with the same id, the one with the greatest score,
     parent, role and text counts. Messages on or below a cycle have no root and are on no path.
     """
-    nodes = materialize(_distinct_nodes(messages))
-    totals, jumps = _sum_to_roots(nodes)
-    leaves = totals.join(nodes.selectExpr("above AS node").distinct(), "node", "anti").selectExpr(
-        "node.conv_id", "node", "total / n_turns AS branch_score", "n_turns - 1 AS turn"
+    parent = F.col("parent_id").cast(messages.schema["message_id"].dataType)
+    nodes = messages.select(
+        F.struct("conv_id", "message_id").alias("node"),
+        F.when(parent.isNotNull(), F.struct("conv_id", parent.alias("message_id"))).alias("above"),
+        F.expr("coalesce(nanvl(double(score), 0D), 0D) AS score"),
+        _role(),
+        whole_text().alias("text"),
     )
-    ranked = top_k(leaves, ["conv_id"], F.struct("branch_score", "turn"), "node", n_branches)
-    paths = ranked.selectExpr("rank_no AS branch_no", "branch_score", "node", "turn")
-
-    # Each distance from the leaf is one sum of different powers of two, so every turn is reached exactly once.
-    for level, jump in reversed(list(enumerate(jumps))):
-        both = f"array(struct(node, turn), struct(above AS node, turn - {1 << level} AS turn))"
-        paths = (
-            join_skewed(paths, jump, ["node"], "left")
-            .selectExpr("branch_no", "branch_score", f"inline({both})")
-            .where("turn >= 0")
-        )
-    return join_skewed(paths, nodes.select("node", "role", "text"), ["node"]).select(
-        "node.conv_id", "branch_no", "branch_score", "turn", "role", "text"
+    links = nodes.groupBy("node").agg(F.expr("max(struct(score, above)) AS link")).select("node", "link.*")
+    contents = top_k(nodes, ["node"], F.struct("score", "above", "role", "text"), "node", 1)
+    return contents.join(_best_paths(links, n_branches), "node").select(
+        "node.conv_id", "branch_no", "branch_score", "n_turns", "turn", "role", "text"
     )
 
 
@@ -62,16 +68,27 @@ def _role() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("role").cast("string"), F.lit(""))).alias("role")
 
 
-def _distinct_nodes(messages: DataFrame) -> DataFrame:
-    parent = F.col("parent_id").cast(messages.schema["message_id"].dataType)
-    nodes = messages.select(
-        F.struct("conv_id", "message_id").alias("node"),
-        F.when(parent.isNotNull(), F.struct("conv_id", parent.alias("message_id"))).alias("above"),
-        F.expr("coalesce(nanvl(double(score), 0D), 0D) AS score"),
-        _role(),
-        whole_text().alias("text"),
+@keeps_only_result
+def _best_paths(links: DataFrame, n_branches: int) -> DataFrame:
+    """Each ``node`` of the chosen paths, with its branch and ``turn``."""
+    links = materialize(links)
+    totals, jumps = _sum_to_roots(links)
+    leaves = totals.join(links.selectExpr("above AS node").distinct(), "node", "anti").selectExpr(
+        "node.conv_id", "node", "total / n_turns AS branch_score", "n_turns"
     )
-    return top_k(nodes, ["node"], F.struct("score", "above", "role", "text"), "node", 1).drop("rank_no")
+    paths = top_k(leaves, ["conv_id"], F.struct("branch_score", "n_turns"), "node", n_branches).selectExpr(
+        "rank_no AS branch_no", "branch_score", "n_turns", "node", "n_turns - 1 AS turn"
+    )
+
+    # Each distance from the leaf is one sum of different powers of two, so every turn is reached exactly once.
+    for level, jump in reversed(list(enumerate(jumps))):
+        both = f"array(struct(node, turn), struct(above AS node, turn - {1 << level} AS turn))"
+        paths = (
+            join_skewed(paths, jump, ["node"], "left")
+            .selectExpr("branch_no", "branch_score", "n_turns", f"inline({both})")
+            .where("turn >= 0")
+        )
+    return paths
 
 
 def _sum_to_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
