@@ -17,6 +17,7 @@ import posixpath
 import struct
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
@@ -31,7 +32,7 @@ from tokenizers import Tokenizer
 from trackmill.llm.arrays import Ragged, bounded_runs, offsets_of
 from trackmill.llm.packed_blocks import BLOCK_VALUES, pack_blocks, unpack_blocks
 from trackmill.llm.pieces import SLICE_BYTES, PieceEncoder
-from trackmill.llm.texts import in_slices, whole_text
+from trackmill.llm.texts import whole_text
 from trackmill.operators.ordered import Ordering, with_preceding
 from trackmill.storage import Storage, task_file_system
 
@@ -87,7 +88,8 @@ def write_token_files(
     order = [F.col("doc_id").asc_nulls_last(), "text_hash"]
     in_order = texts.withColumn("text_hash", F.xxhash64("text")).repartitionByRange(n_shards, *order)
     manifest = in_order.sortWithinPartitions(*order).mapInArrow(write_partition, _MANIFEST)
-    manifest.write.parquet(posixpath.join(folder, "manifest"))
+    with _arrow_batches_of(spark, SLICE_BYTES):
+        manifest.write.parquet(posixpath.join(folder, "manifest"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,6 +176,18 @@ class Shard:
         return np.frombuffer(self._file.read_at(count * dtype.itemsize, position), dtype)
 
 
+@contextmanager
+def _arrow_batches_of(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Every batch is held several times over outside the heap, which the sort before it has already filled."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, n_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _library_encoder(tokenizer_json: str, splits_words: bool) -> Callable[[pa.Array], Ragged]:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -204,8 +218,6 @@ def _encoded(
     batches: Iterable[pa.RecordBatch], encode: Callable[[pa.Array], Ragged], end_id: int
 ) -> Iterator[tuple[pa.Array, Ragged]]:
     for batch in batches:
-        doc_ids = batch["doc_id"]
-        for tokens in map(encode, in_slices([batch["text"]], SLICE_BYTES)):
-            ended = np.insert(tokens.values, tokens.offsets[1:], end_id)
-            yield doc_ids[: tokens.n_sequences], Ragged(ended, offsets_of(tokens.lengths + 1))
-            doc_ids = doc_ids[tokens.n_sequences :]
+        tokens = encode(batch["text"])
+        ended = np.insert(tokens.values, tokens.offsets[1:], end_id)
+        yield batch["doc_id"], Ragged(ended, offsets_of(tokens.lengths + 1))
