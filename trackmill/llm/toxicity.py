@@ -75,6 +75,8 @@ def train_subword_model(examples: Examples, n_steps: int, seed: int = 0) -> Subw
         return SubwordModel(embeddings, weights, bias)
 
     distinct, words = split_words(pc.utf8_lower(examples.texts))
+    # Arrow would hold on to several times the sample's size, which NumPy cannot use.
+    pa.default_memory_pool().release_unused()
     subwords = subword_buckets(distinct)
     evidence = _label_evidence(words, subwords, examples.labels)
     learning = np.flatnonzero(evidence)
