@@ -133,3 +133,14 @@ def test_least_squares_recognises_exact_dependent_and_constant_data(spark):
     assert fit_least_squares(rows, ["x", "y"], "z") == LinearFit(20, [3, 2, -1], 1)
     assert fit_least_squares(rows, ["x", "twin"], "z") == LinearFit(20)
     assert fit_least_squares(rows.withColumn("z", F.lit(4)), ["x"], "z").r_squared is None
+
+
+@pytest.mark.parametrize("max_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_groups_are_set_apart_whole_with_or_without_a_broadcast(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    rows = frame(spark, [(key,) for key in ["a", "a", "b", None, None, "c"]], "key string")
+    with session_settings(spark, NO_SHORTCUTS):
+        usual, repeated = joins.set_groups_apart(rows, "key", F.count("*") > 1)
+        assert ("BroadcastExchange" in plan_of(usual)) == (max_bytes > 0)
+        assert_same_rows(usual, [{"key": key} for key in "bc"])
+        assert_same_rows(repeated, [{"key": key} for key in ["a", "a", None, None]])

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmill.operators.ordered import shuffle_width
+from trackmill.workspace import materialize_measured
 
 MAX_BROADCAST_BYTES = 32 << 20
 
 _MAX_SALTED_KEYS = 32
 _KEY_HASH = "_key_hash"
+_HASH_ROW_BYTES = 16
 
 
 def join_skewed(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -47,6 +49,22 @@ def join_sized(rows: DataFrame, values: DataFrame, keys: Sequence[str], value_by
     return join_skewed(rows, values, keys)
 
 
+def set_groups_apart(rows: DataFrame, key: str, is_special: Column) -> tuple[DataFrame, DataFrame]:
+    """The usual rows, and those of the groups for which the aggregate ``is_special`` holds; a null key is a group too.
+
+    Groups are listed by the hash of their key, so in rare cases a usual group is set apart, whole, with a special one.
+    The rows are only shuffled if that list is too long to broadcast.
+    """
+    groups = rows.groupBy(key).agg(is_special.alias("_is_special")).where("_is_special")
+    special, size = materialize_measured(groups.select(F.xxhash64(key).alias(_KEY_HASH)), n_groups="count(*)")
+    if not size["n_groups"]:
+        return rows, rows.limit(0)
+    if size["n_groups"] * _HASH_ROW_BYTES <= MAX_BROADCAST_BYTES:
+        special = F.broadcast(special)
+    is_listed = F.xxhash64(key) == F.col(_KEY_HASH)
+    return rows.join(special, is_listed, "anti"), rows.join(special, is_listed, "semi")
+
+
 def measure_bytes(rows: DataFrame) -> int:
     """The size in memory of flat rows of numbers, times and texts, from one pass over them."""
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
