@@ -14,9 +14,13 @@ from trackmill.registry import sql_of
 VECTORS = "vec_id bigint, vector array<bigint>"
 
 
+def score_by_hand(first, second):
+    return max(-(2**63), min(sum(x * y for x, y in zip(first, second)), 2**63 - 1))
+
+
 def best_by_hand(queries, candidates, k):
     for query_id, query in queries:
-        costs = sorted((-sum(x * y for x, y in zip(query, other)), i) for i, other in candidates if i != query_id)
+        costs = sorted((-score_by_hand(query, other), i) for i, other in candidates if i != query_id)
         for rank, (cost, vec_id) in enumerate(costs[:k], 1):
             yield {"query_id": query_id, "rank": rank, "vec_id": vec_id, "score": -cost}
 
@@ -37,8 +41,17 @@ def test_many_tiles_give_the_exact_best_at_any_magnitude(spark, monkeypatch, gre
     assert_same_rows(found, best_by_hand(rows[:150], rows, 5))
 
 
+def test_vectors_of_any_length_take_part(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "CANDIDATES_PER_BLOCK", 40)
+    draw = random.Random(0)
+    magnitudes = [9] * 90 + [2**33] * 6 + [2**62] * 4
+    rows = [(i, [draw.randint(-greatest, greatest) for _ in range(4)]) for i, greatest in enumerate(magnitudes)]
+    vectors = frame(spark, rows, VECTORS)
+    assert_same_rows(exact_top_k(vectors, vectors, 6), best_by_hand(rows, rows, 6))
+
+
 def test_few_candidates_are_all_returned_and_unusable_rows_left_out(spark):
-    usable = [(1, [1, 2]), (2, [-3, -4]), (3, [0, 0])]
-    rows = [*usable, usable[1], (None, [1, 1]), (4, None), (5, [1, None]), (6, [2**62, 0])]
+    usable = [(1, [1, 2]), (2, [-3, -4]), (3, [0, 0]), (6, [2**62, 0])]
+    rows = [*usable, usable[1], (None, [1, 1]), (4, None), (5, [1, None])]
     vectors = frame(spark, rows, VECTORS).selectExpr("*", "0 AS cutoff")
     assert_same_rows(exact_top_k(vectors, vectors, 20), best_by_hand(usable, usable, 20))

@@ -9,7 +9,7 @@ The dimensions are cut into slices, so that a score is the sum of one entry from
 3. The scores of the remaining candidates are resolved exactly, and the best are ranked.
 
 Blocks of queries meet blocks of candidates in tiles, so neither side has to fit one machine. The lists of a tile stay
-in its task: only cutoffs, and at most k rows per query and tile, are shuffled.
+in its task: only cutoffs, and the few best rows per query and tile, are shuffled.
 """
 
 from collections.abc import Callable, Iterator
@@ -32,12 +32,19 @@ _PAIRS_AT_ONCE = 4096
 # With squared lengths below this, every score and every bound fits 64 bits.
 _MAX_SQUARED_LENGTH = 2**60
 _NO_CUTOFF = -_MAX_SQUARED_LENGTH
+_SCORE_RANGE = (-(2**63), 2**63 - 1)
 
 
 class _Vectors(NamedTuple):
     ids: np.ndarray
     matrix: np.ndarray
 
+    def fit_the_lists(self) -> np.ndarray:
+        return np.square(self.matrix, dtype=np.float64).sum(axis=1) < _MAX_SQUARED_LENGTH
+
+    def only(self, is_kept: np.ndarray) -> "_Vectors":
+        return _Vectors(self.ids[is_kept], self.matrix[is_kept])
+
 
 # Takes a few queries' score lists and their rows in the tile; gives the flat places of the pairs to resolve.
 _Selection = Callable[[Iterator[np.ndarray], pa.Table], np.ndarray]
@@ -55,8 +62,7 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, n_lists: i
 
     Both sides have ``vec_id`` and a ``vector`` of whole numbers. A query never finds its own id, and ties go to the
     smaller id. Shorter vectors are filled up with zeros, and of rows with the same id the greatest vector counts. A row
-    takes no part if its id, its vector or a component is null, or if the vector is longer than 2^30, so that its
-    scores might not fit 64 bits.
+    takes no part if its id, its vector or a component is null. A score beyond 64 bits counts as the nearest that fits.
     """
     if k < 1 or n_lists < 1:
         raise ValueError("k and the number of lists must be positive")
@@ -74,16 +80,15 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int, *, n_lists: i
         return top_k(found, ["query_id"], "score", "vec_id", k)
 
     leaders = best_of_tiles(queries, lambda lists, _: _leading_entries(lists, k))
-    cutoffs = leaders.where(f"rank_no = {k}").selectExpr("query_id AS vec_id", "score AS cutoff")
+    cutoff = f"greatest(least(score, {_MAX_SQUARED_LENGTH}), {_NO_CUTOFF})"
+    cutoffs = leaders.where(f"rank_no = {k}").selectExpr("query_id AS vec_id", f"{cutoff} AS cutoff")
     with_cutoffs = queries.join(cutoffs, "vec_id", "left").fillna({"cutoff": _NO_CUTOFF})
     best = best_of_tiles(with_cutoffs, lambda lists, own: _sufficient_entries(lists, own["cutoff"].to_numpy(), n_lists))
     return best.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
 
 
 def _in_blocks(vectors: DataFrame, block: str, block_size: int) -> tuple[DataFrame, int]:
-    # A null component makes the sum null.
-    squared_length = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
-    usable = vectors.where(F.col("vec_id").isNotNull() & (squared_length < float(_MAX_SQUARED_LENGTH)))
+    usable = vectors.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     typed = usable.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
     stored, size = materialize_measured(typed.groupBy("vec_id").agg(F.max("vector").alias("vector")), n_rows="count(*)")
     n_blocks = size["n_rows"] // block_size + 1
@@ -120,20 +125,43 @@ def _sufficient_entries(lists: Iterator[np.ndarray], cutoffs: np.ndarray, n_list
 
 
 def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, select: _Selection, k: int, n_lists: int) -> pa.Table:
-    """Each query's ``k`` best among the pairs that ``select`` picks from the tile's lists."""
+    """Each query's best among the pairs that ``select`` picks, and among those whose bounds might not fit 64 bits."""
     found = [np.empty((3, 0), np.int64)]
     if query_rows.num_rows and candidate_rows.num_rows:
         queries, candidates = _matrices(query_rows, candidate_rows)
-        exact_type = _cheapest_exact_type(queries.matrix, candidates.matrix)
-        slices = [np.array_split(side.matrix.astype(exact_type), n_lists, axis=1) for side in (queries, candidates)]
-        for start in range(0, len(queries.ids), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
-            places = select((left[some] @ right.T for left, right in zip(*slices)), query_rows[some])
-            query, candidate = np.divmod(places, len(candidates.ids))
-            found.append(_resolve(queries, candidates, start + query, candidate, k))
+        query_fits, candidate_fits = queries.fit_the_lists(), candidates.fit_the_lists()
+        listed = queries.only(query_fits), candidates.only(candidate_fits)
+        if query_fits.any() and candidate_fits.any():
+            found += _search_lists(*listed, query_rows.filter(query_fits), select, k, n_lists)
+        found += _search_unbounded(queries.only(~query_fits), candidates, k)
+        found += _search_unbounded(queries.only(query_fits), candidates.only(~candidate_fits), k)
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
+def _search_lists(
+    queries: _Vectors, candidates: _Vectors, query_rows: pa.Table, select: _Selection, k: int, n_lists: int
+) -> Iterator[np.ndarray]:
+    exact_type = _cheapest_exact_type(queries.matrix, candidates.matrix)
+    slices = [np.array_split(side.matrix.astype(exact_type), n_lists, axis=1) for side in (queries, candidates)]
+    for start in range(0, len(queries.ids), _QUERIES_AT_ONCE):
+        some = slice(start, start + _QUERIES_AT_ONCE)
+        places = select((left[some] @ right.T for left, right in zip(*slices)), query_rows[some])
+        query, candidate = np.divmod(places, len(candidates.ids))
+        yield _resolve(queries, candidates, start + query, candidate, k)
+
+
+def _search_unbounded(queries: _Vectors, candidates: _Vectors, k: int) -> Iterator[np.ndarray]:
+    """Like :func:`_resolve` for every pair, in whole numbers that cannot overflow."""
+    if not len(queries.ids) or not len(candidates.ids):
+        return
+    matrix = candidates.matrix.astype(object)
+    for query_id, vector in zip(*queries):
+        scores = (matrix @ vector.astype(object)).clip(*_SCORE_RANGE).astype(np.int64)
+        ranked = np.lexsort((candidates.ids, ~scores))
+        best = ranked[candidates.ids[ranked] != query_id][:k]
+        yield np.stack([np.full(len(best), query_id), candidates.ids[best], scores[best]])
+
+
 def _resolve(queries: _Vectors, candidates: _Vectors, query: np.ndarray, candidate: np.ndarray, k: int) -> np.ndarray:
     """Query id, candidate id and exact score of each query's ``k`` best among these pairs of rows."""
     is_other = queries.ids[query] != candidates.ids[candidate]
