@@ -3,11 +3,15 @@
 import hashlib
 import itertools
 import random
+import re
 
-from tests.support import assert_same_rows, frame, pick, rows_of, session_settings
+import pytest
+
+from tests.support import NO_SHORTCUTS, assert_same_rows, frame, pick, plan_of, rows_of, session_settings
+from trackmill.llm import reply_trees
 from trackmill.llm.chat_format import CONTROL_STRINGS, format_conversations, parse_turns, text_under_mask
 from trackmill.llm.queries import chat_digests
-from trackmill.llm.reply_trees import best_branches
+from trackmill.llm.reply_trees import as_reply_chains, best_branches
 
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -27,7 +31,9 @@ def digests_by_hand(rows):
         }
 
 
-def test_the_best_branches_equal_those_of_a_plain_walk(spark):
+@pytest.mark.parametrize("max_gathered", [20, reply_trees.MAX_GATHERED_MESSAGES])
+def test_the_best_branches_equal_those_of_a_plain_walk(spark, monkeypatch, max_gathered):
+    monkeypatch.setattr(reply_trees, "MAX_GATHERED_MESSAGES", max_gathered)
     draw, messages, expected = random.Random(0), [], []
     for conv_id in range(6):
         parents = [None] + [draw.randint(max(0, i - 3), i) for i in range(12 * conv_id)]
@@ -75,6 +81,8 @@ def test_hostile_texts_round_trip_through_a_conversation_in_parts(spark):
 def test_digests_cover_every_row_of_odd_and_usual_conversations(spark, sample):
     odd = [(-1, 0, "user", "b"), (-1, 0, "user", "a"), (-1, None, None, "z"), (-1, 5, "assistant", None)]
     odd += [(None, 1, "assistant", "é" * 200_000)] * 2
+    numberings = [(0, 2, 2), (1, 2, 3), (-1, 0, 1), (0, 1, 5), (None,), (-(2**63), 2**63 - 1)]
+    odd += [(-2 - n, turn, "assistant", f"at {turn}") for n, turns in enumerate(numberings) for turn in turns]
     rows = odd + [tuple(pick(row, "conv_id", "turn", "role", "text").values()) for row in sample["conversations"]]
     turns = frame(spark, rows, TURNS).selectExpr("*", "0 AS message_id")
     assert_same_rows(chat_digests(turns).drop("formatted_chars"), digests_by_hand(rows))
@@ -87,5 +95,12 @@ def test_a_conversation_may_span_several_tasks_and_rows(spark):
         assert_same_rows(digests.drop("formatted_chars"), digests_by_hand(rows))
 
 
+def test_the_texts_of_usual_conversations_are_shuffled_once(spark, sample):
+    turns = spark.read.parquet(f"{sample.folder}/conversations.parquet")
+    with session_settings(spark, NO_SHORTCUTS):
+        plan = plan_of(format_conversations(as_reply_chains(turns)))
+    assert len(re.findall(r"^\(\d+\) Exchange\nInput .*(?:text|content|marked)#", plan, re.MULTILINE)) == 1
+
+
 def test_no_turns_give_no_conversations(spark):
     assert chat_digests(frame(spark, [], TURNS)).collect() == []

@@ -31,6 +31,10 @@ def format_conversations(messages: DataFrame, *, n_branches: int = 1, turns_per_
     and ``stop``, in code points from 0, of each assistant text. A conversation of more than ``turns_per_row`` turns
     has ``n_parts`` rows, whose texts are to be joined in the order of ``part_no``; so no task holds it whole.
     """
+    return best_branches(messages, n_branches, finish=lambda turns: _format_turns(turns, turns_per_row))
+
+
+def _format_turns(turns: DataFrame, turns_per_row: int) -> DataFrame:
     role, (before_role, after_role, after_text) = F.col("role"), OTHER_MARKS
     opening, closing = F.concat(F.lit(before_role), escape(role), F.lit(after_role)), F.lit(after_text)
     for name, (opens, closes) in ROLE_MARKS.items():
@@ -40,8 +44,8 @@ def format_conversations(messages: DataFrame, *, n_branches: int = 1, turns_per_
     part = ["conv_id", "branch_no", "branch_score", "part_no", "n_parts"]
     up_to_here = Window.partitionBy(*part).orderBy("turn")
     turns = (
-        best_branches(messages, n_branches)
-        .selectExpr("*", f"turn div {turns_per_row} AS part_no", f"(n_turns - 1) div {turns_per_row} + 1 AS n_parts")
+        turns.withColumn("part_no", F.expr(f"turn div {turns_per_row}"))
+        .withColumn("n_parts", F.expr(f"(n_turns - 1) div {turns_per_row} + 1"))
         .withColumn("text", escape(F.col("text")))
         .withColumn("marked", F.concat(F.when(F.col("turn") == 0, BEGIN).otherwise(""), opening, "text", closing))
         .withColumn("stop", F.sum(F.length("marked")).over(up_to_here) - F.length(closing))

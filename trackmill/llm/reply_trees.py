@@ -2,19 +2,25 @@
 
 A message has ``conv_id``, ``message_id``, the ``parent_id`` it answers, ``role``, ``text`` and ``score``. Every leaf
 ends one path from a root. Self-joins that double their reach each time add up the scores along all paths, so the number
-of joins grows with the logarithm of the depth. Only the best paths are then spelled out, a row per turn, and
-only then do the texts join them.
+of joins that a conversation takes part in grows with the logarithm of its own depth. Only the best paths are then
+spelled out, a row per turn, and only then do the texts join them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from trackmill.llm.texts import whole_text
-from trackmill.operators.joins import join_skewed
+from trackmill.operators.joins import join_skewed, set_groups_apart
 from trackmill.operators.ordered import slice_by_range
 from trackmill.operators.ranking import top_k
 from trackmill.workspace import keeps_only_result, materialize, materialize_measured
 
+# A conversation with more rows is spread over many tasks. This changes the plan and no result.
+MAX_GATHERED_MESSAGES = 4096
+
 # A rising id counts the rows of its partition in this many bits.
 _ROW_BITS = 33
 
@@ -23,23 +29,22 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages, each answering the row before it.
 
     Null turns come last, and rows with the same turn are all kept, sorted by role and text; null counts as empty there.
+    Turns that count up without a gap or repeat serve as ids, so only the other conversations have to be sorted.
     """
-    rows = turns.select("conv_id", F.isnull("turn").alias("is_last"), "turn", _role(), whole_text().alias("text"))
-    placed, ordering = slice_by_range(rows, ["conv_id"], ["is_last", "turn", "role", "text"])
-    messages = placed.select("conv_id", F.col(ordering.order[0]).alias("message_id"), "role", "text")
-
-    # Ids run on within each sorted partition, so one row per partition is all that has to be broadcast. The row
-    # before a conversation's first belongs to another one, which makes that message a root.
-    ends = messages.groupBy(F.shiftright("message_id", _ROW_BITS)).agg(
-        F.min("message_id").alias("message_id"), F.max("message_id").alias("last_id")
-    )
-    seams = ends.selectExpr("message_id", "lag(last_id) OVER (ORDER BY message_id) AS parent_id")
-    return messages.join(F.broadcast(seams), "message_id", "left").selectExpr(
-        *messages.columns, "coalesce(parent_id, message_id - 1) AS parent_id", "0 AS score"
+    rows = turns.select("conv_id", "turn", _role(), whole_text().alias("text"))
+    if not isinstance(rows.schema["turn"].dataType, IntegralType):
+        return _chains_by_sorting(rows)
+    counts_up = F.expr("count(DISTINCT turn) = count(*) AND try_subtract(max(turn), min(turn)) <=> count(*) - 1")
+    numbered, irregular = set_groups_apart(rows, "conv_id", ~counts_up | (F.min("turn") < 0))
+    chains = numbered.selectExpr(
+        "conv_id", "bigint(turn) AS message_id", "role", "text", "nullif(turn, 0) - 1L AS parent_id", "0 AS score"
     )
+    return chains.unionByName(_chains_by_sorting(irregular))
 
 
-def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
+def best_branches(
+    messages: DataFrame, n_branches: int = 1, finish: Callable[[DataFrame], DataFrame] = lambda turns: turns
+) -> DataFrame:
     """The turns of each conversation's ``n_branches`` best paths from a root to a leaf.
 
     Returns ``conv_id``, ``branch_no`` (from 1), ``branch_score``, ``n_turns``, ``turn`` (from 0), ``role`` and
@@ -48,26 +53,61 @@ def best_branches(messages: DataFrame, n_branches: int = 1) -> DataFrame:
     A message whose parent is null or missing is a root. Null scores count as 0 and null roles and texts as empty; a
     null ``conv_id`` is a conversation like any other. Of rows with the same id, the one with the greatest score,
     parent, role and text counts. Messages on or below a cycle have no root and are on no path.
+
+    ``finish`` is applied to the turns of whole conversations. It can group them by ``conv_id`` and further columns
+    without shuffling the texts again, except those of very large conversations.
     """
     parent = F.col("parent_id").cast(messages.schema["message_id"].dataType)
     nodes = messages.select(
-        F.struct("conv_id", "message_id").alias("node"),
+        "conv_id",
+        "message_id",
         F.when(parent.isNotNull(), F.struct("conv_id", parent.alias("message_id"))).alias("above"),
         F.expr("coalesce(nanvl(double(score), 0D), 0D) AS score"),
         _role(),
         whole_text().alias("text"),
     )
-    links = nodes.groupBy("node").agg(F.expr("max(struct(score, above)) AS link")).select("node", "link.*")
-    contents = top_k(nodes, ["node"], F.struct("score", "above", "role", "text"), "node", 1)
-    return contents.join(_best_paths(links, n_branches), "node").select(
-        "node.conv_id", "branch_no", "branch_score", "n_turns", "turn", "role", "text"
+    links = nodes.groupBy("conv_id", "message_id").agg(F.expr("max(struct(score, above)) AS link"))
+    paths = _best_paths(links.selectExpr("struct(conv_id, message_id) AS node", "link.*"), n_branches)
+
+    contents = nodes.selectExpr("conv_id", "message_id", "struct(score, above.message_id, role, text) AS content")
+    places = paths.selectExpr("node.*", "struct(branch_no, branch_score, n_turns, turn) AS place")
+    usual, large = set_groups_apart(
+        contents.unionByName(places, allowMissingColumns=True),
+        "conv_id",
+        F.count_if(F.isnull("place")) > MAX_GATHERED_MESSAGES,
     )
+    return finish(_filled_places(usual.repartition("conv_id"))).unionByName(finish(_filled_places(large)))
 
 
 def _role() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("role").cast("string"), F.lit(""))).alias("role")
 
 
+def _chains_by_sorting(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("is_last", F.isnull("turn"))
+    placed, ordering = slice_by_range(rows, ["conv_id"], ["is_last", "turn", "role", "text"])
+    messages = placed.select("conv_id", F.col(ordering.order[0]).alias("message_id"), "role", "text")
+
+    # Ids run on within each sorted partition, so one row per partition is all that has to be broadcast. The row
+    # before a conversation's first belongs to another one, which makes that message a root.
+    ends = messages.groupBy(F.shiftright("message_id", _ROW_BITS)).agg(
+        F.min("message_id").alias("message_id"), F.max("message_id").alias("last_id")
+    )
+    seams = ends.selectExpr("message_id", "lag(last_id) OVER (ORDER BY message_id) AS parent_id")
+    return messages.join(F.broadcast(seams), "message_id", "left").selectExpr(
+        *messages.columns, "coalesce(parent_id, message_id - 1) AS parent_id", "0 AS score"
+    )
+
+
+def _filled_places(rows: DataFrame) -> DataFrame:
+    """Give each ``place`` the ``content`` of its message. Unlike a join, this keeps a partitioning by conversation."""
+    messages = rows.groupBy("conv_id", "message_id").agg(
+        F.max("content").alias("content"), F.collect_list("place").alias("places")
+    )
+    turns = messages.withColumn("place", F.explode("places"))
+    return turns.select("conv_id", "place.*", "content.role", "content.text")
+
+
 @keeps_only_result
 def _best_paths(links: DataFrame, n_branches: int) -> DataFrame:
     """Each ``node`` of the chosen paths, with its branch and ``turn``."""
@@ -76,40 +116,51 @@ def _best_paths(links: DataFrame, n_branches: int) -> DataFrame:
     leaves = totals.join(links.selectExpr("above AS node").distinct(), "node", "anti").selectExpr(
         "node.conv_id", "node", "total / n_turns AS branch_score", "n_turns"
     )
-    paths = top_k(leaves, ["conv_id"], F.struct("branch_score", "n_turns"), "node", n_branches).selectExpr(
-        "rank_no AS branch_no", "branch_score", "n_turns", "node", "n_turns - 1 AS turn"
+    ranked = top_k(leaves, ["conv_id"], F.struct("branch_score", "n_turns"), "node", n_branches)
+    chosen = materialize(
+        ranked.selectExpr("rank_no AS branch_no", "branch_score", "n_turns", "node", "n_turns - 1 AS turn")
     )
 
-    # Each distance from the leaf is one sum of different powers of two, so every turn is reached exactly once.
+    # Each distance from the leaf is one sum of different powers of two, so every turn is reached exactly once. A path
+    # only comes in with the longest jump that fits it.
+    paths = chosen.limit(0)
     for level, jump in reversed(list(enumerate(jumps))):
-        both = f"array(struct(node, turn), struct(above AS node, turn - {1 << level} AS turn))"
+        reach = 1 << level
+        both = f"array(struct(node, turn), struct(above AS node, turn - {reach} AS turn))"
         paths = (
-            join_skewed(paths, jump, ["node"], "left")
+            paths.union(chosen.where(F.col("n_turns").between(reach + 1, 2 * reach)))
+            .join(jump, "node", "left")
             .selectExpr("branch_no", "branch_score", "n_turns", f"inline({both})")
             .where("turn >= 0")
         )
-    return paths
+    return paths.union(chosen.where("n_turns = 1"))
 
 
 def _sum_to_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """Each node's ``total`` score and ``n_turns`` from its root, and for k = 0, 1, ... the node 2^k ``above`` it."""
+    columns = ["node", "above", "total", "n_turns"]
     climbing, jumps = nodes.selectExpr("node", "above", "score AS total", "1L AS n_turns"), []
-    arrived = climbing.where("above IS NULL")
+    arrived = within_reach = climbing.where("above IS NULL")
     while True:
-        climbing = climbing.where("above IS NOT NULL")
+        climbing = climbing.where("above IS NOT NULL").select(*columns)
         jumps.append(climbing.select("node", "above"))
-        ahead = climbing.union(arrived).selectExpr("node AS above", "struct(above, total, n_turns) AS ahead")
+        ahead = climbing.union(within_reach).selectExpr("node AS above", "struct(above, total, n_turns) AS ahead")
         climbing, counts = materialize_measured(
             join_skewed(climbing, ahead, ["above"], "left").selectExpr(
                 "node",
                 "ahead.above",
                 "total + coalesce(ahead.total, 0) AS total",
                 "n_turns + coalesce(ahead.n_turns, 0) AS n_turns",
+                "if(ahead IS NOT NULL AND ahead.above IS NULL, struct(above AS node, ahead), NULL) AS landing",
             ),
             n_arrived="count_if(above IS NULL)",
             n_climbing="count(above)",
         )
-        arrived = arrived.union(climbing.where("above IS NULL"))
+        newcomers = climbing.where("above IS NULL").select(*columns)
+        arrived = arrived.union(newcomers)
         # If nobody arrives, all that still climb go round in circles.
         if not counts["n_climbing"] or not counts["n_arrived"]:
             return arrived, jumps
+        # A node on which no jump has landed has no descendant this far down, so no longer jump can land on it.
+        landings = climbing.where("landing IS NOT NULL").select("landing.node", "landing.ahead.*")
+        within_reach = newcomers.union(landings.distinct())
