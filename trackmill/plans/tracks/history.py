@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackmill.functions.payloads import decode_messages
 from trackmill.functions.tracks import markets
-from trackmill.operators.ordered import slice_by_range, with_preceding, with_previous, with_run_number
+from trackmill.operators.as_of import join_as_of
+from trackmill.operators.ordered import slice_by_range, with_previous, with_run_number
 from trackmill.operators.ranking import latest, top_k
 from trackmill.plans.lookup.calls import IS_ANSWERED
-from trackmill.plans.messages.decode import track_messages
 from trackmill.registry import query
 from trackmill.schemas import RECORD_ID
 from trackmill.sinks.commit import replace_table
@@ -108,21 +109,11 @@ def market_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_known_popularity(records: DataFrame, calls: DataFrame) -> DataFrame:
-    """Each message that names a track, with the last observation of that track at or before the message's time.
-
-    Messages and observations share one timeline per track, along which the latest observation is carried forward. A
-    join would pair each message of a hot track with all of that track's observations.
-    """
-    messages = track_messages(records, "msg_time").selectExpr("*", "true AS is_message")
-    facts = observations(calls, "popularity").selectExpr(
-        "uri AS track_uri", "called_at AS msg_time", "false AS is_message", "struct(called_at, popularity) AS fact"
-    )
-    timeline = messages.unionByName(facts, allowMissingColumns=True)
-    timeline, ordering = slice_by_range(timeline, ["track_uri"], ["msg_time", "is_message", *RECORD_ID])
-    return (
-        with_preceding(timeline, ordering, maxima={"known": "fact"})
-        .where("is_message")
-        .selectExpr(*RECORD_ID, "msg_time", "track_uri", "known.called_at AS known_at", "known.popularity")
+    """Each message that names a track, once, with the track's last observation at or before the message's time."""
+    messages = decode_messages(records).where("track_uri IS NOT NULL").select(*RECORD_ID, "msg_time", "track_uri")
+    facts = observations(calls, "popularity").selectExpr("uri AS track_uri", "called_at AS msg_time", "popularity")
+    return join_as_of(messages, facts, "track_uri", "msg_time").selectExpr(
+        *messages.columns, "known.msg_time AS known_at", "known.popularity"
     )
 
 
