@@ -44,12 +44,18 @@ def test_any_plain_value_becomes_its_document(value):
     assert (json.loads(document.text), document.n_values) == (expected, count_values(expected))
 
 
+def test_a_shared_part_is_spelled_out_each_time():
+    shared = {"a": [1, None]}
+    document = to_document([shared, {2: shared}])
+    assert (document.text, document.n_values) == ('[{"a":[1,null]},[[2,{"a":[1,null]}]]]', 5)
+
+
 def test_depth_and_long_numbers_are_no_problem_but_cycles_and_blow_ups_are_reported(monkeypatch):
     deep, circle, doubled = [10**5000], [], []
-    for _ in range(3000):
+    for _ in range(100_000):
         deep, doubled = [deep], [doubled, doubled]
     circle.append({"again": circle})
-    assert to_document(deep).text == "[" * 3001 + "1" + "0" * 5000 + "]" * 3001
+    assert to_document(deep).text == "[" * 100_001 + "1" + "0" * 5000 + "]" * 100_001
     monkeypatch.setattr(documents, "MAX_CHARACTERS", 1 << 20)
     assert "itself" in to_document(circle).problem and "large" in to_document(doubled).problem
 

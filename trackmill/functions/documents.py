@@ -3,13 +3,15 @@
 import base64
 import json
 import math
+from collections.abc import Iterator
 from decimal import Decimal
-from itertools import chain
 from typing import Any, NamedTuple
 
 # Parts that an object shares are spelled out each time, so a few bytes can stand for more text than a row can hold.
 MAX_CHARACTERS = 1 << 29
 
+_NO_MORE = object()
+
 
 class Document(NamedTuple):
     """JSON text with its number of strings, numbers, booleans and nulls, or the reason why there is none."""
@@ -25,39 +27,46 @@ def to_document(value: Any) -> Document:
     A dict whose keys are all texts is an object, and any other an array of ``[key, value]`` pairs. Tuples and sets are
     arrays, bytes are Base64 text, and numbers that are not finite are null. Object keys do not count as values.
     """
-    done, entered, waiting, n_characters = {}, set(), [(value, False)], 0
-    while waiting:
-        part, has_entries_done = waiting.pop()
-        if has_entries_done:
-            entries = [done[id(entry)] for entry in _entries(part)]
-            n_characters += sum(len(entry.text) for entry in entries)
-            if n_characters > MAX_CHARACTERS:
-                return Document(problem="the document is too large")
-            done[id(part)] = _container(part, entries)
-        elif id(part) in done:
-            continue
-        elif id(part) in entered:
+    text, n_values, spans = bytearray(), 0, {}
+    entered = [(None, iter([value]), 0, 0)]
+    while entered and len(text) <= MAX_CHARACTERS:
+        identity, entries, start, n_before = entered[-1]
+        part = next(entries, _NO_MORE)
+        if part is _NO_MORE:
+            spans[identity] = (start, len(text), n_values - n_before)
+            entered.pop()
+        elif not isinstance(part, (dict, list, tuple, set, frozenset)):
+            text += _scalar(part).encode()
+            n_values += 1
+        elif id(part) not in spans:
+            spans[id(part)] = None
+            entered.append((id(part), _write_container(part, text), len(text), n_values))
+        elif spans[id(part)] is None:
             return Document(problem="the object holds itself")
-        elif isinstance(part, (dict, list, tuple, set, frozenset)):
-            entered.add(id(part))
-            waiting += [(part, True), *((entry, False) for entry in _entries(part))]
         else:
-            done[id(part)] = Document(_scalar(part), 1)
-    return done[id(value)]
-
+            start, stop, n_inside = spans[id(part)]
+            if len(text) + stop - start > MAX_CHARACTERS:
+                break
+            text += text[start:stop]
+            n_values += n_inside
+    return Document(problem="the document is too large") if entered else Document(text.decode(), n_values)
 
-def _entries(container: Any) -> Any:
-    return chain.from_iterable(container.items()) if isinstance(container, dict) else container
 
-
-def _container(container: Any, entries: list[Document]) -> Document:
-    texts, n_values = [entry.text for entry in entries], sum(entry.n_values for entry in entries)
-    if not isinstance(container, dict):
-        return Document(f"[{','.join(texts)}]", n_values)
-    pairs = zip(texts[::2], texts[1::2])
-    if all(isinstance(key, str) for key in container):
-        return Document("{" + ",".join(f"{key}:{entry}" for key, entry in pairs) + "}", n_values - len(container))
-    return Document("[" + ",".join(f"[{key},{entry}]" for key, entry in pairs) + "]", n_values)
+def _write_container(container: Any, text: bytearray) -> Iterator[Any]:
+    """Append a container's punctuation and object keys to the text, and yield each value at the place where it goes."""
+    is_dict = isinstance(container, dict)
+    is_object = is_dict and all(isinstance(key, str) for key in container)
+    text += b"{" if is_object else b"["
+    for position, entry in enumerate(container.items() if is_dict else container):
+        text += b"," if position else b""
+        if is_object:
+            text += f"{_scalar(entry[0])}:".encode()
+            yield entry[1]
+        elif is_dict:
+            yield from _write_container(entry, text)
+        else:
+            yield entry
+    text += b"}" if is_object else b"]"
 
 
 def _scalar(value: Any) -> str:
