@@ -50,6 +50,14 @@ def test_a_refused_chunk_goes_to_the_next_client_after_the_asked_wait(spark, tmp
     assert lines_in(tmp_path) == ["7", "1", "30", "8", "99"]
 
 
+def test_the_tasks_share_the_uris_between_two_rests(spark, tmp_path):
+    rows = [("north", chunk_no, URIS[:50]) for chunk_no in range(40)]
+    chunks = frame(spark, rows, "bucket string, chunk_no long, uris array<string>")
+    pacing = Pacing(n_tasks=4, uris_between_rests=200, rest_seconds=99, sleep=noting_waits(tmp_path / "waits"))
+    assert len(call_service(chunks, [answering()], pacing).collect()) == 40
+    assert lines_in(tmp_path) == ["99"] * (40 - 4)
+
+
 def test_a_stopped_fetch_goes_on_without_asking_or_writing_twice(spark, lines, tmp_path):
     arguments = (lines, ["absent", "north"], [answering()], Pacing(chunks_per_wave=1), str(tmp_path))
     with stop_at_move(2, into="tracks_bucket"):

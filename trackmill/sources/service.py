@@ -89,9 +89,10 @@ class HttpClient:
 
 @dataclass(frozen=True)
 class Pacing:
-    """How hard to press the service: tasks calling at once, tries per chunk, and each task's regular rest.
+    """How hard to press the service: tasks calling at once, tries per chunk, and a regular rest.
 
-    A fetch stores its progress after every wave of ``chunks_per_wave`` chunks of each bucket.
+    The tasks share ``uris_between_rests``, so more of them do not raise the rate that it allows. A fetch stores its
+    progress after every wave of ``chunks_per_wave`` chunks of each bucket.
     """
 
     n_tasks: int = 4
@@ -162,7 +163,7 @@ class _Caller:
             self.client_index = (self.client_index + 1) % len(self.clients)
 
     def _rest_if_due(self, n_uris: int) -> None:
-        if self.n_since_rest >= self.pacing.uris_between_rests:
+        if self.n_since_rest * self.pacing.n_tasks >= self.pacing.uris_between_rests:
             self.pacing.sleep(self.pacing.rest_seconds)
             self.n_since_rest = 0
         self.n_since_rest += n_uris
