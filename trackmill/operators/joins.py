@@ -80,6 +80,13 @@ def _join_by_hash(
 
 
 def _frequent_values(rows: DataFrame, value: Column, min_share: float) -> list[int]:
-    sketch = rows.select(value.alias("value")).selectExpr("count(*)", f"approx_top_k(value, {_MAX_SALTED_KEYS})")
-    n_rows, leaders = sketch.first()
-    return [leader for leader, n_own in leaders if n_own >= min_share * n_rows]
+    """Each task's leading values are added up across the cluster; a null item counts all rows."""
+    sketches = (
+        rows.select(value.alias("value"), F.spark_partition_id().alias("task"))
+        .groupBy("task")
+        .agg(F.expr(f"approx_top_k(value, {_MAX_SALTED_KEYS}) AS leaders"), F.count("*").alias("count"))
+    )
+    entries = sketches.selectExpr("inline(array_append(leaders, struct(bigint(NULL) AS item, count)))")
+    totals = dict(entries.groupBy("item").sum("count").orderBy(F.desc("sum(count)"), "item").take(_MAX_SALTED_KEYS + 1))
+    n_rows = totals.pop(None, 0)
+    return [leader for leader, n_own in totals.items() if n_own >= min_share * n_rows]
