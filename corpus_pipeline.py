@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trackmill.llm.bpe import encode_texts
 from trackmill.llm.jaccard import drop_near_duplicates
 from trackmill.llm.mixing import cycled_schedules, mix_sources
-from trackmill.llm.quality_rules import verdict
+from trackmill.llm.quality_rules import fit_rules, verdict
 from trackmill.llm.queries import CURRICULUM, TOXIC_FROM_SCORE, byte_tokenizer, read_corpus_table, toxicity_model
 from trackmill.llm.toxicity import toxicity
 from trackmill.workspace import keeps_only_result, materialize
@@ -18,7 +18,7 @@ from trackmill.workspace import keeps_only_result, materialize
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or do not compress like prose; null texts are too short."""
-    return docs.where(verdict()["kept"])
+    return docs.where(verdict(fit_rules(docs))["kept"])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

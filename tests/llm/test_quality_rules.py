@@ -6,9 +6,10 @@ from importlib import resources
 
 import pytest
 
+from corpus_pipeline import apply_quality_rules
 from tests.llm.corpus import TEXTS, prose, run_sql
 from tests.support import assert_same_rows, frame, pick, plan_of
-from trackmill.llm.quality_rules import verdict
+from trackmill.llm.quality_rules import fit_rules, verdict
 from trackmill.llm.queries import quality_verdicts
 
 
@@ -26,6 +27,26 @@ def test_the_bands_keep_the_good_documents_of_the_sample(sample):
     assert all(row["kept"] or row["base_failed"] for row in sample.run(quality_verdicts) if row["doc_id"] in good)
 
 
+def test_the_bands_reject_most_labelled_junk_of_the_sample_that_passes_the_base_rule(sample):
+    junk = {row["doc_id"] for row in sample["labels"] if row["quality"] == 0}
+    kept = [row["kept"] for row in sample.run(quality_verdicts) if row["doc_id"] in junk and not row["base_failed"]]
+    assert sum(kept) < len(kept) / 2
+
+
+def test_padded_texts_go_and_clean_ones_stay_even_at_a_rare_length(spark):
+    clean = [prose(seed, 400 + 2 * seed) for seed in range(200)] + [prose(-1, 12), prose(-1000, 100_000)]
+    # Made-up junk: symbols after each word.
+    padded = [prose(n_words, n_words).replace(" ", "&&& ") for n_words in (400, 450, 500, 20_000)]
+    docs = frame(spark, list(enumerate(clean + padded)), TEXTS)
+    assert sorted(row.doc_id for row in apply_quality_rules(spark, docs, "").collect()) == list(range(len(clean)))
+
+
+def test_copies_and_partitioning_do_not_move_the_limits(spark):
+    texts = [prose(seed, 500) for seed in range(60)]
+    copied = frame(spark, list(enumerate(texts + 300 * texts[:1])), TEXTS).repartition(7)
+    assert fit_rules(copied) == fit_rules(frame(spark, list(enumerate(texts)), TEXTS))
+
+
 def test_each_rule_rejects_its_own_kind_of_text(spark):
     # Made-up junk: a counter that never repeats five words, and encoded random bytes.
     counter = " ".join(f"row {i} is empty" for i in range(1500))

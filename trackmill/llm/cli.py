@@ -9,7 +9,7 @@ from trackmill.cli.options import Arguments, Commands, option
 from trackmill.llm import queries
 from trackmill.llm.chat_format import format_conversations
 from trackmill.llm.jaccard import drop_near_duplicates
-from trackmill.llm.quality_rules import verdict
+from trackmill.llm.quality_rules import fit_rules, verdict
 from trackmill.llm.reply_trees import as_reply_chains
 from trackmill.llm.shingles import Similarity
 from trackmill.llm.token_files import write_token_files
@@ -45,7 +45,8 @@ def report(spark: SparkSession, args: Arguments) -> None:
 @commands.command(_INPUT, _OUTPUT)
 def apply_rules(spark: SparkSession, args: Arguments) -> None:
     """Keep the documents that pass the quality rules."""
-    spark.read.parquet(args.input).where(verdict()["kept"]).write.parquet(args.output)
+    docs = spark.read.parquet(args.input)
+    docs.where(verdict(fit_rules(docs))["kept"]).write.parquet(args.output)
 
 
 @commands.command(

@@ -2,25 +2,37 @@
 
 Prose of a given length shrinks to a fairly narrow band of ratios. Text below the band repeats itself, and text above
 it is noise or encoded data. The same test on fixed chunks finds texts that mix both and look ordinary as a whole.
+Where the band lies depends on the corpus, so :func:`fit_rules` finds it, within outer limits that hold for any prose.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trackmill.llm.arrays import Ragged, offsets_of
+from trackmill.llm.shingles import shingle_sets
 from trackmill.llm.texts import from_texts, split_words, struct_array
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
 COMPRESSION_LEVEL = 3
-
+CLASSES_PER_DOUBLING = 2
+MIN_CLASS_TEXTS = 30
+# The usual bound for outliers (Iglewicz and Hoaglin, 1993). Names and numbers give prose a long upper tail.
+SPREADS_BELOW = 3.5
+SPREADS_ABOVE = 2 * SPREADS_BELOW
+
+_RATIO_STEPS = 2048
+_TEXT_WEIGHT = 1 << 20
+_SPREAD_PER_DEVIATION = 1.4826
+_MIN_SPREAD_SHARE = 0.01
 # White space, and the bytes that continue a character in UTF-8.
 _NO_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _VERDICT = (
@@ -52,13 +64,17 @@ PROSE_BANDS = (
 
 @dataclass(frozen=True)
 class Rules:
-    """The limits. Between two ``bands`` they change with the logarithm of the length, and beyond the last they stay."""
+    """The limits. Between two ``bands`` they change with the logarithm of the length, and beyond the last they stay.
+
+    Without ``chunk_limits``, a chunk has those of a text of its length.
+    """
 
     bands: Sequence[Band] = PROSE_BANDS
     chunk_bytes: int = 2048
     max_odd_chunk_percent: int = 40
     min_words: int = 10
     max_repeat_percent: int = 20
+    chunk_limits: tuple[float, float] | None = None
 
     def ratio_limits(self, n_bytes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         lengths, lowest, highest = zip(*sorted(self.bands))
@@ -66,6 +82,26 @@ class Rules:
         return np.interp(at, knots, lowest), np.interp(at, knots, highest)
 
 
+def fit_rules(docs: DataFrame, outer: Rules = Rules()) -> Rules:
+    """Narrow the ``outer`` limits to the ratios that are usual for the ``text`` of all documents that pass them.
+
+    Each class of lengths, and the chunks as a class of their own, gets limits some robust spreads around its median.
+    A class of fewer than :data:`MIN_CLASS_TEXTS` texts keeps the outer ones. Most texts of a class have to be good.
+    """
+    histograms = _ratio_histograms(docs, outer)
+    is_chunk = histograms["length_class"].isna()
+    usual = {int(number): _usual_ratio(own) for number, own in histograms[~is_chunk].groupby("length_class")}
+    usual = {number: own for number, own in usual.items() if own}
+
+    bands = []
+    for number in sorted({number + step for number in usual for step in (-1, 0, 1)}):
+        n_bytes = round(2 ** ((number + 0.5) / CLASSES_PER_DOUBLING))
+        bands.append(Band(n_bytes, *_narrowed(outer.ratio_limits(n_bytes), usual.get(number))))
+    bands += [band for band in outer.bands if int(CLASSES_PER_DOUBLING * np.log2(max(band.n_bytes, 1))) not in usual]
+    chunk_limits = outer.chunk_limits or outer.ratio_limits(outer.chunk_bytes)
+    return replace(outer, bands=sorted(bands), chunk_limits=_narrowed(chunk_limits, _usual_ratio(histograms[is_chunk])))
+
+
 def verdict(rules: Rules = Rules()) -> Column:
     """A struct with the measures of the whole ``text`` and the verdict on it.
 
@@ -76,16 +112,73 @@ def verdict(rules: Rules = Rules()) -> Column:
     - ``base_failed``: too few words or too many repeated ones; ``reject_reason``, null if the text is ``kept``.
 
     Every row is judged on its own, without a shuffle. A null or empty text has counts of 0 and is too short.
+    The default ``rules`` are only the outer limits; pass those of :func:`fit_rules` to judge a corpus.
     """
 
     def judge(texts: pa.Array) -> pa.Array:
         contents = texts.cast(pa.binary()).to_pylist()
-        measures = _count(texts, contents) | _compress(contents, rules)
+        measures = _count(texts, contents) | _compress(contents, _chunk_ratios(contents, rules.chunk_bytes), rules)
         return struct_array(**measures, **_decide(measures, rules))
 
     return from_texts(lambda slices: map(judge, slices), _VERDICT)
 
 
+def _ratio_histograms(docs: DataFrame, outer: Rules) -> pd.DataFrame:
+    """The ``weight`` of each ``step`` of the ratio by ``length_class``, which is null for chunks.
+
+    Texts with the same least shingle count once, and a text's chunks share its weight, so that neither a much-copied
+    text nor a very long one sets the limits. The size of the result does not depend on the number of documents.
+    """
+
+    def describe(texts: pa.Array) -> pa.Array:
+        contents = texts.cast(pa.binary()).to_pylist()
+        chunk_ratios = _chunk_ratios(contents, outer.chunk_bytes)
+        measures = _count(texts, contents) | _compress(contents, chunk_ratios, outer)
+        shingles = shingle_sets(texts, REPEAT_WINDOW)
+        return struct_array(
+            kept=_decide(measures, outer)["kept"],
+            least_shingle=np.append(shingles.values.view(np.int64), 0)[shingles.offsets[:-1]],
+            n_bytes=[len(content) for content in contents],
+            ratio=measures["ratio"],
+            chunk_ratios=chunk_ratios.to_lists(),
+        )
+
+    fields = "kept boolean, least_shingle bigint, n_bytes bigint, ratio double, chunk_ratios array<double>"
+    # Through a generator, so that the filter does not make Spark describe each text twice.
+    described = docs.select(F.inline(F.array(from_texts(lambda slices: map(describe, slices), fields))))
+    distinct = (
+        described.where("kept AND n_bytes > 0")
+        .groupBy("least_shingle", F.floor(CLASSES_PER_DOUBLING * F.log2("n_bytes")).alias("length_class"))
+        .agg(F.expr("min(struct(xxhash64(n_bytes, ratio), ratio, chunk_ratios)) AS any_text"))
+        .select("length_class", "any_text.ratio", "any_text.chunk_ratios")
+    )
+    entries = distinct.selectExpr(
+        f"""inline(array_append(
+            transform(chunk_ratios, own ->
+                struct(bigint(NULL) AS length_class, own AS ratio, ceil({_TEXT_WEIGHT} / size(chunk_ratios)) AS weight)),
+            struct(length_class, ratio, {_TEXT_WEIGHT}L AS weight)))"""
+    )
+    steps = entries.groupBy("length_class", F.round(F.col("ratio") * _RATIO_STEPS).alias("step"))
+    return steps.agg(F.sum("weight").alias("weight")).toArrow().to_pandas()
+
+
+def _usual_ratio(histogram: pd.DataFrame) -> tuple[float, float] | None:
+    """The median, and the spread that the median deviation from it implies; None for too few texts."""
+    ratios, weights = histogram["step"].to_numpy() / _RATIO_STEPS, histogram["weight"].to_numpy()
+    if weights.sum() < MIN_CLASS_TEXTS * _TEXT_WEIGHT:
+        return None
+    median = np.quantile(ratios, 0.5, weights=weights, method="inverted_cdf")
+    deviation = np.quantile(abs(ratios - median), 0.5, weights=weights, method="inverted_cdf")
+    return median, max(_SPREAD_PER_DEVIATION * deviation, _MIN_SPREAD_SHARE * median)
+
+
+def _narrowed(limits: tuple, usual: tuple[float, float] | None) -> tuple[float, float]:
+    if usual:
+        median, spread = usual
+        limits = np.clip([median - SPREADS_BELOW * spread, median + SPREADS_ABOVE * spread], *limits)
+    return float(limits[0]), float(limits[1])
+
+
 def _count(texts: pa.Array, contents: list[bytes]) -> dict:
     words = split_words(texts).per_text
     return {
@@ -97,13 +190,17 @@ def _count(texts: pa.Array, contents: list[bytes]) -> dict:
     }
 
 
-def _compress(contents: list[bytes], rules: Rules) -> dict:
+def _chunk_ratios(contents: list[bytes], size: int) -> Ragged:
     compress = zstandard.ZstdCompressor(level=COMPRESSION_LEVEL).compress
-    min_ratio, max_ratio = rules.ratio_limits(np.array([len(content) for content in contents]))
-    chunks = [_chunks(content, rules.chunk_bytes) for content in contents]
+    chunks = [_chunks(content, size) for content in contents]
     chunk_sizes = np.array([len(compress(chunk)) for own in chunks for chunk in own])
-    chunk_ratios = Ragged(chunk_sizes / rules.chunk_bytes, offsets_of([len(own) for own in chunks]))
-    lowest, highest = rules.ratio_limits(rules.chunk_bytes)
+    return Ragged(chunk_sizes / size, offsets_of([len(own) for own in chunks]))
+
+
+def _compress(contents: list[bytes], chunk_ratios: Ragged, rules: Rules) -> dict:
+    compress = zstandard.ZstdCompressor(level=COMPRESSION_LEVEL).compress
+    min_ratio, max_ratio = rules.ratio_limits(np.array([len(content) for content in contents]))
+    lowest, highest = rules.chunk_limits or rules.ratio_limits(rules.chunk_bytes)
     return {
         "ratio": np.array([len(compress(content)) / len(content) if content else 1.0 for content in contents]),
         "min_ratio": min_ratio,

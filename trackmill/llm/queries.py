@@ -21,7 +21,7 @@ from trackmill.llm.labelled import in_fold
 from trackmill.llm.language_model import score_with_language_model
 from trackmill.llm.mixing import cycled_schedules, plan_mix
 from trackmill.llm.quality_classifier import fit_quality_model, quality
-from trackmill.llm.quality_rules import verdict
+from trackmill.llm.quality_rules import fit_rules, verdict
 from trackmill.llm.reply_trees import as_reply_chains
 from trackmill.llm.token_files import read_token_files, write_token_files
 from trackmill.llm.top_k import exact_top_k, quantize
@@ -115,7 +115,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and compression ratios, and whether the quality rules keep it."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return docs.select("doc_id", verdict().alias("verdict")).select("doc_id", "verdict.*")
+    return docs.select("doc_id", verdict(fit_rules(docs)).alias("verdict")).select("doc_id", "verdict.*")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
