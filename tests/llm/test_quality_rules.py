@@ -63,6 +63,23 @@ def test_each_rule_rejects_its_own_kind_of_text(spark):
     assert [reason for _, reason in sorted(reasons)] == [reason for _, reason in cases]
 
 
+def test_blobs_in_a_long_clean_text_are_found_whether_in_one_piece_or_scattered(spark):
+    # Made-up junk: encoded random bytes.
+    clean, blob = prose(5, 8000), base64.b64encode(random.Random(0).randbytes(9 * 1536)).decode()
+    scattered = "".join(clean[2 * at : 2 * at + 4096] + blob[at : at + 2048] for at in range(0, len(blob), 2048))
+    cases = [
+        (clean[:16_384] + blob + clean[16_384:32_768], 9, "odd_chunks"),
+        (clean[:40_960] + blob[:6144], 3, "odd_chunks"),
+        (blob[:2048] + clean, 1, None),
+        (scattered, 1, "odd_chunks"),
+        (clean, 0, None),
+    ]
+    docs = frame(spark, [(i, text) for i, (text, *_) in enumerate(cases)], TEXTS).coalesce(1)
+    judged = sorted(docs.select("doc_id", verdict()).collect())
+    assert [own.reject_reason for _, own in judged] == [reason for *_, reason in cases]
+    assert [own.longest_odd_run for _, own in judged] == [run for _, run, _ in cases]
+
+
 def test_judging_is_one_pass_without_a_shuffle(spark, empty_corpus):
     judged = quality_verdicts(spark, str(empty_corpus.folder))
     assert "Exchange" not in plan_of(judged) and plan_of(judged).count(") ArrowEvalPython") == 1

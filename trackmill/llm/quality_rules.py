@@ -38,7 +38,7 @@ _NO_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _VERDICT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "ratio double, min_ratio double, max_ratio double, n_chunks bigint, n_odd_chunks bigint, "
-    "base_failed boolean, kept boolean, reject_reason string"
+    "longest_odd_run bigint, base_failed boolean, kept boolean, reject_reason string"
 )
 
 
@@ -71,10 +71,11 @@ class Rules:
 
     bands: Sequence[Band] = PROSE_BANDS
     chunk_bytes: int = 2048
-    max_odd_chunk_percent: int = 40
+    max_odd_chunk_percent: int = 25
     min_words: int = 10
     max_repeat_percent: int = 20
     chunk_limits: tuple[float, float] | None = None
+    max_odd_run: int = 2
 
     def ratio_limits(self, n_bytes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         lengths, lowest, highest = zip(*sorted(self.bands))
@@ -108,7 +109,8 @@ def verdict(rules: Rules = Rules()) -> Column:
     - ``n_words``; ``word_chars``, their code points; ``n_symbols``; ``n_dup_lines``, the lines with a word that repeat
       an earlier one; ``n_repeat_words``, the words in any window of five that occurs twice or more.
     - ``ratio`` of compressed to plain size, with its limits ``min_ratio`` and ``max_ratio``; ``n_chunks``, which cover
-      a text of at least a chunk's length; ``n_odd_chunks``, those outside their own limits.
+      a text of at least a chunk's length; ``n_odd_chunks``, those outside their own limits; ``longest_odd_run``,
+      the most of these in a row, which shows a blob however much prose surrounds it.
     - ``base_failed``: too few words or too many repeated ones; ``reject_reason``, null if the text is ``kept``.
 
     Every row is judged on its own, without a shuffle. A null or empty text has counts of 0 and is too short.
@@ -201,22 +203,25 @@ def _compress(contents: list[bytes], chunk_ratios: Ragged, rules: Rules) -> dict
     compress = zstandard.ZstdCompressor(level=COMPRESSION_LEVEL).compress
     min_ratio, max_ratio = rules.ratio_limits(np.array([len(content) for content in contents]))
     lowest, highest = rules.chunk_limits or rules.ratio_limits(rules.chunk_bytes)
+    is_odd = (chunk_ratios.values < lowest) | (chunk_ratios.values > highest)
     return {
         "ratio": np.array([len(compress(content)) / len(content) if content else 1.0 for content in contents]),
         "min_ratio": min_ratio,
         "max_ratio": max_ratio,
         "n_chunks": chunk_ratios.lengths,
-        "n_odd_chunks": chunk_ratios.sums((chunk_ratios.values < lowest) | (chunk_ratios.values > highest)),
+        "n_odd_chunks": chunk_ratios.sums(is_odd),
+        "longest_odd_run": _longest_runs(Ragged(is_odd, chunk_ratios.offsets)),
     }
 
 
 def _decide(measures: dict, rules: Rules) -> dict:
+    many_odd_chunks = 100 * measures["n_odd_chunks"] > rules.max_odd_chunk_percent * measures["n_chunks"]
     failures = {
         "too_short": measures["n_words"] < rules.min_words,
         "repeated_words": 100 * measures["n_repeat_words"] > rules.max_repeat_percent * measures["n_words"],
         "repetitive": measures["ratio"] < measures["min_ratio"],
         "incompressible": measures["ratio"] > measures["max_ratio"],
-        "odd_chunks": 100 * measures["n_odd_chunks"] > rules.max_odd_chunk_percent * measures["n_chunks"],
+        "odd_chunks": many_odd_chunks | (measures["longest_odd_run"] > rules.max_odd_run),
     }
     reasons = np.select(list(failures.values()), list(failures), "")
     return {
@@ -232,6 +237,15 @@ def _chunks(content: bytes, size: int) -> list[bytes]:
     return [content[start : start + size] for start in [*range(0, last, size), last]] if last >= 0 else []
 
 
+def _longest_runs(marks: Ragged) -> np.ndarray:
+    """The most marked values in a row in each sequence."""
+    owners, ends = marks.owners(), np.arange(len(marks.values)) + 1
+    run_starts = np.maximum.accumulate(np.where(marks.values, marks.offsets[owners], ends))
+    longest = np.zeros(marks.n_sequences, np.int64)
+    np.maximum.at(longest, owners, ends - run_starts)
+    return longest
+
+
 def _count_duplicate_lines(content: bytes) -> int:
     lines = [line for line in content.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))
