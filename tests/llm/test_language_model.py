@@ -77,6 +77,19 @@ def test_a_text_that_keeps_changing_its_language_scores_lower(spark):
     assert scored[-1]["score"] > scored[-2]["score"] + 5
 
 
+@pytest.mark.parametrize("max_listed", [30, language_model.MAX_LISTED_WORDS])
+def test_rare_words_tell_their_language_and_unseen_ones_do_not(spark, monkeypatch, max_listed):
+    monkeypatch.setattr(language_model, "MAX_LISTED_WORDS", max_listed)
+    texts = [prose(i, 150, ["ta ne ri", "ul om ik"][i % 2]) for i in range(80)]
+    first, second = ([word for word, _ in Counter(" ".join(texts[i::2]).split()).most_common()[-30:]] for i in (0, 1))
+    probes = [" ".join(first + second), " ".join(itertools.chain(*zip(first, second))), "ta taxxta ne", "ta ?? ne"]
+    docs = frame(spark, list(enumerate(probes + texts, -len(probes))), TEXTS)
+    scored = score_with_language_model(docs, F.col("doc_id") >= 0, n_symbols=16).where("doc_id < 0")
+    steady, changing, lookalike, strange = (row.score for row in sorted(scored.collect()))
+    assert steady > changing + 5
+    assert lookalike == pytest.approx(strange)
+
+
 def test_the_probabilities_of_all_tokens_add_up_to_one(spark):
     training = [(None, "a a a b b c d e"), (None, "a a a b b c d e"), (None, "f")]
     probes = list(enumerate(["", *"abcdef", "unseen"]))

@@ -1,6 +1,6 @@
 """A hidden Markov model of symbol sequences, trained by Baum-Welch over a DataFrame (Rabiner, 1989).
 
-Sequences are binary values of unsigned 16-bit symbols. A task takes many of them through each time step at once.
+Sequences are binary values of unsigned 32-bit symbols. A task takes many of them through each time step at once.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trackmill.llm.arrays import Ragged, bounded_runs, offsets_of, places_within
 
-SYMBOL_TYPE = np.dtype("<u2")
+SYMBOL_TYPE = np.dtype("<u4")
 
 _SYMBOLS_AT_ONCE = 1 << 19
 # Every state is smoothed as if it had also emitted this many symbols at their overall frequencies.

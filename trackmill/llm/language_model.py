@@ -2,14 +2,16 @@
 
 A text's tokens are its words, with A to Z in lower case, and one end. The baseline gives a token seen ``c`` times the
 probability ``(c + 1) / (N + V + 1)``, for ``N`` training tokens of ``V`` kinds. The model's states emit the end, each
-frequent word, or one symbol for all other words, which share that symbol's probability in proportion to ``c + 1``.
+frequent word, or a class of rarer words that begin and end alike, which share its probability in proportion to
+``c + 1``. There are as many classes as the vocabulary fills. Words that training did not see are one unknown token, to
+which every state gives the baseline's probability.
 
 The counts cover every word and stay a table. Tasks get a bounded list of the commonest words; the others, none of which
 can be a hot key in training, are counted by a join.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +36,23 @@ _SLICE_BYTES = 8 << 20
 
 @dataclass(frozen=True)
 class _WordList:
-    """The end and the commonest words, by falling count. The first ``other_symbol`` of them are symbols themselves."""
+    """The end and the commonest words, by falling count. The first ``n_own`` of them are symbols themselves."""
 
     words: pa.Array
     counts: np.ndarray
-    symbol_masses: np.ndarray
+    n_own: int
+
+
+@dataclass(frozen=True)
+class _Symbols:
+    """The sums of ``c + 1`` for the words that are symbols, for the ``classes`` of the others, and for the unknown."""
+
+    classes: pa.Array
+    masses: np.ndarray
 
     @property
-    def other_symbol(self) -> int:
-        return len(self.symbol_masses) - 1
+    def unknown(self) -> int:
+        return len(self.masses) - 1
 
 
 @keeps_only_result
@@ -54,37 +64,49 @@ def score_with_language_model(
     Returns for each row ``doc_id``, ``is_training``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens`` and the log10 probabilities ``base_score`` and ``score``. A null or empty text is just the end.
     Repeated rows count, and are returned, each time; ids may be null. Without training rows no token is known.
+    ``n_symbols`` counts the end, the unknown token and the frequent words; the classes of rarer words come on top.
     """
-    if not 2 <= n_symbols <= np.iinfo(SYMBOL_TYPE).max + 1:
-        raise ValueError("the number of symbols must lie between 2 and 65536")
+    if n_symbols < 2:
+        raise ValueError("the number of symbols must be at least 2")
     rows = docs.select("doc_id", F.coalesce(is_training, F.lit(False)).alias("is_training"), "text")
     counts, corpus = materialize_measured(
         count_tokens(rows.where("is_training")), n_tokens="coalesce(sum(count), 0)", n_kinds="count(*)"
     )
     total_mass = corpus["n_tokens"] + corpus["n_kinds"] + 1
     listed = _list_commonest(counts, total_mass, n_symbols)
+    symbols = _classify_rest(counts, listed)
     encoded = materialize(
-        rows.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "is_training", _encode(listed))
+        rows.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "is_training", _encode(listed, symbols))
         .select("*", "encoded.*")
         .drop("encoded")
     )
-    model = train_hmm(encoded.where("is_training"), listed.symbol_masses, n_states, n_iterations)
+    model = train_hmm(encoded.where("is_training"), symbols.masses[: symbols.unknown], n_states, n_iterations)
+    unknown = np.full(n_states, 1 / symbols.masses.sum())
+    model = replace(model, emissions=np.vstack([model.emissions * (1 - unknown), unknown]))
 
     unlisted = (
-        join_skewed(encoded.select("row_no", F.explode("unlisted").alias("word")), counts, ["word"])
+        join_skewed(encoded.select("row_no", F.inline("unlisted")), counts, ["word"], "left")
         .groupBy("row_no")
-        .agg(F.count("*").alias("n_joined"), F.sum(F.log10(F.col("count") + 1)).alias("joined_log_mass"))
+        .agg(
+            F.count("count").alias("n_joined"),
+            F.sum(F.log10(F.col("count") + 1)).alias("joined_log_mass"),
+            F.collect_list(F.when(F.isnull("count"), F.col("place"))).alias("unknown_places"),
+        )
+    )
+    scored = (
+        encoded.join(unlisted, "row_no", "left")
+        .withColumn("marked", _mark_unknown(symbols))
+        .withColumn("symbols_score", log10_likelihood("marked.symbols", model))
     )
-    scored = encoded.withColumn("symbols_score", log10_likelihood("symbols", model))
     log_mass = F.expr("listed_log_mass + coalesce(joined_log_mass, 0)")
-    return scored.join(unlisted, "row_no", "left").select(
+    return scored.select(
         "doc_id",
         "is_training",
         "n_tokens",
         F.expr("n_listed + coalesce(n_joined, 0) AS n_known"),
         F.lit(corpus["n_tokens"]).cast("bigint").alias("train_tokens"),
         (log_mass - F.col("n_tokens") * float(np.log10(total_mass))).alias("base_score"),
-        (F.col("symbols_score") + log_mass - F.col("symbols_log_mass")).alias("score"),
+        (F.col("symbols_score") + log_mass - F.col("marked.log_mass")).alias("score"),
     )
 
 
@@ -111,40 +133,80 @@ def _list_commonest(counts: DataFrame, total_mass: int, n_symbols: int) -> _Word
     table = short.where(is_listed).withColumn("is_word", F.col("word") != _END).toArrow()
     table = table.sort_by([("is_word", "ascending"), ("count", "descending"), ("word", "ascending")])
     if not table.num_rows:
-        return _WordList(pa.array([_END]), np.zeros(1, np.int64), np.ones(2))
+        return _WordList(pa.array([_END]), np.zeros(1, np.int64), 1)
 
     listed_counts = table["count"].to_numpy()
-    # A word seen once says nothing about the states, and stands in for the words that training did not see.
+    # A word seen once says nothing about the states by itself.
     n_own = min(1 + np.count_nonzero(listed_counts[1:] > 1), n_symbols - 1)
-    own_masses = listed_counts[:n_own] + 1
-    symbol_masses = np.append(own_masses, total_mass - own_masses.sum())
-    return _WordList(table["word"].combine_chunks(), listed_counts, symbol_masses)
+    return _WordList(table["word"].combine_chunks(), listed_counts, int(n_own))
+
+
+def _classify_rest(counts: DataFrame, listed: _WordList) -> _Symbols:
+    """Class all other words by their edges, or by their first letter where that class would be the rarest symbol."""
+    own = counts.sparkSession.createDataFrame(pa.table({"word": listed.words[: listed.n_own]}))
+    own_counts = listed.counts[: listed.n_own]
+    name = F.when(F.col("count") >= int(own_counts[-1]), F.col("edges")).otherwise(F.substring("edges", 1, 1))
+    classes = (
+        counts.join(F.broadcast(own), "word", "anti")
+        .select(F.arrow_udf(_edges, "string")("word").alias("edges"), "count")
+        .groupBy("edges")
+        .agg(F.sum("count").alias("count"), F.count("*").alias("n_words"))
+        .groupBy(name.alias("name"))
+        .agg(F.expr("sum(count + n_words) AS mass"))
+        .toArrow()
+        .sort_by("name")
+    )
+    masses = np.concatenate([own_counts + 1, classes["mass"].to_numpy(), [1]])
+    return _Symbols(classes["name"].combine_chunks(), masses)
 
 
-def _encode(listed: _WordList) -> Column:
-    """Each text's symbols, the words that are not listed, and the sums of log10(c + 1) that the list can give."""
+def _edges(words: pa.Array) -> pa.Array:
+    """The first two and the last two letters of each word, which hint at its language and its part of speech."""
+    first, last = pc.utf8_slice_codeunits(words, 0, 2), pc.utf8_slice_codeunits(words, -2)
+    return pc.binary_join_element_wise(first, last, pa.scalar("", words.type))
+
+
+def _encode(listed: _WordList, symbols: _Symbols) -> Column:
+    """Each text's symbols as if all its words were known, those not listed, and the listed sum of log10(c + 1)."""
 
     def encode(texts: pa.Array) -> pa.Array:
         distinct, words = split_words(pc.ascii_lower(texts))
         entry_of_word = pc.index_in(distinct, listed.words).fill_null(len(listed.words)).to_numpy()
+        names = _edges(distinct), pc.utf8_slice_codeunits(distinct, 0, 1)
+        classes = pc.coalesce(*(pc.index_in(name, symbols.classes) for name in names)).fill_null(len(symbols.classes))
+        symbol_of_word = np.where(entry_of_word < listed.n_own, entry_of_word, listed.n_own + classes.to_numpy())
         entries = entry_of_word[words.values]
-        unlisted = words.filtered(entries == len(listed.words))
+        is_unlisted = entries == len(listed.words)
+        unlisted = words.filtered(is_unlisted)
+        places = (np.flatnonzero(is_unlisted) - words.offsets[unlisted.owners()]).astype(np.int32)
 
         offsets = words.offsets + np.arange(len(words.offsets))
         tokens = Ragged(np.insert(entries, words.offsets[1:], _END_SYMBOL), offsets)
-        symbols = np.minimum(tokens.values, listed.other_symbol)
+        emitted = np.insert(symbol_of_word.astype(SYMBOL_TYPE)[words.values], words.offsets[1:], _END_SYMBOL)
         counts = np.append(listed.counts, 0)
+        placed = struct_array(word=distinct.take(unlisted.values), place=places)
         return struct_array(
-            symbols=Ragged(symbols.astype(SYMBOL_TYPE), offsets).to_binary(),
-            unlisted=pa.ListArray.from_arrays(pa.array(unlisted.offsets, pa.int32()), distinct.take(unlisted.values)),
+            symbols=Ragged(emitted, offsets).to_binary(),
+            unlisted=pa.ListArray.from_arrays(pa.array(unlisted.offsets, pa.int32()), placed),
             n_tokens=tokens.lengths,
             n_listed=tokens.sums((counts > 0)[tokens.values]),
             listed_log_mass=tokens.sums(np.log10(counts + 1)[tokens.values]),
-            symbols_log_mass=tokens.sums(np.log10(listed.symbol_masses)[symbols]),
         )
 
     fields = (
-        "symbols binary, unlisted array<string>, n_tokens bigint, n_listed bigint, "
-        "listed_log_mass double, symbols_log_mass double"
+        "symbols binary, unlisted array<struct<word: string, place: int>>, n_tokens bigint, n_listed bigint, "
+        "listed_log_mass double"
     )
     return from_texts(lambda slices: map(encode, slices), fields, _SLICE_BYTES).alias("encoded")
+
+
+def _mark_unknown(symbols: _Symbols) -> Column:
+    """The ``symbols`` with the unknown token at the ``unknown_places``, and the sum of their log10 masses."""
+
+    def mark(sequences: pa.Array, unknown_places: pa.Array) -> pa.Array:
+        tokens, places = Ragged.from_binary(sequences, SYMBOL_TYPE), Ragged.from_lists(unknown_places)
+        marked = Ragged(tokens.values.copy(), tokens.offsets)
+        marked.values[marked.offsets[places.owners()] + places.values] = symbols.unknown
+        return struct_array(symbols=marked.to_binary(), log_mass=marked.sums(np.log10(symbols.masses)[marked.values]))
+
+    return F.arrow_udf(mark, "symbols binary, log_mass double")("symbols", "unknown_places")
