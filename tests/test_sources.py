@@ -5,6 +5,7 @@ import pickle
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 
 from tests import brute_force
@@ -88,6 +89,25 @@ def test_archives_read_the_same_in_any_number_of_segments(spark, tmp_path, monke
         assert_same_rows(archive_objects(source, "track_uri").drop("bucket", "read_error"), expected)
 
 
+def test_no_task_decodes_a_whole_large_row(spark, tmp_path, monkeypatch):
+    read_objects = archives.read_objects
+
+    def tallying(stream, start, stop):
+        with open(tmp_path / str(TaskContext.get().taskAttemptId()), "a") as tally:
+            for stored in read_objects(stream, start, stop):
+                tally.write("x")
+                yield stored
+
+    monkeypatch.setattr(archives, "read_objects", tallying)
+    monkeypatch.setattr(archives, "LARGE_CONTENT_BYTES", 1000)
+    monkeypatch.setattr(archives, "_BUFFER_BYTES", 500)
+    content = b"".join(pickle.dumps({"track_uri": f"t{number}"}) for number in range(2000))
+    rows = frame(spark, [("north", "large", at(0), content)], schemas.ARCHIVE_FILE)
+    objects = archive_objects(rows, "track_uri").select("object_index", "track_uri").collect()
+    assert sorted(objects) == [(number, f"t{number}") for number in range(2000)]
+    assert max(tally.stat().st_size for tally in tmp_path.iterdir()) < 1200
+
+
 def test_a_table_topic_keeps_each_source_in_order_and_continues_its_offsets(spark, tmp_path):
     def messages(positions):
         rows = [("ids", None, f"{source} {n:09d}".encode(), source, n) for n in positions for source in "abcde"]

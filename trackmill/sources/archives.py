@@ -7,7 +7,7 @@ Files are streamed one object at a time, in parallel segments, so they may be fa
 import io
 import re
 from collections.abc import Callable, Iterator, Mapping
-from functools import partial
+from functools import partial, reduce
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -22,7 +22,8 @@ from trackmill.operators.ordered import shuffle_width
 from trackmill.sinks.archives import VOLUME_PATTERN
 from trackmill.sinks.commit import MARKER
 from trackmill.sources.listing import list_buckets
-from trackmill.storage import task_file_system
+from trackmill.storage import Storage, task_file_system
+from trackmill.workspace import intermediate_folder, materialize_measured, new_name
 
 # A file, or the content of a row, beyond these sizes is shared among tasks.
 SPLIT_BYTES = 128 << 20
@@ -32,6 +33,7 @@ _BUFFER_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
 _BATCH_ROWS = 2_000
 _SEGMENT = "bucket string, file_name string, path string, start bigint, stop bigint, first_index bigint"
+_STORED_FILE = "bucket string, file_name string, first_index bigint, path string, n_bytes bigint"
 # The end of one object, and how the next one begins: with its protocol or, in the two oldest, as a dict or list.
 _LIKELY_BOUNDARY = re.compile(rb"\.(?:\x80[\x02-\x05]|\([dl]|[}\]][qr])")
 # Markers and checksums that jobs leave beside their output.
@@ -99,26 +101,31 @@ def archive_objects(archives: DataFrame, *details: str, past_damage: bool = Fals
         if rows:
             yield to_batch(rows)
 
-    pieces = _spread_contents(archives, reader) if "content" in archives.columns else _split_files(archives, reader)
-    return pieces.mapInArrow(read, from_arrow_schema(schema))
+    parts = _spread_contents(archives, reader) if "content" in archives.columns else [_split_files(archives, reader)]
+    return reduce(lambda a, b: a.union(b), (part.mapInArrow(read, from_arrow_schema(schema)) for part in parts))
 
 
-def _spread_contents(archives: DataFrame, reader: _Reader) -> DataFrame:
-    """Small contents stay where they lie. Large ones are cut between objects and dealt over all tasks."""
-    whole = archives.selectExpr("bucket", "file_name", "content", "0L AS first_index")
-    is_large = f"octet_length(content) > {LARGE_CONTENT_BYTES}"
-    pieces = whole.where(is_large).mapInArrow(partial(_cut_contents, reader), whole.schema)
-    return whole.where(f"NOT {is_large}").union(pieces.repartition(shuffle_width(whole)))
+def _spread_contents(archives: DataFrame, reader: _Reader) -> list[DataFrame]:
+    """Small contents stay where they lie. Large ones become files in the shared folder, which all tasks split."""
+    spark, whole = archives.sparkSession, archives.selectExpr("bucket", "file_name", "content", "0L AS first_index")
+    is_large = F.octet_length("content") > LARGE_CONTENT_BYTES
+    folder = intermediate_folder(spark, "archives")
+    store = partial(_store_contents, Storage(spark, folder).qualified(folder))
+    files, size = materialize_measured(whole.where(is_large).mapInArrow(store, _STORED_FILE), n_files="count(*)")
+    if not size["n_files"]:
+        return [whole.where(~is_large)]
+    return [whole.where(~is_large), _split_files(files.withColumn("split_bytes", F.lit(_BUFFER_BYTES)), reader)]
 
 
-def _cut_contents(reader: _Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _store_contents(qualified_folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copy each content to a file of a new name, so that what a lost or repeated task leaves is never read."""
     for archive in _rows_in(batches):
-        content, start, first_index = archive["content"], 0, 0
-        while start < len(content):
-            count = _count_objects(reader, io.BytesIO(content), start, min(start + _BUFFER_BYTES, len(content)))
-            stop = count.next_start if count.next_start >= 0 else len(content)
-            yield pa.RecordBatch.from_pylist([archive | {"content": content[start:stop], "first_index": first_index}])
-            start, first_index = stop, first_index + count.n_objects
+        file_system, folder = task_file_system(qualified_folder)
+        content, name = archive.pop("content"), new_name()
+        file_system.create_dir(folder)
+        with file_system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
+            stream.write(content)
+        yield pa.RecordBatch.from_pylist([archive | {"path": f"{qualified_folder}/{name}", "n_bytes": len(content)}])
 
 
 def _rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

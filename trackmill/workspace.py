@@ -31,6 +31,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/trackmill/{purpose}-{new_name()}"
 
 
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """Like :func:`scratch_folder`, but within a job that :func:`keeps_only_result` it goes when the job ends."""
+    temporary = _TEMPORARY_TABLES.get()
+    return f"{temporary}/{purpose}-{new_name()}" if temporary else scratch_folder(spark, purpose)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -47,8 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, fixes results that another evaluation might change, and gives later joins the real size.
     """
-    temporary = _TEMPORARY_TABLES.get()
-    folder = f"{temporary}/table-{new_name()}" if temporary else scratch_folder(rows.sparkSession, "table")
+    folder = intermediate_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
