@@ -1,7 +1,7 @@
 """From URI files to track JSON lines, with the remote service as the source of their details."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,12 +43,14 @@ def fetch_tracks(
     pacing: Pacing,
     output: str,
     folder: str = URI_FOLDER,
+    send: Callable[[DataFrame, Sequence[Client], Pacing], DataFrame] = call_service,
 ) -> DataFrame:
     """Fetch the listed buckets' tracks from the service and add them, whole, to ``output/tracks_bucket_N.json``.
 
     The chunks are fetched in waves. A wave's calls are logged in ``output/calls`` before its tracks are appended,
     and a later run only asks for URIs that the log shows no answer for, so a stop costs at most one wave. Returns one
-    row per URI of this run, with its ``outcome``: found, unknown to the service, or unanswered.
+    row per URI of this run, with its ``outcome``: found, unknown to the service, or unanswered. ``send`` turns a
+    wave's chunks into its calls, with the columns that :func:`call_service` gives.
     """
     spark = lines.sparkSession
     call_log = _call_log(spark, output)
@@ -71,7 +73,7 @@ def fetch_tracks(
         (n_chunks,) = chunks.selectExpr("coalesce(max(chunk_no) + 1, 0)").first()
         for first in range(0, n_chunks, pacing.chunks_per_wave):
             due = chunks.where(F.col("chunk_no").between(first, first + pacing.chunks_per_wave - 1))
-            calls = call_service(due, clients, pacing)
+            calls = send(due, clients, pacing)
             waves.append(call_log.add(_as_logged(calls, run_id, call_log.next_number())))
             log.info("wave %s: fetched %d tracks", waves[-1], append_tracks(waves[-1])["n_tracks"])
     return _outcomes(call_log.read(*waves))
