@@ -107,6 +107,19 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def count_shuffled_rows(rows: DataFrame) -> int:
+    """Evaluate the rows, planned as for large tables, and add up what their plan shuffled."""
+
+    def shuffled_below(step) -> int:
+        metrics, inputs = step.metrics(), step.children()
+        own = metrics.apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(shuffled_below(inputs.apply(number)) for number in range(inputs.size()))
+
+    with session_settings(rows.sparkSession, NO_SHORTCUTS | {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+        return shuffled_below(rows._jdf.queryExecution().executedPlan())
+
+
 def arrow_table(rows: list[dict], schema: str) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
 

@@ -6,12 +6,21 @@ from random import Random
 import pytest
 
 from tests import brute_force, laws
-from tests.support import NO_SHORTCUTS, assert_same_rows, frame, rows_of, session_settings, write_tables
+from tests.support import (
+    NO_SHORTCUTS,
+    assert_same_rows,
+    count_shuffled_rows,
+    frame,
+    rows_of,
+    session_settings,
+    write_tables,
+)
 from trackmill import schemas
 from trackmill.functions.tracks import IS_HELD_OUT
 from trackmill.operators import joins
 from trackmill.operators.graph.cliques import count_neighbours, memberships
 from trackmill.operators.graph.communities import modularity_communities
+from trackmill.plans.network import ties
 from trackmill.plans.network.related import recommend_and_test, recommend_partners
 from trackmill.plans.network.structure import artist_components, artist_hops, find_scenes
 
@@ -95,6 +104,25 @@ def test_a_guest_is_led_into_a_lineup_of_any_size(spark):
     assert counts.count() == sum(sizes)
 
 
+def test_recommending_shuffles_rows_per_tie_and_not_per_walk(spark):
+    band = [f"player-{number}" for number in range(60)]
+    cliques = [(band, 1), *(([player, f"guest of {player}"], 1) for player in band)]
+    n_ties = sum(len(lineup) * (len(lineup) - 1) for lineup, _ in cliques)
+    unwritten = recommend_partners.__wrapped__(memberships(frame(spark, cliques, CLIQUES)))
+    assert n_ties <= count_shuffled_rows(unwritten) <= 5 * n_ties
+    assert unwritten.count() == 2 * len(band) * 10
+
+
+def test_recommendations_do_not_depend_on_how_lists_are_cut_into_pages(crowded, monkeypatch):
+    members = memberships(ties.lineups(crowded.frame("track_catalog").where(f"NOT {IS_HELD_OUT}")))
+    from_whole_lists = recommend_partners(members)
+    monkeypatch.setattr("trackmill.plans.network.related.TIES_PER_PAGE", 4)
+    monkeypatch.setattr("trackmill.plans.network.related.POSITIONS_PER_SLICE", 8)
+    from_pages = rows_of(recommend_partners(members))
+    laws.check_recommendations(from_pages, crowded)
+    assert_same_rows(from_pages, from_whole_lists)
+
+
 def test_two_nearly_equal_huge_lineups_cost_no_more_than_their_members(spark):
     size = 50_000
     crowd = [str(number) for number in range(size + 1)]

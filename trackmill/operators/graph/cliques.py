@@ -23,19 +23,24 @@ def memberships(cliques: DataFrame) -> DataFrame:
 
 
 def find_twins(members: DataFrame) -> DataFrame:
-    """Each ``node`` with the least ``twin`` and the number ``n_twins`` of the nodes in exactly the same cliques.
+    """Each ``node`` with a number ``twin`` for the set of the ``n_twins`` nodes in exactly the same cliques.
 
-    Twins have the same links, so one of them can stand for all. Sets of cliques are compared by 128-bit digests.
+    Twins have the same links, so the one that ``is_least`` can stand for all. Sets of cliques are compared by 128-bit
+    digests. The numbers rise with the hash of the least node, and cost far less to shuffle than names. They are
+    written out, because another evaluation might give other numbers.
     """
     digests = (F.bit_xor(F.xxhash64("clique", F.lit(half))).alias(half) for half in ("left", "right"))
-    nodes = members.groupBy("node").agg(F.struct(*digests).alias("cliques"))
-    twins = nodes.groupBy("cliques").agg(F.min("node").alias("twin"), F.count("*").alias("n_twins"))
-    return materialize(join_skewed(nodes, twins, ["cliques"]).drop("cliques"))
+    nodes = materialize(members.groupBy("node").agg(F.struct(*digests).alias("cliques")))
+    sets = nodes.groupBy("cliques").agg(F.min("node").alias("least"), F.count("*").alias("n_twins"))
+    numbered = sets.orderBy(F.xxhash64("least"), "least").withColumn("twin", F.monotonically_increasing_id())
+    twins = join_skewed(nodes, materialize(numbered), ["cliques"])
+    return materialize(twins.selectExpr("node", "twin", "n_twins", "node = least AS is_least"))
 
 
 def twin_memberships(members: DataFrame, twins: DataFrame) -> DataFrame:
-    """The memberships of those nodes that stand for their twins, with ``n_twins``."""
-    return materialize(join_skewed(members, twins.where("node = twin").drop("twin"), ["node"]))
+    """The memberships of the sets of twins, with a set's number as ``node`` and with ``n_twins``."""
+    seats = join_skewed(members, twins.where("is_least"), ["node"])
+    return materialize(seats.selectExpr("twin AS node", "* EXCEPT (node, twin, is_least)"))
 
 
 @keeps_only_result
@@ -46,7 +51,8 @@ def count_neighbours(members: DataFrame) -> DataFrame:
     their other cliques are listed, to see which of them the home lacks.
     """
     twins = find_twins(members)
-    seats = twin_memberships(members, twins)
+    # Files of numbers are so small that Spark might broadcast millions of their rows.
+    seats = twin_memberships(members, twins).hint("merge")
     homes = seats.groupBy("node").agg(F.expr("max(struct(size, clique)) AS home"))
     visits = (
         join_skewed(seats, homes, ["node"])
@@ -75,7 +81,7 @@ def linked_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
     n_cliques = members.groupBy("node").count()
     probes = (
         with_end_values(pairs.select("src", "dst"), n_cliques, "count")
-        .dropna()
+        .where("src_count IS NOT NULL AND dst_count IS NOT NULL")
         .selectExpr("src", "dst", "if(src_count <= dst_count, src, dst) AS node")
         .withColumn("other", F.expr("if(node = src, dst, src)"))
     )

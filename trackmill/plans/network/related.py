@@ -16,7 +16,7 @@ from trackmill.operators.graph.cliques import (
 )
 from trackmill.operators.graph.edges import with_end_values
 from trackmill.operators.joins import join_skewed
-from trackmill.operators.ordered import Ordering, with_preceding
+from trackmill.operators.ordered import POSITIONS_PER_SLICE, Ordering, shuffle_width, with_preceding
 from trackmill.operators.ranking import top_k
 from trackmill.plans.network.ties import lineups
 from trackmill.registry import query
@@ -25,12 +25,16 @@ from trackmill.workspace import Metrics, concurrently, keeps_only_result, materi
 
 log = logging.getLogger(__name__)
 
+TIES_PER_PAGE = 256
+WALKS_PER_TASK = 1_000_000
+
 
 def _ranked_steps(seats: DataFrame, k: int) -> DataFrame:
     """The ties between sets of twins, each with its ``chance``, its ``place`` in its list and a ``depth``.
 
     The depth says how much of the partner's list has to be read. Of such a list, sorted by weight, an artist with
-    ``d`` ties can rule out at most ``d`` entries, so its best ``k`` are among the first ``d + k``.
+    ``d`` ties can rule out at most ``d`` entries, so its best ``k`` are among the first ``d + k``. An artist
+    ``is_hub`` if its own list is longer than a page.
     """
     ties = materialize(twin_links(seats))
     totals = (
@@ -42,30 +46,59 @@ def _ranked_steps(seats: DataFrame, k: int) -> DataFrame:
     steps = with_end_values(ties, totals, "artist").selectExpr(
         "src",
         "dst",
-        "xxhash64(dst) AS lot",
         "weight / src_artist.strength AS chance",
         f"least(src_artist.n_ties + {k}, dst_artist.n_ties) AS depth",
+        f"src_artist.n_ties > {TIES_PER_PAGE} AS is_hub",
     )
-    by_chance = Ordering(["src"], ["lot"], F.expr("struct(-chance, shiftright(lot, 54))"))
+    by_chance = Ordering(["src"], ["dst"], F.expr(f"struct(-chance, if(is_hub, dst div {POSITIONS_PER_SLICE}, 0))"))
     return materialize(with_preceding(materialize(steps), by_chance, sums={"place": "1"}))
 
 
-def _likeliest_walks(steps: DataFrame) -> DataFrame:
-    """``src``, ``dst``, its ``lot`` and the ``score`` of the best two-step walk, for ends that no tie joins."""
-    first = steps.selectExpr("src", "dst AS via", "chance AS first_chance", "explode(sequence(0, depth - 1)) AS place")
-    second = steps.selectExpr("src AS via", "dst", "lot", "chance", "place")
+def _pages_to_read(steps: DataFrame) -> DataFrame:
+    """For each ``src`` its partners' lists down to their depth, in pages that hold lists of ``dst`` and ``chance``.
+
+    ``first_chance`` is that of the step to the partner. The pages of its own list come too, with a null there.
+    """
+    pages = materialize(
+        steps.groupBy("src", "is_hub", F.expr(f"place div {TIES_PER_PAGE} AS page"))
+        .agg(F.expr("sort_array(collect_list(struct(place, dst, chance))) AS ties"))
+        .selectExpr("src", "is_hub", "page", "ties.dst AS dst", "ties.chance AS chance")
+    )
+    wanted = f"explode(sequence(0, (depth - 1) div {TIES_PER_PAGE})) AS page"
+    first = steps.selectExpr("src", "is_hub", "dst AS via", "chance AS first_chance", "depth", wanted)
+    second = pages.selectExpr("src AS via", "page", "dst", "chance")
+    to_depth = (f"slice({name}, 1, int(depth - page * {TIES_PER_PAGE})) AS {name}" for name in ("dst", "chance"))
     return (
         # Spark's size estimates ignore generators, so it might broadcast a side that is far larger than its files.
-        join_skewed(first, second.hint("merge"), ["via", "place"])
+        join_skewed(first, second.hint("merge"), ["via", "page"])
+        .selectExpr("src", "is_hub", "first_chance", *to_depth)
+        .union(pages.selectExpr("src", "is_hub", "NULL", "dst", "chance"))
+    )
+
+
+def _untied_ends(pages: DataFrame) -> DataFrame:
+    return (
+        pages.selectExpr("src", "first_chance", "inline(arrays_zip(dst, chance))")
         .where("src != dst")
-        .selectExpr("src", "dst", "lot", "first_chance * chance AS score")
-        .union(steps.selectExpr("src", "dst", "lot", "NULL"))
-        .groupBy("src", "dst", "lot")
-        .agg(F.expr("max(score) AS score"), F.expr("any(score IS NULL) AS is_tied"))
+        .groupBy("src", "dst")
+        .agg(F.expr("max(first_chance * chance) AS score"), F.expr("any(first_chance IS NULL) AS is_tied"))
         .where("NOT is_tied")
     )
 
 
+def _likeliest_walks(steps: DataFrame) -> DataFrame:
+    """``src``, ``dst`` and the ``score`` of the best two-step walk, for ends that no tie joins.
+
+    There are many times more walks than ties, so an artist's pages meet in one task and only there become a row per
+    walk. A hub may have too many for that: its walks are spread over the cluster by their ends.
+    """
+    pages = _pages_to_read(steps)
+    n_walks = steps.select(F.sum("depth")).first()[0] or 0
+    n_tasks = max(shuffle_width(steps), n_walks // WALKS_PER_TASK + 1)
+    gathered = pages.where("NOT is_hub").repartition(n_tasks, "src")
+    return _untied_ends(gathered).union(_untied_ends(pages.where("is_hub")))
+
+
 @keeps_only_result
 def recommend_partners(members: DataFrame, k: int = 10) -> DataFrame:
     """For each artist the ``k`` best partners of partners with whom it shares no lineup.
@@ -76,7 +109,7 @@ def recommend_partners(members: DataFrame, k: int = 10) -> DataFrame:
     """
     twins = find_twins(members)
     walks = _likeliest_walks(_ranked_steps(twin_memberships(members, twins), k))
-    best_sets = top_k(walks, ["src"], "score", "lot", k).selectExpr("src AS twin", "dst", "score")
+    best_sets = top_k(walks, ["src"], "score", "dst", k).selectExpr("src AS twin", "dst", "score")
     drawn = twins.selectExpr("twin AS dst", "node AS related_uri", "xxhash64(node) AS lot")
     leaders = top_k(drawn, ["dst"], "lot", "related_uri", k).drop("rank_no")
     best = top_k(join_skewed(best_sets, leaders, ["dst"]), ["twin"], "score", "lot", k)
