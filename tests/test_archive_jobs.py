@@ -4,10 +4,12 @@ import base64
 import json
 import math
 import pickle
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameReader
 
 from tests import brute_force
 from tests.support import assert_same_rows, pick, rows_of, stop_at_move, visible_files, write_files, write_tables
@@ -104,3 +106,17 @@ def test_each_run_adds_only_what_is_new_wherever_it_is_stopped(spark, handmade,
     written = rows_of(ingest.read_csv())
     assert {row["run_no"] for row in written} == {1, 2}
     assert_same_rows(written, brute_force.incremental_ingest(handmade, lambda own: own["bucket"] != "north", bool))
+
+
+def test_buckets_that_share_a_topic_get_its_uris_from_one_scan(spark, handmade, tmp_path):
+    topics, records = TableTopics(spark, str(tmp_path / "topics")), handmade.frame("topic_records")
+    topic_of = bucket_topics(spark, str(handmade.folder))
+    assert len(set(topic_of.values())) < len(topic_of)
+    ingest = IncrementalIngest(spark, topics, topic_of, str(tmp_path))
+    topics.publish(records.selectExpr("topic", "msg_key", "msg_value", "'other' AS source", "msg_offset AS position"))
+    with patch.object(DataFrameReader, "text", autospec=True, side_effect=DataFrameReader.text) as read:
+        ingest.run(handmade.frame("archive_files"), handmade.frame("track_catalog"))
+
+    scans = [sorted(call.args[1]) for call in read.call_args_list if "/uri_files/" in str(call.args[1])]
+    assert scans == [sorted(map(str, visible_files(tmp_path / "uri_files")))]
+    assert_same_rows(ingest.read_csv(), brute_force.incremental_ingest(handmade, bool))

@@ -48,6 +48,11 @@ def test_preceding_totals_equal_a_plain_window(series):
     assert_same_rows(sliced, series.withColumns(plain))
 
 
+def test_totals_equal_a_window_over_the_whole_group(series):
+    plain = series.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
+    assert_same_rows(with_preceding(series, in_slices(), totals={"total": "value"}), plain)
+
+
 def test_previous_rows_equal_a_plain_window(series):
     plain = series.withColumn("previous", F.lag(F.struct("position", "value")).over(in_order()))
     assert_same_rows(with_previous(series, in_slices(), "position", "value"), plain)

@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests import brute_force
 from tests.support import assert_same_rows, at, frame, rows_of, session_settings, visible_files, write_files
@@ -155,6 +155,28 @@ def test_a_second_publish_reads_no_earlier_record(spark, tmp_path):
     assert sorted(row.msg_offset for row in topics.read().collect()) == [0, 1]
 
 
+def test_a_publish_does_not_read_its_own_records_back(spark, tmp_path):
+    topics, messages = TableTopics(spark, str(tmp_path)), frame(spark, [("ids", None, b"", "a", 0)], MESSAGES)
+    with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as read:
+        topics.publish(messages)
+        topics.publish(messages)
+    assert [call.args[1].endswith("/_notes/ends") for call in read.call_args_list] == [True]
+
+
+def test_offsets_go_on_without_gaps_after_odd_repeated_and_empty_loads(spark, tmp_path):
+    names = ["ids", "", "007", 'é "quoted"\\\n']
+    places = [("a", 0), ("a", 0), ("a", 2**20), ("b", None), (None, -3), (None, None)]
+    rows = [(name, None, None, *place) for name in (*names, None) for place in places]
+    topics = TableTopics(spark, str(tmp_path), n_partitions=2)
+    n_sent = [topics.publish(frame(spark, load, MESSAGES)) for load in ([], rows, [], rows[:1], rows)]
+    assert n_sent == [0, 24, 0, 1, 24]
+
+    records = rows_of(spark.read.parquet(*map(str, visible_files(tmp_path))))
+    assert list(records[0]) == topics.read().columns and {record["topic"] for record in records} == set(names)
+    for own in brute_force.grouped(records, "topic", "partition_no").values():
+        assert sorted(record["msg_offset"] for record in own) == list(range(len(own)))
+
+
 def test_by_default_files_reach_all_kafka_partitions_each_in_order_and_at_any_size(spark):
     rows = [("ids", None, f"{file} {n}".encode(), str(file), n) for n in (2, 0, 1) for file in range(40)]
     messages = frame(spark, [*rows, ("large", None, bytes(5 << 20), "x", 0)], MESSAGES)

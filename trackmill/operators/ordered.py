@@ -77,10 +77,12 @@ def with_preceding(
     *,
     sums: Mapping[str, str] | None = None,
     maxima: Mapping[str, str] | None = None,
+    totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add aggregates over all earlier rows of the group, each given as new column name and SQL expression.
 
     For a group's first row a sum is 0 and a maximum is null, so ``sums={"n": "1"}`` numbers the rows from 0.
+    ``totals`` are sums over the whole group, which take no further pass over the rows.
     """
     aggregates = {name: (F.sum, F.expr(sql), _add) for name, sql in (sums or {}).items()}
     aggregates |= {name: (F.max, F.expr(sql), F.greatest) for name, sql in (maxima or {}).items()}
@@ -94,6 +96,11 @@ def with_preceding(
         per_slice.append(aggregate(value).alias(carry))
         carried[carry] = aggregate(carry).over(earlier_slices)
         combined[name] = combine(name, carry)
+    for name, sql in (totals or {}).items():
+        carry = f"_carried_{name}"
+        per_slice.append(F.sum(F.expr(sql)).alias(carry))
+        carried[carry] = F.sum(carry).over(Window.partitionBy(*ordering.keys))
+        combined[name] = F.col(carry)
 
     sliced = rows.withColumn(_SLICE, ordering.slice_of)
     carries = sliced.groupBy(*ordering.slice_keys).agg(*per_slice).withColumns(carried)

@@ -97,11 +97,20 @@ class IncrementalIngest:
         batches = committed_names(self._storage, append_folder(folder))
         n_taken = sum(self._report(earlier)["n_batches"] for earlier in self._archives.runs()[-2:-1])
         files = [file for batch in batches[n_taken:] for file in appended_files(self.spark, folder, batch)]
-        lines = [empty(self.spark, "bucket string, uri string")]
+        return self._read_uris(folder, files).distinct().where(is_track_uri("uri")), len(batches)
+
+    def _read_uris(self, folder: str, files: list[str]) -> DataFrame:
+        """The stripped lines of the URI files from one scan, each with every ``bucket`` that its topic feeds."""
+        buckets_of = {}
         for bucket, topic in self.topic_of.items():
-            own = [file for file in files if file.startswith(f"{topic_folder(folder, topic)}/")]
-            lines.append(self.spark.read.text(own).select(F.lit(bucket), strip("value")))
-        return reduce(DataFrame.union, lines).distinct().where(is_track_uri("uri")), len(batches)
+            buckets_of.setdefault(topic, []).append(bucket)
+        prefixes = tuple(f"{topic_folder(folder, topic)}/" for topic in buckets_of)
+        listed = [file for file in files if file.startswith(prefixes)]
+        if not listed:
+            return empty(self.spark, "bucket string, uri string")
+        lines = self.spark.read.schema("value string, topic string").option("basePath", folder).text(listed)
+        buckets = F.create_map(*(F.lit(part) for pair in buckets_of.items() for part in pair))[F.col("topic")]
+        return lines.select(F.explode(buckets).alias("bucket"), strip("value").alias("uri"))
 
     def _look_up(self, run: str, uris: DataFrame, catalog: DataFrame) -> list[str]:
         """Append the tracks that a bucket does not have yet as JSON lines, and return the new files."""

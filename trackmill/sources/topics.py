@@ -32,6 +32,7 @@ DEFAULT_PARTITIONS = 8
 
 _PARTITION = ["topic", "partition_no"]
 _END_OFFSETS = "topic string, partition_no int, end_offset bigint"
+_LOAD_ENDS = "to_json(collect_list(if(is_last, struct(topic, partition_no, msg_offset + 1 AS end_offset), NULL)))"
 # The Kafka producer's own defaults, which are raised by the size of the largest message.
 _REQUEST_BYTES = 1 << 20
 _BUFFER_BYTES = 32 << 20
@@ -81,7 +82,8 @@ class TableTopics:
     def publish(self, messages: DataFrame, load_name: str | None = None) -> int:
         """Append the messages, all or none. A load whose name was published before is not sent again.
 
-        Each load notes where all partitions end, so the next one reads no earlier record.
+        Each load notes where all partitions end, so the next one reads no earlier record. The write itself reports
+        the end of each partition that it adds to, so the load is not read back either.
         """
         load_name, ends = load_name or new_name(), empty(self.spark, _END_OFFSETS)
         loads = committed_names(Storage(self.spark, self.path), append_folder(self.path))
@@ -90,9 +92,14 @@ class TableTopics:
             ends = self.spark.read.schema(_END_OFFSETS).parquet(f"{append_folder(self.path, loads[-1])}/_notes/ends")
 
         def write(folder: str) -> Metrics:
-            records = self._as_records(messages, ends)
-            report = measure(records, lambda rows: rows.write.parquet(folder), n_messages="count(*)")
-            sent = self.spark.read.schema(records.schema).parquet(folder).selectExpr(*_PARTITION, "msg_offset + 1")
+            report = measure(
+                self._as_records(messages, ends),
+                lambda rows: rows.drop("is_last").write.parquet(folder),
+                n_messages="count(*)",
+                ends=_LOAD_ENDS,
+            )
+            load_ends = F.from_json(F.lit(report.pop("ends")), f"array<struct<{_END_OFFSETS}>>")
+            sent = self.spark.range(1, numPartitions=1).select(F.inline(load_ends))
             new_ends = ends.union(sent).groupBy(*_PARTITION).agg(F.max("end_offset").alias("end_offset"))
             new_ends.write.parquet(f"{folder}/_notes/ends")
             return report
@@ -107,6 +114,7 @@ class TableTopics:
             messages.withColumn("partition_no", _partition_of_source(self.n_partitions)),
             Ordering(_PARTITION, ["source", "position"], slice_of),
             sums={"n_before": "1"},
+            totals={"n_sent": "1"},
         )
         return join_skewed(numbered, ends, _PARTITION, "left").selectExpr(
             *_PARTITION,
@@ -115,6 +123,7 @@ class TableTopics:
             "0 AS time_type",
             "binary(msg_key) AS msg_key",
             "msg_value",
+            "n_before + 1 = n_sent AS is_last",
         )
 
 
