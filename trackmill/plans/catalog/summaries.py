album_summary: compare market lists instead of shuffling each market

Symptom: Summarizing a 14 MB catalog wrote and read 62 MB of shuffle.
Evidence: Every album was unpacked into one row per market, 2,080,065 rows for 200,010 tracks, and the three shuffles that counted them made up 44 of the 62 MB.
Fix: An album's distinct lists are intersected and united in the aggregate that also adds up its totals. Albums of over 2,048 tracks keep the count per market, so no task gathers a huge album; when there is one, that costs two more scans.
Effect: at 1 GB of input CPU 203 -> 128 s, shuffle 1.02 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 338 -> 105 MB; at 6 GB of input CPU 610 -> 285 s, shuffle 7.48 -> 1.55 GB, spill 0.91 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 1137 -> 252 MB; with hot keys, at 1 GB of input CPU 157 -> 131 s, shuffle 1.02 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 338 -> 105 MB.

@@ -1,13 +1,17 @@
 """The catalog per artist, per album, and by popularity and length."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.tracks import HAS_DURATION, HAS_POPULARITY, chart_position, markets
+from trackmill.operators.joins import set_groups_apart
 from trackmill.plans.catalog.credits import artist_markets, track_credits
 from trackmill.registry import query
 from trackmill.sources.tables import read_table
 
+# Up to this many tracks, an album's lists of markets are gathered in one row, which then takes a few megabytes at most.
+LARGE_ALBUM_TRACKS = 2_048
+
 
 def summarize_artists(tracks: DataFrame) -> DataFrame:
     """Each artist's tracks, lead credits, albums, markets, playing time, mean popularity and most popular track."""
@@ -45,19 +49,56 @@ def artist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_albums(tracks: DataFrame) -> DataFrame:
     """Each album's tracks, artists, playing time and popularity, and the markets that have all or some of it.
 
-    An album's tracks mostly share one list of markets, so equal lists are counted before they are unpacked.
+    An album's tracks mostly share one list of markets, so equal lists are counted and then compared whole. Only those
+    of an album too large for one task are unpacked into a row per market.
     """
     on_albums = tracks.selectExpr("*", "album.uri AS album_uri").where("album_uri IS NOT NULL")
-    totals = on_albums.groupBy("album_uri").agg(
-        F.expr("count(*) AS n_tracks"),
+    usual, large = set_groups_apart(on_albums, "album_uri", F.count("*") > LARGE_ALBUM_TRACKS)
+    albums = _compare_lists(_market_lists(usual)).unionByName(_count_by_market(_market_lists(large)))
+    artists = track_credits(on_albums).groupBy("album_uri").agg(F.expr("count(DISTINCT artist_uri) AS n_artists"))
+    return albums.join(artists, "album_uri", "left").selectExpr(
+        "album_uri",
+        "n_tracks",
+        "coalesce(n_artists, 0) AS n_artists",
+        "total_duration_ms",
+        "mean_popularity",
+        "n_markets_whole",
+        "n_markets - n_markets_whole AS n_markets_partial",
+    )
+
+
+def _market_lists(on_albums: DataFrame) -> DataFrame:
+    """Each album's distinct lists of markets, with sums over the tracks that have them."""
+    return on_albums.groupBy("album_uri", "available_markets").agg(
+        F.expr("count(*) AS n_offered"),
+        F.expr("sum(duration_ms) AS duration_ms"),
+        F.expr("sum(popularity) AS popularity"),
+        F.expr("count(popularity) AS n_rated"),
+    )
+
+
+def _album_totals(lists: DataFrame, *aggregates: Column) -> DataFrame:
+    return lists.groupBy("album_uri").agg(
+        F.expr("sum(n_offered) AS n_tracks"),
         F.expr("sum(duration_ms) AS total_duration_ms"),
-        F.expr("avg(popularity) AS mean_popularity"),
+        F.expr("try_divide(sum(popularity), sum(n_rated)) AS mean_popularity"),
+        *aggregates,
     )
-    artists = track_credits(on_albums).groupBy("album_uri").agg(F.expr("count(DISTINCT artist_uri) AS n_artists"))
+
+
+def _compare_lists(lists: DataFrame) -> DataFrame:
+    """Each album's totals with ``n_markets`` and ``n_markets_whole``: the markets in any and in all of its lists."""
+    sizes = {
+        "n_markets": F.size(F.reduce("lists", F.get("lists", 0), F.array_union)),
+        "n_markets_whole": F.size(F.reduce("lists", F.get("lists", 0), F.array_intersect)),
+    }
+    return _album_totals(lists, F.collect_list(markets()).alias("lists")).withColumns(sizes).drop("lists")
+
+
+def _count_by_market(lists: DataFrame) -> DataFrame:
+    """The result of :func:`_compare_lists`, without gathering an album's lists in one task."""
     coverage = (
-        on_albums.groupBy("album_uri", "available_markets")
-        .agg(F.expr("count(*) AS n_offered"))
-        .select("album_uri", F.explode(markets()).alias("market"), "n_offered")
+        lists.select("album_uri", F.explode(markets()).alias("market"), "n_offered")
         .groupBy("album_uri", "market")
         .agg(F.expr("sum(n_offered) AS n_offered"))
         .groupBy("album_uri", "n_offered")
@@ -70,19 +111,11 @@ def summarize_albums(tracks: DataFrame) -> DataFrame:
         )
     )
     return (
-        totals.join(artists, "album_uri", "left")
+        _album_totals(lists)
         .join(coverage, "album_uri", "left")
-        .fillna(0, ["n_artists", "n_markets"])
+        .fillna(0, ["n_markets"])
         .withColumn("n_markets_whole", F.expr("if(most_offered = n_tracks, n_best_markets, 0)"))
-        .selectExpr(
-            "album_uri",
-            "n_tracks",
-            "n_artists",
-            "total_duration_ms",
-            "mean_popularity",
-            "n_markets_whole",
-            "n_markets - n_markets_whole AS n_markets_partial",
-        )
+        .drop("most_offered", "n_best_markets")
     )
 
 
