market_changes: slice only the timelines that are too long for a task

Symptom: Comparing 14 MB of lookup answers wrote 63 MB of shuffle and read 97 MB.
Evidence: Market lists crossed four shuffles of 13 to 18 MB, two of them read twice, and a stored copy, because every track's timeline was sliced although the average one has under two answers.
Fix: Answers are counted per track. Tracks with up to 32,768 are shuffled and sorted once, for both the last answer and the previous one; longer timelines are still sliced. Equal lists are dropped before the comparison, and observations() now takes the rows of answered_tracks().
Effect, together with 1 more commit on this code: at 1 GB of input CPU 173 -> 106 s, shuffle 0.66 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 411 -> 138 MB; at 6 GB of input CPU 512 -> 236 s, shuffle 3.96 -> 1.07 GB, spill 0.15 -> 0.00 GB, read 0.53 -> 0.65 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 889 -> 554 MB; with hot keys, at 1 GB of input CPU 176 -> 104 s, shuffle 0.66 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 411 -> 138 MB.

@@ -28,7 +28,12 @@ class Ordering:
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_of: Column
+    slice_of: Column | None
+
+    @classmethod
+    def unsliced(cls, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
+        """For :func:`with_previous` on groups that are known to be no longer than a slice."""
+        return cls(keys, order, None)
 
     @classmethod
     def by_position(cls, keys: Sequence[str], position: str) -> "Ordering":
@@ -115,8 +120,10 @@ def _add(first: str, second: str) -> Column:
 
 def with_previous(rows: DataFrame, ordering: Ordering, *columns: str) -> DataFrame:
     """Add ``previous``, a struct of the given columns in the row before; it is null in a group's first row."""
-    within_slice = ordering.within_slice()
     previous = F.lag(F.struct(*columns))
+    if ordering.slice_of is None:
+        return rows.withColumn("previous", previous.over(Window.partitionBy(*ordering.keys).orderBy(*ordering.order)))
+    within_slice = ordering.within_slice()
     local = rows.withColumn(_SLICE, ordering.slice_of).withColumns(
         {"previous": previous.over(within_slice), "_has_next": F.lead(F.lit(True), 1, False).over(within_slice)}
     )

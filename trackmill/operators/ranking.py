@@ -16,15 +16,18 @@ def top_k(rows: DataFrame, keys: Sequence[str], score: Column | str, member: str
     return rows.withColumn("rank_no", F.row_number().over(best_first)).where(f"rank_no <= {k}")
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
+def latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, in_key_order: bool = False, **aggregates: Column
+) -> DataFrame:
     """Each group's row with the greatest ``order``, whole, plus named aggregates over the group.
 
     This is an aggregate rather than a window, so a hot key shrinks to one row per task before the shuffle. An
-    aggregate replaces a column of the same name.
+    aggregate replaces a column of the same name. With ``in_key_order`` Spark sorts by the keys themselves, so that a
+    window along them needs no sort of its own.
     """
     others = [column for column in rows.columns if column not in (*keys, *aggregates)]
     winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
     totals = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     # Spark sorts for this aggregate, and compares a leading number faster than URIs that all begin alike.
-    groups = rows.groupBy(F.xxhash64(*keys), *keys)
+    groups = rows.groupBy(*keys) if in_key_order else rows.groupBy(F.xxhash64(*keys), *keys)
     return groups.agg(winner, *totals).select(*keys, "_winner.*", *aggregates)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmill.functions.payloads import decode_messages
-from trackmill.functions.tracks import markets
+from trackmill.functions.tracks import distinct_entries, markets
 from trackmill.operators.as_of import join_as_of
-from trackmill.operators.ordered import slice_by_range, with_previous, with_run_number
+from trackmill.operators.joins import set_groups_apart
+from trackmill.operators.ordered import POSITIONS_PER_SLICE, Ordering, slice_by_range, with_previous, with_run_number
 from trackmill.operators.ranking import latest, top_k
 from trackmill.plans.lookup.calls import IS_ANSWERED
 from trackmill.registry import query
@@ -18,17 +19,27 @@ from trackmill.workspace import scratch_folder
 VERSIONED_FIELDS = ("name", "popularity", "duration_ms")
 
 
-def observations(calls: DataFrame, *fields: str) -> DataFrame:
-    """What the service said about each ``uri`` at each ``called_at``; of several answers then, the last counts."""
+def answered_tracks(calls: DataFrame, *fields: str) -> DataFrame:
+    """The ``uri`` and fields of each entry in the service's answers, with ``called_at``, ``call_id``, ``position``."""
     answers = calls.where(IS_ANSWERED).selectExpr("called_at", "call_id", "posexplode(tracks) AS (position, track)")
-    seen = answers.select("called_at", "call_id", "position", *(f"track.{field}" for field in ("uri", *fields)))
-    counting = latest(seen.where("uri IS NOT NULL"), ["called_at", "uri"], ["call_id", "position"])
-    return counting.select("uri", "called_at", *fields)
+    return answers.select("called_at", "call_id", "position", *(f"track.{field}" for field in ("uri", *fields)))
+
+
+def observations(answers: DataFrame, by_track: bool = False) -> DataFrame:
+    """What the service said about each ``uri`` at each ``called_at``; of several answers then, the last counts.
+
+    With ``by_track`` all answers about a track meet in one task, so a window over its timeline needs no further
+    shuffle or sort.
+    """
+    seen, order = answers.where("uri IS NOT NULL"), ["call_id", "position"]
+    if by_track:
+        seen = seen.repartition("uri")
+    return latest(seen, ["uri", "called_at"], order, in_key_order=by_track).drop(*order)
 
 
 def build_versions(calls: DataFrame) -> DataFrame:
     """Each track's versions of name, popularity and duration, with periods that neither overlap nor leave gaps."""
-    seen, in_time = slice_by_range(observations(calls, *VERSIONED_FIELDS), ["uri"], ["called_at"])
+    seen, in_time = slice_by_range(observations(answered_tracks(calls, *VERSIONED_FIELDS)), ["uri"], ["called_at"])
     numbered = with_run_number(seen, in_time, *VERSIONED_FIELDS)
     # An observation counts in its own version and bounds the one before, so one aggregate finds both ends.
     roles = numbered.selectExpr("*", "stack(2, run_no, true, run_no - 1, false) AS (version_no, is_own)")
@@ -59,7 +70,7 @@ def track_history(spark: SparkSession, data_dir: str, output: str | None = None)
 def rank_movers(calls: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` tracks whose popularity rose most, and the ``k`` that fell most, from first to last observation."""
     moves = (
-        observations(calls, "popularity")
+        observations(answered_tracks(calls, "popularity"))
         .where("popularity IS NOT NULL")
         .groupBy("uri")
         .agg(
@@ -84,13 +95,24 @@ def popularity_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_market_changes(calls: DataFrame) -> DataFrame:
-    """One row per track, time and market that was added or removed since the track's previous known markets."""
-    known = observations(calls, "available_markets").where("available_markets IS NOT NULL")
-    offers = known.select("uri", "called_at", markets().alias("markets"))
-    offers, in_time = slice_by_range(offers, ["uri"], ["called_at"])
-    changed = "concat(array_except(markets, previous.markets), array_except(previous.markets, markets))"
+    """One row per track, time and market that was added or removed since the track's previous known markets.
+
+    Slicing a timeline shuffles its lists of markets several times, so only those longer than a slice are sliced.
+    """
+    answers = answered_tracks(calls, "available_markets")
+    usual, frequent = set_groups_apart(answers, "uri", F.count("uri") > POSITIONS_PER_SLICE)
+    is_known = "available_markets IS NOT NULL"
+    short, long = observations(usual, by_track=True).where(is_known), observations(frequent).where(is_known)
+    changes = _compare_markets(short, Ordering.unsliced(["uri"], ["called_at"]))
+    return changes.union(_compare_markets(*slice_by_range(long, ["uri"], ["called_at"])))
+
+
+def _compare_markets(offers: DataFrame, in_time: Ordering) -> DataFrame:
+    changed = "concat(array_except(markets, previous_markets), array_except(previous_markets, markets))"
     return (
-        with_previous(offers, in_time, "called_at", "markets")
+        with_previous(offers, in_time, "called_at", "available_markets")
+        .where("available_markets != previous.available_markets")
+        .withColumns({"markets": markets(), "previous_markets": distinct_entries("previous.available_markets")})
         .selectExpr("*", f"explode({changed}) AS market")
         .selectExpr(
             "uri",
@@ -111,7 +133,8 @@ def market_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_known_popularity(records: DataFrame, calls: DataFrame) -> DataFrame:
     """Each message that names a track, once, with the track's last observation at or before the message's time."""
     messages = decode_messages(records).where("track_uri IS NOT NULL").select(*RECORD_ID, "msg_time", "track_uri")
-    facts = observations(calls, "popularity").selectExpr("uri AS track_uri", "called_at AS msg_time", "popularity")
+    seen = observations(answered_tracks(calls, "popularity"))
+    facts = seen.selectExpr("uri AS track_uri", "called_at AS msg_time", "popularity")
     return join_as_of(messages, facts, "track_uri", "msg_time").selectExpr(
         *messages.columns, "known.msg_time AS known_at", "known.popularity"
     )
